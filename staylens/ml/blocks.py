@@ -1,0 +1,138 @@
+"""Repeated passes over training rows, shared by many models at once.
+
+Growing trees and moving cluster centres both come down to summing two numbers per key over all rows, again and again.
+MLlib does that for one model at a time. A grid search has hundreds of models, and here they all share each pass.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.operators.skew import configured_piece_rows
+from staylens.runtime import materialize, ship_package
+
+BLOCK_ROWS = 4096
+MAX_REDUCERS = 256
+_PACKED = "bucket long, payload binary"
+
+Block = dict[str, np.ndarray]
+# Ascending distinct keys, with the sum of some amount and the sum of weights for each.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+Result = TypeVar("Result")
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for one of many passes: enough rows in each to be worth starting, and no more than the cluster can use."""
+    capacity = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(math.ceil(2 * rows / configured_piece_rows(spark)), capacity))
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays, with one matrix row per table row."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    flat = values.flatten().to_numpy()
+    return flat.reshape(len(values), len(flat) // max(len(values), 1))
+
+
+def add_up(keys: np.ndarray, amounts: np.ndarray, weights: np.ndarray) -> Sums:
+    """Sum amounts and weights, which broadcast against the keys, per non-negative key. Weightless keys are left out."""
+    amounts, weights = (np.broadcast_to(values, keys.shape).ravel() for values in (amounts, weights))
+    keys, distinct = keys.ravel(), None
+    if keys.size and keys.max() > 4 * keys.size:
+        distinct, keys = np.unique(keys, return_inverse=True)
+    weights = np.bincount(keys, weights)
+    present = np.flatnonzero(weights > 0)
+    return present if distinct is None else distinct[present], np.bincount(keys, amounts)[present], weights[present]
+
+
+def concatenate(parts: Iterable[Sums]) -> Sums:
+    keys, amounts, weights = map(np.concatenate, zip(*parts))
+    return keys, amounts, weights
+
+
+def _merged(parts: Iterable[Sums]) -> list[Sums]:
+    """The total of the parts, if there are any. Merging whenever they have doubled keeps time and memory low."""
+    waiting: list[Sums] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(keys) for keys, _, _ in waiting) > 2 * len(waiting[0][0]) + 2**20:
+            waiting = [add_up(*concatenate(waiting))]
+    return [add_up(*concatenate(waiting))] if len(waiting) > 1 else waiting
+
+
+def _packed(value, bucket: int = 0) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": [bucket], "payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+class Blocks:
+    """Rows as NumPy arrays, a few thousand per block. Checkpointed against lost executors and cached until closed."""
+
+    def __init__(self, packed: DataFrame, tasks: int):
+        self.frame = materialize(packed).persist()
+        self.spark = packed.sparkSession
+        self.tasks = tasks
+
+    @classmethod
+    def pack(cls, rows: DataFrame, tasks: int, to_block: Callable[[pa.RecordBatch], Block]) -> "Blocks":
+        """Convert ``rows``, which must be in ``tasks`` partitions."""
+        ship_package(rows.sparkSession)
+
+        def convert(batches):
+            for batch in batches:
+                for start in range(0, len(batch), BLOCK_ROWS):
+                    yield _packed(to_block(batch.slice(start, BLOCK_ROWS)))
+
+        return cls(rows.mapInArrow(convert, _PACKED), tasks)
+
+    def __enter__(self) -> "Blocks":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        self.frame.unpersist()
+
+    def map(self, update: Callable[[Block], Block]) -> "Blocks":
+        """New blocks, to be closed separately."""
+        return Blocks(self.to_rows(lambda block: [_packed(update(block))], _PACKED), self.tasks)
+
+    def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``emit`` makes of the blocks."""
+        return self.frame.mapInArrow(lambda rows: (out for block in _unpacked(rows) for out in emit(block)), schema)
+
+    def sum_by_key(
+        self, tally: Callable[[Block], Sums], finish: Callable[[Sums], Result] = tuple, keys_together: int = 1
+    ) -> list[Result]:
+        """One pass: tally each block, add up within each task, shuffle by key, and ``finish`` the totals in place.
+
+        Keys that are equal in ``key // keys_together`` reach the same call of ``finish``. Only its results come back.
+        """
+        reducers = min(self.tasks, MAX_REDUCERS)
+
+        def finished(parts: Iterable[Sums]):
+            return (_packed(finish(sums)) for sums in _merged(parts) if len(sums[0]))
+
+        def tally_by_reducer(batches):
+            for sums in _merged(map(tally, _unpacked(batches))):
+                reducer = sums[0] // keys_together % reducers
+                order = np.argsort(reducer.astype(np.int16), kind="stable")
+                for chosen in np.split(order, np.flatnonzero(np.diff(reducer[order])) + 1):
+                    if len(chosen):
+                        yield _packed(tuple(values[chosen] for values in sums), int(reducer[chosen[0]]))
+
+        if self.tasks == 1:
+            results = self.frame.mapInArrow(lambda batches: finished(map(tally, _unpacked(batches))), _PACKED)
+        else:
+            shuffled = self.frame.mapInArrow(tally_by_reducer, _PACKED).repartition(reducers, "bucket")
+            results = shuffled.mapInArrow(lambda batches: finished(_unpacked(batches)), _PACKED)
+        return [pickle.loads(row.payload) for row in results.collect()]

@@ -8,6 +8,7 @@ nor joins whose other side is an aggregate.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.runtime import in_parallel, local_frame
 
 PIECE = "_piece"
+TILE = ("_tile_row", "_tile_column")
 PIECE_ROWS_SETTING = "spark.staylens.pieceRows"
 DEFAULT_PIECE_ROWS = 100_000
 # Pieces grow beyond the setting once there would be more than this many. That bounds every sample, list of hot keys
@@ -82,42 +84,70 @@ class HotKeys:
         return tagged.withColumn(name, piece).drop(*ranges.columns)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
-    """Join many ``facts``, told apart by ``row_id``, to at most one ``lookup`` row per key, salting the hot keys.
+def salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the columns to match them on, such that every fact meets all ``lookup`` rows of its key.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    The ``facts`` of a hot key, told apart by ``row_id``, are spread over pieces that each get a copy of those rows.
     """
     hot = HotKeys.find(facts, keys)
     if not hot:
-        return facts.join(lookup, list(keys), how)
-    return hot.scatter(facts, row_id).join(hot.replicate(lookup), [*keys, PIECE], how).drop(PIECE)
+        return facts, lookup, list(keys)
+    return hot.scatter(facts, row_id), hot.replicate(lookup), [*keys, PIECE]
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
-    """A many-to-many full outer join of tables that share only the ``key`` column.
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """Join many ``facts`` to at most one ``lookup`` row per key: 'left', 'inner', 'left_semi' or 'left_anti'."""
+    facts, lookup, columns = salted(facts, lookup, keys, row_id)
+    return facts.join(lookup, columns, how).drop(PIECE)
 
-    The matches of a key that is hot on either side are cut into a grid of tiles, each joined on its own. A tile's
-    output is the product of its sides, so the sides are much shorter than ordinary pieces.
-    """
-    spark = left.sparkSession
-    side_rows = max(configured_piece_rows(spark) // 50, 2)
-    hot_left, hot_right = in_parallel(
-        spark, [lambda: HotKeys.find(left, [key], side_rows), lambda: HotKeys.find(right, [key], side_rows)]
-    )
-    if not hot_left and not hot_right:
+
+@dataclass(frozen=True)
+class Tiling:
+    """Cuts the many-to-many matches of a hot key into a grid, so that each pair of rows meets in exactly one tile."""
+
+    hot_left: HotKeys
+    hot_right: HotKeys
+
+    @classmethod
+    def find(cls, left: DataFrame, right: DataFrame, key: str) -> "Tiling":
+        spark = left.sparkSession
+        # A tile's work is the product of its sides, so the sides are much shorter than ordinary pieces.
+        side_rows = max(configured_piece_rows(spark) // 10, 2)
+        return cls(*in_parallel(spark, [partial(HotKeys.find, side, [key], side_rows) for side in (left, right)]))
+
+    def __bool__(self) -> bool:
+        return bool(self.hot_left or self.hot_right)
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.hot_left.keys, *(TILE if self else ())]
+
+    def place_left(self, rows: DataFrame, row_id: str) -> DataFrame:
+        return self.hot_right.replicate(self.hot_left.scatter(rows, row_id, TILE[0]), TILE[1]) if self else rows
+
+    def place_right(self, rows: DataFrame, row_id: str) -> DataFrame:
+        return self.hot_left.replicate(self.hot_right.scatter(rows, row_id, TILE[1]), TILE[0]) if self else rows
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """A many-to-many full outer join of tables that share only the ``key`` column."""
+    tiling = Tiling.find(left, right, key)
+    if not tiling:
         return left.join(right, key, "full")
 
-    is_hot = hot_left.matches() | hot_right.matches()
+    is_hot = tiling.hot_left.matches() | tiling.hot_right.matches()
     ordinary = left.where(~is_hot).join(right.where(~is_hot), key, "full")
     left, right = left.where(is_hot), right.where(is_hot)
 
     # A fixed partition count keeps adaptive execution from merging tiles because their input is small.
-    tile, tasks = [key, "_tile_row", "_tile_column"], int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = hot_right.replicate(hot_left.scatter(left.dropna(subset=key), left_id, "_tile_row"), "_tile_column")
-    right_tiles = hot_left.replicate(hot_right.scatter(right.dropna(subset=key), right_id, "_tile_column"), "_tile_row")
-    matched = left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile).drop(*tile[1:])
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_tiles = tiling.place_left(left.dropna(subset=key), left_id).repartition(tasks, *tiling.columns)
+    right_tiles = tiling.place_right(right.dropna(subset=key), right_id).repartition(tasks, *tiling.columns)
+    matched = left_tiles.join(right_tiles, tiling.columns).drop(*TILE)
 
+    # Only hot keys are left on either side, so their number is bounded.
     left_only = left.join(F.broadcast(right.select(key).distinct()), key, "left_anti")
     right_only = right.join(F.broadcast(left.select(key).distinct()), key, "left_anti")
-    unmatched = left_only.unionByName(right_only, allowMissingColumns=True)
-    return ordinary.unionByName(matched).unionByName(unmatched)
+    return ordinary.unionByName(matched).unionByName(left_only.unionByName(right_only, allowMissingColumns=True))

@@ -1,25 +1,34 @@
 """Cluster plumbing shared by all jobs: the shared folder, checkpoints and concurrent Spark actions."""
 
+import io
 import posixpath
 import re
-import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staylens.sources import files
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that all machines share, as named by ``spark.checkpoint.dir``.
@@ -68,6 +77,25 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need no install of the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, so that executors need no install of it."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        archive, package = io.BytesIO(), resources.files(__package__)
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for name, source in _sources(package, __package__):
+                zipped.writestr(name, source)
+        path = f"{new_run_dir(spark, 'package')}.zip"
+        files.write_bytes(spark, path, archive.getvalue())
+        context.addPyFile(files.absolute(spark, path))
+        _shipped_to.add(context.applicationId)
+
+
+def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{name}/{entry.name}", entry.read_bytes()

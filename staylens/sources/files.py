@@ -35,19 +35,24 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location, wanted))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON document. It appears whole or not at all, and never replaces an existing file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. It appears whole or not at all, and never replaces an existing one."""
     system, location = _resolve(spark, path)
     _, draft = _resolve(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON document in the manner of :func:`write_bytes`."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_json`."""
     system, location = _resolve(spark, path)

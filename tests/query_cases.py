@@ -15,6 +15,8 @@ from staylens.plans import (
     quality_sql,
     readmissions,
     readmissions_sql,
+    screening,
+    screening_sql,
     stays,
     stays_sql,
 )
@@ -73,4 +75,8 @@ SQL_OF_QUERY = {
     profiling.hospital_mean_stay: profiling_sql.HOSPITAL_RANKING,
     profiling.diabetes_report: profiling_sql.RATES_BY_TEST_RESULT,
     profiling.medication_change_crosstab: profiling_sql.MEDICATION_BY_CHANGE,
+    screening.confusion_metrics: screening_sql.CONFUSION_MATRIX,
+    screening.per_class_report: screening_sql.CLASS_REPORT,
+    screening.roc_curve_points: screening_sql.ROC_CURVE,
+    screening.roc_auc_by_specialty: screening_sql.AREA_BY_SPECIALTY,
 }
