@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, FractionalType, StructField, StructType
 
 from staylens.functions.columns import MissingColumnsError, require_columns
 from staylens.functions.parsing import strict_timestamp
+from staylens.jobs.migrate import run_migration
 from staylens.operators.upsert import latest_per_key, merge, screen, with_surrogate_key
 from staylens.runtime import in_parallel, local_frame
 from staylens.sources.folder import DataFolder, utc_now
@@ -67,7 +68,7 @@ class LoadCounts:
 class Load:
     """One load of the newest snapshot of ``source_name`` into the warehouse.
 
-    Tables that the warehouse lacks are created, starting from those in ``existing_dir`` if it is given.
+    Any of the three tables that the warehouse lacks is created, starting from that in ``existing_dir`` if given.
     """
 
     def __init__(
@@ -156,7 +157,8 @@ class Load:
 
 
 def run_load(spark: SparkSession, processed_dir: str, warehouse_dir: str) -> DataFrame:
-    """Load the newest cleaned admissions into the warehouse and return the counts."""
+    """Create any missing tables, load the newest cleaned admissions into the warehouse, and return the counts."""
+    run_migration(spark, warehouse_dir)
     return Load(spark, processed_dir, warehouse_dir).run()
 
 

@@ -23,6 +23,8 @@ from staylens.runtime import in_parallel, materialize
 # The least curvature of the loss in a leaf, which keeps leaf values finite.
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-9
+# Multiples of this add up exactly, so the order in which tasks finish cannot decide between equally good splits.
+RESOLUTION = 2**-20
 # Tasks apply newly finished trees on the fly. After this many, the rows' margins are checkpointed.
 TREES_PER_CHECKPOINT = 10
 # How many fits share their passes. More than this are split into batches that run side by side.
@@ -125,9 +127,8 @@ class _Batch:
         row_share = np.array([[settings.row_share] for settings in self.settings])
 
         def tally(block: Block) -> Sums:
-            probability = 1 / (1 + np.exp(-self._advance(block, unapplied)["margins"].clip(-30, 30)))
+            residual, curvature = _slopes(block["label"], self._advance(block, unapplied)["margins"])
             in_training = block["fold"] != self.held_out[:, None]
-            residual, curvature = block["label"] - probability, probability * (1 - probability)
             parts = []
             for place, nodes in enumerate(growing):
                 used = in_training & (trees.chance(block["row_key"], first_number + place, common.seed) < row_share)
@@ -198,6 +199,13 @@ class _Batch:
             shared.destroy()
 
 
+def _slopes(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log loss's residual and curvature, as multiples of :data:`RESOLUTION`."""
+    probability = 1 / (1 + np.exp(-margins.clip(-30, 30)))
+    residual, curvature = (labels - probability) / RESOLUTION, probability * (1 - probability) / RESOLUTION
+    return np.rint(residual) * RESOLUTION, np.ceil(curvature) * RESOLUTION
+
+
 def _fit_of_node(nodes: np.ndarray) -> np.ndarray:
     """The root above each node, which is the number of its fit."""
     fit = np.arange(len(nodes))

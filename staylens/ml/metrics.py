@@ -51,7 +51,10 @@ def class_report(matrix: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 class Roc:
-    """ROC curves and their areas for each group. Rows are first counted per distinct score; nothing is binned."""
+    """ROC curves and their areas for each group. Rows are first counted per distinct score; nothing is binned.
+
+    A row with neither label nor score counts for nothing, but makes its group appear in the results.
+    """
 
     def __init__(self, scored: DataFrame, groups: Sequence[str]):
         self.groups = list(groups)
@@ -60,7 +63,7 @@ class Roc:
         )
         self._levels = materialize(per_score.selectExpr("*", "-score AS highest_first"))
         self._running = OrderedGroups.of(self._levels, groups, ["highest_first"]).with_running_sum(
-            point_no=F.lit(1), true_positives=F.col("ones"), false_positives=F.col("zeros")
+            point_no=F.expr("int(score IS NOT NULL)"), true_positives=F.col("ones"), false_positives=F.col("zeros")
         )
         self._totals = [F.expr("sum(ones) AS positives"), F.expr("sum(zeros) AS negatives")]
 
@@ -79,7 +82,8 @@ class Roc:
         origins = totals.selectExpr("*", "0L AS point_no", "0L AS true_positives", "0L AS false_positives")
         return (
             self._running.join(totals)
-            .rows.unionByName(origins, allowMissingColumns=True)
+            .rows.dropna(subset="score")
+            .unionByName(origins, allowMissingColumns=True)
             .selectExpr(
                 *self.groups,
                 "point_no",

@@ -109,7 +109,8 @@ class NeighborIndex:
             return pa.Table.from_batches(matches, _ARROW_MATCH)
 
         query_tiles = tiling.place_left(queries, "query").groupBy(*tiling.columns)
-        point_tiles = tiling.place_right(self.points, "row_key").groupBy(*tiling.columns)
+        # Fresh column identities: Spark prunes the wrong columns when both sides of a cogroup stem from one table.
+        point_tiles = tiling.place_right(self.points.toDF(*self.points.columns), "row_key").groupBy(*tiling.columns)
         found = query_tiles.cogroup(point_tiles).applyInArrow(search_tile, _MATCH)
         return top_rows_per_group(found, ["query"], count, ["distance", "row_key"])
 

@@ -97,10 +97,12 @@ class Preparation:
         if self.categories:
             indexer = StringIndexerModel.from_arrays_of_labels(list(self.categories.values()), filled, coded, "keep")
             rows = indexer.transform(rows.withColumns(dict(zip(filled, map(self._filled, self.categories)))))
+        # The indexer pads every list to the length of the longest, and numbers an unseen value after the padding.
+        codes = [f"least(`{name}`, {size})" for name, size in zip(coded, self.category_sizes)]
         return rows.selectExpr(
             "*",
             f"CAST(array({', '.join(scaled)}) AS array<double>) AS numbers",
-            f"CAST(array({', '.join(f'`{name}`' for name in coded)}) AS array<int>) AS codes",
+            f"CAST(array({', '.join(codes)}) AS array<int>) AS codes",
         ).drop(*filled, *coded)
 
     def list_features(self, prepared: DataFrame) -> DataFrame:

@@ -191,6 +191,9 @@ class TreeScorer(Scorer):
     base: float = 0.0
     is_log_odds: bool = False
 
+    def leaves(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return leaves(self.nodes, self.bins, self.bins.of(numbers, codes), self.roots)
+
     def score(self, prepared: DataFrame) -> DataFrame:
         ship_package(prepared.sparkSession)
         shared = prepared.sparkSession.sparkContext.broadcast(self)
@@ -198,8 +201,7 @@ class TreeScorer(Scorer):
         @F.arrow_udf("double")
         def leaf_total(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             model = shared.value
-            reached = leaves(model.nodes, model.bins, model.bins.of(matrix(numbers), matrix(codes)), model.roots)
-            return pa.array(sum(model.values[leaf] for leaf in reached))
+            return pa.array(sum(model.values[leaf] for leaf in model.leaves(matrix(numbers), matrix(codes))))
 
         total = leaf_total("numbers", "codes") + self.base
         probability = 1 / (1 + F.exp(-total)) if self.is_log_odds else F.least(total, F.lit(1.0))

@@ -9,7 +9,7 @@ from staylens.operators.ordered import OrderedGroups, top_rows
 from staylens.operators.statistics import QUARTILES, count_values, summarize_numbers, summarize_text
 from staylens.runtime import local_frame, materialize
 
-_VALUES_PER_PAGE = 1000
+VALUES_PER_PAGE = 1000
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def cross_tabulate(rows: DataFrame, down: str, across: str, *measures: Column) -
     """
     cells = rows.dropna(subset=[down, across]).groupBy(down, across).agg(F.count("*").alias("row_count"), *measures)
     cells = materialize(cells)
-    page_count = cells.count() // _VALUES_PER_PAGE + 1
+    page_count = cells.count() // VALUES_PER_PAGE + 1
     pages = cells.groupBy(F.pmod(F.hash(across), F.lit(page_count)).alias("page")).agg(
         F.collect_set(across).alias("values")
     )

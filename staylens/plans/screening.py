@@ -15,6 +15,12 @@ def _screened_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.withColumn("score", finite("screening_risk")).dropna(subset=["label", "score"])
 
 
+def _with_overall_group(grouped: DataFrame) -> DataFrame:
+    """Make sure that the group 'all' is reported even if there are no visits."""
+    overall = local_frame(grouped.sparkSession, [("all",)], "group_kind string")
+    return grouped.unionByName(overall, allowMissingColumns=True)
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str, threshold: float = metrics.THRESHOLD) -> DataFrame:
     """Confusion matrix, accuracy, precision, recall and F1 when a risk above ``threshold`` predicts a readmission."""
     matrix = metrics.confusion(_screened_visits(spark, data_dir), threshold=threshold)
@@ -28,8 +34,8 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC curve, with a point for every distinct risk."""
-    scored = _screened_visits(spark, data_dir).withColumn("model", F.lit("screening_risk"))
-    return metrics.Roc(scored, ["model"]).points().drop("model")
+    grouped = _screened_visits(spark, data_dir).selectExpr("'all' AS group_kind", "label", "score")
+    return metrics.Roc(_with_overall_group(grouped), ["group_kind"]).points().drop("group_kind")
 
 
 def roc_auc_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,4 @@ def roc_auc_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = _screened_visits(spark, data_dir).selectExpr(
         "stack(2, 'all', NULL, 'specialty', medical_specialty) AS (group_kind, medical_specialty)", "label", "score"
     )
-    # A row without a label counts for nothing, but makes the overall group appear even without visits.
-    overall = local_frame(spark, [("all", None, None, None)], grouped.schema)
-    return metrics.Roc(grouped.union(overall), ["group_kind", "medical_specialty"]).areas()
+    return metrics.Roc(_with_overall_group(grouped), ["group_kind", "medical_specialty"]).areas()

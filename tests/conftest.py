@@ -1,10 +1,50 @@
 import pytest
 
+from staylens.plans.risk_models import visit_experiment
 from staylens.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import dataset, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return dataset("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return dataset("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in awkward_tables()})
+
+
+@pytest.fixture(scope="session")
+def visits(spark, medium_dir):
+    """The supplied register of 4,000 visits, split and prepared."""
+    return visit_experiment(spark, medium_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_visits(spark, awkward_dir):
+    return visit_experiment(spark, awkward_dir)
