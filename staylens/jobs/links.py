@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from staylens.operators.episodes import LINK_COLUMNS, relink, stay_links
+from staylens.operators.skew import measured_join
 from staylens.sources.folder import DataFolder
 
 LINK_TABLE = "stay_links"
@@ -19,5 +20,6 @@ def update_links(warehouse: DataFolder, loaded_stays: DataFrame) -> DataFrame:
     table = warehouse.table(LINK_TABLE)
     links = table.read()
     changes = warehouse.publish(CHANGE_TABLE, relink(links, loaded_stays))
-    table.replace(links.join(changes, "stay_id", "left_anti").unionByName(changes.select(*LINK_COLUMNS)))
+    unchanged = measured_join(links, changes.select("stay_id"), ["stay_id"], "stay_id", "left_anti")
+    table.replace(unchanged.unionByName(changes.select(*LINK_COLUMNS)))
     return changes

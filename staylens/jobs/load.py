@@ -90,16 +90,16 @@ class Load:
             self.lines = processed.publish(source_name, with_missing_keys(self.lines, self.warehouse))
         self.source_path = processed.locate(source_name)
 
-    def upsert(self, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    def upsert(self, spec: TableSpec, screened: DataFrame | None = None) -> DataFrame:
         """Load one table, all or nothing, and return its rows with the ``load_action`` of each.
 
-        Foreign keys are checked against ``parents``, by default the warehouse as it is now. The counts are kept in
-        the new version's note, and rejected lines go to ``quarantine/<table>``.
+        Unless the lines come ``screened``, they are checked against the warehouse as it is now. The counts are kept
+        in the new version's note, and rejected lines go to ``quarantine/rejected_<table>``.
         """
         table = self.warehouse.table(spec.name)
-        screened = screen_lines(self.lines, spec, parents or self.warehouse)
-        accepted = screened.where("reason IS NULL").drop("line", "reason")
-        incoming = latest_per_key(accepted, [spec.key], ["row_id"]).drop("row_id")
+        if screened is None:
+            screened = screen_lines(self.lines, spec, self.warehouse)
+        incoming = winning_lines(screened, spec)
         table.widen(StructType([*spec.schema, *(field for field in DERIVED_COLUMNS if field.name in incoming.columns)]))
         stored = table.read()
         merged = merge(stored, incoming, spec.key, utc_now())
@@ -206,11 +206,19 @@ def rejected_lines(screened: DataFrame, spec: TableSpec) -> DataFrame:
     return screened.dropna(subset="reason").selectExpr("line.*", f"'{spec.name}' AS table_name", "reason")
 
 
-def parents_after_load(lines: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The keys that the table's parents will hold once the lines are loaded into them, without loading anything."""
-    keys = {}
-    for name in spec.parents.values():
-        parent = STORED_TABLES[name]
-        accepted = screen_lines(lines, parent, parents_after_load(lines, parent, stored)).where("reason IS NULL")
-        keys[name] = stored[name].select(parent.key).union(accepted.select(parent.key)).distinct()
-    return keys
+def winning_lines(screened: DataFrame, spec: TableSpec) -> DataFrame:
+    """The values of the latest accepted line of each key."""
+    accepted = screened.where("reason IS NULL").drop("line", "reason")
+    return latest_per_key(accepted, [spec.key], ["row_id"]).drop("row_id")
+
+
+def screen_without_loading(
+    lines: DataFrame, stored: Mapping[str, DataFrame], up_to: TableSpec = DIAGNOSES
+) -> list[DataFrame]:
+    """The lines as screened for each table in load order, as if the tables before it had been loaded."""
+    screened, parents = [], {}
+    for spec in LOAD_ORDER[: LOAD_ORDER.index(up_to) + 1]:
+        screened.append(screen_lines(lines, spec, parents))
+        accepted = screened[-1].where("reason IS NULL")
+        parents[spec.name] = stored[spec.name].select(spec.key).union(accepted.select(spec.key)).distinct()
+    return screened

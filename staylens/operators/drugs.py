@@ -10,7 +10,7 @@ from staylens.functions.drug_text import condition_category, generic_name
 from staylens.functions.parsing import plain_number
 from staylens.operators.cleaning import with_drug_numbers
 from staylens.operators.ordered import numbered, top_rows
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import measured_join
 from staylens.operators.statistics import summarize_numbers
 from staylens.sources.schemas import DRUG_NUMBERS, DRUG_PERFORMANCE
 
@@ -57,7 +57,7 @@ def effectiveness_by_generic_name(repaired: DataFrame) -> DataFrame:
 def score_ratings(ratings: DataFrame) -> DataFrame:
     """Each repaired rating with its composite score and the mean effectiveness of its generic name."""
     repaired = repair_ratings(ratings)
-    scored = lookup_join(repaired, effectiveness_by_generic_name(repaired), ["generic_name"], "drug_id")
+    scored = measured_join(repaired, effectiveness_by_generic_name(repaired), ["generic_name"], "drug_id")
     composite = sum(F.col(name) * weight for name, weight in SCORE_WEIGHTS.items())
     return scored.select(
         "drug_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.ordered import OrderedGroups
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import BYTES_PER_ENTRY, lookup_join
 from staylens.operators.statistics import Profile, count_values
 from staylens.runtime import in_parallel, materialize
 from staylens.sources import files
@@ -18,8 +18,6 @@ from staylens.sources.formats import write_files
 CATEGORY_LIMIT = 10
 # Text that identifies a person is filled like any other, but is no category.
 NEVER_CODED = ("patient_name",)
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 64
 _CODE_LAYOUT = "column_name string, value string, code int"
 
 
@@ -41,7 +39,7 @@ class Encoder:
         counts = materialize(count_values(rows, text))
         coded = F.col("value").isNotNull() & ~F.col("column_name").isin(*NEVER_CODED)
         values = counts.where(coded).select("column_name", "value")
-        sizes = values.groupBy("column_name").agg(F.sum(F.octet_length("value") + _BYTES_PER_ENTRY))
+        sizes = values.groupBy("column_name").agg(F.sum(F.octet_length("value") + BYTES_PER_ENTRY))
 
         def number_values() -> DataFrame:
             ranked = OrderedGroups.of(values, ["column_name"], ["value"]).with_row_number("position").rows
@@ -79,7 +77,7 @@ class Encoder:
         for name in columns:
             own = self.codes.where(F.col("column_name") == name)
             own = own.selectExpr(f"value AS `{name}`", f"code AS `{name}{suffix}`")
-            rows = self._look_up(rows, own, [name], [name], row_id, "left")
+            rows = lookup_join(rows, own, [name], row_id, "left", self.code_bytes.get(name, 0))
         return rows.select(*order)
 
     def with_indicators(self, rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
@@ -93,15 +91,9 @@ class Encoder:
     def list_indicators(self, rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
         """The same indicators in long form: one row for each that is set, with its index and its name."""
         cells = ", ".join(f"'{name}', `{name}`" for name in columns) or "'', string(NULL)"
-        stacked = rows.selectExpr(row_id, f"explode(map({cells})) AS (column_name, value)")
+        stacked = rows.selectExpr(row_id, f"stack({len(columns) or 1}, {cells}) AS (column_name, value)")
         indicators = self.codes.where(F.col("column_name").isin(list(columns)) & (F.col("code") > 0))
-        return self._look_up(stacked, indicators, ["column_name", "value"], columns, row_id, "inner").selectExpr(
+        size = sum(self.code_bytes[name] for name in columns)
+        return lookup_join(stacked, indicators, ["column_name", "value"], row_id, "inner", size).selectExpr(
             row_id, "column_name", "code - 1 AS feature_index", "concat(column_name, '_', value) AS feature_name"
         )
-
-    def _look_up(
-        self, rows: DataFrame, codes: DataFrame, keys: list[str], columns: Sequence[str], row_id: str, how: str
-    ) -> DataFrame:
-        if sum(self.code_bytes.get(name, 0) for name in columns) <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(codes), keys, how)
-        return lookup_join(rows, codes, keys, row_id, how)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.ordered import OrderedGroups
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import measured_join
 from staylens.runtime import materialize
 
 WINDOW_DAYS = 30
@@ -76,7 +76,7 @@ def relink(links: DataFrame, loaded: DataFrame) -> DataFrame:
     changed = materialize(loaded.select(*TIMELINE_COLUMNS).join(old, "stay_id", "left").where(f"NOT ({same_stay})"))
     patients = changed.selectExpr("explode(array(patient_id, old_patient_id)) AS patient_id").dropna().distinct()
     neighbours = (
-        lookup_join(links, patients, ["patient_id"], "stay_id", "left_semi")
+        measured_join(links, patients, ["patient_id"], "stay_id", "left_semi")
         .join(changed, "stay_id", "left_anti")
         .selectExpr(*TIMELINE_COLUMNS, *(f"{name} AS old_{name}" for name in LINK_COLUMNS[1:]))
     )

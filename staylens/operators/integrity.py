@@ -1,13 +1,13 @@
 """Checks of the rules that a database would enforce: unique keys, foreign keys, required values and types."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import require_columns
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import measured_join
 from staylens.runtime import in_parallel, local_frame
 from staylens.sources.schemas import TableSpec
 
@@ -32,6 +32,11 @@ def duplicate_keys(lines: DataFrame, key: str, value_columns: Sequence[str]) ->
     )
 
 
+def unknown_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` that no parent has. Only keys are shuffled, and a hot one only once per task."""
+    return children.select(key).dropna().distinct().join(parents, key, "left_anti")
+
+
 def orphan_rows(tables: Mapping[str, DataFrame], children: Iterable[TableSpec]) -> DataFrame:
     """One row for each foreign key value of the ``children`` whose parent row is missing.
 
@@ -51,11 +56,11 @@ def orphan_rows(tables: Mapping[str, DataFrame], children: Iterable[TableSpec])
 
     def orphans_of(parent: str) -> DataFrame:
         candidates, rows = reduce(DataFrame.union, pointers[parent]), tables[parent]
-        keys = rows.selectExpr(f"{rows.columns[0]} AS missing_value")
-        return lookup_join(candidates, keys, ["missing_value"], "row_key", "left_anti").select(*candidates.columns)
+        missing = unknown_keys(candidates, rows.selectExpr(f"{rows.columns[0]} AS missing_value"), "missing_value")
+        return measured_join(candidates, missing, ["missing_value"], "row_key", "left_semi").select(*candidates.columns)
 
     spark = tables[next(iter(pointers))].sparkSession
-    return reduce(DataFrame.union, in_parallel(spark, [lambda p=parent: orphans_of(p) for parent in pointers]))
+    return reduce(DataFrame.union, in_parallel(spark, [partial(orphans_of, parent) for parent in pointers]))
 
 
 def required_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,8 +90,8 @@ def parse_audit(rows: DataFrame, columns: Sequence[str], parse: Callable[[Column
     Readable values are counted without their text, so only the unreadable ones are shuffled.
     """
     text = F.col("text")
-    outcomes = rows.unpivot([], list(columns), "column_name", "text").select(
-        "column_name", text.isNull().alias("is_null"), F.when(parse(text).isNull(), text).alias("unreadable"), F.lit(1)
+    outcomes = rows.unpivot([], list(columns), "column_name", "text").groupBy(
+        "column_name", text.isNull(), F.when(parse(text).isNull(), text)
     )
     every_column = local_frame(
         rows.sparkSession,
@@ -94,9 +99,7 @@ def parse_audit(rows: DataFrame, columns: Sequence[str], parse: Callable[[Column
         "column_name string, is_null boolean, unreadable string, lines long",
     )
     return (
-        every_column.union(outcomes)
-        .groupBy("column_name", "is_null", "unreadable")
-        .agg(F.expr("sum(lines) AS lines"))
+        every_column.union(outcomes.count())
         .groupBy("column_name")
         .agg(
             F.expr("sum(if(is_null, lines, 0)) AS null_count"),

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.runtime import in_parallel, local_frame
+from staylens.runtime import in_parallel, local_frame, materialize
 
 PIECE = "_piece"
 TILE = ("_tile_row", "_tile_column")
@@ -23,6 +23,9 @@ DEFAULT_PIECE_ROWS = 100_000
 # and carry table in this package, whatever the size of the input.
 MAX_PIECES = 32_768
 SAMPLES_PER_PIECE = 16
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row of a broadcast table costs besides its values.
+BYTES_PER_ENTRY = 64
 
 
 def configured_piece_rows(spark: SparkSession) -> int:
@@ -97,12 +100,31 @@ def salted(
     return hot.scatter(facts, row_id), hot.replicate(lookup), [*keys, PIECE]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
-    """Join many ``facts`` to at most one ``lookup`` row per key: 'left', 'inner', 'left_semi' or 'left_anti'."""
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    lookup_bytes: float = math.inf,
+) -> DataFrame:
+    """Join many ``facts`` to at most one ``lookup`` row per key: 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    A lookup whose size is known to be small is broadcast. Any other is shuffled, with the hot keys salted.
+    """
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
     facts, lookup, columns = salted(facts, lookup, keys, row_id)
     return facts.join(lookup, columns, how).drop(PIECE)
 
 
+def measured_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """:func:`lookup_join` for a lookup that is usually small. Measuring it first then spares shuffling the facts."""
+    lookup = materialize(lookup)
+    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ENTRY})").first()[0]
+    return lookup_join(facts, lookup, keys, row_id, how, size or 0)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Cuts the many-to-many matches of a hot key into a grid, so that each pair of rows meets in exactly one tile."""

@@ -18,18 +18,18 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def count_values(rows: DataFrame, columns: Sequence[str], value_type: str = "string") -> DataFrame:
-    """``row_count`` per ``column_name`` and ``value``, in one scan. Every column has a row for null, possibly 0.
+    """``row_count`` per ``column_name`` and ``value``, in one scan.
 
-    With ``value_type`` 'double', NaN and the infinities count as null.
+    Every column also gets a null value with a count of 0, so that it is listed even if there are no rows. With
+    ``value_type`` 'double', NaN and the infinities count as null.
     """
     layout = f"column_name string, value {value_type}, row_count long"
-    cells = local_frame(rows.sparkSession, [(name, None, 0) for name in columns], layout).coalesce(1)
-    if columns:
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {value_type}) AS `{name}`" for name in columns))
-        value = finite("value") if value_type == "double" else F.col("value")
-        stacked = typed.unpivot([], None, "column_name", "value")
-        cells = cells.union(stacked.select("column_name", value, F.lit(1)))
-    return cells.groupBy("column_name", "value").agg(F.sum("row_count").alias("row_count"))
+    every_column = local_frame(rows.sparkSession, [(name, None, 0) for name in columns], layout).coalesce(1)
+    if not columns:
+        return every_column
+    typed = rows.selectExpr(*(f"CAST(`{name}` AS {value_type}) AS `{name}`" for name in columns))
+    value = finite("value").alias("value") if value_type == "double" else "value"
+    return every_column.union(typed.unpivot([], None, "column_name", "value").groupBy("column_name", value).count())
 
 
 def summarize_text(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.skew import lookup_join
+from staylens.operators.integrity import unknown_keys
+from staylens.operators.skew import measured_join
 from staylens.sources.schemas import TableSpec
 
 _KEY_SERIES = 10_000
@@ -27,11 +28,13 @@ def screen(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame])
     A required column gives ``missing_<column>``, or ``bad_<column>`` for a date. A foreign key that is absent from
     its table in ``parents`` gives, for example, ``unknown_patient``.
     """
-    columns = lines.columns
-    rules = [f"WHEN {name} IS NULL THEN '{'bad' if name.endswith('_date') else 'missing'}_{name}'" for name in spec.required]
+    columns, rules = lines.columns, []
+    for name in spec.required:
+        rules.append(f"WHEN {name} IS NULL THEN '{'bad' if name.endswith('_date') else 'missing'}_{name}'")
     for key, parent in spec.parents.items():
-        lines = lookup_join(lines, parents[parent].selectExpr(key, f"true AS _has_{key}"), [key], "row_id")
-        rules.append(f"WHEN _has_{key} IS NULL THEN 'unknown_{key.removesuffix('_id')}'")
+        unknown = unknown_keys(lines, parents[parent], key).withColumn(f"_unknown_{key}", F.lit(True))
+        lines = measured_join(lines, unknown, [key], "row_id")
+        rules.append(f"WHEN _unknown_{key} THEN 'unknown_{key.removesuffix('_id')}'")
     return lines.select(*columns, F.expr(f"CASE {' '.join(rules)} END AS reason"))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from staylens.jobs import links
 from staylens.jobs.etl import run_etl
-from staylens.jobs.load import LOAD_ORDER, Load, parents_after_load, rejected_lines, screen_lines
+from staylens.jobs.load import LOAD_ORDER, Load, rejected_lines, screen_without_loading, winning_lines
+from staylens.operators.episodes import TIMELINE_COLUMNS
 from staylens.operators.skew import lookup_join
-from staylens.operators.upsert import latest_per_key
 from staylens.plans.folders import output_folder
 from staylens.sources.folder import DataFolder
 from staylens.sources.schemas import DIAGNOSES, HOSPITAL_STAYS, PATIENTS, TableSpec
@@ -23,7 +23,8 @@ def _load_into_copy(spark: SparkSession, data_dir: str, output_dir: str | None)
 def _upsert_alone(spark: SparkSession, data_dir: str, output_dir: str | None, spec: TableSpec) -> DataFrame:
     """Load one table as the whole job would, but without writing its parents."""
     load = _load_into_copy(spark, data_dir, output_dir)
-    return load.upsert(spec, parents_after_load(load.lines, spec, load.warehouse)).drop("created_at", "updated_at")
+    screened = screen_without_loading(load.lines, load.warehouse, up_to=spec)[-1]
+    return load.upsert(spec, screened).drop("created_at", "updated_at")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,10 +50,7 @@ def upsert_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line that the load would skip, by table and reason. The whole lines are written to ``quarantine``."""
     data = DataFolder(spark, data_dir)
-    lines = data["raw_admissions"]
-    rejected = [
-        rejected_lines(screen_lines(lines, spec, parents_after_load(lines, spec, data)), spec) for spec in LOAD_ORDER
-    ]
+    rejected = map(rejected_lines, screen_without_loading(data["raw_admissions"], data), LOAD_ORDER)
     quarantine = output_folder(spark, output_dir, "load").publish("quarantine", reduce(DataFrame.union, rejected))
     return quarantine.select("row_id", "table_name", "reason", "source_file")
 
@@ -64,10 +62,9 @@ def relink_after_load(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse.create_table(HOSPITAL_STAYS, data)
     links.build_links(warehouse)
 
-    lines = data["raw_admissions"]
-    accepted = screen_lines(lines, HOSPITAL_STAYS, parents_after_load(lines, HOSPITAL_STAYS, data)).where("reason IS NULL")
-    timeline = accepted.select("row_id", "stay_id", "patient_id", "admission_date", "discharge_date")
-    changes = links.update_links(warehouse, latest_per_key(timeline, ["stay_id"], ["row_id"]))
+    lines = data["raw_admissions"].select("row_id", "age", "gender", *TIMELINE_COLUMNS)
+    screened = screen_without_loading(lines, data, up_to=HOSPITAL_STAYS)[-1]
+    changes = links.update_links(warehouse, winning_lines(screened, HOSPITAL_STAYS))
     return changes.where(
         "is_new OR NOT (previous_stay_id <=> old_previous_stay_id AND gap_days <=> old_gap_days)"
     ).selectExpr(

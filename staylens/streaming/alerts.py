@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.operators.episodes import TIMELINE_COLUMNS, relink, returned_in_window
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import measured_join
 from staylens.operators.upsert import latest_per_key
 from staylens.runtime import materialize
 from staylens.sources.schemas import DATE, HOSPITAL_STAYS, INT, LONG, TEXT, TableSpec, layout
@@ -42,7 +42,7 @@ class ReadmissionAlerts(StreamJob):
             return
         arrived = latest_per_key(stays.select(*TIMELINE_COLUMNS, "updated_at"), ["stay_id"], ["updated_at"])
         patients = stays.select("patient_id").distinct()
-        known = self.links.read(lambda rows: lookup_join(rows, patients, ["patient_id"], "stay_id", "left_semi"))
+        known = self.links.read(lambda rows: measured_join(rows, patients, ["patient_id"], "stay_id", "left_semi"))
         changes = materialize(relink(materialize(known), arrived).withColumn("batch_id", F.lit(batch_id)))
 
         stands, stood = (returned_in_window(F.col(gap)) for gap in ("gap_days", "old_gap_days"))

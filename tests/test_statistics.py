@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from staylens.operators import encoding, exploration, sketches
+from staylens.operators import exploration, sketches, skew
 from staylens.operators.encoding import Encoder
 from staylens.operators.statistics import Profile, summarize_numbers
 from staylens.plans import profiling
@@ -50,7 +50,7 @@ def test_code_lists_too_long_to_broadcast_give_the_same_codes(spark, monkeypatch
     broadcast = encoder.with_indicators(rows, ["hospital"], "id").toArrow()
     assert set(broadcast["hospital_indicator"].to_pylist()) == {None, *range(600)}
 
-    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     with pieces_of(spark, 40), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         shuffled = encoder.with_indicators(rows, ["hospital"], "id")
         assert "SortMergeJoin" in physical_plan(shuffled)
