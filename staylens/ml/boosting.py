@@ -5,19 +5,20 @@ under way. A tree's upper splits are thus chosen a few trees early, but its last
 the residuals left by every tree before it. A hundred trees of depth six take 105 passes rather than 600.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from staylens.ml import trees
-from staylens.ml.blocks import Block, Blocks, Sums, add_up, concatenate
+from staylens.ml.blocks import Block, Blocks, Sums, concatenate
 from staylens.ml.split import FOLDS, SEED
 from staylens.ml.training import HELD_OUT_LAYOUT, NO_FOLD, Classifier, TrainingSet, held_out_batch
-from staylens.ml.trees import LEAF, Bins, TreeScorer
+from staylens.ml.trees import LEAF, Bins, Routes, TreeScorer
 from staylens.runtime import in_parallel, materialize
 
 # The least curvature of the loss in a leaf, which keeps leaf values finite.
@@ -27,11 +28,16 @@ MIN_GAIN = 1e-9
 RESOLUTION = 2**-20
 # Tasks apply newly finished trees on the fly. After this many, the rows' margins are checkpointed.
 TREES_PER_CHECKPOINT = 10
-# How many fits share their passes. More than this are split into batches that run side by side.
-FITS_PER_BATCH = 15
+# How many growing trees share a pass. Fits beyond that form further batches, which run side by side.
+TREES_PER_PASS = 135
 
-# One finished tree for each fit of a batch: the nodes, and what each of them adds to the margin.
-Stage = tuple[np.ndarray, np.ndarray]
+
+class Stage(NamedTuple):
+    """One finished tree for each fit of a batch. ``steps`` is what each node adds to the margin."""
+
+    nodes: np.ndarray
+    routes: Routes
+    steps: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ class Boosting(Classifier):
 
     def fit_and_validate(self, training: TrainingSet) -> tuple[TreeScorer, DataFrame]:
         batch = _Batch.of(training, Bins.fit(training), [(self, fold) for fold in (NO_FOLD, *range(FOLDS))])
-        with trees.binned_blocks(training, batch.bins) as blocks:
+        with trees.binned_blocks(training, batch.bins, batch.growing_trees) as blocks:
             stages = batch.boost(blocks)
             return batch.scorer(stages, 0), batch.held_out_scores(blocks, stages, [self])
 
@@ -66,12 +72,12 @@ class Boosting(Classifier):
             fits = compatible.setdefault(replace(settings, learning_rate=0, row_share=0), [])
             fits += [(settings, fold) for fold in range(FOLDS)]
         bins = Bins.fit(training)
-        batches = [
-            _Batch.of(training, bins, fits[start : start + FITS_PER_BATCH])
-            for fits in compatible.values()
-            for start in range(0, len(fits), FITS_PER_BATCH)
-        ]
-        with trees.binned_blocks(training, bins) as blocks:
+        batches = []
+        for common, fits in compatible.items():
+            growing, cells = len(fits) * common.max_depth, len(fits) * 2**common.max_depth * bins.count
+            count = min(len(fits), math.ceil(max(growing / TREES_PER_PASS, cells / trees.MAX_CELLS)))
+            batches += [_Batch.of(training, bins, fits[start::count]) for start in range(count)]
+        with trees.binned_blocks(training, bins, max(batch.growing_trees for batch in batches)) as blocks:
 
             def validate(batch: _Batch) -> DataFrame:
                 return batch.held_out_scores(blocks, batch.boost(blocks), candidates)
@@ -94,6 +100,10 @@ class _Batch:
         odds = [(training.size(fold, [1]) + 0.5) / (training.size(fold, [0]) + 0.5) for fold in folds]
         return cls(bins, settings, np.array(folds), np.log(odds))
 
+    @property
+    def growing_trees(self) -> int:
+        return len(self.settings) * self.settings[0].max_depth
+
     def boost(self, blocks: Blocks) -> list[Stage]:
         """All stages, in order."""
         tree_count, depth = self.settings[0].tree_count, self.settings[0].max_depth
@@ -124,18 +134,18 @@ class _Batch:
         bins, common = self.bins, self.settings[0]
         open_nodes = [np.flatnonzero(nodes["split"] == LEAF) for nodes in growing]
         offsets = np.cumsum([0, *map(len, open_nodes)])
+        under_way = [(Routes(nodes, bins), np.cumsum(nodes["split"] == LEAF) - 1) for nodes in growing]
         row_share = np.array([[settings.row_share] for settings in self.settings])
 
         def tally(block: Block) -> Sums:
             residual, curvature = _slopes(block["label"], self._advance(block, unapplied)["margins"])
             in_training = block["fold"] != self.held_out[:, None]
             parts = []
-            for place, nodes in enumerate(growing):
+            for place, (routes, leaf_number) in enumerate(under_way):
                 used = in_training & (trees.chance(block["row_key"], first_number + place, common.seed) < row_share)
-                first_key = (np.cumsum(nodes["split"] == LEAF) - 1) * bins.count
-                keys = first_key[self._leaves(nodes, block)][:, None, :] + block["bins"]
-                found, *totals = add_up(keys, (residual * used)[:, None, :], (curvature * used)[:, None, :])
-                parts.append((found + offsets[place] * bins.count, *totals))
+                leaf = leaf_number.take(self._leaves(routes, block))
+                keys, *totals = _histograms(leaf, block["bins"], bins, residual * used, curvature * used)
+                parts.append((keys + offsets[place] * bins.count, *totals))
             return concatenate(parts)
 
         choose = partial(
@@ -148,23 +158,23 @@ class _Batch:
             for nodes, at, made, offset in zip(growing, open_nodes, per_stage, offsets)
         ]
 
-    def _leaves(self, nodes: np.ndarray, block: Block) -> np.ndarray:
-        return trees.leaves(nodes, self.bins, block["bins"], np.arange(len(self.settings)))
+    def _leaves(self, routes: Routes, block: Block) -> np.ndarray:
+        return routes.leaves(block["bins"], np.arange(len(self.settings)))
 
     def _advance(self, block: Block, stages: Sequence[Stage]) -> Block:
         """The block with its ``margins``, one matrix row per fit, moved on by ``stages``."""
         start = block["margins"] if "margins" in block else np.repeat(self.base[:, None], len(block["label"]), axis=1)
-        return {**block, "margins": sum((steps[self._leaves(nodes, block)] for nodes, steps in stages), start)}
+        return {**block, "margins": sum((each.steps.take(self._leaves(each.routes, block)) for each in stages), start)}
 
     def _finish(self, nodes: np.ndarray) -> Stage:
         newton_step = nodes["amount"] / np.maximum(nodes["weight"] + self.settings[0].leaf_penalty, MIN_LEAF_CURVATURE)
         rates = np.array([settings.learning_rate for settings in self.settings])
-        return nodes, newton_step * rates[_fit_of_node(nodes)]
+        return Stage(nodes, Routes(nodes, self.bins), newton_step * rates[_fit_of_node(nodes)])
 
     def scorer(self, stages: Sequence[Stage], fit: int) -> TreeScorer:
         """The trees of one fit, gathered from all stages."""
         gathered, values, roots = [], [], [0]
-        for nodes, steps in stages:
+        for nodes, _, steps in stages:
             own = _fit_of_node(nodes) == fit
             tree = nodes[own]
             tree["left"] = roots[-1] + (np.cumsum(own) - 1)[tree["left"]]
@@ -186,9 +196,8 @@ class _Batch:
         def score(block: Block):
             fit_of_pair, row = np.nonzero(block["fold"] == self.held_out[:, None])
             margins = self.base[fit_of_pair]
-            for tree_count, (nodes, steps) in enumerate(shared.value, start=1):
-                reached = trees.descend(nodes["split"], nodes["left"], self.bins, block["bins"], fit_of_pair, row)
-                margins = margins + steps[reached]
+            for tree_count, stage in enumerate(shared.value, start=1):
+                margins = margins + stage.steps[stage.routes.descend(block["bins"], fit_of_pair, row)]
                 for number, fit in due.get(tree_count, ()):
                     own = fit_of_pair == fit
                     yield held_out_batch(number, self.held_out[fit], block["label"][row[own]], margins[own])
@@ -206,6 +215,19 @@ def _slopes(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.rint(residual) * RESOLUTION, np.ceil(curvature) * RESOLUTION
 
 
+def _histograms(leaf: np.ndarray, binned: np.ndarray, bins: Bins, amounts: np.ndarray, weights: np.ndarray) -> Sums:
+    """Sums by ``leaf * bins.count + bin``. Taking one feature at a time keeps the arrays small enough for the cache."""
+    leaf_count = leaf.max() + 1
+    sums = np.empty((2, bins.count, leaf_count))
+    for start, width, values in zip(bins.starts, bins.widths, binned):
+        cell = ((values - start) * leaf_count + leaf).ravel()
+        for total, added in zip(sums, (amounts, weights)):
+            total[start : start + width] = np.bincount(cell, added.ravel(), width * leaf_count).reshape(width, -1)
+    amounts, weights = sums.transpose(0, 2, 1).reshape(2, -1)
+    keys = np.flatnonzero(weights > 0)
+    return keys, amounts[keys], weights[keys]
+
+
 def _fit_of_node(nodes: np.ndarray) -> np.ndarray:
     """The root above each node, which is the number of its fit."""
     fit = np.arange(len(nodes))

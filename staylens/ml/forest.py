@@ -14,7 +14,7 @@ from staylens.ml import trees
 from staylens.ml.blocks import Block, Blocks, Sums, add_up
 from staylens.ml.split import FOLDS, SEED
 from staylens.ml.training import HELD_OUT_LAYOUT, NO_FOLD, Classifier, TrainingSet, held_out_batch
-from staylens.ml.trees import LEAF, Bins, TreeScorer
+from staylens.ml.trees import LEAF, Bins, Routes, TreeScorer
 from staylens.runtime import in_parallel, materialize
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ class Forest(Classifier):
 
     def fit(self, training: TrainingSet) -> TreeScorer:
         bins = Bins.fit(training)
-        with trees.binned_blocks(training, bins) as blocks:
+        with trees.binned_blocks(training, bins, self.tree_count) as blocks:
             nodes = _grow(blocks, bins, self, NO_FOLD)
         return TreeScorer(bins, nodes, np.arange(self.tree_count), _shares(nodes) / self.tree_count)
 
@@ -76,7 +76,8 @@ def _grow(blocks: Blocks, bins: Bins, settings: Forest, held_out: int) -> np.nda
             log.warning("the forest stops at depth %d to stay within %d nodes", nodes["depth"][-1], MAX_NODES)
             break
         columns = _columns_to_try(tree << 32 | position, len(bins.starts), settings)
-        decisions = _decide_level(blocks, bins, settings, held_out, nodes, open_nodes, columns)
+        decide = partial(_decide, blocks, bins, settings, held_out, nodes, open_nodes, columns)
+        decisions = np.concatenate([decide(places) for places in _passes(nodes["weight"][open_nodes], columns, bins)])
         first_child = len(nodes)
         nodes = trees.grow(nodes, open_nodes[decisions["node"]], decisions)
 
@@ -96,7 +97,13 @@ def _columns_to_try(node_keys: np.ndarray, column_count: int, settings: Forest)
     return np.argsort(draws)[:, :tried].T.astype(np.int16, order="C")
 
 
-def _decide_level(
+def _passes(row_counts: np.ndarray, columns: np.ndarray, bins: Bins) -> list[np.ndarray]:
+    """Divide a level's open nodes into runs whose histograms fit into one pass. A root's row count is not known yet."""
+    cells = np.minimum(bins.widths[columns], np.where(row_counts > 0, row_counts, np.inf)).sum(axis=0)
+    return np.split(np.arange(len(cells)), np.flatnonzero(np.diff(np.cumsum(cells) // trees.MAX_CELLS)) + 1)
+
+
+def _decide(
     blocks: Blocks,
     bins: Bins,
     settings: Forest,
@@ -104,23 +111,25 @@ def _decide_level(
     nodes: np.ndarray,
     open_nodes: np.ndarray,
     columns: np.ndarray,
+    places: np.ndarray,
 ) -> np.ndarray:
-    """One pass. The decisions name their nodes by place in ``open_nodes``."""
+    """One pass for the nodes at some ``places`` of ``open_nodes``. The decisions name their nodes by place too."""
     place = np.full(len(nodes), -1, np.int32)
-    place[open_nodes] = np.arange(len(open_nodes))
-    shared = blocks.spark.sparkContext.broadcast((nodes["split"].copy(), nodes["left"].copy(), place, columns))
+    place[open_nodes[places]] = places
+    shared = blocks.spark.sparkContext.broadcast((Routes(nodes, bins), place, columns))
 
     def tally(block: Block) -> Sums:
-        split, left, place_of, columns_of = shared.value
+        routes, place_of, columns_of = shared.value
         times = np.tile(block["fold"] != held_out, (settings.tree_count, 1))
         if settings.randomized:
             draws = trees.chance(block["row_key"], np.arange(settings.tree_count)[:, None], settings.seed)
             times = times * np.searchsorted(_BOOTSTRAP, draws)
         tree, row = np.nonzero(times)
-        at = place_of[trees.descend(split, left, bins, block["bins"], tree, row)].astype(np.int64)
-        tree, row, at = (values[at >= 0] for values in (tree, row, at))
-        weight = times[tree, row].astype(float)
-        return add_up(at * bins.count + block["bins"][columns_of[:, at], row], weight * block["label"][row], weight)
+        at = place_of.take(routes.descend(block["bins"], tree, row))
+        counted = np.flatnonzero(at >= 0)
+        row, at, weight = row[counted], at[counted].astype(np.int64), times[times > 0][counted].astype(float)
+        tried = block["bins"].T.ravel().take(row * len(bins.starts) + columns_of.take(at, axis=1))
+        return add_up(at * bins.count + tried, weight * block["label"][row], weight)
 
     choose = partial(trees.decide, bins=bins, min_leaf_weight=settings.min_leaf_rows, penalty=0.0, min_gain=-np.inf)
     try:
@@ -155,16 +164,17 @@ def _validate(blocks: Blocks, bins: Bins, family: dict[int, Forest], fold: int)
         max_depth=max(settings.depth_limit for settings in members),
         min_split_rows=min(settings.min_split_rows for settings in members),
     )
-    shared = blocks.spark.sparkContext.broadcast(_grow(blocks, bins, largest, fold))
+    nodes = _grow(blocks, bins, largest, fold)
+    cuts = {replace(settings, tree_count=0) for settings in members}
+    shares = {cut: _shares_when_cut(nodes, cut).astype(np.float32) for cut in cuts}
+    shared = blocks.spark.sparkContext.broadcast((Routes(nodes, bins), shares))
 
     def score(block: Block):
-        nodes, held_out = shared.value, block["fold"] == fold
-        reached = trees.leaves(nodes, bins, block["bins"][:, held_out], np.arange(largest.tree_count))
-        cuts = {replace(settings, tree_count=0) for settings in members}
-        votes = {cut: _shares_when_cut(nodes, cut)[reached] for cut in cuts}
+        (routes, shares_of), held_out = shared.value, block["fold"] == fold
+        reached = routes.leaves(block["bins"][:, held_out], np.arange(largest.tree_count))
         for number, settings in family.items():
-            mean = votes[replace(settings, tree_count=0)][: settings.tree_count].mean(axis=0)
-            yield held_out_batch(number, fold, block["label"][held_out], mean)
+            votes = shares_of[replace(settings, tree_count=0)][reached[: settings.tree_count]]
+            yield held_out_batch(number, fold, block["label"][held_out], votes.mean(axis=0, dtype=float))
 
     try:
         return materialize(blocks.to_rows(score, HELD_OUT_LAYOUT))

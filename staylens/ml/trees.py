@@ -19,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.ml.blocks import Block, Blocks, Sums, matrix
+from staylens.ml.blocks import Block, Blocks, Sums, matrix, task_count
 from staylens.ml.training import Scorer, TrainingSet
 from staylens.runtime import ship_package
 from staylens.sources.formats import write_files
 
 MAX_BINS = 128
+# The most histogram cells, at 24 bytes each, that one pass may make a task hold.
+MAX_CELLS = 2**23
+# Taking a row through this many trees counts as one row's work when tasks are sized.
+TREES_PER_ROW_OF_WORK = 10
 LEAF = -1
 _SPLIT_FIELDS = [("split", "i4"), ("gain", "f8"), ("amount", "f8"), ("weight", "f8")]
 # A set of trees is one array of nodes that starts with their roots. A node's right child follows its left one.
@@ -41,10 +45,10 @@ class Bins:
 
     def __init__(self, edges: Sequence[Sequence[float]], category_sizes: Sequence[int]):
         self.edges, self.category_sizes = edges, category_sizes
-        widths = [len(upper) + 1 for upper in edges] + [size + 1 for size in category_sizes]
-        self.count = sum(widths)
-        self.starts = np.cumsum([0, *widths])[:-1]
-        self.column_of = np.repeat(np.arange(len(widths)), widths)
+        self.widths = np.array([*map(len, edges), *category_sizes]) + 1
+        self.count = int(self.widths.sum())
+        self.starts = np.cumsum(self.widths) - self.widths
+        self.column_of = np.repeat(np.arange(len(self.widths)), self.widths)
         self.is_numeric = self.column_of < len(edges)
         self.lowest_left = np.where(self.is_numeric, self.starts[self.column_of], np.arange(self.count))
 
@@ -68,14 +72,16 @@ class Bins:
         return np.concatenate([numeric, len(self.edges) + np.arange(len(categorical)) - unseen_bins_before])
 
 
-def binned_blocks(training: TrainingSet, bins: Bins) -> Blocks:
-    """The training rows as blocks of ``bins``, ``label``, ``fold`` and ``row_key``."""
+def binned_blocks(training: TrainingSet, bins: Bins, trees_per_pass: int = 1) -> Blocks:
+    """The training rows as blocks of ``bins``, ``label``, ``fold`` and ``row_key``. Many trees get more tasks."""
+    tasks = max(training.tasks, task_count(training.spark, training.size() * trees_per_pass // TREES_PER_ROW_OF_WORK))
+    rows = training.rows if tasks == training.tasks else training.rows.repartition(tasks, "row_key")
 
     def to_block(batch: pa.RecordBatch) -> Block:
         block = {name: batch[name].to_numpy() for name in ("label", "fold", "row_key")}
         return {**block, "bins": bins.of(matrix(batch["numbers"]), matrix(batch["codes"]))}
 
-    return Blocks.pack(training.rows, training.tasks, to_block)
+    return Blocks.pack(rows, tasks, to_block)
 
 
 def chance(keys: np.ndarray, draw: np.ndarray | int, seed: int) -> np.ndarray:
@@ -155,29 +161,35 @@ def grow(nodes: np.ndarray, at: np.ndarray, decisions: np.ndarray) -> np.ndarray
     return grown
 
 
-def descend(
-    split: np.ndarray, left: np.ndarray, bins: Bins, binned: np.ndarray, root: np.ndarray, row: np.ndarray
-) -> np.ndarray:
-    """For each pair of a tree's ``root`` and a ``row``, the leaf that the row reaches."""
-    values, column_offset = binned.ravel(), bins.column_of * binned.shape[1]
-    leaf = root.copy()
-    moving, at = np.arange(len(root)), root
-    while len(moving):
-        asked = split[at].astype(np.intp)
-        if (asked == LEAF).any():
-            leaf[moving] = at
-            going = np.flatnonzero(asked != LEAF)
-            moving, at, asked, row = moving[going], at[going], asked[going], row[going]
-        own = values[column_offset[asked] + row]
-        at = np.add(left[at], (own > asked) | (own < bins.lowest_left[asked]), dtype=np.intp)
-    return leaf
-
-
-def leaves(nodes: np.ndarray, bins: Bins, binned: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """The leaf of every row in each of the trees, with one matrix row per tree."""
-    rows = binned.shape[1]
-    root, row = np.repeat(roots, rows), np.tile(np.arange(rows), len(roots))
-    return descend(nodes["split"].copy(), nodes["left"].copy(), bins, binned, root, row).reshape(len(roots), rows)
+class Routes:
+    """Just what it takes to send rows down a set of trees. A leaf sends every row left, to itself."""
+
+    def __init__(self, nodes: np.ndarray, bins: Bins):
+        split, is_leaf = nodes["split"], nodes["split"] == LEAF
+        self.column = bins.column_of[split].astype(np.int32)
+        self.lowest = np.where(is_leaf, 0, bins.lowest_left[split]).astype(np.int32)
+        self.highest = np.where(is_leaf, bins.count, split).astype(np.int32)
+        self.left = np.where(is_leaf, np.arange(len(nodes)), nodes["left"])
+
+    def descend(self, binned: np.ndarray, root: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For each pair of a tree's ``root`` and a ``row``, the leaf that the row reaches."""
+        values, row_start = binned.T.ravel(), row * len(binned)
+        leaf, pair, at = root.copy(), np.arange(len(root)), root
+        while len(pair):
+            own = values.take(row_start + self.column.take(at))
+            reached = self.left.take(at) + ((own < self.lowest.take(at)) | (own > self.highest.take(at)))
+            has_moved, at = reached != at, reached
+            if 2 * np.count_nonzero(has_moved) < len(pair):
+                leaf[pair] = at
+                going = np.flatnonzero(has_moved)
+                pair, at, row_start = pair[going], at[going], row_start[going]
+        return leaf
+
+    def leaves(self, binned: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf of every row in each of the trees, with one matrix row per tree."""
+        rows = binned.shape[1]
+        reached = self.descend(binned, np.repeat(roots, rows), np.tile(np.arange(rows), len(roots)))
+        return reached.reshape(len(roots), rows)
 
 
 @dataclass(frozen=True)
@@ -191,17 +203,15 @@ class TreeScorer(Scorer):
     base: float = 0.0
     is_log_odds: bool = False
 
-    def leaves(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        return leaves(self.nodes, self.bins, self.bins.of(numbers, codes), self.roots)
-
     def score(self, prepared: DataFrame) -> DataFrame:
-        ship_package(prepared.sparkSession)
-        shared = prepared.sparkSession.sparkContext.broadcast(self)
+        spark, bins, roots = prepared.sparkSession, self.bins, self.roots
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast((Routes(self.nodes, bins), self.values))
 
         @F.arrow_udf("double")
         def leaf_total(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-            model = shared.value
-            return pa.array(sum(model.values[leaf] for leaf in model.leaves(matrix(numbers), matrix(codes))))
+            routes, values = shared.value
+            return pa.array(sum(values[leaf] for leaf in routes.leaves(bins.of(matrix(numbers), matrix(codes)), roots)))
 
         total = leaf_total("numbers", "codes") + self.base
         probability = 1 / (1 + F.exp(-total)) if self.is_log_odds else F.least(total, F.lit(1.0))

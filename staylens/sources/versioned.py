@@ -1,7 +1,6 @@
 """Parquet tables that change all or nothing."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,8 +14,6 @@ from staylens.runtime import local_frame
 from staylens.sources import files
 from staylens.sources.formats import write_files
 
-_VERSION_FILE = re.compile(r"[0-9]{10}\.json")
-
 
 @dataclass(frozen=True)
 class Version:
@@ -38,14 +35,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._versions = posixpath.join(path, "versions")
 
     def current(self) -> Version | None:
         """The newest version; None if the table has not been created."""
-        names = list(filter(_VERSION_FILE.fullmatch, files.list_names(self.spark, self._versions)))
-        if not names:
+        # Versions are numbered without gaps, so a few probes find the last one where a listing would grow and grow.
+        count, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._version_file(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        if not count:
             return None
-        saved = files.read_json(self.spark, posixpath.join(self._versions, names[-1]))
+        saved = files.read_json(self.spark, self._version_file(count - 1))
         return Version(saved["number"], StructType.fromJson(saved["schema"]), tuple(saved["folders"]), saved["note"])
 
     def create_if_absent(self, schema: StructType, adopted: Sequence[str] = ()) -> None:
@@ -87,12 +89,15 @@ class VersionedTable:
         previous = self.current()
         number = previous.number + 1 if previous else 0
         content = {"number": number, "schema": schema.jsonValue(), "folders": list(folders), "note": dict(note or {})}
-        files.write_json(self.spark, posixpath.join(self._versions, f"{number:010d}.json"), content)
+        files.write_json(self.spark, self._version_file(number), content)
 
     def location_of(self, folder: str) -> str:
         """The full path of a data folder. The table's own are listed relative to it, adopted ones by URI."""
         return folder if ":" in folder else posixpath.join(self.path, folder)
 
+    def _version_file(self, number: int) -> str:
+        return posixpath.join(self.path, "versions", f"{number:010d}.json")
+
     def _existing(self) -> Version:
         version = self.current()
         if version is None:

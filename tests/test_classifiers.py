@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from staylens.ml import boosting, forest, neighbor_search
+from staylens.ml import boosting, forest, neighbor_search, trees
 from staylens.ml.boosting import Boosting
 from staylens.ml.forest import Forest
 from staylens.ml.linear import Logistic, SupportVectors
@@ -13,7 +13,7 @@ from staylens.ml.models import CLASSIFIERS, RiskModel
 from staylens.ml.neighbor_search import NeighborIndex
 from staylens.ml.neighbors import Neighbors, NeighborScorer
 from staylens.ml.training import Experiment
-from staylens.ml.trees import LEAF
+from staylens.ml.trees import LEAF, Routes
 from staylens.ml.tuning import search_grid
 from staylens.runtime import materialize
 from staylens.sources.folder import DataFolder
@@ -138,6 +138,13 @@ def test_held_out_labels_do_not_reach_the_trees_that_score_them(awkward_visits,
     assert tuples(scores[0].where("fold = 1"), "score") != tuples(scores[1].where("fold = 1"), "score")
 
 
+def test_a_level_too_large_for_one_pass_gives_the_same_forest(awkward_visits, monkeypatch):
+    settings = Forest(tree_count=6, max_depth=3)
+    in_one_pass = settings.fit(awkward_visits.training).nodes
+    monkeypatch.setattr(trees, "MAX_CELLS", 150)
+    assert (settings.fit(awkward_visits.training).nodes == in_one_pass).all()
+
+
 def test_a_forest_stops_growing_at_its_node_budget(awkward_visits, monkeypatch, caplog):
     monkeypatch.setattr(forest, "MAX_NODES", 100)
     assert 30 <= len(Forest(tree_count=10).fit(awkward_visits.training).nodes) <= 100
@@ -150,7 +157,8 @@ def test_each_boosted_leaf_is_a_newton_step_on_what_all_earlier_trees_left(visit
     labels = rows.label.to_numpy()
     scorer = Boosting(tree_count=8, learning_rate=0.3, leaf_penalty=2.0).fit(in_tasks(visits.training, 2))
     margins = np.full(len(rows), scorer.base)
-    for leaf_of_row in scorer.leaves(np.stack(rows.numbers), np.stack(rows.codes)):
+    binned = scorer.bins.of(np.stack(rows.numbers), np.stack(rows.codes))
+    for leaf_of_row in Routes(scorer.nodes, scorer.bins).leaves(binned, scorer.roots):
         chance = brute_force.sigmoid(margins)
         assert len(set(leaf_of_row)) <= 8
         for leaf in set(leaf_of_row):

@@ -108,6 +108,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
+    table = DataFolder(spark, tmp_path).table("numbers")
+    for number in range(20):
+        table.commit(layout(a=INT), [], {"written": number})
+        assert (table.current().number, table.current().note) == (number, {"written": number})
+
+
 def test_migration_widens_in_place_and_only_once(spark, tmp_path):
     warehouse = DataFolder(spark, tmp_path)
     table = warehouse.table("patients")
