@@ -1,3 +1 @@
 """Hospital readmission analytics on Apache Spark: from raw admissions files to rates, risk models and alerts."""
-
-__version__ = "0.1.0"

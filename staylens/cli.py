@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=("patients", "alerts", "daily", "scores"))
     stream.add_argument("incoming_dir")
     stream.add_argument("--format", choices=FORMATS, default="parquet")
-    stream.add_argument("--poll", metavar="INTERVAL", help="keep running and look for files this often, e.g. '1 minute'")
+    stream.add_argument("--poll", metavar="INTERVAL", help="keep looking for files this often, e.g. '1 minute'")
     stream.add_argument("--model", metavar="PATH", help="the saved model for the scores stream")
 
     query = command("query", _query, "data_dir")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.bands import AGE_BANDS, STAY_LENGTH_BANDS
 from staylens.functions.columns import outcome_column
-from staylens.jobs.evaluation import best_model, judge_models, save_model, write_feature_rankings
+from staylens.jobs.evaluation import best_model, evaluate_models, save_model, write_feature_rankings
 from staylens.jobs.transform import FEATURE_TABLE
 from staylens.ml import segments
 from staylens.ml.metrics import METRICS
@@ -90,7 +90,7 @@ def compare_models(stays: DataFrame, outcome: str, output: DataFolder) -> Compar
         return model
 
     models = dict(zip(COMPARED_MODELS, in_parallel(output.spark, [partial(fit, name) for name in COMPARED_MODELS])))
-    results = judge_models(models, experiment.test_rows, output)
+    results = evaluate_models(models, experiment.test_rows, output)
     best = best_model(results)
     output.write_report("model_metrics", {"best_model": best, "models": results})
     if best == "random_forest":

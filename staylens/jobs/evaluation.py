@@ -1,4 +1,4 @@
-"""Steps that the model jobs share: judging fitted models on the test rows and writing what the charts need."""
+"""Steps that the model jobs share: evaluating fitted models on the test rows and writing what the charts need."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -28,7 +28,7 @@ def score_with_each(models: Mapping[str, RiskModel], prepared: DataFrame, *colum
     return reduce(DataFrame.union, scored)
 
 
-def judge_models(
+def evaluate_models(
     models: Mapping[str, RiskModel], test_rows: DataFrame, output: DataFolder, curve_table: str = "roc_curves"
 ) -> dict[str, dict]:
     """Each model's confusion matrix, metrics and ``classes`` report. Their ROC curves are written as a table."""

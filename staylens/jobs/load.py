@@ -14,18 +14,7 @@ from staylens.jobs.migrate import run_migration
 from staylens.operators.upsert import latest_per_key, merge, screen, with_surrogate_key
 from staylens.runtime import in_parallel, local_frame
 from staylens.sources.folder import DataFolder, utc_now
-from staylens.sources.schemas import (
-    DATE,
-    DIAGNOSES,
-    FLAG,
-    HOSPITAL_STAYS,
-    INT,
-    PATIENTS,
-    STORED_TABLES,
-    TEXT,
-    TableSpec,
-    layout,
-)
+from staylens.sources.schemas import DATE, DIAGNOSES, FLAG, HOSPITAL_STAYS, INT, PATIENTS, TEXT, TableSpec, layout
 
 log = logging.getLogger(__name__)
 

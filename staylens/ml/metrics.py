@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.bands import band_number, equal_width_edges
 from staylens.functions.ratios import ratio_or_zero
 from staylens.operators.ordered import OrderedGroups
 from staylens.runtime import materialize
@@ -50,6 +51,17 @@ def class_report(matrix: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return matrix.select(*groups, stacked.alias("class_label", *CLASS_SCORES, "support"))
 
 
+def calibration(scored: DataFrame, band_count: int = 10) -> DataFrame:
+    """Mean score against observed share of class 1, and the mean squared error, in equally wide bands of the score."""
+    band = band_number(F.col("score"), equal_width_edges(0, 1, band_count)[1:-1])
+    return scored.groupBy(band.alias("band_no")).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr("avg(label) AS observed_share"),
+        F.expr("avg((score - label) * (score - label)) AS brier_score"),
+    )
+
+
 class Roc:
     """ROC curves and their areas for each group. Rows are first counted per distinct score; nothing is binned.
 

@@ -88,8 +88,8 @@ def clean_visits(visits: DataFrame, encoder: Encoder) -> Cleaned:
     """
     profile, narrow = encoder.profile, encoder.narrow_columns
     coded = encoder.with_codes(profile.fill(visits), narrow, "row_id")
-    companions = [f"{f'`{name}_encoded`' if name in narrow else 'int(NULL)'} AS `{name}_encoded`" for name in profile.texts]
-    rows = coded.selectExpr(*(f"`{name}`" for name in visits.columns), *companions)
+    uncoded = {f"{name}_encoded": F.lit(None).cast("int") for name in profile.texts if name not in narrow}
+    rows = coded.withColumns(uncoded).select(*visits.columns, *(f"{name}_encoded" for name in profile.texts))
     return Cleaned(rows, profile, (_fill_step(profile), *(f"gave label codes to {name}" for name in narrow)))
 
 

@@ -86,7 +86,8 @@ class Encoder:
         A column's smallest value has no indicator, so it gives null.
         """
         coded = self.with_codes(rows, columns, row_id, "_indicator")
-        return coded.withColumns({f"{name}_indicator": F.expr(f"nullif(`{name}_indicator`, 0) - 1") for name in columns})
+        added = coded.columns[len(rows.columns) :]
+        return coded.withColumns({name: F.nullif(name, F.lit(0)) - 1 for name in added})
 
     def list_indicators(self, rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
         """The same indicators in long form: one row for each that is set, with its index and its name."""

@@ -7,8 +7,10 @@ discharge to its own admission: negative if they overlap, null for a first stay
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.parsing import strict_timestamp
 from staylens.operators.ordered import OrderedGroups
 from staylens.operators.skew import measured_join
+from staylens.operators.upsert import latest_per_key
 from staylens.runtime import materialize
 
 WINDOW_DAYS = 30
@@ -58,6 +60,14 @@ def link_stays(stays: DataFrame, patients: DataFrame | None = None) -> DataFrame
     )
 
 
+def link_reported_stays(admissions: DataFrame, *columns: str) -> DataFrame:
+    """The linked stays of a raw admissions file, with some of its ``columns``. A stay is its latest usable line."""
+    dates = [strict_timestamp(name).cast("date").alias(name) for name in ("admission_date", "discharge_date")]
+    lines = admissions.select("row_id", "stay_id", "patient_id", *dates, *columns)
+    usable = lines.dropna(subset=["stay_id", "patient_id", "admission_date"])
+    return link_stays(materialize(latest_per_key(usable, ["stay_id"], ["row_id"])))
+
+
 def stay_links(stays: DataFrame) -> DataFrame:
     """The narrow link table: each stay's dates, previous stay and ``gap_days``."""
     return _linked_timeline(stays.select(*TIMELINE_COLUMNS)).rows.withColumn("gap_days", _gap()).select(*LINK_COLUMNS)

@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from staylens.functions.parsing import plain_count, plain_decimal, strict_date, strict_timestamp
-from staylens.operators.cleaning import STAY_DATES
-from staylens.operators.episodes import link_stays
+from staylens.functions.parsing import plain_count, plain_decimal, strict_date
 from staylens.operators.rates import rate_by
 from staylens.operators.upsert import latest_per_key
-from staylens.runtime import materialize
 from staylens.sources.schemas import DATE, FACILITY_MEASURES, FLAG, INT, RATE, TEXT, layout
 
 HTTP_OK = 200
@@ -68,16 +65,11 @@ def current_measures(measures: DataFrame) -> DataFrame:
     return latest_per_key(complete, MEASURE_KEY, ARRIVAL_ORDER).select(*MEASURE_KEY, *figures, "fetched_at")
 
 
-def benchmark_hospitals(admissions: DataFrame, current: DataFrame) -> DataFrame:
-    """Each hospital's observed 30-day rate beside the mean of its published expected rates.
+def benchmark_hospitals(stays: DataFrame, current: DataFrame) -> DataFrame:
+    """Each hospital's observed 30-day rate among the linked stays, beside the mean of its published expected rates.
 
-    A stay is its latest usable line. A readmission counts for the hospital that admits, wherever the patient was before.
+    A readmission counts for the hospital that admits, wherever the patient was before.
     """
-    lines = admissions.select(
-        "row_id", "stay_id", "patient_id", "hospital", *(strict_timestamp(d).cast("date").alias(d) for d in STAY_DATES)
-    )
-    usable = lines.dropna(subset=["stay_id", "patient_id", "admission_date"])
-    stays = link_stays(materialize(latest_per_key(usable, ["stay_id"], ["row_id"])))
     published = current.groupBy(F.col("facility_name").alias("hospital")).agg(
         F.expr("count(expected_readmission_rate) AS measure_count"),
         F.expr("try_divide(double(100 * sum(expected_readmission_rate)), measure_count) AS expected_rate"),

@@ -9,7 +9,7 @@ the plain window, and the rows are still shuffled only once.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,7 +24,7 @@ MAX_PRUNED_RANK = 1000
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by key and sorted ascending (nulls first) by ``order``, which must not tie within a group.
+    """Rows grouped by key and sorted ascending (nulls first) by ``order``. Tied rows stay in one piece.
 
     Each step returns a new value; :attr:`rows` is the result. The input is scanned more than once, so materialize it
     first if it is costly.
@@ -56,17 +56,11 @@ class OrderedGroups:
 
     def with_previous(self, **sources: str) -> "OrderedGroups":
         """Add columns that hold the preceding row's values, null for a group's first row."""
-        window = Window.partitionBy(*self._piece_keys).orderBy(*self.order)
-        within = {name: F.lag(source).over(window) for name, source in sources.items()}
-        if not self.hot:
-            return replace(self, frame=self.frame.withColumns(within))
-        values = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
-        ends = self._hot_pieces().agg(F.max_by(values, F.struct(*self.order)).alias("_end"))
-        starts_piece = F.row_number().over(window) == 1
-        return self._with_carry(
-            ends.select(*self._piece_keys, F.lag("_end").over(self._across_pieces()).alias("_carry")),
-            {name: F.when(starts_piece, F.col("_carry")[name]).otherwise(value) for name, value in within.items()},
-        )
+        return self._with_adjacent(sources, F.lag, F.max_by)
+
+    def with_next(self, **sources: str) -> "OrderedGroups":
+        """Add columns that hold the following row's values, null for a group's last row."""
+        return self._with_adjacent(sources, F.lead, F.min_by)
 
     def with_running_sum(self, **amounts: Column) -> "OrderedGroups":
         """Add the sum of each amount over the group's rows up to and including this one. Nulls count as 0."""
@@ -90,12 +84,25 @@ class OrderedGroups:
     def _piece_keys(self) -> list[str]:
         return [*self.hot.keys, PIECE] if self.hot else list(self.hot.keys)
 
-    def _hot_pieces(self):
+    def _hot_pieces(self) -> GroupedData:
         return self.frame.where(self.hot.matches()).groupBy(*self._piece_keys)
 
-    def _across_pieces(self):
+    def _across_pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.hot.keys).orderBy(PIECE)
 
+    def _with_adjacent(self, sources: Mapping[str, str], shift: Callable, outermost: Callable) -> "OrderedGroups":
+        window = Window.partitionBy(*self._piece_keys).orderBy(*self.order)
+        within = {name: shift(source).over(window) for name, source in sources.items()}
+        if not self.hot:
+            return replace(self, frame=self.frame.withColumns(within))
+        values = F.struct(*(F.col(source).alias(name) for name, source in sources.items()))
+        ends = self._hot_pieces().agg(outermost(values, F.struct(*self.order)).alias("_end"))
+        is_at_edge = shift(PIECE).over(window).isNull()
+        return self._with_carry(
+            ends.select(*self._piece_keys, shift("_end").over(self._across_pieces()).alias("_carry")),
+            {name: F.when(is_at_edge, F.col("_carry")[name]).otherwise(value) for name, value in within.items()},
+        )
+
     def _with_running(
         self,
         values: Mapping[str, Column],

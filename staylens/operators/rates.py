@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions.bands import Bands, band_number, equal_width_edges
 from staylens.functions.ratios import percent
 from staylens.operators.ordered import numbered, top_rows_per_group
+from staylens.operators.skew import measured_join
 from staylens.runtime import local_frame, materialize
 
 FLAG = "is_30day_readmission"
@@ -115,6 +116,29 @@ def rate_by_drug(stays: DataFrame, medications: DataFrame) -> DataFrame:
     return with_rate(per_name.agg(F.sum("count").alias("order_count"), *count_stays()))
 
 
+def adjust_for_case_mix(stays: DataFrame, group: str, strata: Sequence[str]) -> DataFrame:
+    """Each group's readmissions against those expected if its stays had the overall rate of their stratum.
+
+    ``z_score`` is the excess in standard deviations of what chance alone would give.
+    """
+    cells = materialize(stays.groupBy(group, F.struct(*strata).alias("stratum")).agg(*count_stays()))
+    risks = cells.groupBy("stratum").agg(F.expr("sum(readmissions) / sum(stays) AS risk"))
+    totals = (
+        measured_join(cells, risks, ["stratum"], group)
+        .groupBy(group)
+        .agg(
+            *add_up_counts(),
+            F.expr("sum(stays * risk) AS expected_readmissions"),
+            F.expr("sqrt(sum(stays * risk * (1 - risk))) AS deviation"),
+        )
+    )
+    return totals.selectExpr(
+        *totals.columns[:-1],
+        "try_divide(readmissions, expected_readmissions) AS observed_to_expected",
+        "try_divide(readmissions - expected_readmissions, deviation) AS z_score",
+    )
+
+
 def frequent_readmitters(stays: DataFrame, per_insurer: int) -> DataFrame:
     """For each insurer, the patients with the most readmissions and what those were billed."""
     per_patient = stays.groupBy("patient_id", "insurance_type").agg(
@@ -150,7 +174,10 @@ def rate_cube(stays: DataFrame) -> DataFrame:
         F.expr("count(*) AS patient_count"), *add_up_counts(), billing
     )
     cube = with_subtotals(per_group, ["stay_subset", *of_stay], *of_patient).agg(
-        F.grouping_id().alias("patient_subset"), F.sum("patient_count").alias("patient_count"), *add_up_counts(), billing
+        F.grouping_id().alias("patient_subset"),
+        F.sum("patient_count").alias("patient_count"),
+        *add_up_counts(),
+        billing,
     )
     return with_rate(cube).selectExpr(
         "int(stay_subset * 4 + patient_subset) AS rolled_up",

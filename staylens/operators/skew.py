@@ -118,7 +118,9 @@ def lookup_join(
     return facts.join(lookup, columns, how).drop(PIECE)
 
 
-def measured_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+def measured_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
     """:func:`lookup_join` for a lookup that is usually small. Measuring it first then spares shuffling the facts."""
     lookup = materialize(lookup)
     size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ENTRY})").first()[0]

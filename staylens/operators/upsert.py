@@ -56,7 +56,7 @@ def merge(stored: DataFrame, incoming: DataFrame, key: str, loaded_at: datetime)
         .join(incoming, key, "full")
         .selectExpr(
             *(f"{values.get(name, name)} AS {name}" for name in stored.columns),
-            "CASE WHEN _is_loaded IS NULL THEN 'kept' WHEN _is_stored THEN 'updated' ELSE 'inserted' END AS load_action",
+            "if(_is_loaded, if(_is_stored, 'updated', 'inserted'), 'kept') AS load_action",
         )
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import plain_number
+from staylens.operators.cleaning import with_drug_numbers
 from staylens.operators.episodes import link_stays
 from staylens.operators.skew import lookup_join
 
@@ -85,12 +85,14 @@ def lab_results_per_stay(tests: DataFrame) -> DataFrame:
 
 def drug_scores_per_stay(tables: Tables) -> DataFrame:
     """Each stay's mean drug scores over all links from its medications to a rating. Unreadable scores are skipped."""
-    ratings = tables["drug_performance"].select("drug_id", *(plain_number(name).alias(name) for name in REPORTED_SCORES))
+    ratings = with_drug_numbers(tables["drug_performance"].select("drug_id", *REPORTED_SCORES))
     rated_links = lookup_join(tables["medication_drug_performance"], ratings, ["drug_id"], "link_id", "inner")
     per_medication = rated_links.groupBy("medication_id").agg(
         *(F.expr(f"{total}({name}) AS {name}_{total}") for name in REPORTED_SCORES for total in ("sum", "count"))
     )
-    means = [F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {mean}") for name, mean in REPORTED_SCORES.items()]
+    means = [
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(mean) for name, mean in REPORTED_SCORES.items()
+    ]
     return tables["medications"].join(per_medication, "medication_id").groupBy("stay_id").agg(*means)
 
 

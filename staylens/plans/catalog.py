@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from staylens.plans import (
     drug_ratings,
+    follow_up,
     ingestion,
     loading,
     model_tuning,
@@ -28,6 +29,7 @@ MODULES = (
     stays,
     drug_ratings,
     readmissions,
+    follow_up,
     profiling,
     screening,
     patterns,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.jobs.extract import run_extract
 from staylens.operators import facilities
+from staylens.operators.episodes import link_reported_stays
 from staylens.plans.folders import output_folder
 from staylens.runtime import in_parallel, materialize
 from staylens.sources.folder import DataFolder, newest_delivery
@@ -49,4 +50,5 @@ def hospital_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's observed 30-day readmission rate against its published expected rate."""
     data = DataFolder(spark, data_dir)
     measures = facilities.typed_measures(facilities.read_answers(data["facility_responses"]))
-    return facilities.benchmark_hospitals(data["raw_admissions"], facilities.current_measures(measures))
+    stays = link_reported_stays(data["raw_admissions"], "hospital")
+    return facilities.benchmark_hospitals(stays, facilities.current_measures(measures))

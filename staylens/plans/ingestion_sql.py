@@ -1,6 +1,6 @@
 """The results of :mod:`staylens.plans.ingestion` as plain DuckDB SQL."""
 
-from staylens.plans.shared_sql import RATE, linked, number_of, timestamp_of, union_of
+from staylens.plans.shared_sql import RATE, REPORTED_STAYS, number_of, timestamp_of, union_of
 from staylens.sources.schemas import RAW_SOURCES, TEXT
 
 LANDED_COLUMNS = union_of(
@@ -15,7 +15,8 @@ LANDED_COLUMNS = union_of(
 NEWEST_DELIVERY = r"""
 SELECT * FROM raw_admissions
 WHERE source_file = (
-    SELECT max(source_file) FROM raw_admissions WHERE regexp_full_match(source_file, 'admissions_[0-9]{8}_[0-9]{6}\.csv')
+    SELECT max(source_file) FROM raw_admissions
+    WHERE regexp_full_match(source_file, 'admissions_[0-9]{8}_[0-9]{6}\.csv')
 )
 """
 
@@ -64,16 +65,8 @@ QUALIFY row_number() OVER (
 """
 
 OBSERVED_AND_EXPECTED_RATES = f"""
-WITH lines AS (
-    SELECT row_id, stay_id, patient_id, hospital,
-           ({timestamp_of("admission_date")})::DATE AS admission_date,
-           ({timestamp_of("discharge_date")})::DATE AS discharge_date
-    FROM raw_admissions
-), latest AS (
-    SELECT * FROM lines WHERE stay_id IS NOT NULL AND patient_id IS NOT NULL AND admission_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY row_id DESC) = 1
-), observed AS (
-    SELECT hospital, {RATE} FROM {linked("latest")} WHERE hospital IS NOT NULL GROUP BY hospital
+WITH observed AS (
+    SELECT hospital, {RATE} FROM {REPORTED_STAYS} WHERE hospital IS NOT NULL GROUP BY hospital
 ), published AS (
     SELECT facility_name AS hospital, count(expected_readmission_rate) AS measures,
            100 * avg(expected_readmission_rate::DOUBLE) AS expected_rate

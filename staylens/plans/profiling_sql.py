@@ -20,11 +20,11 @@ _KINDS = {"string": "text", "boolean": "boolean", "timestamp_ntz": "timestamp"}
 
 
 def _description(name: str, kind: str) -> str:
-    is_measurement = kind == "number" and name != "row_id"
-    statistics = ", ".join(f"{how if is_measurement else 'NULL::DOUBLE'} AS {what}" for what, how in _STATISTICS.items())
+    is_measured = kind == "number" and name != "row_id"
+    statistics = ", ".join(f"{how if is_measured else 'NULL::DOUBLE'} AS {what}" for what, how in _STATISTICS.items())
     return f"""SELECT '{name}' AS column_name, '{kind}' AS kind, count(*) AS row_count,
         count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count, {statistics}
-    FROM (SELECT {finite_of(name) if is_measurement else name} AS value FROM measured)"""
+    FROM (SELECT {finite_of(name) if is_measured else name} AS value FROM measured)"""
 
 
 ADMISSION_COLUMNS = f"WITH measured AS {_MEASURED}\n" + union_of(

@@ -8,7 +8,9 @@ DUPLICATE_KEYS = union_of(
     FROM raw_admissions WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
     for key, columns in {
         "patient_id": "age, gender, race, marital_status, preferred_language, socioeconomic_status, insurance, zipcode",
-        "stay_id": "patient_id, admission_date, discharge_date, admission_type, discharge_disposition, admission_source",
+        "stay_id": (
+            "patient_id, admission_date, discharge_date, admission_type, discharge_disposition, admission_source"
+        ),
         "diagnosis_id": "stay_id, icd_code, icd_version, description, diagnosis_type, is_primary",
     }.items()
 )

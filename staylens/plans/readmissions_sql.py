@@ -72,7 +72,8 @@ WITH scored AS (
     JOIN drug_performance USING (drug_id)
     GROUP BY stay_id, flag HAVING score IS NOT NULL
 ), bands AS (
-    SELECT n::INT AS band_no, low + span * if(n = 1, -0.001, (n - 1) / 5) AS lower_edge, low + span * n / 5 AS upper_edge
+    SELECT n::INT AS band_no, low + span * if(n = 1, -0.001, (n - 1) / 5) AS lower_edge,
+           low + span * n / 5 AS upper_edge
     FROM (SELECT min(score) AS low, max(score) - min(score) AS span, unnest(range(1, 6)) AS n FROM scored)
     WHERE low IS NOT NULL
 ), placed AS (

@@ -1,4 +1,4 @@
-"""Queries that judge the ward's own risk estimate, ``screening_risk``, against what really happened."""
+"""Queries that measure the ward's own risk estimate, ``screening_risk``, against what really happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(metrics.confusion(_screened_visits(spark, data_dir)))
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the estimate can be read as a probability: its mean against the observed share, in ten bands."""
+    return metrics.calibration(_screened_visits(spark, data_dir))
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC curve, with a point for every distinct risk."""
     grouped = _screened_visits(spark, data_dir).selectExpr("'all' AS group_kind", "label", "score")

@@ -39,6 +39,13 @@ UNION ALL SELECT 'weighted avg', {_ratio("sum(precision_score * support)", "sum(
     sum(support)::BIGINT FROM classes
 """
 
+CALIBRATION = f"""
+WITH {_SCREENED}
+SELECT (SELECT 1 + count(*) FROM range(1, 10) tenths (n) WHERE risk > n / 10)::INT AS band_no, count(*) AS row_count,
+       avg(risk) AS mean_score, avg(outcome) AS observed_share, avg((risk - outcome) ** 2) AS brier_score
+FROM screened GROUP BY band_no
+"""
+
 ROC_CURVE = f"""
 WITH {_SCREENED}, points AS (
     SELECT row_number() OVER falling AS point_no, risk AS threshold,

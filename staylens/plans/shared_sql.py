@@ -63,5 +63,14 @@ ALL_STAYS = linked("hospital_stays")
 STAYS_WITH_PATIENT = f"""(
     SELECT s.*, p.* EXCLUDE (patient_id, created_at, updated_at) FROM {ALL_STAYS} s JOIN patients p USING (patient_id)
 )"""
+REPORTED_STAYS = linked(f"""(
+    FROM (
+        SELECT * REPLACE (({timestamp_of("admission_date")})::DATE AS admission_date,
+                          ({timestamp_of("discharge_date")})::DATE AS discharge_date)
+        FROM raw_admissions
+    )
+    WHERE stay_id IS NOT NULL AND patient_id IS NOT NULL AND admission_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY row_id DESC) = 1
+)""")
 RATE = """count(flag) AS stays, coalesce(sum(flag), 0)::BIGINT AS readmissions,
     100.0::DOUBLE * sum(flag) / count(flag) AS readmission_rate"""

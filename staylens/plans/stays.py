@@ -59,7 +59,7 @@ def cohort_drill_down(
     first_day: date = date(2023, 1, 1),
     last_day: date = date(2023, 12, 31),
 ) -> DataFrame:
-    """Readmissions by primary diagnosis for an age range, insurer and period. Flags use each patient's whole history."""
+    """Readmissions by primary diagnosis for an age range, insurer and period. Flags use the whole history."""
     cohort = {"min_age": min_age, "max_age": max_age, "insurer": insurer, "first_day": first_day, "last_day": last_day}
     return ask(spark, data_dir, COHORT_QUESTION, cohort)
 

@@ -8,11 +8,12 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-NASTY_TEXT = ["", " ", "a", "A", "a ", "é", "é", "￮", "😀", 'say "x", twice', "back\\slash", "two\r\nlines"]
-NOT_DATES = ["", "pending", "2023-02-30", "2023-1-5", " 2023-01-05", "2023-01-05\n", "2023-01-05 24:00:00", "٢٠٢٣-01-05"]
+NASTY_TEXT = ["", " ", "a", "A", "a ", "é", "e\u0301", "\uffee", "😀", 'say "x", twice', "back\\slash", "two\r\nlines"]
+NOT_DATES = ["", "pending", "2023-02-30", "2023-1-5", " 2023-01-05", "2023-01-05\n", "٢٠٢٣-01-05"]
+NOT_DATES += ["2023-01-05 24:00:00"]
 NOT_NUMBERS = ["", "NaN", "1e3", "3,5", ".5", "5.", "12 opinions", "\t4", "4\n", "Infinity"]
 NOT_FINITE = [float("nan"), float("inf"), float("-inf")]
-FILES = ["admissions_20230101_000000.csv", "admissions_20249999_999999.csv", "admissions_20250101_000000.csv\n", "x.csv"]
+FILES = ["admissions_20230101_000000.csv", "admissions_20249999_999999.csv", "admissions_20250101_000000.csv\n", "x"]
 FIRST_DAY = date(2022, 11, 1)
 
 
@@ -120,12 +121,12 @@ def _response(draw: _Draw, number: int) -> dict:
 
 
 def _stay(draw: _Draw, number: int) -> dict:
-    admitted = draw.day()
+    admitted, lengths = draw.day(), (-1, 0, 1, 3, 30, 31, 100, 101, 365, 366)
     return {
         "stay_id": f"S{number}",
         "patient_id": draw.key("P", 40),
         "admission_date": admitted,
-        "discharge_date": draw.maybe([admitted + timedelta(days) for days in (-1, 0, 1, 3, 30, 31, 100, 101, 365, 366)]),
+        "discharge_date": draw.maybe([admitted + timedelta(days) for days in lengths]),
         "n_inpatient": draw.maybe(range(3)),
         "admission_type": draw.maybe(NASTY_TEXT[:3]),
         "billing_amount": draw.maybe([Decimal("-5.25"), Decimal("99999999.99")], null_share=0.4),

@@ -3,6 +3,8 @@
 from staylens.plans import (
     drug_ratings,
     drug_ratings_sql,
+    follow_up,
+    follow_up_sql,
     ingestion,
     ingestion_sql,
     loading,
@@ -69,6 +71,10 @@ SQL_OF_QUERY = {
     readmissions.seasonal_readmission_rates: readmissions_sql.SEASONAL_RATES,
     readmissions.frequent_readmitters: readmissions_sql.FREQUENT_READMITTERS,
     readmissions.dashboard_rate_cube: readmissions_sql.RATE_CUBE,
+    follow_up.return_rate_by_disposition: follow_up_sql.RETURNS_BY_DISPOSITION,
+    follow_up.time_to_return_curve: follow_up_sql.RETURN_CURVE,
+    follow_up.return_diagnoses: follow_up_sql.RETURN_DIAGNOSES,
+    follow_up.case_mix_adjusted_hospitals: follow_up_sql.ADJUSTED_HOSPITALS,
     profiling.explore_admissions: profiling_sql.ADMISSION_COLUMNS,
     profiling.stay_length_histogram: profiling_sql.STAY_LENGTHS,
     profiling.top_medical_conditions: profiling_sql.COMMONEST_CONDITIONS,
@@ -77,6 +83,7 @@ SQL_OF_QUERY = {
     profiling.medication_change_crosstab: profiling_sql.MEDICATION_BY_CHANGE,
     screening.confusion_metrics: screening_sql.CONFUSION_MATRIX,
     screening.per_class_report: screening_sql.CLASS_REPORT,
+    screening.risk_calibration: screening_sql.CALIBRATION,
     screening.roc_curve_points: screening_sql.ROC_CURVE,
     screening.roc_auc_by_specialty: screening_sql.AREA_BY_SPECIALTY,
 }

@@ -62,7 +62,8 @@ def test_logistic_regression_reaches_the_optimum(request, experiment):
     scorer = Logistic().fit(experiment.training)
     assert scorer.weights == pytest.approx(weights, abs=0.01)
     scored, features = in_memory(scorer.score(experiment.rows), experiment.training.preparation)
-    assert scored.probability.to_numpy() == pytest.approx(brute_force.sigmoid(features @ weights + intercept), abs=0.003)
+    optimal = brute_force.sigmoid(features @ weights + intercept)
+    assert scored.probability.to_numpy() == pytest.approx(optimal, abs=0.003)
 
 
 def test_cross_validation_fits_on_the_other_folds(visits):
@@ -196,8 +197,9 @@ def test_a_full_reach_is_exact_through_several_levels_hot_cells_and_copies(spark
         "if(id % 3 = 0, 'same', string(if(id % 50 = 1, id, pmod(hash(id), 20)))) AS kind",
     )
     experiment = Experiment.set_up(points, "readmitted", ["x0", "x1"], ["kind"])
+    training = experiment.training
     with pieces_of(spark, 150):
-        index = NeighborIndex.build(experiment.training.rows, experiment.training.preparation.category_sizes, 5, branches=5)
+        index = NeighborIndex.build(training.rows, training.preparation.category_sizes, 5, branches=5)
         tested, apart, known = true_neighbors(experiment, NeighborScorer(Neighbors(reach=1.0), index))
     assert len(index.centres) == 2
     nearest = np.argsort(apart, kind="stable")[:, :5]
@@ -209,8 +211,8 @@ def test_neighbor_tuning_agrees_with_an_exact_search(visits):
     rows, features = training_matrix(visits)
     grid = {"neighbor_count": [3, 11], "weighting": ["uniform", "distance"], "metric": ["euclidean", "manhattan"]}
     same_fold = rows.fold.to_numpy()[:, None] == rows.fold.to_numpy()
-    apart = {metric: np.where(same_fold, np.inf, brute_force.distances(features, features, metric)) for metric in grid["metric"]}
-    order = {metric: np.argsort(values, kind="stable") for metric, values in apart.items()}
+    apart = {metric: brute_force.distances(features, features, metric) for metric in grid["metric"]}
+    order = {metric: np.argsort(np.where(same_fold, np.inf, apart[metric]), kind="stable") for metric in apart}
     for trial in search_grid(Neighbors(), grid, visits.training):
         nearest = order[trial.settings.metric][:, : trial.settings.neighbor_count]
         near = np.take_along_axis(apart[trial.settings.metric], nearest, axis=1)

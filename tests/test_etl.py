@@ -21,7 +21,8 @@ LONG_AGO = datetime(2020, 1, 1)
 
 def line(row_id: int, **values) -> dict:
     keys = {"patient_id": f"P{row_id}", "stay_id": f"S{row_id}", "diagnosis_id": f"D{row_id}"}
-    return {"row_id": row_id, **keys, "age": 50, "gender": "F", "admission_date": "2024-01-01", "icd_code": "A", **values}
+    required = {"age": 50, "gender": "F", "admission_date": "2024-01-01", "icd_code": "A"}
+    return {"row_id": row_id, **keys, **required, **values}
 
 
 def load_of(spark, folder) -> Load:
@@ -108,7 +109,7 @@ def test_a_run_that_stops_and_crashes_everywhere_ends_like_an_unbroken_one(spark
     assert len(list((tmp_path / "broken" / "raw" / "raw_admissions").iterdir())) == 1
     assert len(list((tmp_path / "broken" / "warehouse" / "hospital_stays" / "data").iterdir())) == 2
     for spec in LOAD_ORDER:
-        tables = [VersionedTable(spark, str(tmp_path / name / "warehouse" / spec.name)) for name in ("broken", "unbroken")]
+        tables = [VersionedTable(spark, f"{tmp_path}/{name}/warehouse/{spec.name}") for name in ("broken", "unbroken")]
         assert_same_table(*(table.read().drop("created_at", "updated_at").toArrow() for table in tables))
 
     run("broken", "extract")
@@ -146,7 +147,7 @@ def test_bad_answers_and_incomplete_measures_are_set_aside(spark, tmp_path):
     payload = '{"results": [{"facility_id": "F", "facility_name": "H", "measure_name": "heart"}]}'
     answers = [(1, 200, payload), (1, 200, payload), (2, 200, payload[:-2]), (3, 503, payload)]
     rows = [dict(zip(("response_id", "status_code", "payload"), answer)) for answer in answers]
-    output = DataFolder(spark, tmp_path / "output")
-    assert ingestion.current_facility_measures(spark, write_tables(tmp_path, facility_responses=rows), output.path).isEmpty()
+    data_dir, output = write_tables(tmp_path, facility_responses=rows), DataFolder(spark, tmp_path / "output")
+    assert ingestion.current_facility_measures(spark, data_dir, output.path).isEmpty()
     assert tuples(output["rejected_answers"], "response_id", "reason") == [(2, "malformed_payload"), (3, "failed_call")]
     assert tuples(output["rejected_measures"], "response_id", "reason") == [(1, "missing_state")]

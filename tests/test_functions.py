@@ -66,7 +66,7 @@ def test_equal_width_edges_reach_just_below_the_lowest_value():
 
 
 def test_condition_categories(spark):
-    expected = {"Heart PAIN": "pain", "Type 2, lung": "respiratory", "blood sugar": "diabetes", " Rash , itch": " Rash "}
+    expected = {"Heart PAIN": "pain", "Type 2, lung": "respiratory", "blood sugar": "diabetes", " Rash , a": " Rash "}
     assert_maps(spark, condition_category("x"), expected)
 
 

@@ -48,6 +48,7 @@ def test_split_windows_equal_plain_windows(events):
     expected = events.withColumns(
         {
             "before": F.lag("amount").over(window),
+            "after": F.lead("amount").over(window),
             "total": F.coalesce(F.sum("amount").over(window), F.lit(0)),
             "highest": F.max(F.when(F.col("id") % 997 == 0, F.col("id"))).over(window),
             "position": F.row_number().over(window).cast("long"),
@@ -57,6 +58,7 @@ def test_split_windows_equal_plain_windows(events):
     assert sorted(map(len, groups.hot.pieces.values()))[-2] > 10
     actual = (
         groups.with_previous(before="amount")
+        .with_next(after="amount")
         .with_running_sum(total=F.col("amount"))
         .with_running_max(highest=F.when(F.col("id") % 997 == 0, F.col("id")))
         .with_row_number("position")
@@ -81,7 +83,8 @@ def test_a_ranking_of_all_rows_is_spread_too(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(events, names, how):
-    assert_same_table(lookup_join(events, names, ["key"], "id", how).toArrow(), events.join(names, "key", how).toArrow())
+    salted = lookup_join(events, names, ["key"], "id", how)
+    assert_same_table(salted.toArrow(), events.join(names, "key", how).toArrow())
 
 
 def test_salted_joins_are_balanced(events, names):

@@ -47,7 +47,8 @@ def test_selection_survives_a_failing_model_and_tunes_the_best(spark, small_dir,
     grids = {"boosted": {"max_depth": [1, 2]}}
     result = select_model(DataFolder(spark, small_dir)["raw_readmissions"], output, classifiers, grids)
     broken, *fitted = result.collect()
-    assert (broken.error_message, broken.roc_auc, broken.tp, broken.is_best) == ("MemoryError: too large", None, None, False)
+    assert broken.error_message == "MemoryError: too large"
+    assert (broken.roc_auc, broken.tp, broken.is_best) == (None, None, False)
     assert [(row.model, row.stage, row.is_best) for row in fitted] == [
         ("stump", "original", False),
         ("boosted", "original", True),
@@ -90,7 +91,10 @@ def test_tuning_lists_the_whole_grid_and_saves_the_refitted_winner(spark, medium
 
 
 def test_each_boosted_model_has_its_own_winner(spark, small_dir, tmp_path):
-    grids = {"gradient_boosting": {"tree_count": [2, 5]}, "regularized_boosting": {"tree_count": [3], "row_share": [0.8, 1]}}
+    grids = {
+        "gradient_boosting": {"tree_count": [2, 5]},
+        "regularized_boosting": {"tree_count": [3], "row_share": [0.8, 1]},
+    }
     result = model_tuning.tune_boosted_trees(spark, small_dir, str(tmp_path), grids)
     assert tuples(result, "tree_count", "row_share") == [(2, 1), (3, Decimal("0.8")), (3, 1), (5, 1)]
     assert tuples(result.where("is_best"), "model") == [(name,) for name in grids]
@@ -117,8 +121,8 @@ def test_earlier_inpatient_visits_rank_high_among_the_features(spark, medium_dir
     for _, ranking in risk_models.top_feature_importances(spark, medium_dir).toPandas().groupby("model"):
         assert ranking.sort_order.tolist() == list(range(1, 21)) and ranking.importance.is_monotonic_decreasing
         assert "n_inpatient" in ranking.feature_name[:5].tolist()
-    coefficients = risk_models.top_model_coefficients(spark, medium_dir).toPandas().set_index("feature_name").coefficient
-    assert coefficients.abs().is_monotonic_decreasing and coefficients["n_inpatient"] > 0
+    weights = risk_models.top_model_coefficients(spark, medium_dir).toPandas().set_index("feature_name").coefficient
+    assert weights.abs().is_monotonic_decreasing and weights["n_inpatient"] > 0
 
 
 def test_every_visit_is_scored_with_the_saved_model(spark, awkward_dir, tmp_path):
@@ -140,7 +144,8 @@ def test_the_best_stay_model_is_the_one_with_the_highest_test_area(spark, medium
     assert (scored.groupby("stay_id").split.agg(["size", "nunique"]) == (3, 1)).all(axis=None)
     tested = scored[scored.split == "test"]
     assert abs(len(tested) - 0.2 * len(scored)) < 3
-    areas = {name: area_under_curve(rows.is_30day_readmission, rows.probability) for name, rows in tested.groupby("model")}
+    by_model = tested.groupby("model")
+    areas = {name: area_under_curve(rows.is_30day_readmission, rows.probability) for name, rows in by_model}
     assert set(scored.model[scored.is_best]) == {max(areas, key=areas.get)}
     assert all(0.66 < areas[name] < 0.9 for name in ("logistic_regression", "random_forest"))
     written = files.read_json(spark, DataFolder(spark, tmp_path).newest_report("model_metrics"))["models"]
@@ -174,7 +179,7 @@ def test_the_analysis_report_has_every_section_and_exact_rates(spark, awkward_di
     assert saved_models(tmp_path) == set(analysis.COMPARED_MODELS) and output.newest_report("segmentation")
 
 
-def test_the_analysis_falls_back_to_the_feature_table_and_survives_a_failed_stage(spark, empty_dir, tmp_path, monkeypatch):
+def test_analysis_falls_back_to_the_features_and_survives_a_failed_stage(spark, empty_dir, tmp_path, monkeypatch):
     with pytest.raises(ValueError, match="no data"):
         run_analysis(spark, empty_dir, str(tmp_path), processed_dir=str(tmp_path))
     features = spark.range(40).selectExpr("id AS age", "id < 10 AS readmitted_30_days", "true AS is_readmission")

@@ -9,6 +9,7 @@ import pytest
 from staylens.ml import segments
 from staylens.ml.forecast import forecast_rates
 from staylens.ml.segments import Segmentation
+from staylens.operators.views import COUNT_COLUMNS
 from staylens.plans import patterns
 from staylens.plans.stays_sql import STAY_SUMMARY
 from staylens.runtime import local_frame
@@ -17,7 +18,7 @@ from staylens.sources.folder import DataFolder
 from tests import brute_force
 from tests.support import pieces_of, run_sql, tuples
 
-FEATURES = ["age", "length_of_stay", "days_since_last_discharge", "comorbidity_count", "medication_count", "procedure_count"]
+FEATURES = ["age", "length_of_stay", "days_since_last_discharge", *COUNT_COLUMNS]
 
 
 def summary_and_points(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
@@ -54,7 +55,8 @@ def test_inertia_is_exact_and_the_sampled_silhouette_is_close(spark, medium_dir)
     stays = spark.createDataFrame(summary[FEATURES])
     for found in segments.find_segments(stays, [2, 7], with_silhouette=True):
         clusters = brute_force.distances(points, np.array(found.centres)).argmin(axis=1)
-        assert found.inertia == pytest.approx(sum(points[clusters == c].var(axis=0).sum() * (clusters == c).sum() for c in set(clusters)))
+        members = [points[clusters == cluster] for cluster in set(clusters)]
+        assert found.inertia == pytest.approx(sum(len(group) * group.var(axis=0).sum() for group in members))
         assert found.silhouette == pytest.approx(brute_force.silhouette(points, clusters), abs=0.01)
 
 
@@ -82,7 +84,9 @@ def test_equal_stays_have_no_silhouette(spark):
     assert (found.inertia, found.silhouette) == (0, None)
 
 
-@pytest.mark.parametrize("query", ["choose_cluster_count", "cluster_profiles", "project_stays_2d", "forecast_readmission_trend"])
+@pytest.mark.parametrize(
+    "query", ["choose_cluster_count", "cluster_profiles", "project_stays_2d", "forecast_readmission_trend"]
+)
 def test_no_stays_give_no_rows(spark, empty_dir, query):
     assert getattr(patterns, query)(spark, empty_dir).isEmpty()
 
@@ -90,11 +94,12 @@ def test_no_stays_give_no_rows(spark, empty_dir, query):
 def test_the_projection_equals_a_singular_value_decomposition(spark, awkward_dir):
     _, points = summary_and_points(awkward_dir)
     _, lengths, directions = np.linalg.svd(points, full_matrices=False)
+    shares = lengths**2 / (lengths**2).sum()
     projected = patterns.project_stays_2d(spark, awkward_dir).toPandas().sort_values("stay_id")
     for number, direction in enumerate(directions[:2], start=1):
         signed = direction * np.sign(direction[np.abs(direction).argmax()])
         assert projected[f"component_{number}"].to_numpy() == pytest.approx(points @ signed)
-        assert projected[f"variance_share_{number}"].to_numpy() == pytest.approx(lengths[number - 1] ** 2 / (lengths**2).sum())
+        assert projected[f"variance_share_{number}"].to_numpy() == pytest.approx(shares[number - 1])
 
 
 def monthly_counts(spark, rates: np.ndarray, stays: int):

@@ -1,27 +1,41 @@
-"""Every query that SQL can state gives what that SQL gives, in the same columns and types."""
+"""Every query that SQL can state gives what that SQL gives, in the same columns and types.
+
+Each runs on the supplied tables, on empty tables, and on awkward tables whose hot keys are split into many pieces.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from staylens.operators.skew import DEFAULT_PIECE_ROWS, PIECE_ROWS_SETTING
 from tests.query_cases import SQL_OF_QUERY
-from tests.support import assert_matches_sql, physical_plan, pieces_of
+from tests.support import assert_same_table, physical_plan, run_sql
 
-every_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+PIECE_ROWS_OF_FOLDER = {"small_dir": DEFAULT_PIECE_ROWS, "empty_dir": DEFAULT_PIECE_ROWS, "awkward_dir": 12}
 
 
-@every_query
-def test_on_the_supplied_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, SQL_OF_QUERY[query])
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run a few at a time in sessions of their own, since each mostly waits for tiny jobs."""
 
+    def run(query, data_dir: str, piece_rows: int):
+        session = spark.newSession()
+        session.conf.set(PIECE_ROWS_SETTING, piece_rows)
+        result = query(session, data_dir)
+        return result.toArrow(), physical_plan(result)
 
-@every_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, query):
-    with pieces_of(spark, 12):
-        result = query(spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, SQL_OF_QUERY[query])
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (query, folder): pool.submit(run, query, request.getfixturevalue(folder), PIECE_ROWS_OF_FOLDER[folder])
+        for query, folder in ((case["query"], case["folder"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL_OF_QUERY[query])
+@pytest.mark.parametrize("folder", PIECE_ROWS_OF_FOLDER)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(request, outcomes, query, folder):
+    result, plan = outcomes[query, folder].result()
+    assert_same_table(result, run_sql(request.getfixturevalue(folder), SQL_OF_QUERY[query]))
+    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))

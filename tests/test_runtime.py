@@ -1,5 +1,5 @@
 import os
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,17 +10,16 @@ from tests.query_cases import SQL_OF_QUERY
 from tests.support import tuples, write_tables
 
 
-def session_on(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
+def session_on(master: str, checkpoint_dir: str | None) -> Mock:
     """Just enough of a session to ask it for the shared folder."""
-    chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append, chosen=chosen)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return Mock(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
 
 
 def test_the_shared_folder_is_the_one_that_the_cluster_names():
     session = session_on("yarn", "hdfs:///shared")
     assert new_run_dir(session, "load").startswith("hdfs:///shared/")
-    assert session.sparkContext.chosen == ["hdfs:///shared"]
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_only_a_local_session_may_fall_back_to_a_temporary_folder():

@@ -16,8 +16,8 @@ from staylens.sources.versioned import merged_layout
 from tests.support import assert_same_table, table_of, tuples, write_table
 
 # Text that is made up to trip CSV readers.
-TRAPS = [None, "", " ", '"', '""', '"a', 'a"', "a,b", "\\", '\\"', "a\\", "\n", "\r", "\r\n", "a\n", "#x", "\0", "﻿"]
-TRAPS += [" a ", "\ta\t", "007", "null", "NaN", "\\N", "😀", '",\n"']
+TRAPS = [None, "", " ", '"', '""', '"a', 'a"', "a,b", "\\", '\\"', "a\\", "\n", "\r", "\r\n", "a\n", "#x"]
+TRAPS += ["\0", "\ufeff", " a ", "\ta\t", "007", "null", "NaN", "\\N", "😀", '",\n"']
 
 
 def written_and_read(spark, folder, name, rows, file_format):
@@ -53,10 +53,10 @@ def test_any_text_survives_csv_in_any_column(spark, tmp_path_factory, texts):
 
 
 def test_delivered_headers_are_renamed_and_lines_are_numbered(spark, tmp_path):
-    (tmp_path / "raw_admissions.csv").write_text("Age,Date of Admission,Ward Code\r\n70,2024-01-05,007\r\n,pending,\r\n")
+    (tmp_path / "raw_admissions.csv").write_text("Age,Date of Admission,Bed No\r\n70,2024-01-05,007\r\n,pending,\r\n")
     run_extract(spark, str(tmp_path), str(tmp_path / "raw"))
     landed = DataFolder(spark, tmp_path / "raw")["raw_admissions"]
-    assert landed.dtypes == [("row_id", "bigint"), ("age", "int"), ("admission_date", "string"), ("ward_code", "string")]
+    assert landed.dtypes == [("row_id", "bigint"), ("age", "int"), ("admission_date", "string"), ("bed_no", "string")]
     assert tuples(landed) == [(0, 70, "2024-01-05", "007"), (1, None, "pending", None)]
 
 

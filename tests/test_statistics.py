@@ -22,17 +22,18 @@ def test_quantiles_are_exact_when_a_column_is_split_over_many_tasks(spark):
 
 
 def test_filled_columns_get_mean_zero_and_variance_one(spark):
-    rows = local_frame(spark, [(1.0, 0.1, None), (2.0, 0.1, None), (9.0, 0.1, None), (None,) * 3], "x double, flat double, void double")
+    values = [(1.0, 0.1, None), (2.0, 0.1, None), (9.0, 0.1, None), (None, None, None)]
+    rows = local_frame(spark, values, "x double, flat double, blank double")
     profile = Profile.fit(rows, rows.columns)
     scaled = profile.standardize(profile.fill(rows)).toPandas()
     assert (scaled.x.mean(), scaled.x.var(ddof=0)) == pytest.approx((0, 1))
     assert (scaled.flat == 0).all()
-    assert scaled.void.isna().all()
+    assert scaled.blank.isna().all()
 
 
 def test_the_mode_is_the_smallest_by_code_point_on_ties(spark):
-    rows = local_frame(spark, [("😀",), ("￮",), (None,), (None,)], "x string")
-    assert Profile.fit(rows, [], ["x"]).texts["x"].mode == "￮"
+    rows = local_frame(spark, [("😀",), ("\uffee",), (None,), (None,)], "x string")
+    assert Profile.fit(rows, [], ["x"]).texts["x"].mode == "\uffee"
 
 
 def test_exactly_ten_values_get_neither_codes_nor_indicators(spark):

@@ -15,7 +15,8 @@ def stay(stay_id: str, admitted: int, discharged: int | None, patient_id: str =
     def day(number):
         return None if number is None else date(2023, 1, 1) + timedelta(number)
 
-    return {"stay_id": stay_id, "patient_id": patient_id, "admission_date": day(admitted), "discharge_date": day(discharged)}
+    dates = {"admission_date": day(admitted), "discharge_date": day(discharged)}
+    return {"stay_id": stay_id, "patient_id": patient_id, **dates}
 
 
 @pytest.fixture
@@ -42,9 +43,11 @@ def test_chains_break_after_a_long_gap_and_after_an_open_stay(timeline):
 
 
 def test_history_counts_only_what_was_known_on_admission(spark):
-    rows = [stay("a", 0, 10), stay("b", 5, 6), stay("c", 10, 11), stay("d", 10, 12), stay("e", 365, 366), stay("f", 366, 367)]
-    conditions = [{"patient_id": "P", "condition_name": "x", "diagnosed_date": date(2023, 1, 6)}] * 2
-    history = episodes.prior_history(table_of(spark, "hospital_stays", rows), table_of(spark, "comorbidities", conditions))
+    rows = [stay("a", 0, 10), stay("b", 5, 6), stay("c", 10, 11), stay("d", 10, 12)]
+    rows += [stay("e", 365, 366), stay("f", 366, 367)]
+    condition = {"patient_id": "P", "condition_name": "x", "diagnosed_date": date(2023, 1, 6)}
+    conditions = table_of(spark, "comorbidities", [condition, condition])
+    history = episodes.prior_history(table_of(spark, "hospital_stays", rows), conditions)
     assert tuples(history.drop("patient_id", "admission_date")) == [
         ("a", 0, 0, 0, 0),
         ("b", 1, 1, 0, 0),
