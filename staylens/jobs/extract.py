@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructField
 from staylens.operators.facilities import successful_answers
 from staylens.runtime import in_parallel
 from staylens.sources.folder import DataFolder
-from staylens.sources.schemas import FACILITY_RESPONSES, RAW_SOURCES, TEXT
+from staylens.sources.formats import format_of, read_files
+from staylens.sources.schemas import FACILITY_RESPONSES, RAW_SOURCES, TEXT, layout
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,10 @@ def _land(sources: DataFolder, raw: DataFolder, name: str) -> None:
     if spec is FACILITY_RESPONSES:
         raw.write_snapshot(name, successful_answers(rows), "json")
         return
+    path = sources.locate(name)
+    if path and format_of(path) == "csv":
+        # Read as text, a value that does not fit its declared type is landed too, where it can still be repaired.
+        rows = read_files(raw.spark, path, replace(spec, schema=layout()))
     if spec.key not in rows.columns:
         line_number = F.monotonically_increasing_id().cast(spec.schema[spec.key].dataType)
         rows = rows.select(line_number.alias(spec.key), "*")

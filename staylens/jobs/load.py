@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, FractionalType, StructField, StructType
 from staylens.functions.columns import MissingColumnsError, require_columns
 from staylens.functions.parsing import strict_timestamp
 from staylens.jobs.migrate import run_migration
-from staylens.operators.upsert import latest_per_key, merge, screen, with_surrogate_key
+from staylens.operators.upsert import latest_per_key, merge, screen, unused_key_series, with_surrogate_key
 from staylens.runtime import in_parallel, local_frame
 from staylens.sources.folder import DataFolder, utc_now
 from staylens.sources.schemas import DATE, DIAGNOSES, FLAG, HOSPITAL_STAYS, INT, PATIENTS, TEXT, TableSpec, layout
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 LOAD_ORDER = (PATIENTS, HOSPITAL_STAYS, DIAGNOSES)
 LOAD_REPORT = "load_report"
+GENERATED_KEYS = ("stay_id", "diagnosis_id")
+_KEY_REPORT = "generated_keys"
 
 # Columns that cleaning derives. The stays table gains them the first time that a source brings them.
 DERIVED_COLUMNS = layout(length_of_stay=INT, is_readmission=FLAG, previous_stay_id=TEXT, days_since_last_discharge=INT)
@@ -73,11 +75,9 @@ class Load:
         for spec in LOAD_ORDER:
             self.warehouse.create_table(spec, DataFolder(spark, existing_dir or warehouse_dir))
         processed = DataFolder(spark, processed_dir)
-        self.lines = processed[source_name]
-        if not {"stay_id", "diagnosis_id"} <= set(self.lines.columns):
-            # Generated keys are stored with the lines, so that a resumed or repeated load uses the same ones.
-            self.lines = processed.publish(source_name, with_missing_keys(self.lines, self.warehouse))
-        self.source_path = processed.locate(source_name)
+        self.lines, self.source_path = processed[source_name], processed.locate(source_name)
+        if not set(GENERATED_KEYS) <= set(self.lines.columns):
+            self.lines = with_missing_keys(self.lines, self._key_series())
 
     def upsert(self, spec: TableSpec, screened: DataFrame | None = None) -> DataFrame:
         """Load one table, all or nothing, and return its rows with the ``load_action`` of each.
@@ -144,6 +144,15 @@ class Load:
         """Load all three tables, parents first, and report."""
         return self.report([self.load(spec) for spec in LOAD_ORDER])
 
+    def _key_series(self) -> int:
+        """The source's series is recorded, so that a resumed or repeated load generates the same keys."""
+        last = self.warehouse.read_report(_KEY_REPORT)
+        if last and last["source"] == self.source_path:
+            return last["series"]
+        series = new_key_series(self.warehouse)
+        self.warehouse.write_report(_KEY_REPORT, {"source": self.source_path, "series": series})
+        return series
+
 
 def run_load(spark: SparkSession, processed_dir: str, warehouse_dir: str) -> DataFrame:
     """Create any missing tables, load the newest cleaned admissions into the warehouse, and return the counts."""
@@ -151,17 +160,18 @@ def run_load(spark: SparkSession, processed_dir: str, warehouse_dir: str) -> Dat
     return Load(spark, processed_dir, warehouse_dir).run()
 
 
-def with_missing_keys(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+def with_missing_keys(lines: DataFrame, series: int) -> DataFrame:
     """Generate ``stay_id`` and ``diagnosis_id`` if the lines lack them, and default ``is_primary`` to false."""
-    for spec in (HOSPITAL_STAYS, DIAGNOSES):
-        if spec.key not in lines.columns:
-            lines = with_surrogate_key(lines, spec.key, _all_keys(stored))
+    for key in GENERATED_KEYS:
+        if key not in lines.columns:
+            lines = with_surrogate_key(lines, key, series)
     return lines if "is_primary" in lines.columns else lines.withColumn("is_primary", F.lit(False))
 
 
-def _all_keys(stored: Mapping[str, DataFrame]) -> DataFrame:
-    diagnoses = stored["diagnoses"].selectExpr("explode(array(diagnosis_id, stay_id))")
-    return stored["hospital_stays"].select("stay_id").union(diagnoses)
+def new_key_series(stored: Mapping[str, DataFrame]) -> int:
+    """A series in which generated keys differ from every stay and diagnosis key that is stored."""
+    of_diagnoses = stored["diagnoses"].select(F.explode(F.array(*GENERATED_KEYS)))
+    return unused_key_series(stored["hospital_stays"].select("stay_id").union(of_diagnoses))
 
 
 def screen_lines(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -112,6 +112,7 @@ class Preparation:
             (F.concat(F.lit(f"{name}_"), self._filled(name)), F.when(F.col("codes")[place] < len(values), 1.0))
             for place, (name, values) in enumerate(self.categories.items())
         ]
+        cells = cells or [(F.lit(""), F.lit(None).cast("double"))]
         stacked = F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
         return prepared.select("*", stacked.alias("feature_name", "feature_value")).dropna(subset="feature_value")
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType, StringType
 from staylens.ml.blocks import task_count
 from staylens.ml.preparation import Preparation
 from staylens.ml.split import SEED, split_rows
+from staylens.operators.skew import lookup_join
 from staylens.runtime import in_parallel, materialize
 
 # Stands for "no fold is held out" wherever a fold number is expected.
@@ -107,8 +108,16 @@ class Experiment:
         stratified: bool = True,
         seed: int = SEED,
     ) -> "Experiment":
-        labelled = labelled_rows(rows.select(*id_columns(rows), outcome, *numeric, *categorical), outcome)
-        split = materialize(split_rows(labelled, "row_key", "label" if stratified else None, seed))
+        ids, stratum = id_columns(rows), "label" if stratified else None
+        labelled = labelled_rows(rows.select(*ids, outcome, *numeric, *categorical), outcome)
+        if len(ids) > 1:
+            # The merged table repeats an admission for each visit of its patient. The copies must stay together, or
+            # models would be tested on admissions that they have seen. A visit without an admission has no outcome.
+            admissions = materialize(labelled.select(ids[0], "label").dropna().distinct())
+            places = split_rows(admissions, ids[0], stratum, seed)
+            split = materialize(lookup_join(labelled, places, admissions.columns, "row_key", "inner"))
+        else:
+            split = materialize(split_rows(labelled, "row_key", stratum, seed))
         training = TrainingSet.fit(split.where("split = 'train'"), numeric, categorical)
         return cls(training.preparation.apply(split), training)
 

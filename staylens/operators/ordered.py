@@ -42,7 +42,7 @@ class OrderedGroups:
         pieces: dict[int, range] = {}
         for position, (key_hash, _) in enumerate(cuts):
             pieces[key_hash] = range(pieces[key_hash].start if key_hash in pieces else position, position + 2)
-        hot = HotKeys(keys, pieces)
+        hot = HotKeys(dict(rows.select(*keys).dtypes), pieces)
         return cls(_with_piece(rows, hot, order, [cut for _, cut in cuts]) if hot else rows, order, hot)
 
     @classmethod
@@ -82,7 +82,7 @@ class OrderedGroups:
 
     @property
     def _piece_keys(self) -> list[str]:
-        return [*self.hot.keys, PIECE] if self.hot else list(self.hot.keys)
+        return [*self.hot.keys, PIECE] if self.hot else self.hot.keys
 
     def _hot_pieces(self) -> GroupedData:
         return self.frame.where(self.hot.matches()).groupBy(*self._piece_keys)

@@ -47,25 +47,29 @@ def sample_for_pieces(rows: DataFrame, piece_rows: int | None = None) -> tuple[D
 class HotKeys:
     """The piece numbers of each hot key, by the key's hash. Every other key has the single piece 0."""
 
-    keys: Sequence[str]
+    key_types: Mapping[str, str]
     pieces: Mapping[int, range]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> "HotKeys":
         """The keys, null included, that have more rows than one piece should hold."""
-        sampled = sample_for_pieces(rows.select(*keys), piece_rows)
-        if sampled is None:
-            return cls(keys, {})
-        sample, per_piece = sampled
-        heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > per_piece).collect()
-        return cls(keys, {key_hash: range(math.ceil(count / per_piece)) for key_hash, count in heavy})
+        rows, pieces = rows.select(*keys), {}
+        if sampled := sample_for_pieces(rows, piece_rows):
+            sample, per_piece = sampled
+            heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > per_piece).collect()
+            pieces = {key_hash: range(math.ceil(count / per_piece)) for key_hash, count in heavy}
+        return cls(dict(rows.dtypes), pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def keys(self) -> list[str]:
+        return list(self.key_types)
+
     def matches(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        return F.expr(f"{self._hash} IN ({', '.join(map(str, self.pieces))})" if self else "false")
 
     def scatter(self, rows: DataFrame, row_id: str, piece: str = PIECE) -> DataFrame:
         """Send each row to one piece of its key. Hashing its id picks the same piece when a task is run again."""
@@ -77,13 +81,18 @@ class HotKeys:
         every_piece = F.expr("coalesce(sequence(_first_piece, _first_piece + _piece_count - 1), array(0))")
         return self._with_pieces(rows, piece, F.explode(every_piece))
 
+    @property
+    def _hash(self) -> str:
+        # Equal values of different types have different hashes, so the other side of a join is cast first.
+        return f"xxhash64({', '.join(f'try_cast(`{key}` AS {kind})' for key, kind in self.key_types.items())})"
+
     def _with_pieces(self, rows: DataFrame, name: str, piece: Column) -> DataFrame:
         ranges = local_frame(
             rows.sparkSession,
             [(key_hash, pieces.start, len(pieces)) for key_hash, pieces in self.pieces.items()],
             "_key_hash long, _first_piece int, _piece_count int",
         )
-        tagged = rows.join(F.broadcast(ranges), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
+        tagged = rows.join(F.broadcast(ranges), F.expr(f"{self._hash} = _key_hash"), "left")
         return tagged.withColumn(name, piece).drop(*ranges.columns)
 
 

@@ -1,6 +1,5 @@
 """Merging delivered lines into a keyed table: screen them, keep the latest per key, then insert or update."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -61,17 +60,19 @@ def merge(stored: DataFrame, incoming: DataFrame, key: str, loaded_at: datetime)
     )
 
 
-def with_surrogate_key(lines: DataFrame, key: str, taken: DataFrame) -> DataFrame:
-    """Give every line its own ``key``, such as ``S0000-0000004LDQPDS``, that is not in the one column of ``taken``.
+def with_surrogate_key(lines: DataFrame, key: str, series: int) -> DataFrame:
+    """Give every line its own ``key``, such as ``S0000-0000004LDQPDS``.
 
-    The key spells out ``row_id`` in base 36, so it is unique and repeatable without any shuffle. Its four-digit
-    series is the lowest that no taken key uses.
+    After the key's initial and the series comes ``row_id`` in base 36, so it is unique and repeatable with no shuffle.
     """
-    letter = key[0].upper()
-    series_of = F.regexp_extract(taken.columns[0], rf"\A{letter}([0-9]{{4}})-[0-9A-Z]{{{_KEY_DIGITS}}}\z", 1)
-    used = {row[0] for row in taken.select(series_of).distinct().collect()}
-    series = next(number for number in itertools.count() if f"{number:04d}" not in used)
-    if series >= _KEY_SERIES:
-        raise ValueError(f"all {_KEY_SERIES} series of generated {key} values are in use")
     digits = F.lpad(F.conv(F.hex("row_id"), 16, 36), _KEY_DIGITS, "0")
-    return lines.withColumn(key, F.concat(F.lit(f"{letter}{series:04d}-"), digits))
+    return lines.withColumn(key, F.concat(F.lit(f"{key[0].upper()}{series:04d}-"), digits))
+
+
+def unused_key_series(taken: DataFrame) -> int:
+    """The lowest series of surrogate keys that does not occur in the one column of ``taken``."""
+    series_of = F.regexp_extract(taken.columns[0], rf"\A[A-Z]([0-9]{{4}})-[0-9A-Z]{{{_KEY_DIGITS}}}\z", 1)
+    unused = set(range(_KEY_SERIES)) - {row[0] for row in taken.select(series_of.try_cast("int")).distinct().collect()}
+    if not unused:
+        raise ValueError(f"all {_KEY_SERIES} series of surrogate keys are in use")
+    return min(unused)

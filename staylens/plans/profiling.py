@@ -25,7 +25,7 @@ def explore_admissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Kind, missing values and exact summary statistics of each admissions column and of the stay length.
 
     The first lines, the stay lengths, the commonest conditions and the hospital ranking are written as tables. The
-    first lines hold personal data, so they are shown only in the debug log.
+    first lines are also shown in the log, without the patients' names.
     """
     admissions = DataFolder(spark, data_dir)["raw_admissions"]
     measured = _with_stay_length(admissions)
@@ -38,7 +38,7 @@ def explore_admissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     }
     writes = [partial(output.publish, name, rows) for name, rows in tables.items()]
     description, first_rows, *_ = in_parallel(spark, [lambda: exploration.describe_columns(measured), *writes])
-    log.debug("first rows:\n%s", "\n".join(map(str, first_rows.collect())))
+    log.info("first rows:\n%s", "\n".join(map(str, first_rows.drop("patient_name").collect())))
     return description
 
 

@@ -132,6 +132,11 @@ class DataFolder:
         reports = list(filter(pattern.fullmatch, files.list_names(self.spark, self.path, prefix=name)))
         return self.child(reports[-1]) if reports else None
 
+    def read_report(self, name: str) -> dict[str, Any] | None:
+        """The content of the newest such document."""
+        path = self.newest_report(name)
+        return files.read_json(self.spark, path) if path else None
+
 
 def newest_delivery(lines: DataFrame, source: str) -> DataFrame:
     """From a table that holds many delivered files, the lines of the one with the greatest proper name.

@@ -6,11 +6,10 @@ import pytest
 
 from staylens.functions.columns import MissingColumnsError
 from staylens.jobs.etl import STAGES, run_etl
-from staylens.jobs.load import LOAD_ORDER, Load, with_missing_keys
+from staylens.jobs.load import LOAD_ORDER, Load, new_key_series, with_missing_keys
 from staylens.jobs.transform import run_transform
 from staylens.operators.encoding import Encoder
 from staylens.plans import ingestion
-from staylens.sources import files
 from staylens.sources.folder import DataFolder
 from staylens.sources.schemas import PATIENTS
 from staylens.sources.versioned import VersionedTable
@@ -48,7 +47,7 @@ def test_loading_again_changes_nothing_and_rejects_are_kept_whole(spark, tmp_pat
     load = load_of(spark, tmp_path)
     assert ("total", 9, 3, 5, 0, 5) in tuples(load.run())
     first = {spec.name: load.warehouse[spec.name].toArrow() for spec in LOAD_ORDER}
-    report = files.read_json(spark, load.warehouse.newest_report("load_report"))
+    report = load.warehouse.read_report("load_report")
     assert (report["table_count"], report["rows_inserted"]) == (3, 5)
     rejected = DataFolder(spark, load.warehouse.child("quarantine"))["rejected_hospital_stays"]
     assert tuples(rejected, "row_id", "hospital", "reason") == [(3, "H", "unknown_patient")]
@@ -79,10 +78,9 @@ def test_generated_keys_are_reused_when_the_same_file_is_loaded_again(spark, tmp
 
 def test_generated_keys_are_short_distinct_repeatable_and_new(spark):
     lines = table_of(spark, "raw_admissions", [{"row_id": n} for n in (-(2**63), -1, 0, 1, 2**63 - 1)]).select("row_id")
-    stored = {name: table_of(spark, name, []) for name in ("hospital_stays", "diagnoses")}
-    first = with_missing_keys(lines, stored)
-    assert tuples(with_missing_keys(lines.repartition(3), stored)) == tuples(first)
-    second = with_missing_keys(lines, {"hospital_stays": first, "diagnoses": first})
+    first = with_missing_keys(lines, 0)
+    assert tuples(with_missing_keys(lines.repartition(3), 0)) == tuples(first)
+    second = with_missing_keys(lines, new_key_series({"hospital_stays": first, "diagnoses": first}))
     keys = [key for rows in (first, second) for row in tuples(rows, "stay_id", "diagnosis_id") for key in row]
     assert len(set(keys)) == 20
     assert max(map(len, keys)) <= 20
@@ -122,7 +120,7 @@ def test_transform_writes_tables_codes_and_metadata(spark, awkward_dir, tmp_path
     indicators = {name.removesuffix("_indicator") for name in features.columns if name.endswith("_indicator")}
     assert indicators == {"hospital", "medical_condition", "discharge_disposition", "description"}
 
-    metadata = files.read_json(spark, processed.newest_report("transform_metadata"))
+    metadata = processed.read_report("transform_metadata")
     admissions = metadata["tables"]["raw_admissions"]
     assert admissions["rows_before"] == admissions["rows_after"] == 240
     assert "read admission_date as a timestamp" in admissions["steps"]

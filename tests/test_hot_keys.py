@@ -87,6 +87,11 @@ def test_salted_joins_equal_plain_joins(events, names, how):
     assert_same_table(salted.toArrow(), events.join(names, "key", how).toArrow())
 
 
+def test_a_hot_key_finds_its_partner_in_a_column_of_another_type(spark):
+    facts = spark.range(600).selectExpr("id", "int(id % 2) AS key")
+    assert lookup_join(facts, spark.range(2).toDF("key"), ["key"], "id", "inner").count() == 600
+
+
 def test_salted_joins_are_balanced(events, names):
     assert largest_task_share(lookup_join(events, names, ["key"], "id")) < 0.2
 

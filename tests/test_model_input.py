@@ -7,10 +7,9 @@ import pytest
 from staylens.ml import preparation as preparation_module
 from staylens.ml.preparation import Preparation, choose_features
 from staylens.ml.split import split_rows
-from staylens.ml.training import with_label
+from staylens.ml.training import Experiment, with_label
 from staylens.plans import risk_models, stays
 from staylens.runtime import local_frame
-from staylens.sources import files
 from staylens.sources.folder import DataFolder
 from tests.support import pieces_of, tuples
 
@@ -39,6 +38,15 @@ def test_the_split_depends_on_the_seed_but_not_on_order_or_partitions(spark):
     assert abs(np.corrcoef(is_test[1:], is_test[:-1])[0, 1]) < 0.05
 
 
+def test_the_copies_of_an_admission_in_the_merged_table_share_their_fold(spark):
+    merged = spark.range(330).selectExpr(
+        "if(id < 300, id DIV 3, NULL) AS row_id", "id AS row_id_readmission", "id < 60 AS returned", "id AS age"
+    )
+    rows = Experiment.set_up(merged, "returned", ["age"], []).rows.toPandas()
+    assert (rows.groupby("row_id").fold.nunique(dropna=False) == 1).all()
+    assert rows.split.value_counts().to_dict() == {"train": 240, "test": 60}
+
+
 def test_the_feature_matrix_equals_a_plain_preparation_of_the_training_rows(spark, awkward_dir, tmp_path):
     matrix = risk_models.model_feature_matrix(spark, awkward_dir, str(tmp_path)).toPandas()
     visits = pd.read_parquet(f"{awkward_dir}/raw_readmissions.parquet").set_index("row_id")
@@ -56,7 +64,7 @@ def test_the_feature_matrix_equals_a_plain_preparation_of_the_training_rows(spar
             scaled = (filled - filled[known.index].mean()) / (filled[known.index].std(ddof=0) or 1)
             expected |= {(row, name): value for row, value in scaled.items()}
     assert matrix.set_index(["row_id", "feature_name"]).feature_value.to_dict() == pytest.approx(expected)
-    saved = files.read_json(spark, DataFolder(spark, tmp_path).newest_report("preparation"))
+    saved = DataFolder(spark, tmp_path).read_report("preparation")
     assert set(Preparation.from_dict(saved).feature_names) == set(matrix.feature_name)
 
 

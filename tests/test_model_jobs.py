@@ -14,7 +14,6 @@ from staylens.ml.forest import Forest
 from staylens.ml.linear import Logistic
 from staylens.ml.models import CLASSIFIERS, RiskModel
 from staylens.plans import model_tuning, readmissions_sql, risk_models
-from staylens.sources import files
 from staylens.sources.folder import DataFolder
 from tests.brute_force import area_under_curve
 from tests.support import run_sql, tuples
@@ -59,7 +58,7 @@ def test_selection_survives_a_failing_model_and_tunes_the_best(spark, small_dir,
 
     assert saved_models(tmp_path) == {"stump", "boosted", "boosted_tuned"}
     assert all(name in output for name in ("roc_curves", "tuned_roc_curve", "feature_rankings"))
-    tuned = files.read_json(spark, output.newest_report("model_results"))["results"][-1]
+    tuned = output.read_report("model_results")["results"][-1]
     assert tuned["settings"]["max_depth"] in (1, 2)
     assert tuned["classes"]["1"]["recall_score"] == fitted[-1].recall_score
 
@@ -148,7 +147,7 @@ def test_the_best_stay_model_is_the_one_with_the_highest_test_area(spark, medium
     areas = {name: area_under_curve(rows.is_30day_readmission, rows.probability) for name, rows in by_model}
     assert set(scored.model[scored.is_best]) == {max(areas, key=areas.get)}
     assert all(0.66 < areas[name] < 0.9 for name in ("logistic_regression", "random_forest"))
-    written = files.read_json(spark, DataFolder(spark, tmp_path).newest_report("model_metrics"))["models"]
+    written = DataFolder(spark, tmp_path).read_report("model_metrics")["models"]
     assert {name: figures["roc_auc"] for name, figures in written.items()} == pytest.approx(areas)
 
 

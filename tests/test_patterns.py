@@ -13,7 +13,6 @@ from staylens.operators.views import COUNT_COLUMNS
 from staylens.plans import patterns
 from staylens.plans.stays_sql import STAY_SUMMARY
 from staylens.runtime import local_frame
-from staylens.sources import files
 from staylens.sources.folder import DataFolder
 from tests import brute_force
 from tests.support import pieces_of, run_sql, tuples
@@ -32,7 +31,7 @@ def test_stays_are_clustered_well_and_the_profiles_describe_those_clusters(spark
     data_dir = request.getfixturevalue(folder)
     summary, points = summary_and_points(data_dir)
     assigned = patterns.cluster_stays(spark, data_dir, str(tmp_path)).toPandas().set_index("stay_id").sort_index()
-    saved = Segmentation.from_dict(files.read_json(spark, DataFolder(spark, tmp_path).newest_report("segmentation")))
+    saved = Segmentation.from_dict(DataFolder(spark, tmp_path).read_report("segmentation"))
     apart = brute_force.distances(points, np.array(saved.centres))
     assert (assigned.cluster_no == apart.argmin(axis=1)).all()
     assert assigned.distance.to_numpy() == pytest.approx(apart.min(axis=1))
@@ -63,7 +62,7 @@ def test_inertia_is_exact_and_the_sampled_silhouette_is_close(spark, medium_dir)
 def test_the_best_silhouette_is_marked_and_saved(spark, awkward_dir, tmp_path):
     sweep = patterns.choose_cluster_count(spark, awkward_dir, str(tmp_path)).toPandas()
     assert sweep.k.tolist() == list(range(2, 11))
-    saved = files.read_json(spark, DataFolder(spark, tmp_path).newest_report("segmentation"))
+    saved = DataFolder(spark, tmp_path).read_report("segmentation")
     assert sweep.k[sweep.is_best].tolist() == [sweep.k[sweep.silhouette.idxmax()]] == [saved["cluster_count"]]
     assert saved["preparation"]["feature_names"] == FEATURES
 

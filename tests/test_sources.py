@@ -60,6 +60,14 @@ def test_delivered_headers_are_renamed_and_lines_are_numbered(spark, tmp_path):
     assert tuples(landed) == [(0, 70, "2024-01-05", "007"), (1, None, "pending", None)]
 
 
+def test_a_value_of_the_wrong_type_is_landed_as_delivered(spark, tmp_path):
+    (tmp_path / "raw_readmissions.csv").write_text("row_id,age,diag_1\n1,[70-80),heart\n")
+    arrived = run_extract(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert tuples(arrived, "column_name", "filled_count") == [("age", 0), ("diag_1", 1), ("row_id", 1)]
+    (landed,) = tmp_path.glob("raw/raw_readmissions/*/part-*.csv")
+    assert "[70-80)" in landed.read_text()
+
+
 def test_extract_fails_without_any_source(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_extract(spark, str(tmp_path), str(tmp_path / "raw"))
