@@ -4,6 +4,8 @@ Stays are ordered by admission date, then stay id. A stay's gap is the number of
 discharge to its own admission: negative if they overlap, null for a first stay or after a stay that is still open.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,26 +75,40 @@ def stay_links(stays: DataFrame) -> DataFrame:
     return _linked_timeline(stays.select(*TIMELINE_COLUMNS)).rows.withColumn("gap_days", _gap()).select(*LINK_COLUMNS)
 
 
+def timeline_tails(stays: DataFrame, changes: DataFrame, order: Sequence[str] = STAY_ORDER) -> DataFrame:
+    """The stays that matter when timelines change at the patients and admission dates in ``changes``.
+
+    Those are each such patient's stays from the earliest changed day on, and the last one before it, which is marked
+    ``is_anchor``. The rest of a long history is scanned but never shuffled.
+    """
+    since = changes.groupBy("patient_id").agg(F.min("admission_date").alias("_since"))
+    of_patients = measured_join(stays, since, ["patient_id"], "stay_id", "inner")
+    marked = of_patients.selectExpr(*stays.columns, "admission_date < _since AS is_anchor")
+    return marked.where("NOT is_anchor").union(latest_per_key(marked.where("is_anchor"), ["patient_id"], order))
+
+
 def relink(links: DataFrame, loaded: DataFrame) -> DataFrame:
     """The rows of the link table that are new or different once the ``loaded`` stays replace or join the stored ones.
 
-    Only patients who gain, lose or change a stay are linked again. Beside the new values, each row has ``is_new``,
-    ``old_previous_stay_id`` and ``old_gap_days``.
+    Only the tails of timelines that gain, lose or change a stay are linked again. Beside the new values, each row has
+    ``is_new``, ``old_previous_stay_id`` and ``old_gap_days``.
     """
-    old = links.selectExpr("stay_id", *(f"{name} AS old_{name}" for name in LINK_COLUMNS[1:]))
+    as_old = [f"{name} AS old_{name}" for name in LINK_COLUMNS[1:]]
     same_stay = " AND ".join(f"{name} <=> old_{name}" for name in TIMELINE_COLUMNS[1:])
     same_link = " AND ".join(f"{name} <=> old_{name}" for name in LINK_COLUMNS[1:])
 
-    changed = materialize(loaded.select(*TIMELINE_COLUMNS).join(old, "stay_id", "left").where(f"NOT ({same_stay})"))
-    patients = changed.selectExpr("explode(array(patient_id, old_patient_id)) AS patient_id").dropna().distinct()
-    neighbours = (
-        measured_join(links, patients, ["patient_id"], "stay_id", "left_semi")
-        .join(changed, "stay_id", "left_anti")
-        .selectExpr(*TIMELINE_COLUMNS, *(f"{name} AS old_{name}" for name in LINK_COLUMNS[1:]))
+    compared = loaded.select(*TIMELINE_COLUMNS).join(links.selectExpr("stay_id", *as_old), "stay_id", "left")
+    changed = materialize(compared.where(f"NOT ({same_stay})").withColumn("is_anchor", F.lit(False)))
+    places = changed.selectExpr(
+        "stack(2, patient_id, admission_date, old_patient_id, old_admission_date) AS (patient_id, admission_date)"
     )
-    relinked = _linked_timeline(materialize(changed.unionByName(neighbours))).rows.withColumn("gap_days", _gap())
-    return relinked.where(f"NOT ({same_link})").selectExpr(
-        *LINK_COLUMNS, "old_patient_id IS NULL AS is_new", "old_previous_stay_id", "old_gap_days"
+    others = timeline_tails(links, places).join(changed, "stay_id", "left_anti")
+    tails = materialize(changed.unionByName(others.selectExpr(*TIMELINE_COLUMNS, *as_old, "is_anchor")))
+    return (
+        _linked_timeline(tails)
+        .rows.withColumn("gap_days", _gap())
+        .where(f"NOT is_anchor AND NOT ({same_link})")
+        .selectExpr(*LINK_COLUMNS, "old_patient_id IS NULL AS is_new", "old_previous_stay_id", "old_gap_days")
     )
 
 

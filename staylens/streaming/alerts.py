@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.operators.episodes import TIMELINE_COLUMNS, relink, returned_in_window
+from staylens.operators.episodes import STAY_ORDER, TIMELINE_COLUMNS, relink, returned_in_window, timeline_tails
 from staylens.operators.skew import measured_join
 from staylens.operators.upsert import latest_per_key
 from staylens.runtime import materialize
@@ -22,11 +22,11 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 class ReadmissionAlerts(StreamJob):
-    """No stay is too late: each batch links the stays of its patients anew and records what that changes.
+    """No stay is too late: each batch links the end of its patients' timelines anew and records what that changes.
 
     The stays live in a table rather than in per-patient stream state, which could not split the placeholder patient.
-    The ``event`` of a row in the alerts table is 'raised', 'corrected' or 'withdrawn'. A stay that is sent again
-    replaces its earlier dates, but is expected to keep its patient.
+    The ``event`` of a row in the alerts table is 'raised', 'corrected' or 'withdrawn'. A stay that is sent again,
+    as happens on discharge, updates its discharge date. Its patient and admission date stay as first reported.
     """
 
     source = HOSPITAL_STAYS
@@ -40,9 +40,8 @@ class ReadmissionAlerts(StreamJob):
         # The links are committed last, so a replay finds either nothing to do or the state that the batch began with.
         if self.links.has(batch_id):
             return
-        arrived = latest_per_key(stays.select(*TIMELINE_COLUMNS, "updated_at"), ["stay_id"], ["updated_at"])
-        patients = stays.select("patient_id").distinct()
-        known = self.links.read(lambda rows: measured_join(rows, patients, ["patient_id"], "stay_id", "left_semi"))
+        arrived = self._as_first_reported(stays)
+        known = self.links.read(lambda rows: timeline_tails(rows, arrived, [*STAY_ORDER, "batch_id"]))
         changes = materialize(relink(materialize(known), arrived).withColumn("batch_id", F.lit(batch_id)))
 
         stands, stood = (returned_in_window(F.col(gap)) for gap in ("gap_days", "old_gap_days"))
@@ -54,5 +53,14 @@ class ReadmissionAlerts(StreamJob):
         """The alerts that stand."""
         return self.alerts.read().where("event <> 'withdrawn'").select(*_ALERT)
 
+    def _as_first_reported(self, stays: DataFrame) -> DataFrame:
+        """Each stay of the batch once. As all versions of a stay share its place, tails can be cut before folding."""
+        latest = latest_per_key(stays.select(*TIMELINE_COLUMNS, "updated_at"), ["stay_id"], ["updated_at"])
+        keys = stays.select("stay_id").distinct()
+        stored = self.links.read(lambda rows: measured_join(rows, keys, ["stay_id"], "batch_id", "left_semi"))
+        compared = latest.join(stored.select("stay_id", F.struct("*").alias("stored")), "stay_id", "left")
+        place = [F.coalesce(f"stored.{name}", name).alias(name) for name in ("patient_id", "admission_date")]
+        return materialize(compared.select("stay_id", *place, "discharge_date"))
+
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*TIMELINE_COLUMNS, "updated_at").writeStream.foreachBatch(self.apply)

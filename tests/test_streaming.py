@@ -74,6 +74,9 @@ def test_late_stays_correct_and_withdraw_an_alert(spark, tmp_path):
     assert events == [(0, "raised", 18), (1, "corrected", 8), (2, "withdrawn", None)]
     assert tuples(job.result(), "stay_id", "gap_days") == [("between", 8), ("still open", 3)]
 
+    job.apply(batch(("still open", 16, date(2024, 1, 19))), 3)
+    assert tuples(job.result(), "stay_id", "gap_days") == [("between", 8), ("last", 1), ("still open", 3)]
+
 
 def test_each_stay_counts_once_even_if_a_batch_fails_halfway(spark, tmp_path, monkeypatch):
     def batch(*lines):
