@@ -72,7 +72,7 @@ def with_surrogate_key(lines: DataFrame, key: str, series: int) -> DataFrame:
 def unused_key_series(taken: DataFrame) -> int:
     """The lowest series of surrogate keys that does not occur in the one column of ``taken``."""
     series_of = F.regexp_extract(taken.columns[0], rf"\A[A-Z]([0-9]{{4}})-[0-9A-Z]{{{_KEY_DIGITS}}}\z", 1)
-    unused = set(range(_KEY_SERIES)) - {row[0] for row in taken.select(series_of.try_cast("int")).distinct().collect()}
+    unused = set(range(_KEY_SERIES)) - {int(used) for (used,) in taken.select(series_of).distinct().collect() if used}
     if not unused:
         raise ValueError(f"all {_KEY_SERIES} series of surrogate keys are in use")
     return min(unused)
