@@ -24,7 +24,7 @@ from staylens.runtime import in_parallel, materialize
 # The least curvature of the loss in a leaf, which keeps leaf values finite.
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-9
-# Multiples of this add up exactly, so the order in which tasks finish cannot decide between equally good splits.
+# Billions of multiples of this add up exactly, so the order of tasks cannot decide between equally good splits.
 RESOLUTION = 2**-20
 # Tasks apply newly finished trees on the fly. After this many, the rows' margins are checkpointed.
 TREES_PER_CHECKPOINT = 10
@@ -77,7 +77,8 @@ class Boosting(Classifier):
             growing, cells = len(fits) * common.max_depth, len(fits) * 2**common.max_depth * bins.count
             count = min(len(fits), math.ceil(max(growing / TREES_PER_PASS, cells / trees.MAX_CELLS)))
             batches += [_Batch.of(training, bins, fits[start::count]) for start in range(count)]
-        with trees.binned_blocks(training, bins, max(batch.growing_trees for batch in batches)) as blocks:
+        # The batches run side by side, so they share the extra tasks that their many trees call for.
+        with trees.binned_blocks(training, bins, batches[0].growing_trees // len(batches)) as blocks:
 
             def validate(batch: _Batch) -> DataFrame:
                 return batch.held_out_scores(blocks, batch.boost(blocks), candidates)

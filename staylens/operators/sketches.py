@@ -12,6 +12,7 @@ from staylens.runtime import local_frame
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
+MERGE_GROUPS = 1024
 # A quantile's rank is off by at most the number of values divided by this.
 RANK_ACCURACY = 10_000
 # Columns estimated at no more than this are counted exactly; the others are far above the category limit.
@@ -43,7 +44,9 @@ def distinct_patients(admissions: DataFrame) -> DataFrame:
 def text_cardinality(rows: DataFrame) -> DataFrame:
     """Estimated distinct values of each text column, and, exactly, the ``size_class`` that decides its encoding."""
     columns = columns_of_type(rows, StringType)
-    estimates = rows.agg(*(F.hll_sketch_estimate(_sketch(name)).alias(name) for name in columns)).first().asDict()
+    # Merging in two steps spares a single task from receiving every other task's sketches.
+    merged = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(*(_sketch(name).alias(name) for name in columns))
+    estimates = dict(zip(columns, merged.agg(*(F.hll_sketch_estimate(F.hll_union_agg(c)) for c in columns)).first()))
     small = [name for name, estimate in estimates.items() if estimate <= EXACT_COUNT_BELOW]
     large = [(name, estimate) for name, estimate in estimates.items() if name not in small]
     exact = summarize_text(count_values(rows, small)).select("column_name", "distinct_count")

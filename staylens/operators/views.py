@@ -50,7 +50,10 @@ def stay_summary(tables: Tables) -> DataFrame:
 
 
 def stay_detail(tables: Tables) -> DataFrame:
-    """The summary plus billing, lab results and drug ratings, with one row per distinct primary diagnosis."""
+    """The summary plus billing, lab results and drug ratings, with one row per distinct primary diagnosis.
+
+    However many diagnosis rows a stay has, the list of codes bounds its distinct ones, so that join needs no salt.
+    """
     primary = tables["diagnoses"].where("is_primary")
     primary = primary.selectExpr(
         "stay_id", "icd_code AS primary_diagnosis", "description AS primary_diagnosis_description"

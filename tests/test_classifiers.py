@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from staylens.ml import boosting, forest, neighbor_search, trees
+from staylens.ml.blocks import Blocks
 from staylens.ml.boosting import Boosting
 from staylens.ml.forest import Forest
 from staylens.ml.linear import Logistic, SupportVectors
@@ -146,6 +147,17 @@ def test_a_level_too_large_for_one_pass_gives_the_same_forest(awkward_visits, mo
     assert (settings.fit(awkward_visits.training).nodes == in_one_pass).all()
 
 
+def test_boosting_carries_on_from_its_checkpoints_when_cached_blocks_are_lost(spark, awkward_visits, monkeypatch):
+    def pass_after_losing_the_cache(*arguments, sum_by_key=Blocks.sum_by_key, **options):
+        spark.catalog.clearCache()
+        return sum_by_key(*arguments, **options)
+
+    settings = Boosting(tree_count=12, row_share=0.8)
+    undisturbed = settings.fit(awkward_visits.training).values
+    monkeypatch.setattr(Blocks, "sum_by_key", pass_after_losing_the_cache)
+    assert (settings.fit(awkward_visits.training).values == undisturbed).all()
+
+
 def test_a_forest_stops_growing_at_its_node_budget(awkward_visits, monkeypatch, caplog):
     monkeypatch.setattr(forest, "MAX_NODES", 100)
     assert 30 <= len(Forest(tree_count=10).fit(awkward_visits.training).nodes) <= 100

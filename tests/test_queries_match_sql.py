@@ -22,7 +22,7 @@ def outcomes(request, spark):
         session = spark.newSession()
         session.conf.set(PIECE_ROWS_SETTING, piece_rows)
         result = query(session, data_dir)
-        return result.toArrow(), physical_plan(result)
+        return result, result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
@@ -36,6 +36,8 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("folder", PIECE_ROWS_OF_FOLDER)
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(request, outcomes, query, folder):
-    result, plan = outcomes[query, folder].result()
-    assert_same_table(result, run_sql(request.getfixturevalue(folder), SQL_OF_QUERY[query]))
+    result, rows = outcomes[query, folder].result()
+    assert_same_table(rows, run_sql(request.getfixturevalue(folder), SQL_OF_QUERY[query]))
+    plan = physical_plan(result)
+    assert "Physical Plan" in plan
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
