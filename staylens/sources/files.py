@@ -37,27 +37,38 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file. It appears whole or not at all, and never replaces an existing one."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON document in the manner of :func:`write_bytes`."""
-    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that was just written its final name, which must be free."""
+    (system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(new_path)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON document in the manner of :func:`write_bytes`."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
