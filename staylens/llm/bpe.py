@@ -37,7 +37,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """Remembers the results of a function for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys. When full it forgets the newer half: frequent keys come early."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -45,7 +45,8 @@ class _Memo(dict):
     def __missing__(self, key: Hashable):
         value = self._compute(key)
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
         if len(key) <= LONGEST_MEMOISED_PIECE:
             self[key] = value
         return value

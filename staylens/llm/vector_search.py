@@ -27,8 +27,8 @@ def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,
     count: int = 20,
-    projections: int = 160,
-    candidates_per_neighbor: int = 6,
+    projections: int = 192,
+    candidates_per_neighbor: int = 8,
     shard_rows: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
