@@ -108,22 +108,25 @@ class Tokenizer:
         untried: list[list[str]] = [[] for _ in letters]
         for last, token in self._automaton.iter(letters):
             untried[last + 1 - len(token)].append(token)
-        tokens, place, compatible = [], 0, self._compatible
+        tokens, place, compatible = [""], 0, self._compatible
         while place < len(letters):
             if not untried[place]:
                 place -= len(tokens.pop())
                 continue
             longest = untried[place].pop()
-            if not tokens or compatible[tokens[-1], longest]:
+            if compatible[tokens[-1], longest]:
                 tokens.append(longest)
                 place += len(longest)
-        return tokens
+        return tokens[1:]
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first and leftmost on ties, ends in those two."""
+        """Whether merging the bytes of two tokens, lowest rank first and leftmost on ties, ends in those two.
+
+        The start of a piece counts as an empty token, which rules out first tokens that no merges lead to.
+        """
         rank_of, parts, seam = self._ranks.get, list("".join(pair)), len(pair[0]) - 1
         ranks = [rank_of(left + right, np.inf) for left, right in zip(parts, parts[1:])]
-        while (lowest := min(ranks)) != np.inf:
+        while (lowest := min(ranks, default=np.inf)) != np.inf:
             place = ranks.index(lowest)
             if place == seam:
                 return False
@@ -132,7 +135,7 @@ class Tokenizer:
             del ranks[place]
             for changed in range(max(place - 1, 0), min(place + 1, len(ranks))):
                 ranks[changed] = rank_of(parts[changed] + parts[changed + 1], np.inf)
-        return len(parts) == 2
+        return len(parts) == 1 + bool(pair[0])
 
 
 def encode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", ids: str = "ids") -> DataFrame:
