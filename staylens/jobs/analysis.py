@@ -92,7 +92,8 @@ def compare_models(stays: DataFrame, outcome: str, output: DataFolder) -> Compar
     models = dict(zip(COMPARED_MODELS, in_parallel(output.spark, [partial(fit, name) for name in COMPARED_MODELS])))
     results = evaluate_models(models, experiment.test_rows, output)
     best = best_model(results)
-    output.write_report("model_metrics", {"best_model": best, "models": results})
+    left_out = experiment.rows_without_admission
+    output.write_report("model_metrics", {"best_model": best, "models": results, "rows_without_admission": left_out})
     if best == "random_forest":
         write_feature_rankings(output, {best: models[best]}, RANKED_FEATURES)
     return Comparison(experiment, models, results, best)
@@ -160,7 +161,7 @@ def _segment_lines(stays: DataFrame, outcome: str, output: DataFolder) -> list[L
     output.write_report("segmentation", best.as_dict())
 
     assigned = best.assign(stays)
-    projected = project_on_plane(assigned, best.preparation)
+    projected = project_on_plane(assigned, best.scales)
     output.write_snapshot("projection", projected.drop(*set(stays.columns).difference(id_columns(stays))))
     profiles = output.publish("segment_profiles", segments.describe_segments(assigned, outcome)).collect()
 

@@ -1,7 +1,7 @@
 """Steps that the model jobs share: evaluating fitted models on the test rows and writing what the charts need."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,23 @@ def score_with_each(models: Mapping[str, RiskModel], prepared: DataFrame, *colum
     return reduce(DataFrame.union, scored)
 
 
-def evaluate_models(
-    models: Mapping[str, RiskModel], test_rows: DataFrame, output: DataFolder, curve_table: str = "roc_curves"
+def stored_scores(model: RiskModel, test_rows: DataFrame) -> DataFrame:
+    """The ``label`` and ``score`` of each prepared row. They are computed here, so a failure is this model's alone."""
+    return materialize(model.scorer.score(test_rows).selectExpr("label", "probability AS score"))
+
+
+def evaluate_models(models: Mapping[str, RiskModel], test_rows: DataFrame, output: DataFolder) -> dict[str, dict]:
+    """:func:`evaluate_scores` for the models' scores on the test rows."""
+    test_rows = materialize(test_rows)
+    scores = in_parallel(output.spark, [partial(stored_scores, model, test_rows) for model in models.values()])
+    return evaluate_scores(dict(zip(models, scores)), output)
+
+
+def evaluate_scores(
+    scores: Mapping[str, DataFrame], output: DataFolder, curve_table: str = "roc_curves"
 ) -> dict[str, dict]:
     """Each model's confusion matrix, metrics and ``classes`` report. Their ROC curves are written as a table."""
-    scored = score_with_each(models, materialize(test_rows), "label")
-    scored = materialize(scored.withColumnRenamed("probability", "score"))
+    scored = reduce(DataFrame.union, (own.withColumn("model", F.lit(name)) for name, own in scores.items()))
     matrices, roc = confusion(scored, ["model"]), Roc(scored, ["model"])
     figures, classes, areas, _ = in_parallel(
         output.spark,
@@ -45,7 +56,7 @@ def evaluate_models(
         ],
     )
     untested = {**dict.fromkeys(CELLS, 0), **dict.fromkeys(METRICS, 0.0), "roc_auc": None}
-    results = {name: {**untested, "classes": {}} for name in models}
+    results = {name: {**untested, "classes": {}} for name in scores}
     for row in figures + areas:
         results[row.model].update({name: row[name] for name in untested if name in row})
     for row in classes:

@@ -1,238 +1,67 @@
-"""Trees boosted on log loss, finishing one tree per pass over the rows.
+"""Trees boosted on log loss by MLlib, each fitted to what all earlier ones left."""
 
-Growing a tree takes a pass per level, so the trees overlap: each pass starts a new one and adds a level to those
-under way. A tree's upper splits are thus chosen a few trees early, but its last level and all its leaf values see
-the residuals left by every tree before it. A hundred trees of depth six take 105 passes rather than 600.
-"""
-
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple, Self
+from typing import Self
 
-import numpy as np
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staylens.ml import trees
-from staylens.ml.blocks import Block, Blocks, Sums, concatenate
-from staylens.ml.split import FOLDS, SEED
-from staylens.ml.training import HELD_OUT_LAYOUT, NO_FOLD, Classifier, TrainingSet, held_out_batch
-from staylens.ml.trees import LEAF, Bins, Routes, TreeScorer
+from staylens.ml.boosted_grid import screen_grid
+from staylens.ml.training import TrainingSet
+from staylens.ml.trees import TreeClassifier, TreeFeatures, TreeScorer
 from staylens.runtime import in_parallel, materialize
 
-# The least curvature of the loss in a leaf, which keeps leaf values finite.
-MIN_LEAF_CURVATURE = 1.0
-MIN_GAIN = 1e-9
-# Billions of multiples of this add up exactly, so the order of tasks cannot decide between equally good splits.
-RESOLUTION = 2**-20
-# Tasks apply newly finished trees on the fly. After this many, the rows' margins are checkpointed.
-TREES_PER_CHECKPOINT = 10
-# How many growing trees share a pass. Fits beyond that form further batches, which run side by side.
-TREES_PER_PASS = 135
-
-
-class Stage(NamedTuple):
-    """One finished tree for each fit of a batch. ``steps`` is what each node adds to the margin."""
-
-    nodes: np.ndarray
-    routes: Routes
-    steps: np.ndarray
-
 
 @dataclass(frozen=True)
-class Boosting(Classifier):
-    """Each tree takes a Newton step on a random ``row_share`` of the rows. ``leaf_penalty`` is L2, on leaf values."""
+class Boosting(TreeClassifier):
+    """Each tree sees a random ``row_share`` of the rows and has at least ``min_leaf_rows`` of them in a leaf."""
 
     tree_count: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
     row_share: float = 1.0
-    leaf_penalty: float = 0.0
-    seed: int = SEED
-
-    def fit(self, training: TrainingSet) -> TreeScorer:
-        batch = _Batch.of(training, Bins.fit(training), [(self, NO_FOLD)])
-        with trees.binned_blocks(training, batch.bins) as blocks:
-            return batch.scorer(batch.boost(blocks), 0)
+    min_leaf_rows: int = 1
 
-    def fit_and_validate(self, training: TrainingSet) -> tuple[TreeScorer, DataFrame]:
-        batch = _Batch.of(training, Bins.fit(training), [(self, fold) for fold in (NO_FOLD, *range(FOLDS))])
-        with trees.binned_blocks(training, batch.bins, batch.growing_trees) as blocks:
-            stages = batch.boost(blocks)
-            return batch.scorer(stages, 0), batch.held_out_scores(blocks, stages, [self])
+    def fit(self, training: TrainingSet) -> "BoostedScorer":
+        return self._boost(*self.fitting_input(training))
 
     @classmethod
     def held_out_scores(cls, training: TrainingSet, candidates: Sequence[Self]) -> DataFrame:
-        """Fewer trees are the start of more trees, so only the longest of otherwise equal candidates is fitted."""
-        by_length = sorted(candidates, key=lambda settings: settings.tree_count)
-        longest = {replace(settings, tree_count=0): settings for settings in by_length}
-        compatible: dict[Boosting, list[tuple[Boosting, int]]] = {}
-        for settings in sorted(longest.values(), key=lambda settings: -settings.max_depth):
-            fits = compatible.setdefault(replace(settings, learning_rate=0, row_share=0), [])
-            fits += [(settings, fold) for fold in range(FOLDS)]
-        bins = Bins.fit(training)
-        batches = []
-        for common, fits in compatible.items():
-            growing, cells = len(fits) * common.max_depth, len(fits) * 2**common.max_depth * bins.count
-            count = min(len(fits), math.ceil(max(growing / TREES_PER_PASS, cells / trees.MAX_CELLS)))
-            batches += [_Batch.of(training, bins, fits[start::count]) for start in range(count)]
-        # The batches run side by side, so they share the extra tasks that their many trees call for.
-        with trees.binned_blocks(training, bins, batches[0].growing_trees // len(batches)) as blocks:
-
-            def validate(batch: _Batch) -> DataFrame:
-                return batch.held_out_scores(blocks, batch.boost(blocks), candidates)
-
-            return reduce(DataFrame.union, in_parallel(training.spark, [partial(validate, each) for each in batches]))
-
-
-@dataclass(frozen=True)
-class _Batch:
-    """Fits that share their passes. They differ only in learning rate, row share and held-out fold."""
-
-    bins: Bins
-    settings: Sequence[Boosting]
-    held_out: np.ndarray
-    base: np.ndarray
-
-    @classmethod
-    def of(cls, training: TrainingSet, bins: Bins, fits: Sequence[tuple[Boosting, int]]) -> "_Batch":
-        settings, folds = zip(*fits)
-        odds = [(training.size(fold, [1]) + 0.5) / (training.size(fold, [0]) + 0.5) for fold in folds]
-        return cls(bins, settings, np.array(folds), np.log(odds))
-
-    @property
-    def growing_trees(self) -> int:
-        return len(self.settings) * self.settings[0].max_depth
-
-    def boost(self, blocks: Blocks) -> list[Stage]:
-        """All stages, in order."""
-        tree_count, depth = self.settings[0].tree_count, self.settings[0].max_depth
-        stages: list[Stage] = []
-        growing: list[np.ndarray] = []
-        current, applied = blocks, 0
-        try:
-            for passes_done in range(tree_count + depth - 1):
-                if len(stages) - applied == TREES_PER_CHECKPOINT:
-                    advanced = current.map(partial(self._advance, stages=stages[applied:]))
-                    if current is not blocks:
-                        current.close()
-                    current, applied = advanced, len(stages)
-                if passes_done < tree_count:
-                    growing.append(trees.plant(len(self.settings)))
-                growing = self._add_level(current, stages[applied:], growing, len(stages))
-                if passes_done + 1 >= depth:
-                    stages.append(self._finish(growing.pop(0)))
-        finally:
-            if current is not blocks:
-                current.close()
-        return stages
-
-    def _add_level(
-        self, blocks: Blocks, unapplied: list[Stage], growing: list[np.ndarray], first_number: int
-    ) -> list[np.ndarray]:
-        """One pass. Every leaf of a growing tree gets fresh totals, and another chance to split."""
-        bins, common = self.bins, self.settings[0]
-        open_nodes = [np.flatnonzero(nodes["split"] == LEAF) for nodes in growing]
-        offsets = np.cumsum([0, *map(len, open_nodes)])
-        under_way = [(Routes(nodes, bins), np.cumsum(nodes["split"] == LEAF) - 1) for nodes in growing]
-        row_share = np.array([[settings.row_share] for settings in self.settings])
-
-        def tally(block: Block) -> Sums:
-            residual, curvature = _slopes(block["label"], self._advance(block, unapplied)["margins"])
-            in_training = block["fold"] != self.held_out[:, None]
-            parts = []
-            for place, (routes, leaf_number) in enumerate(under_way):
-                used = in_training & (trees.chance(block["row_key"], first_number + place, common.seed) < row_share)
-                leaf = leaf_number.take(self._leaves(routes, block))
-                keys, *totals = _histograms(leaf, block["bins"], bins, residual * used, curvature * used)
-                parts.append((keys + offsets[place] * bins.count, *totals))
-            return concatenate(parts)
-
-        choose = partial(
-            trees.decide, bins=bins, min_leaf_weight=MIN_LEAF_CURVATURE, penalty=common.leaf_penalty, min_gain=MIN_GAIN
+        """One setting is validated by MLlib. A grid has too many trees for that; see :mod:`staylens.ml.boosted_grid`."""
+        if len(candidates) > 1:
+            return screen_grid(training, candidates)
+        (settings,) = candidates
+        features, vectors = settings.fitting_input(training)
+
+        def validate(fold: int) -> DataFrame:
+            scorer = settings._boost(features, materialize(vectors.where(f"fold <> {fold}")))
+            scored = scorer.score(training.rows.where(f"fold = {fold}"))
+            return materialize(scored.selectExpr("0 AS candidate", "fold", "label", "probability AS score"))
+
+        scores = in_parallel(training.spark, [partial(validate, fold) for fold in training.usable_folds])
+        return reduce(DataFrame.union, scores, training.no_scores())
+
+    def _boost(self, features: TreeFeatures, vectors: DataFrame) -> "BoostedScorer":
+        estimator = GBTClassifier(
+            maxIter=self.tree_count,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            subsamplingRate=self.row_share,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            seed=self.seed,
         )
-        decisions = trees.in_node_order(blocks.sum_by_key(tally, choose, keys_together=bins.count))
-        per_stage = np.split(decisions, np.searchsorted(decisions["node"], offsets[1:-1]))
-        return [
-            trees.grow(nodes, at[made["node"] - offset], made)
-            for nodes, at, made, offset in zip(growing, open_nodes, per_stage, offsets)
-        ]
-
-    def _leaves(self, routes: Routes, block: Block) -> np.ndarray:
-        return routes.leaves(block["bins"], np.arange(len(self.settings)))
-
-    def _advance(self, block: Block, stages: Sequence[Stage]) -> Block:
-        """The block with its ``margins``, one matrix row per fit, moved on by ``stages``."""
-        start = block["margins"] if "margins" in block else np.repeat(self.base[:, None], len(block["label"]), axis=1)
-        return {**block, "margins": sum((each.steps.take(self._leaves(each.routes, block)) for each in stages), start)}
-
-    def _finish(self, nodes: np.ndarray) -> Stage:
-        newton_step = nodes["amount"] / np.maximum(nodes["weight"] + self.settings[0].leaf_penalty, MIN_LEAF_CURVATURE)
-        rates = np.array([settings.learning_rate for settings in self.settings])
-        return Stage(nodes, Routes(nodes, self.bins), newton_step * rates[_fit_of_node(nodes)])
-
-    def scorer(self, stages: Sequence[Stage], fit: int) -> TreeScorer:
-        """The trees of one fit, gathered from all stages."""
-        gathered, values, roots = [], [], [0]
-        for nodes, _, steps in stages:
-            own = _fit_of_node(nodes) == fit
-            tree = nodes[own]
-            tree["left"] = roots[-1] + (np.cumsum(own) - 1)[tree["left"]]
-            gathered.append(tree)
-            values.append(steps[own])
-            roots.append(roots[-1] + len(tree))
-        nodes, base = np.concatenate(gathered), float(self.base[fit])
-        return TreeScorer(self.bins, nodes, np.array(roots[:-1]), np.concatenate(values), base, is_log_odds=True)
+        return BoostedScorer(features, estimator.fit(vectors))
 
-    def held_out_scores(self, blocks: Blocks, stages: Sequence[Stage], candidates: Sequence[Boosting]) -> DataFrame:
-        """Margins of the held-out rows for those of the candidates that are the start of one of these fits."""
-        due: dict[int, list[tuple[int, int]]] = {}
-        for number, candidate in enumerate(candidates):
-            for fit, settings in enumerate(self.settings):
-                if replace(settings, tree_count=candidate.tree_count) == candidate:
-                    due.setdefault(candidate.tree_count, []).append((number, fit))
-        shared = blocks.spark.sparkContext.broadcast(stages)
-
-        def score(block: Block):
-            fit_of_pair, row = np.nonzero(block["fold"] == self.held_out[:, None])
-            margins = self.base[fit_of_pair]
-            for tree_count, stage in enumerate(shared.value, start=1):
-                margins = margins + stage.steps[stage.routes.descend(block["bins"], fit_of_pair, row)]
-                for number, fit in due.get(tree_count, ()):
-                    own = fit_of_pair == fit
-                    yield held_out_batch(number, self.held_out[fit], block["label"][row[own]], margins[own])
-
-        try:
-            return materialize(blocks.to_rows(score, HELD_OUT_LAYOUT))
-        finally:
-            shared.destroy()
-
-
-def _slopes(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log loss's residual and curvature, as multiples of :data:`RESOLUTION`."""
-    probability = 1 / (1 + np.exp(-margins.clip(-30, 30)))
-    residual, curvature = (labels - probability) / RESOLUTION, probability * (1 - probability) / RESOLUTION
-    return np.rint(residual) * RESOLUTION, np.ceil(curvature) * RESOLUTION
-
-
-def _histograms(leaf: np.ndarray, binned: np.ndarray, bins: Bins, amounts: np.ndarray, weights: np.ndarray) -> Sums:
-    """Sums by ``leaf * bins.count + bin``. Taking one feature at a time keeps the arrays small enough for the cache."""
-    leaf_count = leaf.max() + 1
-    sums = np.empty((2, bins.count, leaf_count))
-    for start, width, values in zip(bins.starts, bins.widths, binned):
-        cell = ((values - start) * leaf_count + leaf).ravel()
-        for total, added in zip(sums, (amounts, weights)):
-            total[start : start + width] = np.bincount(cell, added.ravel(), width * leaf_count).reshape(width, -1)
-    amounts, weights = sums.transpose(0, 2, 1).reshape(2, -1)
-    keys = np.flatnonzero(weights > 0)
-    return keys, amounts[keys], weights[keys]
 
+@dataclass(frozen=True)
+class BoostedScorer(TreeScorer):
+    model_type = GBTClassificationModel
 
-def _fit_of_node(nodes: np.ndarray) -> np.ndarray:
-    """The root above each node, which is the number of its fit."""
-    fit = np.arange(len(nodes))
-    for depth in range(nodes["depth"].max()):
-        parents = np.flatnonzero((nodes["depth"] == depth) & (nodes["split"] != LEAF))
-        fit[nodes["left"][parents]] = fit[nodes["left"][parents] + 1] = fit[parents]
-    return fit
+    def score(self, prepared: DataFrame) -> DataFrame:
+        scored = self.model.transform(self.features.with_vector(prepared))
+        return scored.select(*prepared.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

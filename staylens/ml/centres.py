@@ -1,8 +1,14 @@
-"""K-means arithmetic on one block or one bounded sample of points."""
-
-import math
+"""Arithmetic on the points of one task."""
 
 import numpy as np
+import pyarrow as pa
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays, with one matrix row per table row."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    flat = values.flatten().to_numpy()
+    return flat.reshape(len(values), len(flat) // max(len(values), 1))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -13,28 +19,12 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squared, 0, out=squared)
 
 
-def spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Gives fewer seeds if there are fewer distinct points."""
-    seeds = [points[random.choice(len(points), p=weights / weights.sum())]]
-    nearest = ((points - seeds[0]) ** 2).sum(axis=1)
-    while len(seeds) < count and nearest.any():
-        pull = weights * nearest
-        tried = points[random.choice(len(points), 2 + int(math.log(count)), p=pull / pull.sum())]
-        seeds.append(tried[(weights @ np.minimum(nearest[:, None], squared_distances(points, tried))).argmin()])
-        nearest = np.minimum(nearest, ((points - seeds[-1]) ** 2).sum(axis=1))
-    return np.array(seeds)
-
-
-def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
-    """Move each centre to the weighted mean of its nearest points until they hardly move any more."""
-    weighted_axes = points.T * weights
-    for _ in range(max_steps):
+def settle(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    """Move each centre to the mean of its nearest points, so many times."""
+    centres = centres.copy()
+    for _ in range(steps):
         nearest = squared_distances(points, centres).argmin(axis=1)
-        sizes = np.bincount(nearest, weights, len(centres))
-        moved = centres.copy()
-        for axis, values in enumerate(weighted_axes):
-            np.divide(np.bincount(nearest, values, len(centres)), sizes, out=moved[:, axis], where=sizes > 0)
-        if np.abs(moved - centres).max(initial=0) < 1e-3:
-            return moved
-        centres = moved
+        sizes = np.bincount(nearest, minlength=len(centres))
+        for axis, values in enumerate(points.T):
+            np.divide(np.bincount(nearest, values, len(centres)), sizes, out=centres[:, axis], where=sizes > 0)
     return centres

@@ -1,56 +1,54 @@
-"""Decision trees and random forests, split by Gini impurity."""
+"""Decision trees and random forests, grown by MLlib.
 
-import logging
-import math
-from collections.abc import Sequence
+They are regression trees on the 0/1 label. The variance of such a label is half its Gini impurity, so the splits are
+those of a classifier, and a leaf's mean is its share of class 1. MLlib's classifier would merge sibling leaves that
+predict the same class, and lose the difference between their shares.
+"""
+
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from staylens.ml import trees
-from staylens.ml.blocks import Block, Blocks, Sums, add_up
-from staylens.ml.split import FOLDS, SEED
-from staylens.ml.training import HELD_OUT_LAYOUT, NO_FOLD, Classifier, TrainingSet, held_out_batch
-from staylens.ml.trees import LEAF, Bins, Routes, TreeScorer
-from staylens.runtime import in_parallel, materialize
-
-log = logging.getLogger(__name__)
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.ml.centres import matrix
+from staylens.ml.training import TrainingSet
+from staylens.ml.trees import TreeClassifier, TreeFeatures, TreeScorer
+from staylens.runtime import in_parallel, materialize, new_run_dir, ship_package
 
 UNLIMITED = 0
+# The greatest depth that MLlib supports.
 DEEPEST = 30
-# Every task gets a copy of the forest, so growth stops before a level could take it past this many nodes.
-MAX_NODES = 2**23
-# Cumulative Poisson(1) probabilities: a bootstrap sample holds a row 0, 1, 2, ... times.
-_BOOTSTRAP = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
 
 
 @dataclass(frozen=True)
-class Forest(Classifier):
+class Forest(TreeClassifier):
     """The mean, over the trees, of the share of class 1 in a row's leaf.
 
-    If ``randomized``, each tree sees a bootstrap sample and each split a random square root of the feature columns.
+    If ``randomized``, each tree sees a bootstrap sample and each split a random square root of the features.
     A ``max_depth`` of 0 sets no limit short of :data:`DEEPEST`.
     """
 
     tree_count: int = 100
-    max_depth: int = 12
+    max_depth: int = 10
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     randomized: bool = True
-    seed: int = SEED
 
     @property
     def depth_limit(self) -> int:
         return min(self.max_depth or DEEPEST, DEEPEST)
 
-    def fit(self, training: TrainingSet) -> TreeScorer:
-        bins = Bins.fit(training)
-        with trees.binned_blocks(training, bins, self.tree_count) as blocks:
-            nodes = _grow(blocks, bins, self, NO_FOLD)
-        return TreeScorer(bins, nodes, np.arange(self.tree_count), _shares(nodes) / self.tree_count)
+    def fit(self, training: TrainingSet) -> "ForestScorer":
+        return self._grow(*self.fitting_input(training))
 
     @classmethod
     def held_out_scores(cls, training: TrainingSet, candidates: Sequence[Self]) -> DataFrame:
@@ -58,104 +56,98 @@ class Forest(Classifier):
         families: dict[Forest, dict[int, Forest]] = {}
         for number, settings in enumerate(candidates):
             families.setdefault(replace(settings, tree_count=0, max_depth=0, min_split_rows=0), {})[number] = settings
-        bins = Bins.fit(training)
-        with trees.binned_blocks(training, bins) as blocks:
-            validate = partial(_validate, blocks, bins)
-            fits = [partial(validate, family, fold) for family in families.values() for fold in range(FOLDS)]
-            return reduce(DataFrame.union, in_parallel(training.spark, fits))
-
-
-def _grow(blocks: Blocks, bins: Bins, settings: Forest, held_out: int) -> np.ndarray:
-    nodes = trees.plant(settings.tree_count)
-    open_nodes = np.arange(settings.tree_count)
-    # A node's tree and its position there (children of p are 2p and 2p + 1) seed its choice of features. That makes
-    # the choice the same in a larger and in a smaller forest.
-    tree, position = open_nodes, np.ones_like(open_nodes)
-    while len(open_nodes):
-        if len(nodes) + 2 * len(open_nodes) > MAX_NODES:
-            log.warning("the forest stops at depth %d to stay within %d nodes", nodes["depth"][-1], MAX_NODES)
-            break
-        columns = _columns_to_try(tree << 32 | position, len(bins.starts), settings)
-        decide = partial(_decide, blocks, bins, settings, held_out, nodes, open_nodes, columns)
-        decisions = np.concatenate([decide(places) for places in _passes(nodes["weight"][open_nodes], columns, bins)])
-        first_child = len(nodes)
-        nodes = trees.grow(nodes, open_nodes[decisions["node"]], decisions)
-
-        children = nodes[first_child:]
-        is_mixed = (children["amount"] > 0) & (children["amount"] < children["weight"])
-        is_divisible = children["weight"] >= 2 * settings.min_leaf_rows
-        child = np.flatnonzero(is_mixed & is_divisible & _may_split(children, settings))
-        parent = decisions["node"][decisions["split"] != LEAF][child // 2]
-        open_nodes, tree, position = first_child + child, tree[parent], 2 * position[parent] + child % 2
-    return nodes
-
-
-def _columns_to_try(node_keys: np.ndarray, column_count: int, settings: Forest) -> np.ndarray:
-    """The feature columns that each node may split on, with one matrix column per node."""
-    tried = math.ceil(math.sqrt(column_count)) if settings.randomized else column_count
-    draws = trees.chance(node_keys[:, None], np.arange(column_count), settings.seed)
-    return np.argsort(draws)[:, :tried].T.astype(np.int16, order="C")
-
-
-def _passes(row_counts: np.ndarray, columns: np.ndarray, bins: Bins) -> list[np.ndarray]:
-    """Divide a level's open nodes into runs whose histograms fit into one pass. A root's row count is not known yet."""
-    cells = np.minimum(bins.widths[columns], np.where(row_counts > 0, row_counts, np.inf)).sum(axis=0)
-    return np.split(np.arange(len(cells)), np.flatnonzero(np.diff(np.cumsum(cells) // trees.MAX_CELLS)) + 1)
-
-
-def _decide(
-    blocks: Blocks,
-    bins: Bins,
-    settings: Forest,
-    held_out: int,
-    nodes: np.ndarray,
-    open_nodes: np.ndarray,
-    columns: np.ndarray,
-    places: np.ndarray,
-) -> np.ndarray:
-    """One pass for the nodes at some ``places`` of ``open_nodes``. The decisions name their nodes by place too."""
-    place = np.full(len(nodes), -1, np.int32)
-    place[open_nodes[places]] = places
-    shared = blocks.spark.sparkContext.broadcast((Routes(nodes, bins), place, columns))
-
-    def tally(block: Block) -> Sums:
-        routes, place_of, columns_of = shared.value
-        times = np.tile(block["fold"] != held_out, (settings.tree_count, 1))
-        if settings.randomized:
-            draws = trees.chance(block["row_key"], np.arange(settings.tree_count)[:, None], settings.seed)
-            times = times * np.searchsorted(_BOOTSTRAP, draws)
-        tree, row = np.nonzero(times)
-        at = place_of.take(routes.descend(block["bins"], tree, row))
-        counted = np.flatnonzero(at >= 0)
-        row, at, weight = row[counted], at[counted].astype(np.int64), times[times > 0][counted].astype(float)
-        tried = block["bins"].T.ravel().take(row * len(bins.starts) + columns_of.take(at, axis=1))
-        return add_up(at * bins.count + tried, weight * block["label"][row], weight)
-
-    choose = partial(trees.decide, bins=bins, min_leaf_weight=settings.min_leaf_rows, penalty=0.0, min_gain=-np.inf)
-    try:
-        return trees.in_node_order(blocks.sum_by_key(tally, choose, keys_together=bins.count))
-    finally:
-        shared.destroy()
-
-
-def _may_split(nodes: np.ndarray, settings: Forest) -> np.ndarray:
-    return (nodes["depth"] < settings.depth_limit) & (nodes["weight"] >= settings.min_split_rows)
-
-
-def _shares(nodes: np.ndarray) -> np.ndarray:
-    return nodes["amount"] / np.maximum(nodes["weight"], 1)
-
-
-def _shares_when_cut(nodes: np.ndarray, settings: Forest) -> np.ndarray:
-    """For each node, the share of class 1 at the place where ``settings`` would have ended its branch."""
-    shares = _shares(nodes)
-    undone = np.flatnonzero((nodes["split"] != LEAF) & ~_may_split(nodes, settings))
-    for level in np.split(undone, np.flatnonzero(np.diff(nodes["depth"][undone])) + 1):
-        shares[nodes["left"][level]] = shares[nodes["left"][level] + 1] = shares[level]
-    return shares
-
-
-def _validate(blocks: Blocks, bins: Bins, family: dict[int, Forest], fold: int) -> DataFrame:
+        scores = []
+        for common, family in families.items():
+            validate = partial(_validate, training, *common.fitting_input(training), family)
+            scores += in_parallel(training.spark, [partial(validate, fold) for fold in training.usable_folds])
+        return reduce(DataFrame.union, scores, training.no_scores())
+
+    def _grow(self, features: TreeFeatures, vectors: DataFrame) -> "ForestScorer":
+        estimator = RandomForestRegressor(
+            numTrees=self.tree_count,
+            maxDepth=self.depth_limit,
+            minInstancesPerNode=self.min_leaf_rows,
+            bootstrap=self.randomized,
+            featureSubsetStrategy="sqrt" if self.randomized else "all",
+            maxBins=self.max_bins,
+            seed=self.seed,
+            cacheNodeIds=True,
+            predictionCol="probability",
+        )
+        scorer = ForestScorer(features, estimator.fit(vectors))
+        must_be_cut = self.min_split_rows > 2 * self.min_leaf_rows
+        return scorer.cut_short(vectors.sparkSession, self.min_split_rows) if must_be_cut else scorer
+
+
+@dataclass(frozen=True)
+class ForestScorer(TreeScorer):
+    """MLlib has no least size for a node that is split, so ``min_split_rows`` cuts its branches when rows are scored."""
+
+    model_type = RandomForestRegressionModel
+    min_split_rows: int | None = None
+    importances: Sequence[float] | None = None
+
+    def score(self, prepared: DataFrame) -> DataFrame:
+        if self.min_split_rows is None:
+            return self.model.transform(self.features.with_vector(prepared)).drop("features")
+        cut = Forest(self.model.getNumTrees, UNLIMITED, self.min_split_rows)
+        return self.score_cuts(prepared, [cut]).withColumn("probability", F.col("scores")[0]).drop("scores")
+
+    def score_cuts(self, prepared: DataFrame, cuts: Sequence[Forest]) -> DataFrame:
+        """Add ``scores``: the probability under each smaller forest that this one contains."""
+        spark = prepared.sparkSession
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(_leaf_shares(self.nodes(spark), cuts))
+
+        @F.arrow_udf("array<double>")
+        def mean_shares(leaves: pa.Array) -> pa.Array:
+            first_leaves, shares = shared.value
+            reached = matrix(leaves).astype(np.int64) + first_leaves
+            means = [own[reached[:, : cut.tree_count]].mean(axis=1) for cut, own in zip(cuts, shares)]
+            return pa.array(np.transpose(means).tolist(), pa.list_(pa.float64()))
+
+        only_leaves = {self.model.predictionCol: "", self.model.leafCol: "leaves"}
+        routed = self.model.transform(self.features.with_vector(prepared), only_leaves)
+        return routed.select(*prepared.columns, mean_shares(vector_to_array(F.col("leaves"))).alias("scores"))
+
+    def nodes(self, spark: SparkSession) -> pa.Table:
+        """The model's nodes as MLlib saves them, tree by tree and numbered depth first."""
+        folder = new_run_dir(spark, "forest")
+        self.model.write().session(spark).save(folder)
+        saved = spark.read.parquet(posixpath.join(folder, "data")).select("treeID", "nodeData.*")
+        nodes = saved.select("*", "split.*").drop("split", "impurityStats").toArrow()
+        return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+    def _importances(self) -> np.ndarray:
+        return super()._importances() if self.importances is None else np.array(self.importances)
+
+    def cut_short(self, spark: SparkSession, min_split_rows: int) -> Self:
+        """This forest without its splits of smaller nodes."""
+        splits = self.nodes(spark).filter((pc.field("leftChild") >= 0) & (pc.field("rawCount") >= min_split_rows))
+        feature, gain, rows = (splits[name].to_numpy() for name in ("featureIndex", "gain", "rawCount"))
+        gains = np.bincount(feature, gain * rows, self.model.numFeatures)
+        return replace(self, min_split_rows=min_split_rows, importances=(gains / (gains.sum() or 1)).tolist())
+
+
+def _leaf_shares(nodes: pa.Table, cuts: Sequence[Forest]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each tree's first leaf, and for each cut the share of class 1 where it ends the branch of every leaf."""
+    number, rows, left, right = (nodes[name].to_numpy() for name in ("id", "rawCount", "leftChild", "rightChild"))
+    root, roots, is_leaf = np.arange(len(nodes)) - number, np.flatnonzero(number == 0), left < 0
+    shares_of = {}
+    for depth_limit, min_split_rows in {(cut.depth_limit, cut.min_split_rows) for cut in cuts}:
+        shares, level = nodes["prediction"].to_numpy().copy(), roots
+        for depth in range(DEEPEST):
+            parents = level[~is_leaf[level]]
+            level, parents = np.concatenate([side[parents] + root[parents] for side in (left, right)]), np.tile(parents, 2)
+            is_undone = (depth >= depth_limit) | (rows[parents] < min_split_rows)
+            shares[level[is_undone]] = shares[parents[is_undone]]
+        shares_of[depth_limit, min_split_rows] = shares[is_leaf]
+    return (np.cumsum(is_leaf) - is_leaf)[roots], [shares_of[cut.depth_limit, cut.min_split_rows] for cut in cuts]
+
+
+def _validate(
+    training: TrainingSet, features: TreeFeatures, vectors: DataFrame, family: Mapping[int, Forest], fold: int
+) -> DataFrame:
     """Grow the forest that contains those of all the candidates, and score the held-out fold as each of them."""
     members = list(family.values())
     largest = replace(
@@ -164,19 +156,10 @@ def _validate(blocks: Blocks, bins: Bins, family: dict[int, Forest], fold: int)
         max_depth=max(settings.depth_limit for settings in members),
         min_split_rows=min(settings.min_split_rows for settings in members),
     )
-    nodes = _grow(blocks, bins, largest, fold)
-    cuts = {replace(settings, tree_count=0) for settings in members}
-    shares = {cut: _shares_when_cut(nodes, cut).astype(np.float32) for cut in cuts}
-    shared = blocks.spark.sparkContext.broadcast((Routes(nodes, bins), shares))
-
-    def score(block: Block):
-        (routes, shares_of), held_out = shared.value, block["fold"] == fold
-        reached = routes.leaves(block["bins"][:, held_out], np.arange(largest.tree_count))
-        for number, settings in family.items():
-            votes = shares_of[replace(settings, tree_count=0)][reached[: settings.tree_count]]
-            yield held_out_batch(number, fold, block["label"][held_out], votes.mean(axis=0, dtype=float))
-
-    try:
-        return materialize(blocks.to_rows(score, HELD_OUT_LAYOUT))
-    finally:
-        shared.destroy()
+    scorer, held_out = largest._grow(features, vectors.where(f"fold <> {fold}")), training.rows.where(f"fold = {fold}")
+    if len(members) == 1:
+        scored = scorer.score(held_out).withColumn("scores", F.array("probability"))
+    else:
+        scored = scorer.score_cuts(held_out, members)
+    by_candidate = F.explode(F.map_from_arrays(F.lit(list(family)), "scores")).alias("candidate", "score")
+    return materialize(scored.select("fold", "label", by_candidate).select("candidate", "fold", "label", "score"))

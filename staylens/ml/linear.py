@@ -1,56 +1,67 @@
 """Logistic regression and support vector classifiers, fitted by MLlib."""
 
 import math
+import posixpath
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.ml.blocks import matrix
+from staylens.ml.centres import matrix
+from staylens.ml.preparation import with_feature_vector
 from staylens.ml.split import FOLDS, SEED
-from staylens.ml.training import HELD_OUT_LAYOUT, NO_FOLD, Classifier, Scorer, TrainingSet, held_out_batch
+from staylens.ml.training import NO_FOLD, Classifier, Scorer, TrainingSet
+from staylens.operators.skew import BYTES_PER_ENTRY, lookup_join
 from staylens.runtime import in_parallel, materialize, ship_package
+from staylens.sources.formats import write_files
 
 # The margin of a model that has seen only one class.
 CERTAIN_MARGIN = 30.0
 
 
-def _times(numbers: np.ndarray, codes: np.ndarray, sizes: Sequence[int], weights: np.ndarray) -> np.ndarray:
-    """Prepared rows times a matrix with one row per feature, without spelling out the indicators."""
-    start = numbers.shape[1]
-    product = numbers @ weights[:start]
-    for column, size in enumerate(sizes):
-        seen = codes[:, column] < size
-        product[seen] += weights[start + codes[seen, column]]
-        start += size
-    return product
-
-
 @dataclass(frozen=True)
 class RadialKernel:
     """Random cosine features whose dot products approximate ``exp(-gamma * distance**2)`` (Rahimi and Recht, 2007).
 
-    A linear model on them stands in for the kernel model, whose cost would grow with the square of the rows.
+    A linear model on them stands in for the kernel model, whose cost would grow with the square of the rows. Each
+    feature's frequencies follow from its number, so a task draws only those of the categories that it meets.
     """
 
     gamma: float
-    wave_count: int = 256
+    wave_count: int
     seed: int = SEED
 
-    def expand(self, numbers: np.ndarray, codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-        random = np.random.RandomState(self.seed)
-        frequencies = random.normal(0, math.sqrt(2 * self.gamma), (numbers.shape[1] + sum(sizes), self.wave_count))
-        phases = random.uniform(0, 2 * math.pi, self.wave_count)
-        return math.sqrt(2 / self.wave_count) * np.cos(_times(numbers, codes, sizes, frequencies) + phases)
+    def waves(self, spark: SparkSession, sizes: Sequence[int]) -> Column:
+        """The kernel features of prepared rows, as an array."""
+        ship_package(spark)
+
+        @F.arrow_udf("array<double>")
+        def expand(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            return _lists(self._expand(matrix(numbers), matrix(codes), sizes))
+
+        return expand("numbers", "codes")
+
+    def _expand(self, numbers: np.ndarray, codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+        start, phases = numbers.shape[1], np.random.default_rng(self.seed).uniform(0, 2 * math.pi, self.wave_count)
+        angles = numbers @ self._frequencies(range(start)) + phases
+        for column, size in zip(codes.T, sizes):
+            present, place = np.unique(column, return_inverse=True)
+            angles += (self._frequencies(start + present) * (present < size)[:, None])[place]
+            start += size
+        return math.sqrt(2 / self.wave_count) * np.cos(angles)
+
+    def _frequencies(self, features: Sequence[int]) -> np.ndarray:
+        draws = [np.random.default_rng([self.seed, feature + 1]).standard_normal(self.wave_count) for feature in features]
+        return math.sqrt(2 * self.gamma) * np.reshape(draws, (len(features), self.wave_count))
 
 
 @dataclass(frozen=True)
@@ -62,72 +73,68 @@ class LinearScorer(Scorer):
     category_sizes: Sequence[int]
     kernel: RadialKernel | None = None
 
-    def margins(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        weights = np.array(self.weights)
-        if self.kernel:
-            return self.kernel.expand(numbers, codes, self.category_sizes) @ weights + self.intercept
-        return _times(numbers, codes, self.category_sizes, weights) + self.intercept
-
     def score(self, prepared: DataFrame) -> DataFrame:
-        margin = self._kernel_margin(prepared.sparkSession) if self.kernel else self._plain_margin()
-        return prepared.withColumn("probability", 1 / (1 + F.exp(-margin)))
-
-    def _plain_margin(self) -> Column:
-        weights = [f"{weight!r}D" for weight in self.weights]
-        start = len(weights) - sum(self.category_sizes)
-        terms = [f"{self.intercept!r}D", *(f"numbers[{place}] * {weights[place]}" for place in range(start))]
-        for place, size in enumerate(self.category_sizes):
-            terms.append(f"array({', '.join(weights[start : start + size])}, 0D)[codes[{place}]]")
-            start += size
-        return F.expr(" + ".join(terms))
-
-    def _kernel_margin(self, spark: SparkSession) -> Column:
-        ship_package(spark)
-
-        @F.arrow_udf("double")
-        def kernel_margin(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-            return pa.array(self.margins(matrix(numbers), matrix(codes)))
-
-        return kernel_margin("numbers", "codes")
+        scored = _with_margins(prepared, [self])
+        return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margins")[0]))).drop("margins")
 
     def feature_weights(self) -> Sequence[float] | None:
         return None if self.kernel else self.weights
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        return asdict(self)
+        weights = spark.createDataFrame(pa.table({"feature": range(len(self.weights)), "weight": self.weights}))
+        write_files(weights.coalesce(1), posixpath.join(folder, "weights.parquet"))
+        return asdict(replace(self, weights=()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: Mapping) -> Self:
-        return cls(**{**saved, "kernel": saved["kernel"] and RadialKernel(**saved["kernel"])})
+        weights = spark.read.parquet(posixpath.join(folder, "weights.parquet")).toArrow().sort_by("feature")["weight"]
+        kernel = saved["kernel"] and RadialKernel(**saved["kernel"])
+        return cls(weights.to_pylist(), saved["intercept"], saved["category_sizes"], kernel)
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
+
+
+def _with_margins(prepared: DataFrame, scorers: Sequence[LinearScorer]) -> DataFrame:
+    """Add ``margins``, one for each of the scorers, which share their kernel. Categories find their weights by a join."""
+    spark, sizes, kernel = prepared.sparkSession, scorers[0].category_sizes, scorers[0].kernel
+    weights = np.array([scorer.weights for scorer in scorers]).T
+    rows = prepared.withColumn("_dense", kernel.waves(spark, sizes) if kernel else F.col("numbers"))
+    sizes = () if kernel else sizes
+    start = len(weights) - sum(sizes)
+    # Each scorer's weights for the dense features, and then its intercept, which meets a 1.
+    dense = np.vstack([weights[:start], [scorer.intercept for scorer in scorers]]).T.tolist()
+    dot = "aggregate(zip_with(own, _dense, (weight, x) -> weight * coalesce(x, 1)), 0D, (total, term) -> total + term)"
+    margins = F.expr(f"transform(from_json('{dense}', 'array<array<double>>'), own -> {dot})")
+    rows = rows.withColumn("_salt", F.xxhash64(*(f"`{name}`" for name in prepared.columns)))
+    for place, size in enumerate(sizes):
+        own = pa.table({"_code": np.arange(size, dtype=np.int32), f"_weights_{place}": _lists(weights[start : start + size])})
+        rows, own_bytes = rows.withColumn("_code", F.col("codes")[place]), own.nbytes + size * BYTES_PER_ENTRY
+        rows = lookup_join(rows, spark.createDataFrame(own), ["_code"], "_salt", lookup_bytes=own_bytes)
+        found = F.coalesce(f"_weights_{place}", F.array_repeat(F.lit(0.0), len(scorers)))
+        margins, start = F.zip_with(margins, found, lambda so_far, weight: so_far + weight), start + size
+    return rows.select(*prepared.columns, margins.alias("margins"))
 
 
 def _plain_vectors(training: TrainingSet) -> DataFrame:
-    sizes = training.preparation.category_sizes
-    numbers = [f"number_{place}" for place in range(training.preparation.number_count)]
+    rows, sizes = training.rows, training.preparation.category_sizes
     codes, indicators = ([f"{kind}_{place}" for place in range(len(sizes))] for kind in ("code", "indicators"))
-    # The metadata spares the encoder a pass over the rows. It drops the last code, which is that of unseen values.
-    nominal = [{"ml_attr": {"type": "nominal", "num_vals": size + 1}} for size in sizes]
-    rows = training.rows.select(
-        "label",
-        "fold",
-        *(F.expr(f"numbers[{place}] AS {name}") for place, name in enumerate(numbers)),
-        *(F.expr(f"double(codes[{place}])").alias(name, metadata=nominal[place]) for place, name in enumerate(codes)),
-    )
     if sizes:
+        # The metadata spares the encoder a pass over the rows. It drops the last code, which is that of unseen values.
+        nominal = [{"ml_attr": {"type": "nominal", "num_vals": size + 1}} for size in sizes]
+        coded = (F.expr(f"double(codes[{place}])").alias(name, metadata=nominal[place]) for place, name in enumerate(codes))
+        rows = rows.select("*", *coded)
         rows = OneHotEncoder(inputCols=codes, outputCols=indicators).fit(rows).transform(rows)
-    return VectorAssembler(inputCols=numbers + indicators, outputCol="features").transform(rows)
+    vectors = with_feature_vector(rows, training.preparation.number_count, indicators)
+    # MLlib names every feature in the column's metadata, which all later plans would have to carry.
+    size = {"ml_attr": {"num_attrs": training.preparation.feature_count}}
+    return vectors.select("label", "fold", F.col("features").alias("features", metadata=size))
 
 
 def _kernel_vectors(training: TrainingSet, kernel: RadialKernel) -> DataFrame:
-    sizes = training.preparation.category_sizes
-    ship_package(training.spark)
-
-    @F.arrow_udf("array<double>")
-    def waves(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-        values = kernel.expand(matrix(numbers), matrix(codes), sizes)
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * kernel.wave_count, values.ravel())
-
-    return training.rows.withColumn("features", array_to_vector(waves("numbers", "codes")))
+    waves = kernel.waves(training.spark, training.preparation.category_sizes)
+    return training.rows.withColumn("features", array_to_vector(waves))
 
 
 def _vectors(training: TrainingSet, kernel: RadialKernel | None) -> DataFrame:
@@ -148,7 +155,7 @@ class _LinearClassifier(Classifier):
         sizes = training.preparation.category_sizes
         ones, rows = training.size(held_out, [1]), training.size(held_out)
         if ones in (0, rows):
-            no_weights = [0.0] * len(training.preparation.feature_names)
+            no_weights = [0.0] * training.preparation.feature_count
             return LinearScorer(no_weights, CERTAIN_MARGIN if ones else -CERTAIN_MARGIN, sizes)
         model = self._estimator(rows).fit(vectors.where(f"fold <> {held_out}"))
         return LinearScorer(model.coefficients.toArray().tolist(), model.intercept, sizes, self._kernel(training))
@@ -171,17 +178,15 @@ class _LinearClassifier(Classifier):
 
 def _held_out_margins(training: TrainingSet, scorers: list[list[LinearScorer]]) -> DataFrame:
     """``scorers`` has one list per candidate, with one fit per held-out fold."""
-    ship_package(training.spark)
-
-    def score(batches):
-        for batch in batches:
-            for fold in range(FOLDS):
-                rows = batch.filter(batch["fold"].to_numpy() == fold)
-                for candidate, by_fold in enumerate(scorers if len(rows) else ()):
-                    margins = by_fold[fold].margins(matrix(rows["numbers"]), matrix(rows["codes"]))
-                    yield held_out_batch(candidate, fold, rows["label"].to_numpy(), margins)
-
-    return training.rows.mapInArrow(score, HELD_OUT_LAYOUT)
+    by_kernel: dict[RadialKernel | None, dict[int, LinearScorer]] = {}
+    for fit, scorer in enumerate(scorer for by_fold in scorers for scorer in by_fold):
+        by_kernel.setdefault(scorer.kernel, {})[fit] = scorer
+    scores = []
+    for fits in by_kernel.values():
+        by_fit = F.explode(F.map_from_arrays(F.lit(list(fits)), "margins")).alias("fit", "score")
+        scores.append(_with_margins(training.rows, list(fits.values())).select("fold", "label", by_fit))
+    held_out = reduce(DataFrame.union, scores).where(f"fit % {FOLDS} = fold")
+    return held_out.selectExpr(f"int(fit DIV {FOLDS}) AS candidate", "fold", "label", "score")
 
 
 @dataclass(frozen=True)
@@ -226,12 +231,13 @@ class SupportVectors(_LinearClassifier):
     """A support vector classifier whose margins become probabilities through a sigmoid (Platt, 1999).
 
     ``kernel`` is 'linear' or 'rbf'. For 'rbf', ``gamma`` is 'auto', one over the number of features, or 'scale', which
-    also divides by the variance of all entries of the prepared matrix.
+    also divides by the variance of all entries of the prepared matrix; ``wave_count`` random features stand in for it.
     """
 
     cost: float = 1.0
     kernel: str = "linear"
     gamma: str = "scale"
+    wave_count: int = 256
 
     def _estimator(self, row_count: int) -> LinearSVC:
         return LinearSVC(regParam=1 / (self.cost * row_count), standardization=False, tol=1e-4)
@@ -240,11 +246,11 @@ class SupportVectors(_LinearClassifier):
         if not {"linear": False, "rbf": True}[self.kernel]:
             return None
         preparation = training.preparation
-        features, ones = len(preparation.feature_names), len(preparation.categories)
+        features, ones = preparation.feature_count, len(preparation.category_sizes)
         # A row has a 1 per categorical feature, and a numeric feature that varies has mean 0 and variance 1.
         varying = sum(number.deviation > 0 for number in preparation.profile.numbers.values())
         variance = (varying + ones) / features - (ones / features) ** 2
-        return RadialKernel(1 / (features * {"auto": 1.0, "scale": variance or 1.0}[self.gamma]))
+        return RadialKernel(1 / (features * {"auto": 1.0, "scale": variance or 1.0}[self.gamma]), self.wave_count)
 
     @classmethod
     def held_out_scores(cls, training: TrainingSet, candidates: Sequence[Self]) -> DataFrame:

@@ -3,15 +3,17 @@
 import posixpath
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.ml.boosting import Boosting
-from staylens.ml.forest import UNLIMITED, Forest
+from staylens.ml.boosting import BoostedScorer, Boosting
+from staylens.ml.forest import UNLIMITED, Forest, ForestScorer
 from staylens.ml.linear import LinearScorer, Logistic, SupportVectors
 from staylens.ml.neighbors import Neighbors, NeighborScorer
 from staylens.ml.preparation import Preparation
 from staylens.ml.training import Classifier, Scorer, TrainingSet, with_row_key
-from staylens.ml.trees import TreeScorer
+from staylens.runtime import in_parallel
 from staylens.sources import files
 
 CLASSIFIERS: dict[str, Classifier] = {
@@ -21,7 +23,7 @@ CLASSIFIERS: dict[str, Classifier] = {
     "gradient_boosting": Boosting(),
     "nearest_neighbors": Neighbors(),
     "calibrated_svm": SupportVectors(),
-    "regularized_boosting": Boosting(learning_rate=0.3, max_depth=6, leaf_penalty=1.0),
+    "regularized_boosting": Boosting(learning_rate=0.3, max_depth=6, row_share=0.8, min_leaf_rows=20),
 }
 
 # The values that tuning tries for each setting of each model.
@@ -42,7 +44,7 @@ GRIDS = {
 }
 KERNEL_GRID = {**GRIDS["calibrated_svm"], "kernel": ("linear", "rbf"), "gamma": ("scale", "auto")}
 
-_SCORERS = {"linear": LinearScorer, "trees": TreeScorer, "neighbors": NeighborScorer}
+_SCORERS = {"linear": LinearScorer, "forest": ForestScorer, "boosted": BoostedScorer, "neighbors": NeighborScorer}
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,14 @@ class RiskModel:
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         saved = files.read_json(spark, posixpath.join(folder, "model.json"))
         scorer = _SCORERS[saved["kind"]].load(spark, folder, saved["scorer"])
-        return cls(Preparation.from_dict(saved["preparation"]), scorer)
+        return cls(Preparation.load(spark, posixpath.join(folder, "preparation")), scorer)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write to a new folder. ``model.json`` comes last, so a half-saved model cannot be loaded."""
         kind = next(kind for kind, scorer in _SCORERS.items() if isinstance(self.scorer, scorer))
-        content = {"kind": kind, "preparation": self.preparation.as_dict(), "scorer": self.scorer.save(spark, folder)}
-        files.write_json(spark, posixpath.join(folder, "model.json"), content)
+        preparation = posixpath.join(folder, "preparation")
+        scorer, _ = in_parallel(spark, [lambda: self.scorer.save(spark, folder), lambda: self.preparation.save(preparation)])
+        files.write_json(spark, posixpath.join(folder, "model.json"), {"kind": kind, "scorer": scorer})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` to unprepared rows. All models but the nearest neighbours can score a stream."""
@@ -75,6 +78,10 @@ class RiskModel:
 
     def top_features(self, count: int) -> list[tuple[int, str, float]]:
         """(rank, name, coefficient or importance) of the weightiest features; none if the model has no weights."""
-        weighted = zip(self.preparation.feature_names, self.scorer.feature_weights() or ())
-        ranked = sorted(weighted, key=lambda feature: (-abs(feature[1]), feature[0]))[:count]
-        return [(rank, name, weight) for rank, (name, weight) in enumerate(ranked, start=1)]
+        weights = self.scorer.feature_weights()
+        if weights is None:
+            return []
+        names = self.preparation.feature_names()
+        weighted = names.sparkSession.createDataFrame(pa.table({"feature": range(len(weights)), "weight": weights}))
+        ranked = names.join(weighted, "feature").orderBy(F.abs("weight").desc(), "feature_name").take(count)
+        return [(rank, row.feature_name, row.weight) for rank, row in enumerate(ranked, start=1)]

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
-from staylens.ml.blocks import matrix
-from staylens.ml.centres import settle, squared_distances
+from staylens.ml.centres import matrix, settle, squared_distances
 from staylens.operators.ordered import top_rows_per_group
 from staylens.operators.skew import Tiling, salted
 from staylens.runtime import materialize, ship_package
@@ -130,7 +129,7 @@ def _find_centres(sample: pa.Table) -> pa.Table:
     positions, cell = _positions(sample.sort_by("row_key")), sample["cell"][0].as_py()
     wanted = min(math.ceil(len(positions) / SAMPLE_PER_CENTRE), 2**_CHILD_BITS)
     seeds = np.unique(np.random.default_rng(0).choice(positions, wanted, replace=False), axis=0)
-    centres = settle(positions, np.ones(len(positions)), seeds, max_steps=8)
+    centres = settle(positions, seeds, steps=8)
     members = np.bincount(squared_distances(positions, centres).argmin(axis=1), minlength=len(centres))
     centres = centres[members >= min(MIN_CENTRE_SAMPLE, members.max())]
     children = (cell << _CHILD_BITS) + np.arange(len(centres))

@@ -1,19 +1,21 @@
 """Model input: filled and standardized numbers, and one indicator per category."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from staylens.functions.columns import READMISSION_FLAGS, columns_of_type, is_id_or_date, numeric_columns
-from staylens.operators.statistics import Profile, TextProfile, count_values
-from staylens.runtime import in_parallel
+from staylens.operators.encoding import Encoder
+from staylens.operators.skew import lookup_join
+from staylens.operators.statistics import Profile
+from staylens.runtime import local_frame
+from staylens.sources.formats import write_files
 
-# A model holds a weight for every feature, so the category lists that it carries must have a bound.
-MAX_INDICATORS = 2**18
 # Columns that give the outcome away or are someone's estimate of it, and those that only name a person or a file.
 REVEALING_COLUMNS = (*READMISSION_FLAGS, "readmitted", "days_since_last_discharge", "screening_risk")
 NAMING_COLUMNS = ("patient_name", "source_file")
@@ -32,45 +34,64 @@ def choose_features(rows: DataFrame, outcome: str) -> tuple[list[str], list[str]
     return list(filter(is_usable, numeric_columns(rows))), list(filter(is_usable, categorical))
 
 
+def profile_numbers(rows: DataFrame, numeric: Sequence[str]) -> Profile:
+    """The fill values and scales of those numeric columns that have any value."""
+    return _without_empty_columns(Profile.fit(rows, numeric))
+
+
+def with_numbers(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Add ``numbers``, an array of the profiled numeric columns, filled and standardized."""
+    scaled = [
+        f"(if(abs(double(`{name}`)) < double('inf'), `{name}`, {number.median!r}D) - {number.mean!r}D)"
+        f" / {number.deviation or 1.0!r}D"
+        for name, number in profile.numbers.items()
+    ]
+    return rows.selectExpr("*", f"CAST(array({', '.join(scaled)}) AS array<double>) AS numbers")
+
+
+def with_feature_vector(prepared: DataFrame, number_count: int, vectors: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``vectors`` by MLlib's ``features``: the numbers, then those. Without either it is a single 0."""
+    numbers = {f"_number_{place}": F.col("numbers")[place] for place in range(number_count)}
+    numbers = numbers if numbers or vectors else {"_nothing": F.lit(0.0)}
+    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
+    return assembler.transform(prepared.withColumns(numbers)).drop(*numbers, *vectors)
+
+
+def _without_empty_columns(profile: Profile) -> Profile:
+    numbers = {name: number for name, number in profile.numbers.items() if number.median is not None}
+    return Profile(profile.row_count, numbers, {name: text for name, text in profile.texts.items() if text.distinct})
+
+
 @dataclass(frozen=True)
 class Preparation:
     """What is learnt about the features before any model is fitted. Features without a fitted value are left out.
 
     Prepared rows carry two arrays. ``numbers`` has the standardized numeric features. ``codes`` is the one-hot
-    encoding in compact form: for each categorical feature, the position of its value in ``categories``, or the length
-    of that list for a value that was never seen and so sets no indicator.
+    encoding in compact form: for each categorical feature, the position of its value among the sorted fitted values,
+    or their count for a value that was never seen and so sets no indicator. The values are a table, however many.
+
+    Features are numbered from 0: the numeric ones, then the indicators of each categorical one.
     """
 
-    profile: Profile
-    categories: Mapping[str, Sequence[str]]
+    encoder: Encoder
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "Preparation":
-        def count_categories() -> list:
-            if not categorical:
-                return []
-            return count_values(rows, categorical).dropna(subset="value").limit(MAX_INDICATORS + 1).collect()
-
-        profile, counted = in_parallel(rows.sparkSession, [lambda: Profile.fit(rows, numeric), count_categories])
-        if len(counted) > MAX_INDICATORS:
-            raise ValueError(f"more than {MAX_INDICATORS} categories; is one of {list(categorical)} an identifier?")
-        counts: dict[str, dict[str, int]] = {name: {} for name in categorical}
-        for name, value, count in sorted(counted):
-            counts[name][value] = count
-        counts = {name: values for name, values in counts.items() if values}
-        texts = {
-            name: TextProfile(profile.row_count - sum(values.values()), len(values), max(values, key=values.get))
-            for name, values in counts.items()
-        }
-        numbers = {name: number for name, number in profile.numbers.items() if number.median is not None}
-        return cls(Profile(profile.row_count, numbers, texts), {name: list(values) for name, values in counts.items()})
+        encoder = Encoder.fit(rows, numeric, categorical)
+        return cls(replace(encoder, profile=_without_empty_columns(encoder.profile)))
 
     @classmethod
-    def from_dict(cls, saved: Mapping) -> "Preparation":
-        return cls(Profile.from_dict(saved["profile"]), saved["categories"])
+    def load(cls, spark: SparkSession, folder: str) -> "Preparation":
+        return cls(Encoder.load(spark, folder))
+
+    def save(self, folder: str) -> None:
+        """Write to a new folder, with the table of feature names."""
+        write_files(self.feature_names(), f"{folder}/feature_names.parquet")
+        self.encoder.save(folder)
 
-    def as_dict(self) -> dict:
-        return {"profile": self.profile.as_dict(), "categories": self.categories, "feature_names": self.feature_names}
+    @property
+    def profile(self) -> Profile:
+        return self.encoder.profile
 
     @property
     def number_count(self) -> int:
@@ -78,39 +99,37 @@ class Preparation:
 
     @property
     def category_sizes(self) -> tuple[int, ...]:
-        return tuple(map(len, self.categories.values()))
+        return tuple(text.distinct for text in self.profile.texts.values())
 
     @property
-    def feature_names(self) -> list[str]:
-        """The numeric features, then ``<column>_<value>`` for each indicator."""
-        indicators = [f"{name}_{value}" for name, values in self.categories.items() for value in values]
-        return [*self.profile.numbers, *indicators]
+    def feature_count(self) -> int:
+        return self.number_count + sum(self.category_sizes)
+
+    def feature_names(self) -> DataFrame:
+        """Each ``feature`` number with its ``feature_name``, which for an indicator is ``<column>_<value>``."""
+        codes, starts = self.encoder.codes, accumulate(self.category_sizes, initial=self.number_count)
+        columns = local_frame(codes.sparkSession, zip(self.profile.texts, starts), "column_name string, start long")
+        numbers = local_frame(codes.sparkSession, enumerate(self.profile.numbers), "feature long, feature_name string")
+        indicators = codes.join(F.broadcast(columns), "column_name")
+        return numbers.coalesce(1).union(indicators.selectExpr("start + code", "concat(column_name, '_', value)"))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``numbers`` and ``codes``. Each row is prepared on its own, so this works on streams too."""
-        scaled = [
-            f"(if(abs(double(`{name}`)) < double('inf'), `{name}`, {number.median!r}D) - {number.mean!r}D)"
-            f" / {number.deviation or 1.0!r}D"
-            for name, number in self.profile.numbers.items()
-        ]
-        filled, coded = ([f"_{step}_{name}" for name in self.categories] for step in ("filled", "coded"))
-        if self.categories:
-            indexer = StringIndexerModel.from_arrays_of_labels(list(self.categories.values()), filled, coded, "keep")
-            rows = indexer.transform(rows.withColumns(dict(zip(filled, map(self._filled, self.categories)))))
-        # The indexer pads every list to the length of the longest, and numbers an unseen value after the padding.
-        codes = [f"least(`{name}`, {size})" for name, size in zip(coded, self.category_sizes)]
-        return rows.selectExpr(
-            "*",
-            f"CAST(array({', '.join(scaled)}) AS array<double>) AS numbers",
-            f"CAST(array({', '.join(codes)}) AS array<int>) AS codes",
-        ).drop(*filled, *coded)
+        """Add ``numbers`` and ``codes``. This works on streams too."""
+        coded = with_numbers(rows, self.profile).withColumn("_salt", F.xxhash64(*_quoted(rows.columns)))
+        for place, name in enumerate(self.profile.texts):
+            own = self.encoder.codes.where(F.col("column_name") == name)
+            own, filled = own.selectExpr("value AS _value", f"code AS _code_{place}"), self._filled(name)
+            size = self.encoder.code_bytes.get(name, 0)
+            coded = lookup_join(coded.withColumn("_value", filled), own, ["_value"], "_salt", lookup_bytes=size)
+        codes = ", ".join(f"coalesce(_code_{place}, {size})" for place, size in enumerate(self.category_sizes))
+        return coded.selectExpr(*_quoted(rows.columns), "numbers", f"CAST(array({codes}) AS array<int>) AS codes")
 
     def list_features(self, prepared: DataFrame) -> DataFrame:
         """Prepared rows in long form: a ``feature_name`` and ``feature_value`` per number and per set indicator."""
         cells = [(F.lit(name), F.col("numbers")[place]) for place, name in enumerate(self.profile.numbers)]
         cells += [
-            (F.concat(F.lit(f"{name}_"), self._filled(name)), F.when(F.col("codes")[place] < len(values), 1.0))
-            for place, (name, values) in enumerate(self.categories.items())
+            (F.concat(F.lit(f"{name}_"), self._filled(name)), F.when(F.col("codes")[place] < text.distinct, 1.0))
+            for place, (name, text) in enumerate(self.profile.texts.items())
         ]
         cells = cells or [(F.lit(""), F.lit(None).cast("double"))]
         stacked = F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
@@ -118,3 +137,7 @@ class Preparation:
 
     def _filled(self, name: str) -> Column:
         return F.coalesce(F.col(name).cast("string"), F.lit(self.profile.texts[name].mode))
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

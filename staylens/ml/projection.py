@@ -4,17 +4,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.ml.preparation import Preparation
+from staylens.ml.preparation import with_numbers
+from staylens.operators.statistics import Profile
 
 COMPONENTS = 2
 
 
-def project_on_plane(stays: DataFrame, preparation: Preparation) -> DataFrame:
-    """Add ``component_<n>`` and ``variance_share_<n>``. ``preparation`` must have been fitted on these stays.
+def project_on_plane(stays: DataFrame, scales: Profile) -> DataFrame:
+    """Add ``component_<n>`` and ``variance_share_<n>``. ``scales`` must have been fitted on these stays.
 
     Each direction is signed so that its greatest loading is positive, which makes the picture repeatable.
     """
-    prepared, axes = preparation.apply(stays), preparation.number_count
+    prepared, axes = with_numbers(stays, scales), len(scales.numbers)
     # Spare axes without variance make sure that there are enough components even with fewer features.
     covariance = np.zeros((axes + COMPONENTS, axes + COMPONENTS))
     if axes:

@@ -1,5 +1,6 @@
 """The rows that models learn from, and what every kind of model has to offer."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from staylens.ml.blocks import task_count
 from staylens.ml.preparation import Preparation
-from staylens.ml.split import SEED, split_rows
-from staylens.operators.skew import lookup_join
-from staylens.runtime import in_parallel, materialize
+from staylens.ml.split import FOLDS, SEED, split_rows
+from staylens.operators.skew import configured_piece_rows, lookup_join
+from staylens.runtime import in_parallel, local_frame, materialize
 
 # Stands for "no fold is held out" wherever a fold number is expected.
 NO_FOLD = -1
 HELD_OUT_LAYOUT = "candidate int, fold int, label int, score double"
 
 
+class NoLabelsError(ValueError):
+    """There is no labelled row to learn from."""
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for one of many passes: enough rows in each to be worth starting, and no more than the cluster can use."""
+    capacity = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(math.ceil(2 * rows / configured_piece_rows(spark)), capacity))
+
+
 def held_out_batch(candidate: int, fold: int, labels: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     """Scores of held-out rows in :data:`HELD_OUT_LAYOUT`."""
     constant = {"candidate": candidate, "fold": fold}
@@ -75,8 +85,10 @@ class TrainingSet:
         preparation, counts = in_parallel(
             spark, [lambda: Preparation.fit(rows, numeric, categorical), rows.groupBy("fold", "label").count().collect]
         )
-        if not counts or not preparation.feature_names:
-            raise ValueError("training needs labelled rows and at least one feature with a value")
+        if not counts:
+            raise NoLabelsError("training needs labelled rows")
+        if not preparation.feature_count:
+            raise ValueError("training needs at least one feature with a value")
         tasks = task_count(spark, preparation.profile.row_count)
         prepared = preparation.apply(rows).select("row_key", "label", "fold", "numbers", "codes")
         stored = materialize(prepared.repartition(tasks, "row_key").sortWithinPartitions("row_key"))
@@ -86,6 +98,15 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def usable_folds(self) -> list[int]:
+        """The folds that have rows, and leave some to fit on when they are held out."""
+        return [fold for fold in range(FOLDS) if 0 < self.size(fold) < self.size()]
+
+    def no_scores(self) -> DataFrame:
+        """An empty table of held-out scores."""
+        return local_frame(self.spark, [], HELD_OUT_LAYOUT)
+
     def size(self, held_out: int = NO_FOLD, labels: Sequence[int] = (0, 1)) -> int:
         """How many rows with these labels are left to fit on when a fold is held out."""
         return sum(count for (fold, label), count in self.counts.items() if fold != held_out and label in labels)
@@ -93,10 +114,14 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Experiment:
-    """All labelled ``rows``, split and prepared, where the preparation has seen only the ``training`` rows."""
+    """All labelled ``rows``, split and prepared, where the preparation has seen only the ``training`` rows.
+
+    ``rows_without_admission`` counts the register visits of a merged table that were left out for having no outcome.
+    """
 
     rows: DataFrame
     training: TrainingSet
+    rows_without_admission: int = 0
 
     @classmethod
     def set_up(
@@ -116,10 +141,11 @@ class Experiment:
             admissions = materialize(labelled.select(ids[0], "label").dropna().distinct())
             places = split_rows(admissions, ids[0], stratum, seed)
             split = materialize(lookup_join(labelled, places, admissions.columns, "row_key", "inner"))
+            left_out = labelled.where(F.isnull(ids[0])).count()
         else:
-            split = materialize(split_rows(labelled, "row_key", stratum, seed))
+            split, left_out = materialize(split_rows(labelled, "row_key", stratum, seed)), 0
         training = TrainingSet.fit(split.where("split = 'train'"), numeric, categorical)
-        return cls(training.preparation.apply(split), training)
+        return cls(training.preparation.apply(split), training, left_out)
 
     @property
     def test_rows(self) -> DataFrame:

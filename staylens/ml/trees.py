@@ -1,246 +1,111 @@
-"""What forests and boosting share: binned rows, trees grown a level per pass from histograms, and scoring.
-
-MLlib's trees cannot stop at a minimum node size or penalise leaf values, both of which the models need, and it grows
-one model per pass. Here every task sums a histogram for each open node of each tree over its rows, Spark shuffles the
-histograms by node, and the reducers pick the splits.
-
-A row adds an ``amount`` and a ``weight`` to its bin, and a split is worth the rise in ``amount**2 / weight``. With
-labels and row counts that is the fall in Gini impurity. With gradients and curvatures it is the second-order fall in
-loss (Chen and Guestrin, 2016).
-"""
+"""What forests and boosting share: their input for MLlib, and scoring, saving and importances of a fitted model."""
 
+import math
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.ml.blocks import Block, Blocks, Sums, matrix, task_count
-from staylens.ml.training import Scorer, TrainingSet
-from staylens.runtime import ship_package
-from staylens.sources.formats import write_files
-
-MAX_BINS = 128
-# The most histogram cells, at 24 bytes each, that one pass may make a task hold.
-MAX_CELLS = 2**23
-# Taking a row through this many trees counts as one row's work when tasks are sized.
-TREES_PER_ROW_OF_WORK = 10
-LEAF = -1
-_SPLIT_FIELDS = [("split", "i4"), ("gain", "f8"), ("amount", "f8"), ("weight", "f8")]
-# A set of trees is one array of nodes that starts with their roots. A node's right child follows its left one.
-NODE = np.dtype([("left", "i4"), ("depth", "i4"), *_SPLIT_FIELDS])
-DECISION = np.dtype([("node", "i8"), *_SPLIT_FIELDS, ("left_amount", "f8"), ("left_weight", "f8")])
+from staylens.ml.preparation import with_feature_vector
+from staylens.ml.split import SEED
+from staylens.ml.training import Classifier, Scorer, TrainingSet
+from staylens.runtime import materialize
 
+# MLlib holds a bin for every row and feature, so tasks are sized by their product.
+CELLS_PER_TASK = 2**19
 
-class Bins:
-    """Numbers the bins of all features consecutively, numeric features first. A split is named by a bin.
 
-    A numeric split sends that bin and all lower ones left. A categorical one sends only that bin left, as a split on
-    the category's indicator would.
+@dataclass(frozen=True)
+class TreeFeatures:
+    """The prepared features that trees may split on: all numbers, then the ``indicators``, by their feature numbers."""
+
+    number_count: int
+    category_sizes: Sequence[int]
+    indicators: Sequence[int] = ()
+
+    def indicators_set(self) -> str:
+        """SQL for the feature numbers of the indicators that a prepared row sets."""
+        terms, start = [], self.number_count
+        for place, size in enumerate(self.category_sizes):
+            terms.append(f"{start} + nullif(codes[{place}], {size})")
+            start += size
+        return f"array_compact(CAST(array({', '.join(terms)}) AS array<int>))"
+
+    def with_vector(self, prepared: DataFrame) -> DataFrame:
+        """Add MLlib's ``features``."""
+        if not self.indicators:
+            return with_feature_vector(prepared, self.number_count)
+        listed = prepared.withColumn("_set", F.expr(self.indicators_set()).cast("array<string>"))
+        encoder = CountVectorizerModel.from_vocabulary(list(map(str, self.indicators)), "_set", "_indicators")
+        return with_feature_vector(encoder.transform(listed).drop("_set"), self.number_count, ["_indicators"])
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeClassifier(Classifier):
+    """The settings that every tree model has.
+
+    Two of them say where a split may fall. A number has a threshold after each of its values if they are at most
+    ``max_bins``, and at so many quantiles otherwise. A category needs ``min_category_share`` of the rows, or 0 for any.
+
+    A model is copied to every task and unlimited trees grow with their rows, so at most about ``max_fit_rows``
+    training rows, chosen by a hash of their key, are used for fitting. Scoring always covers every row.
     """
 
-    def __init__(self, edges: Sequence[Sequence[float]], category_sizes: Sequence[int]):
-        self.edges, self.category_sizes = edges, category_sizes
-        self.widths = np.array([*map(len, edges), *category_sizes]) + 1
-        self.count = int(self.widths.sum())
-        self.starts = np.cumsum(self.widths) - self.widths
-        self.column_of = np.repeat(np.arange(len(self.widths)), self.widths)
-        self.is_numeric = self.column_of < len(edges)
-        self.lowest_left = np.where(self.is_numeric, self.starts[self.column_of], np.arange(self.count))
-
-    @classmethod
-    def fit(cls, training: TrainingSet) -> "Bins":
-        """Cut each numeric feature at its quantiles."""
-        shares = ", ".join(f"{step / MAX_BINS}D" for step in range(MAX_BINS))
-        values = training.rows.selectExpr("posexplode(numbers)")
-        quantiles = sorted(values.groupBy("pos").agg(F.expr(f"percentile_approx(col, array({shares}))")).collect())
-        return cls([sorted(set(upper)) for _, upper in quantiles], training.preparation.category_sizes)
-
-    def of(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The bin of every value, with one matrix row per feature."""
-        within = [np.searchsorted(upper, values) for upper, values in zip(self.edges, numbers.T)] + list(codes.T)
-        return (np.array(within) + self.starts[:, None]).astype(np.int32)
-
-    def feature_of_bin(self) -> np.ndarray:
-        """The prepared feature that a split at each bin uses. The bin of unseen categories never splits."""
-        numeric, categorical = self.column_of[self.is_numeric], self.column_of[~self.is_numeric]
-        unseen_bins_before = categorical - len(self.edges)
-        return np.concatenate([numeric, len(self.edges) + np.arange(len(categorical)) - unseen_bins_before])
-
-
-def binned_blocks(training: TrainingSet, bins: Bins, trees_per_pass: int = 1) -> Blocks:
-    """The training rows as blocks of ``bins``, ``label``, ``fold`` and ``row_key``. Many trees get more tasks."""
-    tasks = max(training.tasks, task_count(training.spark, training.size() * trees_per_pass // TREES_PER_ROW_OF_WORK))
-    rows = training.rows if tasks == training.tasks else training.rows.repartition(tasks, "row_key")
-
-    def to_block(batch: pa.RecordBatch) -> Block:
-        block = {name: batch[name].to_numpy() for name in ("label", "fold", "row_key")}
-        return {**block, "bins": bins.of(matrix(batch["numbers"]), matrix(batch["codes"]))}
-
-    return Blocks.pack(rows, tasks, to_block)
-
-
-def chance(keys: np.ndarray, draw: np.ndarray | int, seed: int) -> np.ndarray:
-    """A number in [0, 1) fixed by key, draw and seed, so that samples survive retries and repartitioning."""
-    with np.errstate(over="ignore"):
-        # The constants and shifts of the SplitMix64 mixing function.
-        mixed = keys.view(np.uint64) + (np.uint64(draw) + np.uint64(seed << 32)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> 11).view(np.int64) / 2**53
-
-
-def plant(tree_count: int) -> np.ndarray:
-    """Trees that are nothing but a root."""
-    nodes = np.zeros(tree_count, NODE)
-    nodes["split"] = LEAF
-    return nodes
-
-
-def decide(sums: Sums, bins: Bins, min_leaf_weight: float, penalty: float, min_gain: float) -> np.ndarray:
-    """Each node's totals and its best allowed split, from histograms keyed by ``node * bins.count + bin``."""
-    keys, amounts, weights = sums
-    node = keys // bins.count
-    bin_ = keys - node * bins.count
-    starts_node = np.diff(node, prepend=-1) != 0
-    feature_starts = np.flatnonzero(starts_node | (np.diff(bins.column_of[bin_], prepend=-1) != 0))
-    feature_lengths = np.diff(feature_starts, append=len(keys))
-    is_numeric = bins.is_numeric[bin_]
-
-    def left_and_total(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.cumsum(values)
-        running -= np.repeat(running[feature_starts] - values[feature_starts], feature_lengths)
-        total = np.repeat(running[feature_starts + feature_lengths - 1], feature_lengths)
-        return np.where(is_numeric, running, values), total
-
-    def worth(amount: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return amount * amount / np.maximum(weight + penalty, min_leaf_weight)
-
-    (left_amount, amount), (left_weight, weight) = left_and_total(amounts), left_and_total(weights)
-    right_weight = weight - left_weight
-    merit = worth(left_amount, left_weight) + worth(amount - left_amount, right_weight)
-    merit[np.minimum(left_weight, right_weight) < min_leaf_weight] = -np.inf
-
-    node_starts = np.flatnonzero(starts_node)
-    highest = np.repeat(np.maximum.reduceat(merit, node_starts), np.diff(node_starts, append=len(keys)))
-    tied = np.flatnonzero(merit == highest)
-    best = tied[np.searchsorted(tied, node_starts)]
-    gain = merit[best] - worth(amount[best], weight[best])
-
-    decisions = np.zeros(len(best), DECISION)
-    decisions["node"], decisions["amount"], decisions["weight"] = node[best], amount[best], weight[best]
-    decisions["left_amount"], decisions["left_weight"] = left_amount[best], left_weight[best]
-    decisions["split"] = np.where(gain > min_gain, bin_[best], LEAF)
-    decisions["gain"] = np.where(gain > max(min_gain, 0), gain, 0)
-    return decisions
-
-
-def in_node_order(decisions: Sequence[np.ndarray]) -> np.ndarray:
-    """The reducers' decisions as one array, in an order that does not depend on the partitioning."""
-    joined = np.concatenate([np.zeros(0, DECISION), *decisions])
-    return joined[np.argsort(joined["node"])]
-
-
-def grow(nodes: np.ndarray, at: np.ndarray, decisions: np.ndarray) -> np.ndarray:
-    """Record the decisions for the nodes ``at``, and append the children of those that split."""
-    splits = decisions["split"] != LEAF
-    parents, made = at[splits], decisions[splits]
-    children = plant(2 * len(parents))
-    children["depth"] = np.repeat(nodes["depth"][parents] + 1, 2)
-    for total in ("amount", "weight"):
-        children[total][0::2] = made[f"left_{total}"]
-        children[total][1::2] = made[total] - made[f"left_{total}"]
-    grown = np.concatenate([nodes, children])
-    for field, _ in _SPLIT_FIELDS:
-        grown[field][at] = decisions[field]
-    grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-    return grown
-
-
-class Routes:
-    """Just what it takes to send rows down a set of trees. A leaf sends every row left, to itself."""
-
-    def __init__(self, nodes: np.ndarray, bins: Bins):
-        split, is_leaf = nodes["split"], nodes["split"] == LEAF
-        self.column = bins.column_of[split].astype(np.int32)
-        self.lowest = np.where(is_leaf, 0, bins.lowest_left[split]).astype(np.int32)
-        self.highest = np.where(is_leaf, bins.count, split).astype(np.int32)
-        self.left = np.where(is_leaf, np.arange(len(nodes)), nodes["left"])
-
-    def descend(self, binned: np.ndarray, root: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """For each pair of a tree's ``root`` and a ``row``, the leaf that the row reaches."""
-        values, row_start = binned.T.ravel(), row * len(binned)
-        leaf, pair, at = root.copy(), np.arange(len(root)), root
-        while len(pair):
-            own = values.take(row_start + self.column.take(at))
-            reached = self.left.take(at) + ((own < self.lowest.take(at)) | (own > self.highest.take(at)))
-            has_moved, at = reached != at, reached
-            if 2 * np.count_nonzero(has_moved) < len(pair):
-                leaf[pair] = at
-                going = np.flatnonzero(has_moved)
-                pair, at, row_start = pair[going], at[going], row_start[going]
-        return leaf
-
-    def leaves(self, binned: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The leaf of every row in each of the trees, with one matrix row per tree."""
-        rows = binned.shape[1]
-        reached = self.descend(binned, np.repeat(roots, rows), np.tile(np.arange(rows), len(roots)))
-        return reached.reshape(len(roots), rows)
+    max_bins: int = 128
+    min_category_share: float = 0.001
+    max_fit_rows: int = 100_000
+    seed: int = SEED
+
+    @property
+    def input_settings(self) -> tuple:
+        """Models that agree in these have the same :meth:`fitting_input`."""
+        return self.min_category_share, self.max_fit_rows, self.seed
+
+    def fitting_input(self, training: TrainingSet) -> tuple[TreeFeatures, DataFrame]:
+        """The features, and the stored ``label``, ``fold`` and ``features`` of the rows to fit on."""
+        preparation, rows, size = training.preparation, training.rows, min(training.size(), self.max_fit_rows)
+        rows = rows.where(f"pmod(xxhash64({self.seed}, 'fit', row_key), {training.size()}) < {size}")
+        features = TreeFeatures(preparation.number_count, preparation.category_sizes)
+        counts = rows.selectExpr(f"explode({features.indicators_set()}) AS feature").groupBy("feature").count()
+        common = counts.where(F.col("count") >= self.min_category_share * size).collect()
+        features = TreeFeatures(features.number_count, features.category_sizes, sorted(row.feature for row in common))
+        cells = size * (features.number_count + len(features.indicators) + 1)
+        tasks = min(math.ceil(cells / CELLS_PER_TASK), training.spark.sparkContext.defaultParallelism)
+        placed = rows.repartition(tasks, "row_key").sortWithinPartitions("row_key")
+        return features, materialize(features.with_vector(placed).select("label", "fold", "features"))
 
 
 @dataclass(frozen=True)
 class TreeScorer(Scorer):
-    """Adds ``base`` and the ``values`` of a row's leaves. The sum is the probability, or its log odds if boosted."""
-
-    bins: Bins
-    nodes: np.ndarray
-    roots: np.ndarray
-    values: np.ndarray
-    base: float = 0.0
-    is_log_odds: bool = False
-
-    def score(self, prepared: DataFrame) -> DataFrame:
-        spark, bins, roots = prepared.sparkSession, self.bins, self.roots
-        ship_package(spark)
-        shared = spark.sparkContext.broadcast((Routes(self.nodes, bins), self.values))
+    """A fitted MLlib model of ``model_type`` with its features."""
 
-        @F.arrow_udf("double")
-        def leaf_total(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-            routes, values = shared.value
-            return pa.array(sum(values[leaf] for leaf in routes.leaves(bins.of(matrix(numbers), matrix(codes)), roots)))
-
-        total = leaf_total("numbers", "codes") + self.base
-        probability = 1 / (1 + F.exp(-total)) if self.is_log_odds else F.least(total, F.lit(1.0))
-        return prepared.withColumn("probability", probability)
+    model_type: ClassVar[type]
+    features: TreeFeatures
+    model: Model
 
     def feature_weights(self) -> list[float]:
-        """Each feature's share of the gain of all splits."""
-        splits = self.nodes[self.nodes["split"] != LEAF]
-        feature_count = len(self.bins.edges) + sum(self.bins.category_sizes)
-        gains = np.bincount(self.bins.feature_of_bin()[splits["split"]], splits["gain"], feature_count)
-        return (gains / (gains.sum() or 1.0)).tolist()
+        """Each feature's share of the fall in impurity that the model's splits achieve."""
+        features = self.features
+        weights = [0.0] * (features.number_count + sum(features.category_sizes))
+        used = [*range(features.number_count), *features.indicators]
+        for feature, share in zip(used, self._importances().tolist()):
+            weights[feature] = share
+        return weights
+
+    def _importances(self) -> np.ndarray:
+        return self.model.featureImportances.toArray()
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        columns = {"node": np.arange(len(self.nodes)), **{name: self.nodes[name].copy() for name in NODE.names}}
-        table = spark.createDataFrame(pa.table({**columns, "value": self.values}))
-        write_files(table.coalesce(1), posixpath.join(folder, "nodes.parquet"))
-        return {
-            "edges": self.bins.edges,
-            "category_sizes": self.bins.category_sizes,
-            "roots": self.roots.tolist(),
-            "base": self.base,
-            "is_log_odds": self.is_log_odds,
-        }
+        self.model.write().session(spark).save(posixpath.join(folder, "trees"))
+        return {name: value for name, value in vars(self).items() if name != "model"} | {"features": vars(self.features)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: Mapping) -> Self:
-        table = spark.read.parquet(posixpath.join(folder, "nodes.parquet")).toArrow().sort_by("node")
-        nodes = plant(len(table))
-        for name in NODE.names:
-            nodes[name] = table[name].to_numpy()
-        bins, roots = Bins(saved["edges"], saved["category_sizes"]), np.array(saved["roots"])
-        return cls(bins, nodes, roots, table["value"].to_numpy(), saved["base"], saved["is_log_odds"])
+        model = cls.model_type.read().session(spark).load(posixpath.join(folder, "trees"))
+        return cls(**{**saved, "features": TreeFeatures(**saved["features"]), "model": model})

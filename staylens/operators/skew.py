@@ -102,8 +102,9 @@ def salted(
     """Both sides, and the columns to match them on, such that every fact meets all ``lookup`` rows of its key.
 
     The ``facts`` of a hot key, told apart by ``row_id``, are spread over pieces that each get a copy of those rows.
+    A stream cannot be sampled and stays as it is; the size of its batches bounds its hot keys.
     """
-    hot = HotKeys.find(facts, keys)
+    hot = not facts.isStreaming and HotKeys.find(facts, keys)
     if not hot:
         return facts, lookup, list(keys)
     return hot.scatter(facts, row_id), hot.replicate(lookup), [*keys, PIECE]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylens.ml import segments
 from staylens.ml.forecast import forecast_rates
-from staylens.ml.preparation import Preparation
+from staylens.ml.preparation import profile_numbers
 from staylens.ml.projection import project_on_plane
 from staylens.operators import views
 from staylens.plans.folders import output_folder
@@ -58,7 +58,7 @@ def project_stays_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's coordinates along the first two principal components, for a scatter plot."""
     stays = _stay_numbers(spark, data_dir, "stay_id")
     features = segments.segment_features(stays)
-    return project_on_plane(stays, Preparation.fit(stays, features)).drop(*features)
+    return project_on_plane(stays, profile_numbers(stays, features)).drop(*features)
 
 
 def forecast_readmission_trend(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:

@@ -1,11 +1,13 @@
 """Queries that train readmission models and score with them. Most learn from the diabetes register."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.jobs.analysis import compare_models, run_analysis
+from staylens.jobs.discharge_risk import predict_returns
 from staylens.jobs.evaluation import save_model, score_with_each
 from staylens.jobs.model_selection import RANKED_FEATURES
 from staylens.jobs.transform import FEATURE_TABLE
@@ -13,13 +15,13 @@ from staylens.ml.metrics import THRESHOLD
 from staylens.ml.models import CLASSIFIERS, RiskModel
 from staylens.ml.preparation import Preparation, choose_features
 from staylens.ml.split import SEED, split_rows
-from staylens.ml.training import Experiment, TrainingSet, labelled_rows, with_label
+from staylens.ml.training import Experiment, NoLabelsError, TrainingSet, labelled_rows, with_label
 from staylens.operators import views
 from staylens.operators.cleaning import clean_admissions
 from staylens.operators.features import with_model_features
 from staylens.plans.folders import output_folder
 from staylens.runtime import in_parallel, local_frame, materialize
-from staylens.sources.folder import DataFolder
+from staylens.sources.folder import DataFolder, run_stamp
 
 OUTCOME = "readmitted"
 TREE_MODELS = ("decision_tree", "random_forest", "gradient_boosting", "regularized_boosting")
@@ -28,6 +30,7 @@ ADMISSION_NUMBERS = ("age", "length_of_stay", "age_los_interaction", "billing_am
 ADMISSION_CATEGORIES = ("gender", "race", "socioeconomic_status", "insurance", "medical_condition", "admission_type")
 
 _IS_HIGH = f"probability > {THRESHOLD}D"
+_SCORED_VISITS = "row_id long, readmitted int, split string, neighbor_ids array<long>, probability double, prediction int"
 
 
 def visit_experiment(spark: SparkSession, data_dir: str) -> Experiment:
@@ -54,13 +57,16 @@ def model_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
     visits = DataFolder(spark, data_dir)["raw_readmissions"]
     split = materialize(split_rows(labelled_rows(visits, OUTCOME), "row_key", "label"))
     preparation = Preparation.fit(split.where("split = 'train'"), *choose_features(visits, OUTCOME))
-    output_folder(spark, output_dir, "models").write_report("preparation", preparation.as_dict())
+    preparation.save(output_folder(spark, output_dir, "models").child("preparation", run_stamp()))
     features = preparation.list_features(preparation.apply(split))
     return features.select("row_id", "feature_name", "split", "feature_value")
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    experiment = visit_experiment(spark, data_dir)
+    try:
+        experiment = visit_experiment(spark, data_dir)
+    except NoLabelsError:
+        return local_frame(spark, [], _SCORED_VISITS).drop("neighbor_ids")
     model = RiskModel.fit(CLASSIFIERS[name], experiment.training)
     save_model(output_folder(spark, output_dir, "models"), name, model)
     scored = model.scorer.score(experiment.rows)
@@ -88,7 +94,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def train_regularized_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save 100 boosted trees of depth 6 with a penalty on leaf values, and score every labelled visit."""
+    """Train and save 100 boosted trees of depth 6, each on a sample of the rows, and score every labelled visit."""
     return _train_and_score(spark, data_dir, output_dir, "regularized_boosting")
 
 
@@ -99,7 +105,10 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def predict_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled visit; test visits with their five most similar training visits and those visits' vote."""
-    experiment = visit_experiment(spark, data_dir)
+    try:
+        experiment = visit_experiment(spark, data_dir)
+    except NoLabelsError:
+        return local_frame(spark, [], _SCORED_VISITS)
     tested = CLASSIFIERS["nearest_neighbors"].fit(experiment.training).score(experiment.test_rows)
     return tested.unionByName(experiment.rows.where("split = 'train'"), allowMissingColumns=True).selectExpr(
         "row_id", OUTCOME, "split", "neighbor_ids", "probability", f"int({_IS_HIGH}) AS prediction"
@@ -163,6 +172,13 @@ def compare_stay_models(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def predict_return_at_discharge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_day: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Each discharge's chance of a return within 30 days, by a model of the discharges before ``first_test_day``."""
+    return predict_returns(DataFolder(spark, data_dir), output_folder(spark, output_dir, "models"), first_test_day)
+
+
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The analysis job on the stored stays: rates, three risk models and patient segments in one long table."""
     return run_analysis(spark, data_dir, output_folder(spark, output_dir, "analysis").path)

@@ -36,6 +36,17 @@ def logistic_optimum(features: np.ndarray, labels: np.ndarray, inverse_strength:
     return weights[:-1], weights[-1]
 
 
+def sparse_logistic_optimum(features: np.ndarray, labels: np.ndarray, inverse_strength: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept under an L1 penalty, by gradient steps that each end in shrinking."""
+    design = np.column_stack([features, np.ones(len(features))])
+    step = 4 / np.linalg.norm(design, 2) ** 2
+    shrink, weights = np.array([step / inverse_strength] * features.shape[1] + [0]), np.zeros(design.shape[1])
+    for _ in range(3000):
+        weights -= step * np.einsum("ij,i->j", design, sigmoid(np.einsum("ij,j->i", design, weights)) - labels)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - shrink, 0)
+    return weights[:-1], weights[-1]
+
+
 def best_split_gain(features: np.ndarray, amounts: np.ndarray, weights: np.ndarray, min_weight: float) -> float:
     """The greatest rise in amount squared over weight among all thresholds on all features."""
     best = -np.inf

@@ -4,23 +4,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from staylens.ml import boosting, forest, neighbor_search, trees
-from staylens.ml.blocks import Blocks
+from staylens.ml import boosted_grid, neighbor_search, trees
 from staylens.ml.boosting import Boosting
-from staylens.ml.forest import Forest
+from staylens.ml.forest import UNLIMITED, Forest
 from staylens.ml.linear import Logistic, SupportVectors
 from staylens.ml.models import CLASSIFIERS, RiskModel
 from staylens.ml.neighbor_search import NeighborIndex
 from staylens.ml.neighbors import Neighbors, NeighborScorer
 from staylens.ml.training import Experiment
-from staylens.ml.trees import LEAF, Routes
 from staylens.ml.tuning import search_grid
-from staylens.runtime import materialize
 from staylens.sources.folder import DataFolder
 from tests import brute_force
 from tests.brute_force import area_under_curve, in_memory
-from tests.support import assert_same_table, pieces_of, tuples
+from tests.support import assert_same_table, physical_plan, pieces_of, tuples
 
 LOWEST_TEST_AREA = {
     "logistic_regression": 0.75,
@@ -37,10 +35,6 @@ def training_matrix(experiment: Experiment):
     return in_memory(experiment.training.rows, experiment.training.preparation)
 
 
-def in_tasks(training, tasks: int):
-    return replace(training, rows=materialize(training.rows.repartition(tasks)), tasks=tasks)
-
-
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_a_saved_model_predicts_held_out_visits(spark, visits, medium_dir, tmp_path, name):
     fitted = RiskModel.fit(CLASSIFIERS[name], visits.training)
@@ -67,6 +61,31 @@ def test_logistic_regression_reaches_the_optimum(request, experiment):
     assert scored.probability.to_numpy() == pytest.approx(optimal, abs=0.003)
 
 
+def test_the_l1_penalty_reaches_the_optimum_and_drops_features(visits):
+    rows, features = training_matrix(visits)
+    weights, intercept = brute_force.sparse_logistic_optimum(features, rows.label.to_numpy(), 0.05)
+    scorer = Logistic(inverse_strength=0.05, penalty="l1").fit(visits.training)
+    fitted = brute_force.sigmoid(features @ scorer.weights + scorer.intercept)
+    assert fitted == pytest.approx(brute_force.sigmoid(features @ weights + intercept), abs=0.005)
+    assert scorer.weights.count(0) > len(weights) / 2
+
+
+def test_linear_models_are_scored_without_python(awkward_visits):
+    scores = Logistic().held_out_scores(awkward_visits.training, [Logistic()])
+    assert "Python" not in physical_plan(scores) and "Arrow" not in physical_plan(scores)
+
+
+def test_there_may_be_any_number_of_categories(spark, tmp_path):
+    wards = "if(id % 10 < 1, concat('ward', id DIV 10 % 2), string(id)) AS ward"
+    rows = spark.range(370_000).selectExpr("id AS row_id", "id DIV 10 % 2 AS readmitted", wards)
+    training = Experiment.set_up(rows, "readmitted", [], ["ward"]).training
+    assert training.preparation.feature_count > 2**18
+    for name, settings in (("linear", Logistic(max_iterations=10)), ("tree", CLASSIFIERS["decision_tree"])):
+        RiskModel.fit(settings, training).save(spark, str(tmp_path / name))
+        scored = RiskModel.load(spark, str(tmp_path / name)).score(rows.where("row_id IN (0, 10)"))
+        assert tuples(scored.selectExpr("ward", "probability > 0.5")) == [("ward0", False), ("ward1", True)]
+
+
 def test_cross_validation_fits_on_the_other_folds(visits):
     rows, features = training_matrix(visits)
     expected = []
@@ -89,46 +108,61 @@ def test_only_the_radial_kernel_separates_a_disc_from_its_surroundings(spark, tm
     assert areas["linear"] < 0.65 and areas["rbf"] > 0.98
 
 
-@pytest.mark.parametrize("tasks", [1, 3])
-def test_every_split_of_a_tree_is_the_best_by_gini(awkward_visits, tasks):
+@pytest.mark.parametrize("cells_per_task", [2**19, 1000])
+def test_every_split_of_a_tree_is_the_best_by_gini(spark, awkward_visits, monkeypatch, cells_per_task):
+    monkeypatch.setattr(trees, "CELLS_PER_TASK", cells_per_task)
     rows, features = training_matrix(awkward_visits)
     settings = replace(CLASSIFIERS["decision_tree"], min_leaf_rows=2, min_split_rows=7)
-    scorer = settings.fit(in_tasks(awkward_visits.training, tasks))
-    binned, labels = scorer.bins.of(np.stack(rows.numbers), np.stack(rows.codes)), rows.label.to_numpy()
-    gains = np.zeros(features.shape[1])
-
-    def check(number: int, members: np.ndarray):
-        node, ones = scorer.nodes[number], labels[members]
-        assert scorer.values[number] == pytest.approx(ones.mean())
+    scorer, labels = settings.fit(awkward_visits.training), rows.label.to_numpy()
+    nodes = scorer.nodes(spark).to_pylist()
+    gains, shares, shallow_shares = np.zeros(features.shape[1]), np.zeros(len(rows)), np.zeros(len(rows))
+
+    def check(node: dict, members: np.ndarray, depth: int):
+        ones = labels[members]
+        shares[members] = ones.mean()
+        if depth <= 2:
+            shallow_shares[members] = ones.mean()
         best = brute_force.best_split_gain(features[members], ones, np.ones(len(ones)), min_weight=2)
-        if node["split"] == LEAF:
-            assert len(ones) < 7 or ones.min() == ones.max() or best == -np.inf
+        if len(ones) < 7 or node["leftChild"] < 0:
+            assert len(ones) < 7 or best < 1e-9
             return
-        assert len(ones) >= 7 and node["gain"] == pytest.approx(best, abs=1e-9)
-        own = binned[scorer.bins.column_of[node["split"]], members]
-        goes_left = (own >= scorer.bins.lowest_left[node["split"]]) & (own <= node["split"])
-        feature = scorer.bins.feature_of_bin()[node["split"]]
-        assert set(features[members[goes_left], feature]).isdisjoint(features[members[~goes_left], feature])
-        gains[feature] += best
-        check(node["left"], members[goes_left])
-        check(node["left"] + 1, members[~goes_left])
-
-    check(0, np.arange(len(rows)))
+        assert node["gain"] * len(ones) == pytest.approx(best, abs=1e-9)
+        goes_left = features[members, node["featureIndex"]] <= node["leftCategoriesOrThreshold"][0]
+        gains[node["featureIndex"]] += best
+        check(nodes[node["leftChild"]], members[goes_left], depth + 1)
+        check(nodes[node["rightChild"]], members[~goes_left], depth + 1)
+
+    check(nodes[0], np.arange(len(rows)), 0)
     assert scorer.feature_weights() == pytest.approx(gains / gains.sum())
+    prepared = awkward_visits.training.rows
+    assert [share for _, share in tuples(scorer.score(prepared), "row_key", "probability")] == pytest.approx(shares)
+    shallow = scorer.score_cuts(prepared, [replace(settings, max_depth=2)])
+    assert [share for _, (share,) in tuples(shallow, "row_key", "scores")] == pytest.approx(shallow_shares)
 
 
 @pytest.mark.parametrize(
     ("small", "large"),
     [
-        (Forest(tree_count=3, max_depth=3, min_split_rows=25), Forest(tree_count=8, max_depth=6)),
-        (Boosting(tree_count=4, row_share=0.8), Boosting(tree_count=13, row_share=0.8)),
+        (Forest(1, max_depth=3, min_split_rows=25, randomized=False), Forest(1, UNLIMITED, randomized=False)),
+        (Boosting(tree_count=6, min_leaf_rows=30), Boosting(tree_count=13, min_leaf_rows=30)),
     ],
-    ids=["forest", "boosting"],
+    ids=["tree", "boosting"],
 )
-def test_a_model_cut_from_a_larger_one_equals_one_grown_alone(awkward_visits, small, large):
-    alone = small.held_out_scores(awkward_visits.training, [small])
-    shared = small.held_out_scores(in_tasks(awkward_visits.training, 2), [small, large])
-    assert_same_table(shared.where("candidate = 0").toArrow(), alone.toArrow())
+def test_a_model_cut_from_a_grid_equals_one_that_mllib_fits_alone(visits, monkeypatch, small, large):
+    monkeypatch.setattr(boosted_grid, "SCORED_PER_TASK", 400)
+    alone = small.held_out_scores(visits.training, [small])
+    shared = small.held_out_scores(visits.training, [small, large]).where("candidate = 0")
+    if isinstance(small, Boosting):
+        shared = shared.selectExpr("candidate", "fold", "label", "1 / (1 + exp(-2 * score)) AS score")
+    assert_same_table(shared.toArrow(), alone.toArrow())
+
+
+def test_the_first_trees_of_a_forest_vote_as_a_smaller_forest(awkward_visits):
+    _, features = training_matrix(awkward_visits)
+    scorer = Forest(tree_count=5).fit(awkward_visits.training)
+    first_two = [[tree.predict(Vectors.dense(row)) for tree in scorer.model.trees[:2]] for row in features[:10]]
+    cut = tuples(scorer.score_cuts(awkward_visits.training.rows, [Forest(tree_count=2)]), "row_key", "scores")
+    assert [share for _, (share,) in cut[:10]] == pytest.approx(np.mean(first_two, axis=1))
 
 
 @pytest.mark.parametrize("settings", [Forest(tree_count=5), Boosting(tree_count=5)], ids=["forest", "boosting"])
@@ -140,50 +174,36 @@ def test_held_out_labels_do_not_reach_the_trees_that_score_them(awkward_visits,
     assert tuples(scores[0].where("fold = 1"), "score") != tuples(scores[1].where("fold = 1"), "score")
 
 
-def test_a_level_too_large_for_one_pass_gives_the_same_forest(awkward_visits, monkeypatch):
-    settings = Forest(tree_count=6, max_depth=3)
-    in_one_pass = settings.fit(awkward_visits.training).nodes
-    monkeypatch.setattr(trees, "MAX_CELLS", 150)
-    assert (settings.fit(awkward_visits.training).nodes == in_one_pass).all()
-
-
-def test_boosting_carries_on_from_its_checkpoints_when_cached_blocks_are_lost(spark, awkward_visits, monkeypatch):
-    def pass_after_losing_the_cache(*arguments, sum_by_key=Blocks.sum_by_key, **options):
-        spark.catalog.clearCache()
-        return sum_by_key(*arguments, **options)
+def test_only_the_fitting_rows_are_bounded(visits):
+    settings = Boosting(tree_count=2, max_fit_rows=500)
+    assert 400 < settings.fitting_input(visits.training)[1].count() < 600
+    scores = settings.held_out_scores(visits.training, [settings, replace(settings, max_depth=2)])
+    assert scores.count() == 2 * visits.training.size()
 
-    settings = Boosting(tree_count=12, row_share=0.8)
-    undisturbed = settings.fit(awkward_visits.training).values
-    monkeypatch.setattr(Blocks, "sum_by_key", pass_after_losing_the_cache)
-    assert (settings.fit(awkward_visits.training).values == undisturbed).all()
 
-
-def test_a_forest_stops_growing_at_its_node_budget(awkward_visits, monkeypatch, caplog):
-    monkeypatch.setattr(forest, "MAX_NODES", 100)
-    assert 30 <= len(Forest(tree_count=10).fit(awkward_visits.training).nodes) <= 100
-    assert "stops at depth" in caplog.text
-
-
-def test_each_boosted_leaf_is_a_newton_step_on_what_all_earlier_trees_left(visits, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+def test_every_boosted_root_is_the_best_split_of_what_earlier_trees_left(spark, visits, tmp_path):
     rows, features = training_matrix(visits)
-    labels = rows.label.to_numpy()
-    scorer = Boosting(tree_count=8, learning_rate=0.3, leaf_penalty=2.0).fit(in_tasks(visits.training, 2))
-    margins = np.full(len(rows), scorer.base)
-    binned = scorer.bins.of(np.stack(rows.numbers), np.stack(rows.codes))
-    for leaf_of_row in Routes(scorer.nodes, scorer.bins).leaves(binned, scorer.roots):
-        chance = brute_force.sigmoid(margins)
-        assert len(set(leaf_of_row)) <= 8
-        for leaf in set(leaf_of_row):
-            inside = leaf_of_row == leaf
-            step = (labels - chance)[inside].sum() / ((chance * (1 - chance))[inside].sum() + 2)
-            assert scorer.values[leaf] == pytest.approx(0.3 * step, abs=1e-5)
-        margins += scorer.values[leaf_of_row]
-
-    stump = Boosting(tree_count=1, max_depth=1).fit(visits.training)
-    chance = np.full(len(rows), brute_force.sigmoid(stump.base))
-    best = brute_force.best_split_gain(features, labels - chance, chance * (1 - chance), min_weight=1)
-    assert stump.nodes[0]["gain"] == pytest.approx(best, rel=1e-4)
+    scorer = Boosting(tree_count=12, learning_rate=0.3, min_category_share=0).fit(visits.training)
+    scorer.save(spark, str(tmp_path))
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(str(tmp_path / "trees" / "data")).collect()}
+    signs, margins, gains = 2.0 * rows.label.to_numpy() - 1, np.zeros(len(rows)), np.zeros(features.shape[1])
+
+    def follow(tree: int, number: int, members: np.ndarray, residuals: np.ndarray):
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            margins[members] += residuals[members].mean() * (0.3 if tree else 1)
+            return
+        goes_left = features[members, node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+        for child, side in ((node.leftChild, members[goes_left]), (node.rightChild, members[~goes_left])):
+            gains[node.split.featureIndex] += len(side) * (residuals[side].mean() - residuals[members].mean()) ** 2
+            follow(tree, child, side, residuals)
+
+    for tree in range(12):
+        residuals = 4 * signs * brute_force.sigmoid(-2 * signs * margins) if tree else signs
+        best = brute_force.best_split_gain(features, residuals, np.ones(len(rows)), min_weight=1)
+        assert nodes[tree, 0].gain * len(rows) == pytest.approx(best)
+        follow(tree, 0, np.arange(len(rows)), residuals)
+    assert scorer.feature_weights() == pytest.approx(gains / gains.sum())
 
 
 def true_neighbors(experiment: Experiment, scorer: NeighborScorer):

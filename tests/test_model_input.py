@@ -4,13 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staylens.ml import preparation as preparation_module
 from staylens.ml.preparation import Preparation, choose_features
 from staylens.ml.split import split_rows
 from staylens.ml.training import Experiment, with_label
 from staylens.plans import risk_models, stays
 from staylens.runtime import local_frame
-from staylens.sources.folder import DataFolder
 from tests.support import pieces_of, tuples
 
 
@@ -42,7 +40,9 @@ def test_the_copies_of_an_admission_in_the_merged_table_share_their_fold(spark):
     merged = spark.range(330).selectExpr(
         "if(id < 300, id DIV 3, NULL) AS row_id", "id AS row_id_readmission", "id < 60 AS returned", "id AS age"
     )
-    rows = Experiment.set_up(merged, "returned", ["age"], []).rows.toPandas()
+    experiment = Experiment.set_up(merged, "returned", ["age"], [])
+    rows = experiment.rows.toPandas()
+    assert experiment.rows_without_admission == 30
     assert (rows.groupby("row_id").fold.nunique(dropna=False) == 1).all()
     assert rows.split.value_counts().to_dict() == {"train": 240, "test": 60}
 
@@ -64,8 +64,8 @@ def test_the_feature_matrix_equals_a_plain_preparation_of_the_training_rows(spar
             scaled = (filled - filled[known.index].mean()) / (filled[known.index].std(ddof=0) or 1)
             expected |= {(row, name): value for row, value in scaled.items()}
     assert matrix.set_index(["row_id", "feature_name"]).feature_value.to_dict() == pytest.approx(expected)
-    saved = DataFolder(spark, tmp_path).read_report("preparation")
-    assert set(Preparation.from_dict(saved).feature_names) == set(matrix.feature_name)
+    (saved,) = tmp_path.glob("preparation/*")
+    assert set(Preparation.load(spark, str(saved)).feature_names().toPandas().feature_name) == set(matrix.feature_name)
 
 
 def test_an_unseen_value_sets_no_indicator_whatever_the_length_of_its_list(spark):
@@ -76,12 +76,6 @@ def test_an_unseen_value_sets_no_indicator_whatever_the_length_of_its_list(spark
     assert tuples(fitted.list_features(prepared), "feature_name") == [("long_b",), ("short_x",)]
 
 
-def test_an_identifier_is_refused_as_a_feature(spark, monkeypatch):
-    monkeypatch.setattr(preparation_module, "MAX_INDICATORS", 50)
-    with pytest.raises(ValueError, match="identifier"):
-        Preparation.fit(spark.range(51).selectExpr("string(id) AS ticket"), [], ["ticket"])
-
-
 def test_nothing_that_reveals_the_outcome_is_a_feature(spark, small_dir):
     assert choose_features(stays.stay_summary_view(spark, small_dir), "is_30day_readmission") == (
         ["age", "length_of_stay", "comorbidity_count", "medication_count", "procedure_count"],

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -11,9 +12,10 @@ from staylens.jobs.analysis import run_analysis
 from staylens.jobs.model_selection import run_model_selection, select_model
 from staylens.ml.boosting import Boosting
 from staylens.ml.forest import Forest
-from staylens.ml.linear import Logistic
-from staylens.ml.models import CLASSIFIERS, RiskModel
+from staylens.ml.linear import LinearScorer, Logistic
+from staylens.ml.models import CLASSIFIERS, GRIDS, RiskModel
 from staylens.plans import model_tuning, readmissions_sql, risk_models
+from staylens.runtime import in_parallel
 from staylens.sources.folder import DataFolder
 from tests.brute_force import area_under_curve
 from tests.support import run_sql, tuples
@@ -25,6 +27,17 @@ class Broken(Logistic):
         raise MemoryError("too large")
 
 
+class FailingScorer(LinearScorer):
+    def score(self, prepared):
+        return prepared.selectExpr("*", "if(label < 0, 0D, raise_error('cannot score')) AS probability")
+
+
+@dataclass(frozen=True)
+class Unscorable(Logistic):
+    def fit_and_validate(self, training):
+        return FailingScorer([0.0], 0.0, []), training.no_scores()
+
+
 @pytest.fixture
 def few_trees(monkeypatch):
     """The ensembles in small, for tests of the jobs around them."""
@@ -43,9 +56,11 @@ def report_of(rows) -> dict:
 def test_selection_survives_a_failing_model_and_tunes_the_best(spark, small_dir, tmp_path):
     output = DataFolder(spark, tmp_path)
     classifiers = {"broken": Broken(), "stump": Forest(tree_count=1, max_depth=1), "boosted": Boosting(tree_count=15)}
+    classifiers = {"unscorable": Unscorable(), **classifiers}
     grids = {"boosted": {"max_depth": [1, 2]}}
     result = select_model(DataFolder(spark, small_dir)["raw_readmissions"], output, classifiers, grids)
-    broken, *fitted = result.collect()
+    unscorable, broken, *fitted = result.collect()
+    assert "cannot score" in unscorable.error_message and unscorable.roc_auc is None
     assert broken.error_message == "MemoryError: too large"
     assert (broken.roc_auc, broken.tp, broken.is_best) == (None, None, False)
     assert [(row.model, row.stage, row.is_best) for row in fitted] == [
@@ -86,7 +101,41 @@ def test_tuning_lists_the_whole_grid_and_saves_the_refitted_winner(spark, medium
     (best,) = grid[grid.is_best].itertuples()
     assert 0.67 < best.cv_roc_auc_mean == grid.cv_roc_auc_mean.max() < 0.9
     (path,) = tmp_path.glob("models/decision_tree_tuned/*")
-    assert RiskModel.load(spark, str(path)).scorer.nodes["depth"].max() == best.max_depth
+    assert RiskModel.load(spark, str(path)).scorer.model.trees[0].depth == best.max_depth
+
+
+def test_every_training_query_scores_each_labelled_visit_and_gives_no_rows_for_none(spark, awkward_dir, empty_dir, few_trees):
+    queries = [getattr(risk_models, f"train_{name}") for name in CLASSIFIERS if name != "nearest_neighbors"]
+    labelled = run_sql(awkward_dir, "SELECT row_id FROM raw_readmissions WHERE readmitted IN (0, 1) ORDER BY 1")
+
+    def check(query):
+        result, nothing = query(spark, awkward_dir), query(spark, empty_dir)
+        assert nothing.dtypes == result.dtypes and nothing.isEmpty()
+        rows = result.drop("neighbor_ids").toPandas()
+        assert list(rows) == ["row_id", "readmitted", "split", "probability", "prediction"]
+        assert sorted(rows.row_id) == labelled["row_id"].to_pylist()
+        scored = rows if query in queries else rows[rows.split == "test"]
+        assert scored.probability.between(0, 1).all() and (scored.prediction == (scored.probability > 0.5)).all()
+
+    in_parallel(spark, [partial(check, query) for query in (*queries, risk_models.predict_nearest_neighbors)])
+
+
+@pytest.mark.parametrize(
+    ("query", "settings", "lowest_area"),
+    [
+        (model_tuning.tune_logistic_regression, 10, 0.7),
+        (partial(model_tuning.tune_random_forest, grid={**GRIDS["random_forest"], "tree_count": (3, 6, 12)}), 81, 0.65),
+        (model_tuning.tune_nearest_neighbors, 20, 0.6),
+        (partial(model_tuning.tune_kernel_svm, grid={"cost": [0.1], "kernel": ["linear", "rbf"]}), 2, 0.65),
+    ],
+    ids=["logistic", "forest", "neighbors", "kernel"],
+)
+def test_a_search_lists_every_setting_and_marks_the_best(spark, small_dir, query, settings, lowest_area):
+    grid = query(spark, small_dir).toPandas()
+    assert list(grid)[-3:] == ["cv_roc_auc_mean", "cv_roc_auc_std", "is_best"]
+    assert len(grid) == len(grid.drop_duplicates(list(grid)[:-3])) == settings
+    (best,) = grid.cv_roc_auc_mean[grid.is_best]
+    assert lowest_area < best == grid.cv_roc_auc_mean.max() < 0.9
 
 
 def test_each_boosted_model_has_its_own_winner(spark, small_dir, tmp_path):

@@ -64,7 +64,7 @@ def test_the_best_silhouette_is_marked_and_saved(spark, awkward_dir, tmp_path):
     assert sweep.k.tolist() == list(range(2, 11))
     saved = DataFolder(spark, tmp_path).read_report("segmentation")
     assert sweep.k[sweep.is_best].tolist() == [sweep.k[sweep.silhouette.idxmax()]] == [saved["cluster_count"]]
-    assert saved["preparation"]["feature_names"] == FEATURES
+    assert saved["feature_names"] == FEATURES
 
 
 def test_cluster_counts_leave_room_for_ten_stays_each():
