@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 from staylens.operators.facilities import successful_answers
 from staylens.runtime import in_parallel
 from staylens.sources.folder import DataFolder
-from staylens.sources.formats import format_of, read_files
+from staylens.sources.formats import deliveries_have_line_breaks, format_of, read_files
 from staylens.sources.schemas import FACILITY_RESPONSES, RAW_SOURCES, TEXT, layout
 
 log = logging.getLogger(__name__)
@@ -45,12 +45,16 @@ def _land(sources: DataFolder, raw: DataFolder, name: str) -> None:
         raw.write_snapshot(name, successful_answers(rows), "json")
         return
     path = sources.locate(name)
-    if path and format_of(path) == "csv":
+    is_csv, line_breaks = bool(path) and format_of(path) == "csv", deliveries_have_line_breaks(raw.spark)
+    if is_csv:
         # Read as text, a value that does not fit its declared type is landed too, where it can still be repaired.
-        rows = read_files(raw.spark, path, replace(spec, schema=layout()))
+        rows = read_files(raw.spark, path, replace(spec, schema=layout()), line_breaks)
     if spec.key not in rows.columns:
         line_number = F.monotonically_increasing_id().cast(spec.schema[spec.key].dataType)
         rows = rows.select(line_number.alias(spec.key), "*")
+    if is_csv and line_breaks:
+        # Only one task can find the line ends of such a file, but all of them can write it.
+        rows = rows.hint("rebalance", spec.key)
     raw.write_snapshot(name, rows, "csv")
 
 

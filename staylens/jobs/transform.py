@@ -1,10 +1,12 @@
 """The transform job: clean the raw sources, merge them by patient, and write the feature table."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.functions.columns import require_columns
 from staylens.jobs.extract import present_sources
@@ -48,11 +50,8 @@ def run_transform(spark: SparkSession, raw_dir: str, processed_dir: str) -> Data
         merged = merge_by_patient(merged, sources[merged_names[1]].rows)
     merged = processed.publish(MERGED_TABLE, merged)
 
-    features = with_model_features(merged)
-    for encoder in filter(None, (sources[name].encoder for name in merged_names)):
-        wide = [name for name in encoder.wide_columns if f"{name}_indicator" not in features.columns]
-        features = encoder.with_indicators(features, wide, "row_id")
-    features = processed.publish(FEATURE_TABLE, features)
+    encoders = filter(None, (sources[name].encoder for name in merged_names))
+    features = processed.publish(FEATURE_TABLE, with_all_indicators(with_model_features(merged), encoders))
 
     metadata = {name: source.metadata for name, source in sources.items()}
     metadata[FEATURE_TABLE] = {
@@ -64,6 +63,15 @@ def run_transform(spark: SparkSession, raw_dir: str, processed_dir: str) -> Data
     return features
 
 
+def with_all_indicators(merged: DataFrame, encoders: Iterable[Encoder]) -> DataFrame:
+    """Add the indicators of every wide column. A row may lack either source's id, so hot values are salted by both."""
+    rows = merged.withColumn("_salt", F.xxhash64(F.lit(0), *(name for name in merged.columns if name.startswith("row_id"))))
+    for encoder in encoders:
+        wide = [name for name in encoder.wide_columns if f"{name}_indicator" not in rows.columns]
+        rows = encoder.with_indicators(rows, wide, "_salt")
+    return rows.drop("_salt")
+
+
 def _clean(raw: DataFolder, processed: DataFolder, fitted: DataFolder, name: str) -> _Source:
     rows, encoder = raw[name], None
     if name == "drug_performance":

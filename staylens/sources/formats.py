@@ -10,6 +10,8 @@ from staylens.sources.schemas import TableSpec
 
 FORMATS = ("parquet", "csv", "json")
 FINISHED_MARKER = "_SUCCESS"
+# Set to false if no delivered CSV value holds a line break. A large delivered file is then read by many tasks.
+LINE_BREAKS_SETTING = "spark.staylens.csvLineBreaks"
 
 # A CSV file with line breaks inside its values is read by a single task, so the files are kept moderate.
 ROWS_PER_CSV_FILE = 1_000_000
@@ -28,12 +30,16 @@ def format_of(path: str) -> str:
     return extension if extension in FORMATS else "parquet"
 
 
-def read_options(file_format: str) -> dict:
+def deliveries_have_line_breaks(spark: SparkSession) -> bool:
+    return spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+
+
+def read_options(file_format: str, line_breaks: bool = True) -> dict:
     """Reader options that match :func:`write_files`."""
     if file_format != "csv":
         return {}
     # An empty field stays null whatever the null text is. Choosing one that never occurs keeps "" as empty text.
-    return {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    return {**_CSV_DIALECT, "multiLine": line_breaks, "nullValue": uuid.uuid4().hex}
 
 
 def write_files(rows: DataFrame, path: str) -> None:
@@ -43,21 +49,21 @@ def write_files(rows: DataFrame, path: str) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
 
 
-def read_files(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
+def read_files(spark: SparkSession, path: str, spec: TableSpec | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a file or folder. With a ``spec``, the columns get their declared names and types.
 
     CSV and Parquet keep the columns that the files really have, so that a job can tell when one is missing.
     Without a ``spec``, the types of CSV and JSON are inferred at the cost of one more pass.
     """
     file_format = format_of(path)
-    reader = spark.read.format(file_format).options(**read_options(file_format))
+    reader = spark.read.format(file_format).options(**read_options(file_format, line_breaks))
     if spec is None:
         rows = reader.option("inferSchema", True).load(path)
         return rows.toDF(*map(snake_case, rows.columns))
     if file_format == "json":
         return reader.schema(spec.schema).load(path)
     found = reader.load(path)
-    declared = StructType([_declared_field(column, spec) for column in found.schema])
+    declared = StructType([declared_field(column, spec) for column in found.schema])
     if file_format == "csv":
         return reader.schema(declared).load(path)
     if found.schema.simpleString() == declared.simpleString():
@@ -65,7 +71,8 @@ def read_files(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
     return conform(found.toDF(*declared.names), declared)
 
 
-def _declared_field(found: StructField, spec: TableSpec) -> StructField:
+def declared_field(found: StructField, spec: TableSpec) -> StructField:
+    """The declared name and type of a delivered column, or its own if the table declares none."""
     name = snake_case(found.name)
     name = spec.header_aliases.get(name, name)
     return spec.schema[name] if name in spec.schema.names else StructField(name, found.dataType)

@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
+from staylens.functions.columns import conform
+from staylens.sources import files
 from staylens.sources.folder import DataFolder
-from staylens.sources.formats import read_options
+from staylens.sources.formats import declared_field, deliveries_have_line_breaks, read_options
 from staylens.sources.schemas import TableSpec
 
 
@@ -21,8 +24,19 @@ class Feed:
     poll_interval: str | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        options = {**read_options(self.file_format), "maxFilesPerTrigger": self.files_per_batch}
-        return spark.readStream.format(self.file_format).schema(spec.schema).options(**options).load(self.folder)
+        """The arriving rows in the declared layout.
+
+        CSV columns are matched by the header of the files that are there at the start, or else must be the declared
+        ones. A file with another header stops the stream rather than being misread.
+        """
+        options, found = read_options(self.file_format, deliveries_have_line_breaks(spark)), spec.schema
+        if self.file_format == "csv" and any(name[0] not in "._" for name in files.list_names(spark, self.folder)):
+            found = spark.read.options(**options).csv(self.folder).schema or found
+        declared = [declared_field(column, spec) for column in found]
+        typed = StructType([StructField(name, column.dataType) for name, column in zip(found.names, declared)])
+        reader = spark.readStream.options(**options, enforceSchema=False, maxFilesPerTrigger=self.files_per_batch)
+        rows = reader.format(self.file_format).schema(typed).load(self.folder)
+        return conform(rows.toDF(*(column.name for column in declared)), spec.schema)
 
 
 class StreamJob(ABC):

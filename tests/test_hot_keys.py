@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staylens.jobs.transform import with_all_indicators
 from staylens.operators import ordered, skew
+from staylens.operators.encoding import Encoder
 from staylens.operators.ordered import OrderedGroups, top_rows_per_group
 from staylens.operators.skew import HotKeys, full_outer_join, lookup_join
 from tests.support import assert_same_table, pieces_of, setting
@@ -96,6 +98,13 @@ def test_salted_joins_are_balanced(events, names):
     assert largest_task_share(lookup_join(events, names, ["key"], "id")) < 0.2
 
 
+def test_rows_that_lack_one_side_of_the_merge_are_spread_when_codes_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    merged = spark.range(ROWS).selectExpr("if(id % 3 > 0, id, NULL) AS row_id", "id AS row_id_readmission")
+    merged = merged.selectExpr("*", "string(row_id % 500) AS hospital")
+    assert largest_task_share(with_all_indicators(merged, [Encoder.fit(merged, [], ["hospital"])])) < 0.25
+
+
 def test_a_full_outer_join_is_tiled_when_both_sides_are_hot(spark):
     def side(name: str, only_here: str):
         keys = f"array('both', 'both', '{only_here}', NULL, concat('key', id % {len(name) * 10}))[int(id % 5)]"

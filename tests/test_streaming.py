@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from staylens.jobs.evaluation import save_model
 from staylens.operators.episodes import stay_links
@@ -104,6 +105,16 @@ def test_a_feed_can_be_csv(spark, tmp_path):
     assert tuples(counts) == [(date(2024, 1, 1), None, 1, 0)]
 
 
+def test_csv_columns_are_matched_by_their_header_and_another_header_stops_the_stream(spark, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "1.csv").write_text("Date of Admission,Ward,Stay ID,row_id\n2024-01-01,4,a,1\n")
+    job, feed = DailyAdmissions(spark, str(tmp_path / "state")), Feed(str(tmp_path / "incoming"), "csv")
+    assert tuples(job.run(feed)) == [(date(2024, 1, 1), None, 1, 0)]
+    (tmp_path / "incoming" / "2.csv").write_text("row_id,stay_id,admission_date\n2,b,2024-01-02\n")
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        job.run(feed)
+
+
 def test_streamed_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
     visits = DataFolder(spark, awkward_dir)["raw_readmissions"]
     model = fit_on_all_visits(visits)
