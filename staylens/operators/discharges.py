@@ -43,7 +43,7 @@ def return_rate_by(discharges: DataFrame, column: str) -> DataFrame:
 
 
 def return_curve(discharges: DataFrame) -> DataFrame:
-    """The Kaplan-Meier estimate of the percentage of patients who are back by each day after discharge.
+    """The Kaplan-Meier estimate of the percentage of discharges that are followed by a return by each day.
 
     The calendar bounds the number of distinct days, so the windows over them need no partitioning.
     """

@@ -1,4 +1,10 @@
-"""Queries for deciding where follow-up care would help: what happens after a discharge, and at which hospitals."""
+"""Queries for deciding where follow-up care would help: what happens after a discharge, and at which hospitals.
+
+Each takes ``exclude_patients``. Name the placeholder for unidentified people there: its stays belong to different
+persons, so what looks like its returns are none.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +16,37 @@ from staylens.runtime import materialize
 from staylens.sources.folder import DataFolder
 
 
-def return_rate_by_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def _without(stays: DataFrame, patients: Sequence[str]) -> DataFrame:
+    return stays.where(~F.col("patient_id").isin([patients] if isinstance(patients, str) else list(patients)))
+
+
+def _stays(spark: SparkSession, data_dir: str, exclude_patients: Sequence[str]) -> DataFrame:
+    return _without(DataFolder(spark, data_dir)["hospital_stays"], exclude_patients)
+
+
+def return_rate_by_disposition(spark: SparkSession, data_dir: str, exclude_patients: Sequence[str] = ()) -> DataFrame:
     """How often patients are back within 30 days, by where they were discharged to."""
-    followed = discharges.follow_discharges(DataFolder(spark, data_dir)["hospital_stays"])
+    followed = discharges.follow_discharges(_stays(spark, data_dir, exclude_patients))
     return discharges.return_rate_by(followed, "discharge_disposition")
 
 
-def time_to_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of patients who are back by each day after discharge, allowing for those not observed so long."""
-    return discharges.return_curve(discharges.follow_discharges(DataFolder(spark, data_dir)["hospital_stays"]))
+def time_to_return_curve(spark: SparkSession, data_dir: str, exclude_patients: Sequence[str] = ()) -> DataFrame:
+    """The percentage of discharges followed by a return by each day, allowing for those not observed so long."""
+    return discharges.return_curve(discharges.follow_discharges(_stays(spark, data_dir, exclude_patients)))
 
 
-def return_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_diagnoses(spark: SparkSession, data_dir: str, exclude_patients: Sequence[str] = ()) -> DataFrame:
     """For each primary diagnosis, whether patients who are back within 30 days have it again or something else."""
-    data = DataFolder(spark, data_dir)
-    diagnosed = data["hospital_stays"].join(views.first_primary_diagnosis(data["diagnoses"]), "stay_id", "left")
+    primary = views.first_primary_diagnosis(DataFolder(spark, data_dir)["diagnoses"])
+    diagnosed = _stays(spark, data_dir, exclude_patients).join(primary, "stay_id", "left")
     stays = materialize(diagnosed.select(*TIMELINE_COLUMNS, "primary_diagnosis"))
     return discharges.reasons_for_return(discharges.follow_discharges(stays, "primary_diagnosis"), "primary_diagnosis")
 
 
-def case_mix_adjusted_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_mix_adjusted_hospitals(spark: SparkSession, data_dir: str, exclude_patients: Sequence[str] = ()) -> DataFrame:
     """Each hospital's readmissions against what its mix of age groups, conditions and admission types predicts."""
     mix = ["medical_condition", "admission_type"]
     stays = link_reported_stays(DataFolder(spark, data_dir)["raw_admissions"], "hospital", "age", *mix)
+    stays = _without(stays, exclude_patients)
     banded = stays.dropna(subset="hospital").withColumn("age_group", AGE_BANDS.number_of(F.col("age")))
     return rates.adjust_for_case_mix(banded, "hospital", ["age_group", *mix])
