@@ -17,6 +17,7 @@ from staylens.jobs.extract import run_extract
 from staylens.jobs.load import run_load
 from staylens.jobs.migrate import run_migration
 from staylens.jobs.model_selection import run_model_selection
+from staylens.jobs.records import run_record_load
 from staylens.jobs.transform import run_transform
 from staylens.plans.catalog import all_queries
 from staylens.plans.stays import ask
@@ -65,6 +66,11 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_load(spark, _in_project(args, "processed"), _in_project(args, "warehouse"))
 
 
+def _load_records(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge clinical records, drug ratings and facility figures into warehouse/."""
+    return run_record_load(spark, args.source_dir, _in_project(args, "warehouse"))
+
+
 def _etl(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Extract, transform and load, resuming an unfinished run."""
     return run_etl(spark, args.source_dir, args.project, stop_after=args.stop_after)
@@ -142,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, "project", "source_dir")
     command("transform", _transform, "project")
     command("load", _load, "project")
+    command("load-records", _load_records, "project", "source_dir")
     command("etl", _etl, "project", "source_dir").add_argument("--stop-after", choices=STAGES)
     command("migrate", _migrate, "project")
     for job in (command("analyze", _analyze, "project"), command("select-model", _select_model, "project")):

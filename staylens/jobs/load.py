@@ -1,8 +1,7 @@
 """The load job: upsert admissions lines into patients, stays and diagnoses, and quarantine the lines that cannot go."""
 
-import logging
 from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,14 @@ from pyspark.sql.types import DataType, FractionalType, StructField, StructType
 from staylens.functions.columns import MissingColumnsError, require_columns
 from staylens.functions.parsing import strict_timestamp
 from staylens.jobs.migrate import run_migration
+from staylens.jobs.table_load import LoadCounts, commit_load, nothing_loaded, report_loads
+from staylens.operators.episodes import link_stays
 from staylens.operators.upsert import latest_per_key, merge, screen, unused_key_series, with_surrogate_key
-from staylens.runtime import in_parallel, local_frame
+from staylens.runtime import materialize
 from staylens.sources.folder import DataFolder, utc_now
-from staylens.sources.schemas import DATE, DIAGNOSES, FLAG, HOSPITAL_STAYS, INT, PATIENTS, TEXT, TableSpec, layout
-
-log = logging.getLogger(__name__)
+from staylens.sources.schemas import DATE, DIAGNOSES, FLAG, HOSPITAL_STAYS, INT, PATIENTS, TEXT, TIME, TableSpec, layout
 
 LOAD_ORDER = (PATIENTS, HOSPITAL_STAYS, DIAGNOSES)
-LOAD_REPORT = "load_report"
 GENERATED_KEYS = ("stay_id", "diagnosis_id")
 _KEY_REPORT = "generated_keys"
 
@@ -39,27 +37,13 @@ LOADED_COLUMNS = {
 }
 STORED_NAMES = {"insurance": "insurance_type", "zipcode": "zip_code"}
 
-_COUNTS_LAYOUT = (
-    "table_name string, rows_processed long, rows_rejected long, rows_inserted long, rows_updated long, rows_after long"
-)
-
-
-@dataclass(frozen=True)
-class LoadCounts:
-    """Lines read and rejected, keys inserted and updated, and the size of the table afterwards."""
-
-    table_name: str
-    rows_processed: int
-    rows_rejected: int
-    rows_inserted: int
-    rows_updated: int
-    rows_after: int
-
 
 class Load:
     """One load of the newest snapshot of ``source_name`` into the warehouse.
 
     Any of the three tables that the warehouse lacks is created, starting from that in ``existing_dir`` if given.
+    With ``relink``, every stored stay's previous stay and gap follow from the whole stored history. Without it, they
+    are stored as the lines bring them, which is right only for a file that holds all of that history.
     """
 
     def __init__(
@@ -69,8 +53,9 @@ class Load:
         warehouse_dir: str,
         source_name: str = "admissions",
         existing_dir: str | None = None,
+        relink: bool = True,
     ):
-        self.spark = spark
+        self.relink = relink
         self.warehouse = DataFolder(spark, warehouse_dir)
         for spec in LOAD_ORDER:
             self.warehouse.create_table(spec, DataFolder(spark, existing_dir or warehouse_dir))
@@ -82,34 +67,20 @@ class Load:
     def upsert(self, spec: TableSpec, screened: DataFrame | None = None) -> DataFrame:
         """Load one table, all or nothing, and return its rows with the ``load_action`` of each.
 
-        Unless the lines come ``screened``, they are checked against the warehouse as it is now. The counts are kept
-        in the new version's note, and rejected lines go to ``quarantine/rejected_<table>``.
+        Unless the lines come ``screened``, they are checked against the warehouse as it is now.
         """
         table = self.warehouse.table(spec.name)
         if screened is None:
             screened = screen_lines(self.lines, spec, self.warehouse)
-        incoming = winning_lines(screened, spec)
-        table.widen(StructType([*spec.schema, *(field for field in DERIVED_COLUMNS if field.name in incoming.columns)]))
-        stored = table.read()
-        merged = merge(stored, incoming, spec.key, utc_now())
-        quarantine = DataFolder(self.spark, self.warehouse.child("quarantine"))
-
-        def write_merged() -> tuple[str, DataFrame, dict[str, int]]:
-            folder = table.stage(merged)
-            rows = self.spark.read.schema(merged.schema).parquet(table.location_of(folder))
-            return folder, rows, dict(rows.groupBy("load_action").count().collect())
-
-        def write_rejected() -> int:
-            return quarantine.publish(f"rejected_{spec.name}", rejected_lines(screened, spec)).count()
-
-        (folder, written, actions), rejected, processed = in_parallel(
-            self.spark, [write_merged, write_rejected, self.lines.count]
-        )
-        inserted, updated = actions.get("inserted", 0), actions.get("updated", 0)
-        counts = LoadCounts(spec.name, processed, rejected, inserted, updated, sum(actions.values()))
-        table.commit(stored.schema, [folder], {"source": self.source_path, "counts": asdict(counts)})
-        log.info("loaded %s", counts)
-        return written
+        incoming, loaded_at = winning_lines(screened, spec), utc_now()
+        if self.relink and spec is HOSPITAL_STAYS:
+            table.widen(StructType([*spec.schema, *DERIVED_COLUMNS]))
+            merged = _relinked(merge(table.read(), incoming.drop(*DERIVED_COLUMNS.names), spec.key, loaded_at), loaded_at)
+        else:
+            table.widen(StructType([*spec.schema, *(field for field in DERIVED_COLUMNS if field.name in incoming.columns)]))
+            merged = merge(table.read(), incoming, spec.key, loaded_at)
+        rejected = rejected_lines(screened, spec)
+        return commit_load(self.warehouse, spec.name, merged, rejected, self.lines.count, self.source_path)[0]
 
     def finished(self, spec: TableSpec) -> LoadCounts | None:
         """The counts of this source's load into the table, if that is the last thing that happened to it."""
@@ -121,28 +92,12 @@ class Load:
         try:
             self.upsert(spec)
         except MissingColumnsError as error:
-            log.error("nothing is loaded into %s: %s", spec.name, error)
-            lines = self.lines.count()
-            return LoadCounts(spec.name, lines, lines, 0, 0, self.warehouse[spec.name].count())
+            return nothing_loaded(self.warehouse, spec.name, self.lines, error)
         return self.finished(spec)
 
-    def report(self, loads: list[LoadCounts]) -> DataFrame:
-        """Write the JSON load report and return the counts of each table and their ``total``."""
-        total = LoadCounts("total", *map(sum, zip(*(astuple(load)[1:] for load in loads))))
-        self.warehouse.write_report(
-            LOAD_REPORT,
-            {
-                "source": self.source_path,
-                "tables": [asdict(load) for load in loads],
-                "table_count": len(loads),
-                "rows_inserted": total.rows_inserted,
-            },
-        )
-        return local_frame(self.spark, map(astuple, [*loads, total]), _COUNTS_LAYOUT)
-
     def run(self) -> DataFrame:
         """Load all three tables, parents first, and report."""
-        return self.report([self.load(spec) for spec in LOAD_ORDER])
+        return report_loads(self.warehouse, self.source_path, [self.load(spec) for spec in LOAD_ORDER])
 
     def _key_series(self) -> int:
         """The source's series is recorded, so that a resumed or repeated load generates the same keys."""
@@ -160,6 +115,15 @@ def run_load(spark: SparkSession, processed_dir: str, warehouse_dir: str) -> Dat
     return Load(spark, processed_dir, warehouse_dir).run()
 
 
+def _relinked(merged: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Derive the links of all merged stays anew. A late stay thus also updates the stored one that follows it."""
+    derived = F.struct(*DERIVED_COLUMNS.names)
+    linked = link_stays(materialize(merged.withColumn("_before", derived)))
+    now = F.lit(loaded_at.isoformat()).cast(TIME)
+    updated_at = F.when(derived.eqNullSafe(F.col("_before")), F.col("updated_at")).otherwise(now)
+    return linked.withColumn("updated_at", updated_at).select(*merged.columns)
+
+
 def with_missing_keys(lines: DataFrame, series: int) -> DataFrame:
     """Generate ``stay_id`` and ``diagnosis_id`` if the lines lack them, and default ``is_primary`` to false."""
     for key in GENERATED_KEYS:

@@ -10,9 +10,9 @@ from staylens.functions.drug_text import condition_category, generic_name
 from staylens.functions.parsing import plain_number
 from staylens.operators.cleaning import with_drug_numbers
 from staylens.operators.ordered import numbered, top_rows
-from staylens.operators.skew import measured_join
+from staylens.operators.skew import Tiling, measured_join
 from staylens.operators.statistics import summarize_numbers
-from staylens.sources.schemas import DRUG_NUMBERS, DRUG_PERFORMANCE
+from staylens.sources.schemas import DRUG_NUMBERS, DRUG_PERFORMANCE, DRUG_RATINGS
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,13 @@ NAME_COLUMNS = ("drug_name", "condition_name", "drug_type")
 SCORE_WEIGHTS = {"effective": 0.5, "ease_of_use": 0.2, "satisfaction": 0.3}
 # A score that never exceeds this is taken to be out of ten, and is stretched to be out of a hundred.
 SHORT_SCALE = 10
+# The column of the stored ratings that each number goes to.
+STORED_NUMBERS = {
+    "reviews": "reviews_count",
+    "effective": "effectiveness_score",
+    "ease_of_use": "ease_of_use_score",
+    "satisfaction": "satisfaction_score",
+}
 
 
 def with_names(ratings: DataFrame) -> DataFrame:
@@ -70,6 +77,35 @@ def score_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def typed_ratings(ratings: DataFrame) -> DataFrame:
+    """Repaired ratings in the stored table's types, rounded half away from zero. A number that does not fit is null."""
+    repaired = repair_ratings(ratings).withColumn("reviews", F.round("reviews"))
+    numbers = {stored: F.col(name).try_cast(DRUG_RATINGS.schema[stored].dataType) for name, stored in STORED_NUMBERS.items()}
+    return repaired.withColumns({**numbers, "additional_info": F.col("information")}).select(*DRUG_RATINGS.schema.names[:-2])
+
+
+def medication_substances(medications: DataFrame) -> DataFrame:
+    """Each medication with the generic name whose ratings it is linked to: its own name in lower case."""
+    return medications.selectExpr("medication_id", "stay_id", "lower(medication_name) AS generic_name")
+
+
+def rating_links(substances: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The links spelled out as (``medication_id``, ``drug_id``). Narrow either side first: there are very many."""
+    substances, ratings = substances.select("medication_id", "generic_name"), ratings.select("drug_id", "generic_name")
+    tiling = Tiling.find(substances, ratings, "generic_name")
+    pairs = tiling.place_left(substances, "medication_id").join(tiling.place_right(ratings, "drug_id"), tiling.columns)
+    return pairs.select("medication_id", "drug_id")
+
+
+def with_link_counts(ratings: DataFrame, substances: DataFrame) -> DataFrame:
+    """Add how many medications and distinct stays each stored rating is linked to, without spelling out the links."""
+    counts = substances.groupBy("generic_name").agg(
+        F.count("*").alias("linked_medications"), F.count_distinct("stay_id").alias("linked_stays")
+    )
+    counted = measured_join(ratings, counts, ["generic_name"], "drug_id").fillna(0, counts.columns[1:])
+    return counted.select(*ratings.columns, *counts.columns[1:])
+
+
 def commonest_categories(ratings: DataFrame, count: int = 5) -> DataFrame:
     """The condition categories with the most ratings, and how many distinct drugs each has."""
     categories = (

@@ -21,7 +21,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
-def screen(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], row_id: str = "row_id") -> DataFrame:
     """Add ``reason``: the first of the table's constraints that a line breaks, or null if it can be loaded.
 
     A required column gives ``missing_<column>``, or ``bad_<column>`` for a date. A foreign key that is absent from
@@ -32,7 +32,7 @@ def screen(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame])
         rules.append(f"WHEN {name} IS NULL THEN '{'bad' if name.endswith('_date') else 'missing'}_{name}'")
     for key, parent in spec.parents.items():
         unknown = unknown_keys(lines, parents[parent], key).withColumn(f"_unknown_{key}", F.lit(True))
-        lines = measured_join(lines, unknown, [key], "row_id")
+        lines = measured_join(lines, unknown, [key], row_id)
         rules.append(f"WHEN _unknown_{key} THEN 'unknown_{key.removesuffix('_id')}'")
     return lines.select(*columns, F.expr(f"CASE {' '.join(rules)} END AS reason"))
 

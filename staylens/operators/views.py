@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import with_drug_numbers
+from staylens.operators.drugs import STORED_NUMBERS
 from staylens.operators.episodes import link_stays
-from staylens.operators.skew import lookup_join
+from staylens.operators.skew import lookup_join, measured_join
+from staylens.sources.folder import DataFolder
+from staylens.sources.schemas import DRUG_RATINGS, MEDICATION_SUBSTANCES
 
 Tables = Mapping[str, DataFrame]
 
@@ -67,6 +70,22 @@ def stay_detail(tables: Tables) -> DataFrame:
     )
 
 
+def stored_stays(warehouse: DataFolder) -> DataFrame:
+    """One row per stay of a loaded warehouse: its links as they are stored, and what the two views add to it."""
+    links = ["is_readmission", "previous_stay_id", "days_since_last_discharge"]
+    return (
+        stay_summary(warehouse)
+        .drop(*links)
+        .join(warehouse.table("hospital_stays").read().select("stay_id", *links), "stay_id")
+        .join(lab_results_per_stay(warehouse["lab_test_results"]), "stay_id", "left")
+        .join(drug_scores_per_stay(warehouse), "stay_id", "left")
+        .select(
+            *("stay_id", "patient_id", "age", "admission_date", "discharge_date", *links, "primary_diagnosis"),
+            *(*COUNT_COLUMNS, *REPORTED_TESTS.values(), *REPORTED_SCORES.values()),
+        )
+    )
+
+
 def first_primary_diagnosis(diagnoses: DataFrame) -> DataFrame:
     """Code and description of each stay's primary diagnosis; of several, the one with the smallest id."""
     return (
@@ -87,16 +106,24 @@ def lab_results_per_stay(tests: DataFrame) -> DataFrame:
 
 
 def drug_scores_per_stay(tables: Tables) -> DataFrame:
-    """Each stay's mean drug scores over all links from its medications to a rating. Unreadable scores are skipped."""
-    ratings = with_drug_numbers(tables["drug_performance"].select("drug_id", *REPORTED_SCORES))
-    rated_links = lookup_join(tables["medication_drug_performance"], ratings, ["drug_id"], "link_id", "inner")
-    per_medication = rated_links.groupBy("medication_id").agg(
-        *(F.expr(f"{total}({name}) AS {name}_{total}") for name in REPORTED_SCORES for total in ("sum", "count"))
-    )
+    """Each stay's mean drug scores over all links from its medications to a rating. Unreadable scores are skipped.
+
+    Once scored ratings have been loaded, those count, linked by generic name. Until then, delivered links to the raw
+    ratings do.
+    """
+    totals = [F.expr(f"{total}(double({name})) AS {name}_{total}") for name in REPORTED_SCORES for total in ("sum", "count")]
+    if all(spec.name in tables and not tables[spec.name].isEmpty() for spec in (DRUG_RATINGS, MEDICATION_SUBSTANCES)):
+        ratings = tables[DRUG_RATINGS.name].withColumnsRenamed({stored: name for name, stored in STORED_NUMBERS.items()})
+        per_name = ratings.groupBy("generic_name").agg(*totals)
+        rated = measured_join(tables[MEDICATION_SUBSTANCES.name], per_name, ["generic_name"], "medication_id", "inner")
+    else:
+        ratings = with_drug_numbers(tables["drug_performance"].select("drug_id", *REPORTED_SCORES))
+        rated_links = lookup_join(tables["medication_drug_performance"], ratings, ["drug_id"], "link_id", "inner")
+        rated = tables["medications"].join(rated_links.groupBy("medication_id").agg(*totals), "medication_id")
     means = [
         F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(mean) for name, mean in REPORTED_SCORES.items()
     ]
-    return tables["medications"].join(per_medication, "medication_id").groupBy("stay_id").agg(*means)
+    return rated.groupBy("stay_id").agg(*means)
 
 
 def _counted_stays(tables: Tables) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that load the admissions file. They work on copies of the stored tables and never change ``data_dir``."""
+"""Queries that load the warehouse. They work on copies of the stored tables and never change ``data_dir``."""
 
 from functools import reduce
 
@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from staylens.jobs import links
 from staylens.jobs.etl import run_etl
 from staylens.jobs.load import LOAD_ORDER, Load, rejected_lines, screen_without_loading, winning_lines
+from staylens.jobs.records import RecordLoad
+from staylens.jobs.table_load import report_loads
+from staylens.operators.drugs import with_link_counts
 from staylens.operators.episodes import TIMELINE_COLUMNS
 from staylens.operators.skew import lookup_join
 from staylens.plans.folders import output_folder
 from staylens.sources.folder import DataFolder
-from staylens.sources.schemas import DIAGNOSES, HOSPITAL_STAYS, PATIENTS, TableSpec
+from staylens.sources.schemas import (
+    DIAGNOSES,
+    DRUG_RATINGS,
+    HOSPITAL_STAYS,
+    LAB_RESULTS,
+    MEDICATION_SUBSTANCES,
+    PATIENTS,
+    TableSpec,
+)
 
 
 def _load_into_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> Load:
     warehouse_dir = output_folder(spark, output_dir, "load").child("warehouse")
-    return Load(spark, data_dir, warehouse_dir, source_name="raw_admissions", existing_dir=data_dir)
+    return Load(spark, data_dir, warehouse_dir, source_name="raw_admissions", existing_dir=data_dir, relink=False)
 
 
 def _upsert_alone(spark: SparkSession, data_dir: str, output_dir: str | None, spec: TableSpec) -> DataFrame:
@@ -55,6 +66,23 @@ def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return quarantine.select("row_id", "table_name", "reason", "source_file")
 
 
+def load_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lab results table after loading the tests of known stays, each flagged as low, normal or high."""
+    load = RecordLoad(spark, output_folder(spark, output_dir, "load").child("warehouse"), parents_dir=data_dir)
+    report_loads(load.warehouse, data_dir, [load.load_lab_results(DataFolder(spark, data_dir)["lab_test_results"])])
+    return load.warehouse[LAB_RESULTS.name].drop("created_at", "updated_at")
+
+
+def load_drug_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed table of scored drug ratings after the load, with how many medications and stays link to each."""
+    data, load = DataFolder(spark, data_dir), RecordLoad(spark, output_folder(spark, output_dir, "load").child("warehouse"))
+    counts, warehouse = load.load_drug_ratings(data["drug_performance"]), load.warehouse
+    load.link_medications(data["medications"])
+    report_loads(warehouse, data_dir, [counts])
+    ratings = warehouse[DRUG_RATINGS.name].drop("created_at", "updated_at")
+    return with_link_counts(ratings, warehouse[MEDICATION_SUBSTANCES.name])
+
+
 def relink_after_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stays that the load adds, or whose previous stay or gap it changes. The link table is kept up to date."""
     data = DataFolder(spark, data_dir)
@@ -83,8 +111,8 @@ def etl_with_restart(
 ) -> DataFrame:
     """Take the admissions file into a new warehouse in two sittings, and show the stays that end up stored."""
     output = output_folder(spark, output_dir, "etl")
-    run_etl(spark, data_dir, output.path, ["raw_admissions"], stop_after=pause_after)
-    run_etl(spark, data_dir, output.path, ["raw_admissions"])
+    run_etl(spark, data_dir, output.path, ["raw_admissions"], stop_after=pause_after, relink=False)
+    run_etl(spark, data_dir, output.path, ["raw_admissions"], relink=False)
 
     warehouse = DataFolder(spark, output.child("warehouse"))
     stays = warehouse.table("hospital_stays").read()

@@ -1,7 +1,8 @@
 """The results of :mod:`staylens.plans.loading` as plain DuckDB SQL."""
 
+from staylens.plans.drug_ratings_sql import SCORED_RATINGS
 from staylens.plans.preparation_sql import CLEANED_ADMISSIONS
-from staylens.plans.shared_sql import linked, timestamp_of, union_of
+from staylens.plans.shared_sql import linked, number_of, timestamp_of, union_of
 
 _ACCEPTED = f"""
 lines AS (
@@ -124,3 +125,31 @@ SELECT s.stay_id, s.patient_id, round(p.age)::INT AS age, p.gender,
        (SELECT count(*) FROM findings WHERE findings.stay_id = s.stay_id) AS diagnosis_count
 FROM stays s JOIN people p USING (patient_id)
 """
+
+FLAGGED_LAB_RESULTS = f"""
+SELECT test_id AS result_id, stay_id, test_name, test_date::TIMESTAMP AS test_date, test_result AS result_value,
+       NULL::VARCHAR AS unit, normal_range AS reference_range,
+       CASE WHEN test_result = 'low' OR is_span AND measured < low_end THEN 'L'
+            WHEN test_result = 'normal' OR is_span AND measured <= high_end OR measured < bound THEN 'N'
+            WHEN test_result IN ('raised', 'very high') OR is_span AND measured > high_end OR measured >= bound THEN 'H'
+       END AS abnormal_flag
+FROM (
+    SELECT *, {number_of("test_result")} AS measured, string_split(normal_range, '-') AS ends,
+           {number_of("ends[1]")} AS low_end, {number_of("ends[2]")} AS high_end,
+           len(ends) = 2 AND NOT contains(normal_range, '+') AND low_end <= high_end AS is_span,
+           if(normal_range[1] = '<', {number_of("normal_range[2:]")}, NULL) AS bound
+    FROM lab_test_results WHERE stay_id IN (SELECT stay_id FROM hospital_stays)
+)
+"""
+
+LINKED_RATINGS = f"""
+SELECT drug_id, s.drug_name, s.condition_name, indication, s.drug_type,
+       try_cast(round(s.reviews) AS INT) AS reviews_count,
+       try_cast(s.effective::VARCHAR AS DECIMAL(5,2)) AS effectiveness_score,
+       try_cast(s.ease_of_use::VARCHAR AS DECIMAL(5,2)) AS ease_of_use_score,
+       try_cast(s.satisfaction::VARCHAR AS DECIMAL(5,2)) AS satisfaction_score,
+       information AS additional_info, generic_name,
+       (SELECT count(*) FROM medications WHERE lower(medication_name) = generic_name) AS linked_medications,
+       (SELECT count(DISTINCT stay_id) FROM medications WHERE lower(medication_name) = generic_name) AS linked_stays
+FROM ({SCORED_RATINGS}) s JOIN drug_performance USING (drug_id)
+"""

@@ -26,6 +26,7 @@ DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(10, 2)
 RATE = DecimalType(5, 4)
+SCORE = DecimalType(5, 2)
 _AUDIT = {"created_at": TIME, "updated_at": TIME}
 
 
@@ -294,6 +295,37 @@ FACILITY_MEASURES = TableSpec(
     required=("facility_id", "facility_name", "state", "measure_name"),
 )
 
+# The most recently fetched figure of each hospital.
+FACILITIES = TableSpec(
+    "facilities",
+    StructType([*FACILITY_MEASURES.schema, *layout(**_AUDIT)]),
+    required=("facility_id", "facility_name", "state"),
+)
+
+DRUG_RATINGS = TableSpec(
+    "scored_drug_ratings",
+    layout(
+        drug_id=TEXT,
+        drug_name=TEXT,
+        condition_name=TEXT,
+        indication=TEXT,
+        drug_type=TEXT,
+        reviews_count=INT,
+        effectiveness_score=SCORE,
+        ease_of_use_score=SCORE,
+        satisfaction_score=SCORE,
+        additional_info=TEXT,
+        generic_name=TEXT,
+        **_AUDIT,
+    ),
+    required=("drug_id", "drug_name"),
+)
+
+# Links each medication to every rating with this generic name. The pairs themselves would far outnumber both tables.
+MEDICATION_SUBSTANCES = TableSpec(
+    "medication_substances", layout(medication_id=TEXT, stay_id=TEXT, generic_name=TEXT), required=("medication_id",)
+)
+
 RAW_SOURCES = {spec.name: spec for spec in (RAW_ADMISSIONS, RAW_READMISSIONS, DRUG_PERFORMANCE, FACILITY_RESPONSES)}
 STORED_TABLES = {
     spec.name: spec
@@ -309,5 +341,8 @@ STORED_TABLES = {
         FACILITY_MEASURES,
         DRUG_PERFORMANCE,
         MEDICATION_DRUG_PERFORMANCE,
+        FACILITIES,
+        DRUG_RATINGS,
+        MEDICATION_SUBSTANCES,
     )
 }

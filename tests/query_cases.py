@@ -42,6 +42,8 @@ SQL_OF_QUERY = {
     loading.upsert_diagnoses: loading_sql.DIAGNOSES_AFTER_LOAD,
     loading.load_rejects: loading_sql.REJECTED_LINES,
     loading.relink_after_load: loading_sql.CHANGED_LINKS,
+    loading.load_lab_results: loading_sql.FLAGGED_LAB_RESULTS,
+    loading.load_drug_ratings: loading_sql.LINKED_RATINGS,
     loading.etl_with_restart: loading_sql.STAYS_LOADED_FROM_SCRATCH,
     quality.check_duplicate_keys: quality_sql.DUPLICATE_KEYS,
     quality.check_orphan_rows: quality_sql.ORPHAN_ROWS,
