@@ -11,13 +11,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.ml.centres import matrix
-from staylens.ml.preparation import with_feature_vector
+from staylens.ml.preparation import feature_vector, indicators_set
 from staylens.ml.split import FOLDS, SEED
 from staylens.ml.training import NO_FOLD, Classifier, Scorer, TrainingSet
 from staylens.operators.skew import BYTES_PER_ENTRY, lookup_join
@@ -118,18 +117,9 @@ def _with_margins(prepared: DataFrame, scorers: Sequence[LinearScorer]) -> DataF
 
 
 def _plain_vectors(training: TrainingSet) -> DataFrame:
-    rows, sizes = training.rows, training.preparation.category_sizes
-    codes, indicators = ([f"{kind}_{place}" for place in range(len(sizes))] for kind in ("code", "indicators"))
-    if sizes:
-        # The metadata spares the encoder a pass over the rows. It drops the last code, which is that of unseen values.
-        nominal = [{"ml_attr": {"type": "nominal", "num_vals": size + 1}} for size in sizes]
-        coded = (F.expr(f"double(codes[{place}])").alias(name, metadata=nominal[place]) for place, name in enumerate(codes))
-        rows = rows.select("*", *coded)
-        rows = OneHotEncoder(inputCols=codes, outputCols=indicators).fit(rows).transform(rows)
-    vectors = with_feature_vector(rows, training.preparation.number_count, indicators)
-    # MLlib names every feature in the column's metadata, which all later plans would have to carry.
-    size = {"ml_attr": {"num_attrs": training.preparation.feature_count}}
-    return vectors.select("label", "fold", F.col("features").alias("features", metadata=size))
+    preparation = training.preparation
+    indicators = indicators_set(preparation.number_count, preparation.category_sizes)
+    return training.rows.select("*", feature_vector(preparation.number_count, indicators, preparation.feature_count))
 
 
 def _kernel_vectors(training: TrainingSet, kernel: RadialKernel) -> DataFrame:
@@ -206,7 +196,7 @@ class Logistic(_LinearClassifier):
         )
 
     def fit(self, training: TrainingSet) -> LinearScorer:
-        scorer = self._fit_on(training, _plain_vectors(training), NO_FOLD)
+        scorer = self._fit_on(training, _vectors(training, None), NO_FOLD)
         return _with_centred_indicators(scorer) if self.penalty == "l2" else scorer
 
 

@@ -4,10 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from staylens.functions.columns import READMISSION_FLAGS, columns_of_type, is_id_or_date, numeric_columns
 from staylens.operators.encoding import Encoder
@@ -49,12 +49,27 @@ def with_numbers(rows: DataFrame, profile: Profile) -> DataFrame:
     return rows.selectExpr("*", f"CAST(array({', '.join(scaled)}) AS array<double>) AS numbers")
 
 
-def with_feature_vector(prepared: DataFrame, number_count: int, vectors: Sequence[str] = ()) -> DataFrame:
-    """Replace the ``vectors`` by MLlib's ``features``: the numbers, then those. Without either it is a single 0."""
-    numbers = {f"_number_{place}": F.col("numbers")[place] for place in range(number_count)}
-    numbers = numbers if numbers or vectors else {"_nothing": F.lit(0.0)}
-    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
-    return assembler.transform(prepared.withColumns(numbers)).drop(*numbers, *vectors)
+def indicators_set(number_count: int, category_sizes: Sequence[int]) -> Column:
+    """The feature numbers of the indicators that a prepared row sets, in ascending order."""
+    starts = accumulate(category_sizes, initial=number_count)
+    terms = [f"{start} + nullif(codes[{place}], {size})" for place, (size, start) in enumerate(zip(category_sizes, starts))]
+    return F.expr(f"array_compact(CAST(array({', '.join(terms)}) AS array<int>))")
+
+
+def feature_vector(number_count: int, indicators: Column, size: int) -> Column:
+    """MLlib's sparse ``features`` of a prepared row: its numbers, and a 1 at each of the positions in ``indicators``.
+
+    Reading the vector's stored form from JSON keeps this in the JVM. MLlib's assembler would name every feature in the
+    column's metadata, which makes planning take minutes once there are a few hundred thousand.
+    """
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(max(size, 1)).alias("size"),
+        F.concat(F.lit(list(range(number_count))), indicators).alias("indices"),
+        F.concat("numbers", F.array_repeat(F.lit(1.0), F.size(indicators))).alias("values"),
+    )
+    layout = StructType().add("features", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("features"))), layout)["features"].alias("features")
 
 
 def _without_empty_columns(profile: Profile) -> Profile:

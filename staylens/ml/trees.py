@@ -8,11 +8,10 @@ from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.ml.preparation import with_feature_vector
+from staylens.ml.preparation import feature_vector, indicators_set
 from staylens.ml.split import SEED
 from staylens.ml.training import Classifier, Scorer, TrainingSet
 from staylens.runtime import materialize
@@ -27,23 +26,14 @@ class TreeFeatures:
 
     number_count: int
     category_sizes: Sequence[int]
-    indicators: Sequence[int] = ()
-
-    def indicators_set(self) -> str:
-        """SQL for the feature numbers of the indicators that a prepared row sets."""
-        terms, start = [], self.number_count
-        for place, size in enumerate(self.category_sizes):
-            terms.append(f"{start} + nullif(codes[{place}], {size})")
-            start += size
-        return f"array_compact(CAST(array({', '.join(terms)}) AS array<int>))"
+    indicators: Sequence[int]
 
     def with_vector(self, prepared: DataFrame) -> DataFrame:
         """Add MLlib's ``features``."""
-        if not self.indicators:
-            return with_feature_vector(prepared, self.number_count)
-        listed = prepared.withColumn("_set", F.expr(self.indicators_set()).cast("array<string>"))
-        encoder = CountVectorizerModel.from_vocabulary(list(map(str, self.indicators)), "_set", "_indicators")
-        return with_feature_vector(encoder.transform(listed).drop("_set"), self.number_count, ["_indicators"])
+        kept = F.from_json(F.lit(str(list(self.indicators))), "array<int>")
+        places = F.transform(indicators_set(self.number_count, self.category_sizes), lambda own: F.array_position(kept, own))
+        positions = F.transform(F.array_remove(places, 0), lambda place: place + (self.number_count - 1))
+        return prepared.select("*", feature_vector(self.number_count, positions, self.number_count + len(self.indicators)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -71,10 +61,10 @@ class TreeClassifier(Classifier):
         """The features, and the stored ``label``, ``fold`` and ``features`` of the rows to fit on."""
         preparation, rows, size = training.preparation, training.rows, min(training.size(), self.max_fit_rows)
         rows = rows.where(f"pmod(xxhash64({self.seed}, 'fit', row_key), {training.size()}) < {size}")
-        features = TreeFeatures(preparation.number_count, preparation.category_sizes)
-        counts = rows.selectExpr(f"explode({features.indicators_set()}) AS feature").groupBy("feature").count()
+        layout = preparation.number_count, preparation.category_sizes
+        counts = rows.select(F.explode(indicators_set(*layout)).alias("feature")).groupBy("feature").count()
         common = counts.where(F.col("count") >= self.min_category_share * size).collect()
-        features = TreeFeatures(features.number_count, features.category_sizes, sorted(row.feature for row in common))
+        features = TreeFeatures(*layout, sorted(row.feature for row in common))
         cells = size * (features.number_count + len(features.indicators) + 1)
         tasks = min(math.ceil(cells / CELLS_PER_TASK), training.spark.sparkContext.defaultParallelism)
         placed = rows.repartition(tasks, "row_key").sortWithinPartitions("row_key")
