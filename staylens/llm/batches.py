@@ -37,11 +37,11 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
 
 
-def slices_of(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """Cut rows into slices of about a megabyte, or of one longer row."""
-    if len(batch) > 1 and batch.nbytes > 1.5 * SLICE_BYTES:
-        yield from slices_of(batch.slice(0, len(batch) // 2))
-        yield from slices_of(batch.slice(len(batch) // 2))
+def slices_of(batch: pa.RecordBatch | pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Cut rows into slices of about ``size`` bytes, or of one longer row."""
+    if len(batch) > 1 and batch.nbytes > 1.5 * size:
+        yield from slices_of(batch.slice(0, len(batch) // 2), size)
+        yield from slices_of(batch.slice(len(batch) // 2), size)
     elif len(batch):
         yield batch
 

@@ -65,11 +65,11 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
 def render(
     turns: DataFrame, template: ChatTemplate = CHATML, trained_role: str = "assistant", turns_per_part: int = 10_000
 ) -> DataFrame:
-    """Join the result of :func:`collapse_snapshots` into (``conv_id``, ``part``, ``n_turns``, ``text``, ``loss_spans``).
+    """Join the result of :func:`collapse_snapshots` into a ``text`` with ``n_turns`` per ``conv_id`` and ``part``.
 
     A conversation is one row, with part 0, unless it has more than ``turns_per_part`` turns; it then goes on in further
-    parts. ``loss_spans`` are the characters, from 0 with the stop excluded, of what ``trained_role`` says, including the
-    end of the turn. Texts are not escaped, so use the spans rather than the markers to tell who is speaking.
+    parts. ``loss_spans`` are the characters, from 0 with the stop excluded, of what ``trained_role`` says, with the end
+    of the turn. Texts are not escaped, so use the spans rather than the markers to tell who is speaking.
     """
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     rendered = turns.select(

@@ -13,9 +13,9 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node that can reach a smaller one; the component is the smallest it reaches.
 
-    The first two columns of ``edges`` are the ends. Each round points a node's smaller neighbours at the least of
+    The first two columns of ``edges`` are the ends. Each pass points a node's smaller neighbours at the least of
     them, and lets the node skip to that one's own least neighbour. Edges never grow in number and chains halve, so
-    a few rounds leave only stars. Minima are pre-aggregated, and both sides of every join are stored tables, which
+    a few passes leave only stars. Minima are pre-aggregated, and both sides of every join are stored tables, which
     lets adaptive execution split the edges of a node that has very many.
     """
     ends = edges.columns[:2]

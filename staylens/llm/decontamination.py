@@ -38,12 +38,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     Null text has no words, an item without words matches nothing, and texts of any length are read whole. An item
     without an ``item_id`` marks words but is not listed; items that share one are listed once. Documents without an id
-    are left out, repeated ones are each answered, and other columns are ignored. With an empty benchmark nothing is hit.
+    are left out, repeated ones are each answered, and other columns are ignored. An empty benchmark hits nothing, and
+    no documents give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    items = batches.map_partitions(items, partial(_winnow_items, window=window), f"item_id string, found {_FINGERPRINTS}")
+    winnow = partial(_winnow_items, window=window)
+    items = batches.map_partitions(items, winnow, f"item_id string, found {_FINGERPRINTS}")
     items = items.selectExpr("item_id", "inline(found)").drop("place").distinct()
     items = materialize(items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"}))
     counts = dict(items.groupBy("span").count().collect())
@@ -68,14 +70,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 
 def _fingerprints(words: Words, span: int, bitmap: np.ndarray | None = None) -> Iterator[tuple[int, tuple]]:
-    """(text, fingerprint) for windows of ``span`` words, with as many words on both sides as such a window can reach."""
+    """(text, fingerprint) for windows of ``span`` words, with the words on both sides that such a window can reach."""
     _, places, hashes = words.winnow(span)
     kept = np.flatnonzero(starts_run(places))
     if bitmap is not None:
         bit = hashes[kept] & (64 * len(bitmap) - 1)
         kept = kept[(bitmap[bit >> 6] >> (bit & 63)) & 1 == 1]
     places, bounds, reach = places[kept], words.bounds.tolist(), span - gram_length(span)
-    for text, place, value in zip(words.text_of(places).tolist(), places.tolist(), hashes[kept].view(np.int64).tolist()):
+    texts, values = words.text_of(places).tolist(), hashes[kept].view(np.int64).tolist()
+    for text, place, value in zip(texts, places.tolist(), values):
         before = words.passage(max(place - reach, bounds[text]), place)
         onward = words.passage(place, min(place + span, bounds[text + 1]))
         yield text, (span, value, place - bounds[text], b" ".join(before.split()[::-1]), b" ".join(onward.split()))
@@ -126,7 +129,8 @@ def _extend(matches: DataFrame) -> DataFrame:
 
 def _per_document(hits: DataFrame) -> DataFrame:
     """Merge each document's hits into maximal spans."""
-    hit_words = "sort_array(array_distinct(flatten(transform(collect_set((start, stop)), h -> sequence(h.start, h.stop - 1)))))"
+    per_hit = "transform(collect_set((start, stop)), hit -> sequence(hit.start, hit.stop - 1))"
+    hit_words = f"sort_array(array_distinct(flatten({per_hit})))"
     gathered = hits.groupBy(*_DOCUMENT).agg(
         F.expr(hit_words).alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )

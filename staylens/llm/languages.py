@@ -54,7 +54,8 @@ class LanguageModel:
         totals = partial_counts.groupBy("language", "cell").agg(F.sum("letters").alias("letters")).toArrow()
         counts = np.zeros((len(languages), 2**bits + SCRIPT_COUNT))
         counts[totals["language"].to_numpy(), totals["cell"].to_numpy()] = totals["letters"].to_numpy()
-        grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [2**bits]))
+        parts = np.hsplit(counts, [2**bits])
+        grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts)
         pooled = (grams.sum(axis=0) + 2.0**-bits) / (len(languages) + 1)
         weights = np.log((1 - POOLED_SHARE) * grams + POOLED_SHARE * pooled) / LONGEST_GRAM
         return cls(languages, weights.astype(np.float32), scripts >= MIN_SCRIPT_SHARE)
@@ -62,20 +63,24 @@ class LanguageModel:
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
         """Label every row of ``docs`` from its ``text`` alone. It needs no shuffle and also takes a stream.
 
-        The result has ``doc_id``; the ``spans`` as characters from 0, stop excluded, with their ``lang``; ``lang_pred``,
-        the language with the most letters, on a tie the commoner in training; and ``score``, that language's share of
-        the letters times its probability on them. Words in a script that no language uses favour none.
+        The result has ``doc_id``; the ``spans`` as characters from 0, stop excluded, with their ``lang``;
+        ``lang_pred``, the language with the most letters, on a tie the commoner in training; and ``score``, its share
+        of the letters times its probability on them. Words in a script that no language uses favour none.
 
         A text that is null or has no letter, and any text if nothing was learned, gives 'und', score 0 and no spans.
         Texts of any length are read whole. Every row is answered, also a repeated one or one without an id; other
         columns are ignored.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
+        # Every word has a score under every language, so many languages call for shorter slices.
+        slice_bytes = 8 * batches.SLICE_BYTES // max(len(self.languages), 8)
 
         def label(rows: pa.RecordBatch) -> Columns:
-            return rows["doc_id"], *zip(*shared.value.label(rows["text"].to_pylist(), switch_penalty))
+            pieces = (texts.to_pylist() for texts in batches.slices_of(rows["text"], slice_bytes))
+            return rows["doc_id"], *zip(*(own for texts in pieces for own in shared.value.label(texts, switch_penalty)))
 
-        return batches.map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), label, _RESULT)
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+        return batches.map_slices(texts, label, _RESULT)
 
     def label(self, texts: Sequence[bytes | None], switch_penalty: float) -> Iterator[tuple[str, float, list[tuple]]]:
         """The language, score and spans of each text."""
@@ -126,7 +131,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> Iterator[
         totals += carried[:, :width]
         totals -= np.maximum.reduce(totals)
         carried = np.maximum(totals, -penalty)
-    # How far the best path that ends in each state is behind the best of all. Beyond the penalty, switching in is better.
+    # How far the best path into each state is behind the best of all. Beyond the penalty, switching in is better.
     behind = np.empty_like(scores)
     behind[:, by_step] = stepped
     switches = [np.flatnonzero(own < -penalty) for own in behind]

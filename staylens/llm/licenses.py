@@ -31,7 +31,7 @@ def scan_licenses(
 
     Case, punctuation, comment marks and the spelling 'licence' are normalised away. A passage goes to its best
     template if that reaches the ``threshold``, on a tie to the first licence by name. The result has a row per
-    ``doc_id``: all its ``licenses`` as (``license``, ``dice``), best first, and the best one's ``license`` and ``dice``.
+    ``doc_id``: the ``license`` and ``dice`` of its best match, and those of all its ``licenses``, best first.
 
     A text that is null, empty or without a match has no licences and nulls for the best. Texts of any length are read
     whole. Rows that share an id count as one document, rows without one are left out, other columns are ignored, and
@@ -50,7 +50,8 @@ def scan_licenses(
     texts = docs.select("doc_id", F.replace(F.lower("text"), F.lit("licence"), F.lit("license")).alias("text"))
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", breaks) for breaks in _PASSAGE_BREAKS)))
     promising = F.filter(F.transform(cuts, _words), has_anchor)
-    passages = texts.select("doc_id", F.explode_outer(F.when(has_anchor(_words(F.col("text"))), promising)).alias("words"))
+    promising = F.when(has_anchor(_words(F.col("text"))), promising)
+    passages = texts.select("doc_id", F.explode_outer(promising).alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
     passages = passages.selectExpr("doc_id", f"array_distinct({pairs}) AS bigrams")
 
@@ -64,7 +65,7 @@ def scan_licenses(
     per_license = best.groupBy("doc_id", "match.license").agg(F.min("match").alias("match"))
     found = "transform(sort_array(collect_list(match)), m -> named_struct('license', m.license, 'dice', -m.rank))"
     listed = per_license.groupBy("doc_id").agg(F.expr(found).alias("licenses"))
-    return listed.selectExpr("doc_id", "get(licenses, 0).license AS license", "get(licenses, 0).dice AS dice", "licenses")
+    return listed.withColumn("best", F.get("licenses", 0)).select("doc_id", "best.license", "best.dice", "licenses")
 
 
 def _words(text: Column) -> Column:

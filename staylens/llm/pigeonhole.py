@@ -48,7 +48,7 @@ class SizeBands:
         return (size + partner_size) * (self._all - self._shared) // (self._all + self._shared)
 
     def entries(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each entry, in the order of the sets: its set, its band and whether it is a guest. Empty sets have none."""
+        """Each entry's set, band and whether it is a guest, in the order of the sets. Empty sets have none."""
         own = np.searchsorted(self.tops, sizes)
         counts = (sizes > 0).astype(np.int64) + ((own > 0) & (sizes <= self.largest_partner(self.tops[own - 1])))
         member, is_guest = owners(counts), ranges(0, counts) > 0
@@ -61,7 +61,7 @@ class SizeBands:
 
 
 class Segments:
-    """The segment subsets of a batch of sets. Entry ``e`` has the ``signatures`` from ``bounds[e]`` to ``bounds[e + 1]``.
+    """The segment subsets of a batch of sets, as the ``signatures`` of each entry between its ``bounds``.
 
     A signature is the sum of the subset's elements and a constant for its band and segment.
     """
@@ -150,7 +150,7 @@ class SegmentIndex:
         return others[is_similar], (shared / union)[is_similar]
 
     def connect(self, probe: int, others: np.ndarray, labels: np.ndarray) -> None:
-        """Merge the ``labels`` of ``probe`` and its similar ``others`` into the least, verifying no pair that has one."""
+        """Merge the ``labels`` of ``probe`` and its similar ``others``, verifying no pair that shares one already."""
         portion = FIRST_PORTION
         while len(others := others[labels[others] != labels[probe]]):
             for partner in self.verify(probe, others[:portion])[0]:

@@ -29,7 +29,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 25_00
     document are ignored, and of several labels for one id the worst counts.
     """
     verdicts = labels.where("doc_id IS NOT NULL AND coalesce(quality, toxic) IS NOT NULL").groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_or(F.col("quality") == 0).alias("junk"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    verdicts = verdicts.agg(F.expr("bool_or(quality = 0) AS junk"), F.expr("bool_or(toxic = 1) AS toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
     texts = docs.select("doc_id", "text")
     examples = lookup_join(texts, chosen, ["doc_id"], "text", "inner", lookup_bytes=max_fit_rows * BYTES_PER_ENTRY)
@@ -72,7 +72,8 @@ def score_quality(
         measured_join(scored, sites, ["host", "path"], "doc_id")
         .withColumn("host_quality", shrunk("host", priors.share, priors.host_strength))
         .withColumn("path_quality", shrunk("path", F.col("host_quality"), priors.path_strength))
-        .withColumns({"quality": F.coalesce(F.try_divide(in_favour, in_favour + against), good), "toxicity": F.col("toxic")})
+        .withColumn("quality", F.coalesce(F.try_divide(in_favour, in_favour + against), good))
+        .withColumnRenamed("toxic", "toxicity")
         .select("doc_id", "host", "path", "text_quality", "host_quality", "path_quality", "quality", "toxicity")
         .withColumn("keep", (F.col("quality") >= threshold) & (F.col("toxicity") < threshold))
     )

@@ -22,13 +22,14 @@ WITH RECURSIVE texts AS (
 ), words AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
-    FROM words QUALIFY place <= greatest(n_words - 3, 1)
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT shared.doc_id, other_id
     FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = other_id
@@ -47,9 +48,8 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), passages AS (
-    SELECT *,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
-    FROM words
+    SELECT *, string_agg(word, ' ') OVER onward AS passage FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), repeats AS (
     SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS starts_repeat FROM passages
 ), judged AS (
@@ -69,7 +69,8 @@ WITH texts AS (
            least(len(words), 10) AS span
     FROM benchmark
 ), wanted AS (
-    SELECT item_id, span, unnest([words[place:place + span - 1] FOR place IN range(1, len(words) - span + 2)]) AS passage
+    SELECT item_id, span,
+           unnest([words[place:place + span - 1] FOR place IN range(1, len(words) - span + 2)]) AS passage
     FROM items WHERE span > 0
 ), onward AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place,

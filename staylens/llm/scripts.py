@@ -63,7 +63,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Letters:
-    """A word is a run of letters and marks of one script. Text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``.
+    """A word is a run of letters and marks of one script. Each text has the words between its ``bounds``.
 
     ``starts``, ``lengths`` and ``scripts`` describe the words, and text ``i`` begins at character ``offsets[i]``.
     """

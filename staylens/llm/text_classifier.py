@@ -38,7 +38,7 @@ SHAPE_FEATURES = len(_CHARACTER_CLASSES) + 6
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """For each fault, an intercept and the weights of the shape features and then of the ``markers``, as word hashes."""
+    """For each fault, an intercept and the weights of the shape features and of the ``markers``, as word hashes."""
 
     markers: np.ndarray
     models: Mapping[str, tuple[float, np.ndarray]]
@@ -73,8 +73,8 @@ class TextClassifier:
     def _score_slice(self, rows: pa.RecordBatch) -> Columns:
         counts, shape, text, marker = _features(rows["text"].to_pylist(), self.markers)
         margins = [
-            intercept + shape @ weights[:SHAPE_FEATURES] + np.bincount(text, weights[SHAPE_FEATURES + marker], len(rows))
-            for intercept, weights in self.models.values()
+            intercept + shape @ own[:SHAPE_FEATURES] + np.bincount(text, own[SHAPE_FEATURES + marker], len(rows))
+            for intercept, own in self.models.values()
         ]
         return *rows.columns[:-1], counts, *(np.exp(-np.logaddexp(0, -margin)) for margin in margins)
 

@@ -67,7 +67,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search(vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int, shortlist: _Shortlist) -> DataFrame:
     ship_package(vectors.sparkSession)
     length = "aggregate(embedding, 0D, (length, x) -> hypot(length, x))"
-    vectors = materialize(_usable(vectors).withColumn("length_class", F.expr(f"floor(log({LENGTH_RATIO}, {length}) + 0.5)")))
+    length_class = F.expr(f"floor(log({LENGTH_RATIO}, {length}) + 0.5)")
+    vectors = materialize(_usable(vectors).withColumn("length_class", length_class))
     classes = vectors.groupBy(*_CLASS).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     classes, queries = materialize(classes), materialize(_usable(queries))
     blocks = max(math.ceil(queries.count() / shard_rows), 1)

@@ -40,7 +40,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, texts: Texts, *further_rows: tuple) -> DataFrame:
     """The texts as a table that also has columns with clashing names."""
-    return with_clashing_columns(local_frame(spark, [*texts.items(), *further_rows], "doc_id long, text string").coalesce(3))
+    rows = local_frame(spark, [*texts.items(), *further_rows], "doc_id long, text string")
+    return with_clashing_columns(rows.coalesce(3))
 
 
 def words_of(text: str | None, lower: bool = False, pattern: bytes = rb"[^ \t-\r]+") -> list[bytes]:

@@ -11,7 +11,8 @@ from tests.support import pieces_of, tuples
 
 
 def turns_of(spark, rows):
-    return with_clashing_columns(local_frame(spark, rows, "conv_id long, turn long, role string, text string").coalesce(2))
+    turns = local_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    return with_clashing_columns(turns.coalesce(2))
 
 
 @pytest.mark.parametrize("piece_rows", [100_000, 60])

@@ -28,7 +28,7 @@ def index_of(sets: list[set[int]], threshold: float) -> SegmentIndex:
 
 
 def found_pairs(index: SegmentIndex) -> list[tuple]:
-    return sorted((int(other), int(probe)) for probe, others in index.candidates() for other in index.verify(probe, others)[0])
+    return sorted((other, probe) for probe, others in index.candidates() for other in index.verify(probe, others)[0])
 
 
 @settings(deadline=None)
@@ -39,7 +39,10 @@ def test_the_index_finds_every_similar_pair_once(seed, size, threshold):
 
 
 def test_one_deletion_neighbourhoods_alone_find_every_pair(monkeypatch):
-    monkeypatch.setattr(pigeonhole, "allocate", lambda costs, _, total: np.bincount(np.arange(total) // 2, None, len(costs)))
+    def two_for_each(equal_costs, _, total):
+        return np.bincount(np.arange(total) // 2, minlength=len(equal_costs))
+
+    monkeypatch.setattr(pigeonhole, "allocate", two_for_each)
     for seed in range(40):
         sets = variants(seed, 10 + seed)
         assert found_pairs(index_of(sets, 0.8)) == sorted(similar_pairs(dict(enumerate(sets)), 0.8))
@@ -73,7 +76,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, length, threshold,
     assert tuples(join.components()) == [(doc_id, len(sets[doc_id]), labels[doc_id]) for doc_id in sets]
 
     first = {elements: doc_id for doc_id, elements in reversed(sets.items()) if elements}
-    assert tuples(join.members(), "doc_id", "representative") == [(key, first.get(own, key)) for key, own in sets.items()]
+    members = [(doc_id, first.get(elements, doc_id)) for doc_id, elements in sets.items()]
+    assert tuples(join.members(), "doc_id", "representative") == members
     assert tuples(join.pairs()) == [(*pair, share) for pair, share in links.items() if set(pair) <= set(first.values())]
 
 

@@ -37,7 +37,8 @@ def test_the_path_is_the_best_of_all():
     bounds = bounds_of(generator.integers(0, 7, 60))
     scores = generator.integers(-4, 1, (3, bounds[-1])).astype(np.float32)
     for first, stop, path in zip(bounds, bounds[1:], viterbi(scores, bounds, 2.0)):
-        paths = [[state for start, end, state in path for _ in range(start, end)], *product(range(3), repeat=stop - first)]
+        found = [state for start, end, state in path for _ in range(start, end)]
+        paths = [found, *product(range(3), repeat=stop - first)]
         totals = [
             sum(scores[state, word] for state, word in zip(states, range(first, stop), strict=True))
             - 2 * sum(before != after for before, after in pairwise(states))

@@ -31,7 +31,8 @@ def test_pruning_by_size_and_by_long_words_loses_no_match(spark, threshold):
 
 def test_notices_and_whole_texts_are_found_wherever_they_stand(spark):
     whole = {name: wording for name, wording in sorted(standard_templates(), key=lambda template: len(template[1]))}
-    comment = textwrap.indent(textwrap.fill(whole["BSD-3-Clause"].replace("the copyright holder", "Example Ltd")), " * ")
+    filled_in = whole["BSD-3-Clause"].replace("the copyright holder", "Example Ltd")
+    comment = textwrap.indent(textwrap.fill(filled_in), " * ")
     expected = {
         f"{prose(1, 50_000)}\nRELEASED UNDER THE MIT LICENCE.\n{prose(2, 9)}": ["MIT"],
         "Some words. Licensed under CC BY-NC 4.0. More words, and all of them in one line.": ["CC-BY-NC-4.0"],

@@ -35,8 +35,8 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium_
 
 
 def test_sites_sway_doubtful_documents_as_far_as_they_are_known(spark):
-    sections = {"https://Good.org/news/1": 0.95, "spam.biz/ads?x=/y": 0.05, "mixed.net/wiki": 0.9, "mixed.net:80/tags": 0.1}
-    sections |= {"good.org/blog": 0.95, "spam.biz/pills": 0.05}
+    sections = {"https://Good.org/news/1": 0.95, "good.org/blog": 0.95, "spam.biz/ads?x=/y": 0.05}
+    sections |= {"spam.biz/pills": 0.05, "mixed.net/wiki": 0.9, "mixed.net:80/tags": 0.1}
     rows = [(1, url, share + 0.04 * (-1) ** number) for url, share in sections.items() for number in range(200)]
     rows += [(2, url, 0.5) for url in [*sections, "http://user@spam.biz/new", "tiny.io", "unseen.io"]]
     rows += [(1, "tiny.io", 0.05), (3, "spam.biz/ads", 0.9999)]

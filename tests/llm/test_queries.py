@@ -96,13 +96,14 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
     }
     benchmark.loc[len(benchmark)] = [999, planted[5008][-150:]]
     rows = [*docs.to_dict("records"), *({"doc_id": key, "text": text} for key, text in planted.items())]
-    pq.write_table(pa.Table.from_pylist([row | dict.fromkeys(CLASHING_NAMES[:-1], 1) for row in rows]), tmp_path / "documents.parquet")
+    rows = [row | dict.fromkeys(CLASHING_NAMES, 1) for row in rows]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     labels.to_parquet(tmp_path / "labels.parquet")
     benchmark.to_parquet(tmp_path / "benchmark.parquet", index=False)
 
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
     stages = [DataFolder(spark, tmp_path / "output")[name] for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(stage.columns == [*docs.columns, *CLASHING_NAMES[:-1]] for stage in stages)
+    assert all(stage.columns == [*docs.columns, *CLASHING_NAMES] for stage in stages)
     assert [[key for (key,) in tuples(stage.where("doc_id >= 5000"), "doc_id")] for stage in stages] == [
         [5000, 5001, 5005, 5006, 5007, 5008],
         [5000, 5001, 5007, 5008],

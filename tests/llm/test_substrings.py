@@ -67,4 +67,5 @@ def test_exactly_the_words_of_earlier_windows_are_removed(spark, window, piece_r
 def test_spacing_stays_and_an_id_counts_once(spark):
     texts = {1: "a b c a b c", 2: " x\n\na\tb  c\ny ", 3: "z"}
     docs = documents(spark, texts, (1, "a b c a b c"), (3, "a b c"), (None, "a b c"))
-    assert tuples(remove_repeated_passages(docs, 3), "doc_id", "text") == [(1, "a b c a b c"), (2, " x\n\ny "), (3, "z")]
+    kept = tuples(remove_repeated_passages(docs, 3), "doc_id", "text")
+    assert kept == [(1, "a b c a b c"), (2, " x\n\ny "), (3, "z")]

@@ -31,8 +31,9 @@ FOREIGN_RECORDS = [
 
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     large, small, huge = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n" * 1_300_000
-    pages = [(5, "http://a/", large), (2, "http://b/ x\r\nWARC-Type: revisit", large), (9, None, large), (9, None, large)]
-    pages += [(3, "", small), (4, "http://c/", small), (6, "http://d/", None), (7, "http://d/", ""), (8, "http://e/", huge)]
+    pages = [(5, "http://a/", large), (2, "http://b/ x\r\nWARC-Type: revisit", large), *[(9, None, large)] * 2]
+    pages += [(3, "", small), (4, "http://c/", small), (6, "http://d/", None), (7, "http://d/", "")]
+    pages += [(8, "http://e/", huge)]
     table = local_frame(spark, [*pages, (None, "http://f/", large)], "page_id long, url string, html string")
     archive = Archive(spark, str(tmp_path / "archive"))
     archive.add_parts(*warc.page_records(with_clashing_columns(table), datetime(2024, 5, 6, 7, 8, 9)))
@@ -40,9 +41,11 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
 
     index = warc.index_records(warc.read_warc(spark, str(tmp_path / "files")))
     payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
-    assert tuples(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == [
-        (key, len(payload), hashlib.sha256(payload).hexdigest(), *(("revisit", 2) if key in (5, 9) else ("response", None)))
-        for key, payload in sorted(payloads.items())
+    assert tuples(index, "page_id", "payload_bytes", "payload_digest") == [
+        (key, len(payload), hashlib.sha256(payload).hexdigest()) for key, payload in sorted(payloads.items())
+    ]
+    assert tuples(index, "page_id", "record_type", "refers_to") == [
+        (key, "revisit", 2) if key in (5, 9) else (key, "response", None) for key in sorted(payloads)
     ]
     assert {(2, "http://b/%20x%0D%0AWARC-Type:%20revisit"), (9, "urn:page:9")} < set(tuples(index, "page_id", "uri"))
     assert archive.table("payloads").count() == 3
@@ -66,7 +69,8 @@ def test_foreign_records_are_rebuilt_exactly_and_a_second_crawl_adds_no_payload(
     for name in ("first.warc", "second.warc.gz"):
         archive.add(warc.read_warc(spark, str(tmp_path / name)))
         assert archive.table("payloads").count() == 2
-    assert sorted(head + payload + b"\r\n\r\n" for head, payload in archive.records().collect()) == sorted(FOREIGN_RECORDS * 2)
+    rebuilt = [head + payload + b"\r\n\r\n" for head, payload in archive.records().collect()]
+    assert sorted(rebuilt) == sorted(FOREIGN_RECORDS * 2)
     revisits = warc.index_records(archive.records()).where("record_type = 'revisit'")
     assert tuples(revisits, "payload_bytes", "refers_to") == [(None, None)] * 2
 
@@ -74,7 +78,8 @@ def test_foreign_records_are_rebuilt_exactly_and_a_second_crawl_adds_no_payload(
 @pytest.mark.parametrize(("stored", "message"), [(b"wanted", "does not match"), (b"altered", "not in the archive")])
 def test_a_damaged_archive_is_noticed(spark, tmp_path, stored, message):
     pq.write_table(pa.table({"head": [b"head"], "digest": [hashlib.sha256(b"wanted").hexdigest()]}), tmp_path / "heads")
-    pq.write_table(pa.table({"digest": [hashlib.sha256(stored).hexdigest()], "payload": [b"altered"]}), tmp_path / "payloads")
+    payloads = pa.table({"digest": [hashlib.sha256(stored).hexdigest()], "payload": [b"altered"]})
+    pq.write_table(payloads, tmp_path / "payloads")
     with pytest.raises(Exception, match=message):
         Archive(spark, str(tmp_path)).records().collect()
 

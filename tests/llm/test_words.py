@@ -38,7 +38,7 @@ def test_hashed_shingle_sets_overlap_as_the_real_ones_do(texts, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("aab"), max_size=60).map(" ".join), min_size=1, max_size=5), st.integers(1, 13))
+@given(st.lists(st.text("ab", max_size=60).map(" ".join), min_size=1, max_size=5), st.integers(1, 13))
 def test_equal_windows_pick_the_same_gram(texts, window):
     words, picks = Words(encoded(texts), BETWEEN_SPACES), {}
     firsts, places, hashes = words.winnow(window)
@@ -53,9 +53,8 @@ def test_winnowing_keeps_about_two_grams_in_seven():
     assert 0.27 < len(set(places)) / 20_000 < 0.3
 
 
-def test_slices_are_small_unless_one_row_is_long(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 100)
+def test_slices_are_small_unless_one_row_is_long():
     texts = ["x" * 30] * 20 + ["y" * 999] + [None] * 5
-    slices = list(batches.slices_of(pa.array(texts)))
+    slices = list(batches.slices_of(pa.array(texts), 100))
     assert sum((piece.to_pylist() for piece in slices), []) == texts
     assert all(piece.nbytes <= 150 or len(piece) == 1 for piece in slices)
