@@ -46,9 +46,10 @@ def describe_discharges(tables: Tables, first_test_day: date) -> DataFrame:
     timeline = OrderedGroups.of(stays, ["patient_id"], STAY_ORDER).with_next(next_admission_date="admission_date")
     discharges = timeline.join(tables["patients"].select("patient_id", "age")).rows.dropna(subset="discharge_date")
 
-    terms = tables["diagnoses"].selectExpr("stay_id", "concat('icd_code_', icd_code) AS term", "0 AS orders")
-    terms = terms.union(tables["medications"].selectExpr("stay_id", "concat('medication_', lower(medication_name))", "1"))
-    terms = terms.groupBy("stay_id").agg(F.collect_set("term").alias("terms"), F.sum("orders").alias("medication_count"))
+    codes = tables["diagnoses"].selectExpr("stay_id", "concat('icd_code_', icd_code) AS term", "0 AS orders")
+    names = tables["medications"].selectExpr("stay_id", "concat('medication_', lower(medication_name))", "1")
+    per_stay = codes.union(names).groupBy("stay_id")
+    terms = per_stay.agg(F.collect_set("term").alias("terms"), F.sum("orders").alias("medication_count"))
     history = prior_history(stays, tables["comorbidities"]).drop("patient_id", "admission_date")
     is_recent = F.unix_date("discharge_date") + WINDOW_DAYS > last_day
     returned = returned_in_window(F.datediff("next_admission_date", "discharge_date")).cast("int")
@@ -81,7 +82,8 @@ class DischargeModel:
         spark, rows = training.sparkSession, training.count()
         vectors = PipelineModel(preparation).transform(training.repartition(task_count(spark, rows), "stay_id"))
         vectors = vectors.withMetadata("features", {"ml_attr": {"num_attrs": TERM_SLOTS + len(_NUMBERS)}})
-        vectors = materialize(vectors.selectExpr("features", "returned AS label", f"pmod(hash(stay_id), {FOLDS}) AS fold"))
+        fold = f"pmod(xxhash64(stay_id), {FOLDS}) AS fold"
+        vectors = materialize(vectors.selectExpr("features", "returned AS label", fold))
 
         def fit(penalty: float, fitted: DataFrame) -> LogisticRegressionModel:
             return LogisticRegression(regParam=penalty / rows, standardization=False, tol=1e-5).fit(fitted)
@@ -105,7 +107,8 @@ class DischargeModel:
         spark, model = training.sparkSession, self.pipeline.stages[-1]
         weights = model.coefficients.toArray()
         terms = training.selectExpr("explode(terms) AS feature_name").distinct()
-        alone = terms.selectExpr("*", "array(feature_name) AS terms", "60 AS age", *(f"0 AS {name}" for name in _COUNTS))
+        neutral = ["60 AS age", *(f"0 AS {name}" for name in _COUNTS)]
+        alone = terms.selectExpr("*", "array(feature_name) AS terms", *neutral)
         margin = vector_to_array(F.col("rawPrediction"))[1] - model.intercept
         numbers = local_frame(spark, zip(_NUMBERS, weights[TERM_SLOTS:].tolist()), "feature_name string, weight double")
         weighted = numbers.union(self.pipeline.transform(alone).select("feature_name", margin))
@@ -113,7 +116,7 @@ class DischargeModel:
 
 
 def predict_returns(tables: Tables, output: DataFolder, first_test_day: date) -> DataFrame:
-    """Fit on the discharges before ``first_test_day`` and score all. Without both outcomes to learn from, none is scored.
+    """Fit on the discharges before ``first_test_day`` and score all; with null if they lack one of the outcomes.
 
     ``output`` gets the model, the scores, the test metrics and ROC curve, and the most influential features.
     """

@@ -75,9 +75,11 @@ class Load:
         incoming, loaded_at = winning_lines(screened, spec), utc_now()
         if self.relink and spec is HOSPITAL_STAYS:
             table.widen(StructType([*spec.schema, *DERIVED_COLUMNS]))
-            merged = _relinked(merge(table.read(), incoming.drop(*DERIVED_COLUMNS.names), spec.key, loaded_at), loaded_at)
+            merged = merge(table.read(), incoming.drop(*DERIVED_COLUMNS.names), spec.key, loaded_at)
+            merged = _relinked(merged, loaded_at)
         else:
-            table.widen(StructType([*spec.schema, *(field for field in DERIVED_COLUMNS if field.name in incoming.columns)]))
+            brought = [field for field in DERIVED_COLUMNS if field.name in incoming.columns]
+            table.widen(StructType([*spec.schema, *brought]))
             merged = merge(table.read(), incoming, spec.key, loaded_at)
         rejected = rejected_lines(screened, spec)
         return commit_load(self.warehouse, spec.name, merged, rejected, self.lines.count, self.source_path)[0]

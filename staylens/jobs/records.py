@@ -55,7 +55,7 @@ class RecordLoad:
         except MissingColumnsError as error:
             return nothing_loaded(self.warehouse, spec.name, rows, error)
         table.widen(spec.schema)
-        values = [name for name in spec.schema.names if name in rows.columns and name not in ("created_at", "updated_at")]
+        values = [name for name in rows.drop("created_at", "updated_at").columns if name in spec.schema.names]
         screened = screen(rows, spec, self.warehouse, row_id=spec.key)
         accepted = latest_per_key(screened.where("reason IS NULL"), [spec.key], [*order, *values]).select(*values)
         merged = merge(table.read(), accepted, spec.key, self.loaded_at)
@@ -102,4 +102,5 @@ def run_record_load(
 ) -> DataFrame:
     """Load the newest delivery of each source that ``source_dir`` has, write the load report, and return the counts."""
     sources, load = DataFolder(spark, source_dir), RecordLoad(spark, warehouse_dir)
-    return report_loads(load.warehouse, source_dir, load.load_all({name: sources[name] for name in names if name in sources}))
+    counts = load.load_all({name: sources[name] for name in names if name in sources})
+    return report_loads(load.warehouse, source_dir, counts)

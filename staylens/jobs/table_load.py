@@ -69,8 +69,6 @@ def nothing_loaded(warehouse: DataFolder, name: str, lines: DataFrame, reason: E
 def report_loads(warehouse: DataFolder, source: str | None, loads: Sequence[LoadCounts]) -> DataFrame:
     """Write the JSON load report and return the counts of each table and their ``total``."""
     total = LoadCounts("total", *map(sum, zip([0] * 5, *(astuple(load)[1:] for load in loads))))
-    tables = [asdict(load) for load in loads]
-    warehouse.write_report(
-        LOAD_REPORT, {"source": source, "tables": tables, "table_count": len(loads), "rows_inserted": total.rows_inserted}
-    )
+    summary = {"source": source, "table_count": len(loads), "rows_inserted": total.rows_inserted}
+    warehouse.write_report(LOAD_REPORT, {**summary, "tables": [asdict(load) for load in loads]})
     return local_frame(warehouse.spark, map(astuple, [*loads, total]), _COUNTS_LAYOUT)

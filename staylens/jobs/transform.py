@@ -65,7 +65,8 @@ def run_transform(spark: SparkSession, raw_dir: str, processed_dir: str) -> Data
 
 def with_all_indicators(merged: DataFrame, encoders: Iterable[Encoder]) -> DataFrame:
     """Add the indicators of every wide column. A row may lack either source's id, so hot values are salted by both."""
-    rows = merged.withColumn("_salt", F.xxhash64(F.lit(0), *(name for name in merged.columns if name.startswith("row_id"))))
+    ids = [name for name in merged.columns if name.startswith("row_id")]
+    rows = merged.withColumn("_salt", F.xxhash64(F.lit(0), *ids))
     for encoder in encoders:
         wide = [name for name in encoder.wide_columns if f"{name}_indicator" not in rows.columns]
         rows = encoder.with_indicators(rows, wide, "_salt")

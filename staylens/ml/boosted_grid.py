@@ -6,7 +6,7 @@ recipe, and so ranks the settings as MLlib would; the winner is then fitted by M
 scored, whether or not it was among the fitting rows.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import TYPE_CHECKING
@@ -65,7 +65,8 @@ def _screen(training: TrainingSet, candidates: dict[int, "Boosting"]) -> DataFra
     values = vector_to_array(F.col("features")).alias("values")
     pieces = 1 + training.size() // len(folds) // SCORED_PER_TASK
     tasks = min(len(fits) * len(folds), 4 * training.spark.sparkContext.defaultParallelism)
-    copies = vectors.select(F.monotonically_increasing_id().alias("place"), "label", "fold", values).select("*", every_fit)
+    copies = vectors.select(F.monotonically_increasing_id().alias("place"), "label", "fold", values)
+    copies = copies.select("*", every_fit)
     copies = copies.withColumn("fold", F.explode(F.array_except(F.lit(folds), F.array("fold"))))
     trees = materialize(copies.repartition(tasks, "fit", "fold").groupBy("fit", "fold").applyInArrow(fit, _TREE))
 
@@ -74,7 +75,8 @@ def _screen(training: TrainingSet, candidates: dict[int, "Boosting"]) -> DataFra
         features.with_vector(training.rows).select("label", "fold", piece, values).select("*", every_fit),
         trees.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))),
     )
-    held_out, trees = (side.repartition(tasks * pieces, "fit", "fold", "piece").groupBy("fit", "fold", "piece") for side in sides)
+    keys = ["fit", "fold", "piece"]
+    held_out, trees = (side.repartition(tasks * pieces, *keys).groupBy(*keys) for side in sides)
     return held_out.cogroup(trees).applyInArrow(score, HELD_OUT_LAYOUT)
 
 
@@ -114,7 +116,7 @@ def _thresholds(column: np.ndarray, max_bins: int) -> np.ndarray:
 
 
 def _grow(
-    values: np.ndarray, entries: Iterable, splits: Iterable, amounts: np.ndarray, weights: np.ndarray, settings: "Boosting"
+    values: np.ndarray, entries: tuple, splits: tuple, amounts: np.ndarray, weights: np.ndarray, settings: "Boosting"
 ) -> tuple[np.ndarray, ...]:
     """One least-squares tree: the feature and threshold of each node, the mean of each leaf, and each row's leaf."""
     (row, split), (cuts, starts) = entries, splits
@@ -127,7 +129,8 @@ def _grow(
 
     for width in 2 ** np.arange(settings.max_depth):
         cell = node[row] * (len(cuts) + 1) + split + 1
-        (amount, right_amount), (weight, right_weight) = (total_and_right(each, cell, width) for each in (amounts, weights))
+        amount, right_amount = total_and_right(amounts, cell, width)
+        weight, right_weight = total_and_right(weights, cell, width)
         sizes = right_weight * (weight - right_weight)
         gain = (right_amount * weight - amount * right_weight) ** 2 / np.maximum(sizes * weight**2, 1)
         gain[np.minimum(right_weight, weight - right_weight) < settings.min_leaf_rows] = 0

@@ -31,7 +31,7 @@ class Boosting(TreeClassifier):
 
     @classmethod
     def held_out_scores(cls, training: TrainingSet, candidates: Sequence[Self]) -> DataFrame:
-        """One setting is validated by MLlib. A grid has too many trees for that; see :mod:`staylens.ml.boosted_grid`."""
+        """MLlib validates one setting. A grid has too many trees for that; see :mod:`staylens.ml.boosted_grid`."""
         if len(candidates) > 1:
             return screen_grid(training, candidates)
         (settings,) = candidates

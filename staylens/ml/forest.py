@@ -81,7 +81,7 @@ class Forest(TreeClassifier):
 
 @dataclass(frozen=True)
 class ForestScorer(TreeScorer):
-    """MLlib has no least size for a node that is split, so ``min_split_rows`` cuts its branches when rows are scored."""
+    """MLlib has no least size for a node that is split, so ``min_split_rows`` cuts branches when rows are scored."""
 
     model_type = RandomForestRegressionModel
     min_split_rows: int | None = None
@@ -138,7 +138,8 @@ def _leaf_shares(nodes: pa.Table, cuts: Sequence[Forest]) -> tuple[np.ndarray, l
         shares, level = nodes["prediction"].to_numpy().copy(), roots
         for depth in range(DEEPEST):
             parents = level[~is_leaf[level]]
-            level, parents = np.concatenate([side[parents] + root[parents] for side in (left, right)]), np.tile(parents, 2)
+            level = np.concatenate([side[parents] + root[parents] for side in (left, right)])
+            parents = np.tile(parents, 2)
             is_undone = (depth >= depth_limit) | (rows[parents] < min_split_rows)
             shares[level[is_undone]] = shares[parents[is_undone]]
         shares_of[depth_limit, min_split_rows] = shares[is_leaf]

@@ -59,7 +59,7 @@ class RadialKernel:
         return math.sqrt(2 / self.wave_count) * np.cos(angles)
 
     def _frequencies(self, features: Sequence[int]) -> np.ndarray:
-        draws = [np.random.default_rng([self.seed, feature + 1]).standard_normal(self.wave_count) for feature in features]
+        draws = [np.random.default_rng([self.seed, own + 1]).standard_normal(self.wave_count) for own in features]
         return math.sqrt(2 * self.gamma) * np.reshape(draws, (len(features), self.wave_count))
 
 
@@ -96,7 +96,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 
 def _with_margins(prepared: DataFrame, scorers: Sequence[LinearScorer]) -> DataFrame:
-    """Add ``margins``, one for each of the scorers, which share their kernel. Categories find their weights by a join."""
+    """Add ``margins``, one for each of the scorers, which share their kernel. Category weights are joined in."""
     spark, sizes, kernel = prepared.sparkSession, scorers[0].category_sizes, scorers[0].kernel
     weights = np.array([scorer.weights for scorer in scorers]).T
     rows = prepared.withColumn("_dense", kernel.waves(spark, sizes) if kernel else F.col("numbers"))
@@ -108,7 +108,8 @@ def _with_margins(prepared: DataFrame, scorers: Sequence[LinearScorer]) -> DataF
     margins = F.expr(f"transform(from_json('{dense}', 'array<array<double>>'), own -> {dot})")
     rows = rows.withColumn("_salt", F.xxhash64(*(f"`{name}`" for name in prepared.columns)))
     for place, size in enumerate(sizes):
-        own = pa.table({"_code": np.arange(size, dtype=np.int32), f"_weights_{place}": _lists(weights[start : start + size])})
+        codes, own_weights = np.arange(size, dtype=np.int32), _lists(weights[start : start + size])
+        own = pa.table({"_code": codes, f"_weights_{place}": own_weights})
         rows, own_bytes = rows.withColumn("_code", F.col("codes")[place]), own.nbytes + size * BYTES_PER_ENTRY
         rows = lookup_join(rows, spark.createDataFrame(own), ["_code"], "_salt", lookup_bytes=own_bytes)
         found = F.coalesce(f"_weights_{place}", F.array_repeat(F.lit(0.0), len(scorers)))

@@ -2,6 +2,7 @@
 
 import posixpath
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,8 @@ class RiskModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write to a new folder. ``model.json`` comes last, so a half-saved model cannot be loaded."""
         kind = next(kind for kind, scorer in _SCORERS.items() if isinstance(self.scorer, scorer))
-        preparation = posixpath.join(folder, "preparation")
-        scorer, _ = in_parallel(spark, [lambda: self.scorer.save(spark, folder), lambda: self.preparation.save(preparation)])
+        save_preparation = partial(self.preparation.save, posixpath.join(folder, "preparation"))
+        scorer, _ = in_parallel(spark, [partial(self.scorer.save, spark, folder), save_preparation])
         files.write_json(spark, posixpath.join(folder, "model.json"), {"kind": kind, "scorer": scorer})
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def with_numbers(rows: DataFrame, profile: Profile) -> DataFrame:
 
 def indicators_set(number_count: int, category_sizes: Sequence[int]) -> Column:
     """The feature numbers of the indicators that a prepared row sets, in ascending order."""
-    starts = accumulate(category_sizes, initial=number_count)
-    terms = [f"{start} + nullif(codes[{place}], {size})" for place, (size, start) in enumerate(zip(category_sizes, starts))]
+    starts = list(accumulate(category_sizes, initial=number_count))
+    terms = [f"{starts[place]} + nullif(codes[{place}], {size})" for place, size in enumerate(category_sizes)]
     return F.expr(f"array_compact(CAST(array({', '.join(terms)}) AS array<int>))")
 
 

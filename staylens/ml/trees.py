@@ -31,9 +31,11 @@ class TreeFeatures:
     def with_vector(self, prepared: DataFrame) -> DataFrame:
         """Add MLlib's ``features``."""
         kept = F.from_json(F.lit(str(list(self.indicators))), "array<int>")
-        places = F.transform(indicators_set(self.number_count, self.category_sizes), lambda own: F.array_position(kept, own))
-        positions = F.transform(F.array_remove(places, 0), lambda place: place + (self.number_count - 1))
-        return prepared.select("*", feature_vector(self.number_count, positions, self.number_count + len(self.indicators)))
+        all_set = indicators_set(self.number_count, self.category_sizes)
+        places = F.array_remove(F.transform(all_set, lambda feature: F.array_position(kept, feature)), 0)
+        positions = F.transform(places, lambda place: place + (self.number_count - 1))
+        size = self.number_count + len(self.indicators)
+        return prepared.select("*", feature_vector(self.number_count, positions, size))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -93,7 +95,8 @@ class TreeScorer(Scorer):
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.model.write().session(spark).save(posixpath.join(folder, "trees"))
-        return {name: value for name, value in vars(self).items() if name != "model"} | {"features": vars(self.features)}
+        fields = {name: value for name, value in vars(self).items() if name != "model"}
+        return fields | {"features": vars(self.features)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: Mapping) -> Self:

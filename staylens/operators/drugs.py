@@ -80,8 +80,10 @@ def score_ratings(ratings: DataFrame) -> DataFrame:
 def typed_ratings(ratings: DataFrame) -> DataFrame:
     """Repaired ratings in the stored table's types, rounded half away from zero. A number that does not fit is null."""
     repaired = repair_ratings(ratings).withColumn("reviews", F.round("reviews"))
-    numbers = {stored: F.col(name).try_cast(DRUG_RATINGS.schema[stored].dataType) for name, stored in STORED_NUMBERS.items()}
-    return repaired.withColumns({**numbers, "additional_info": F.col("information")}).select(*DRUG_RATINGS.schema.names[:-2])
+    stored = DRUG_RATINGS.schema
+    numbers = {new: F.col(name).try_cast(stored[new].dataType) for name, new in STORED_NUMBERS.items()}
+    typed = repaired.withColumns({**numbers, "additional_info": F.col("information")})
+    return typed.select(*(name for name in stored.names if name in typed.columns))
 
 
 def medication_substances(medications: DataFrame) -> DataFrame:

@@ -111,9 +111,9 @@ def drug_scores_per_stay(tables: Tables) -> DataFrame:
     Once scored ratings have been loaded, those count, linked by generic name. Until then, delivered links to the raw
     ratings do.
     """
-    totals = [F.expr(f"{total}(double({name})) AS {name}_{total}") for name in REPORTED_SCORES for total in ("sum", "count")]
+    totals = [F.expr(f"{how}(double({name})) AS {name}_{how}") for name in REPORTED_SCORES for how in ("sum", "count")]
     if all(spec.name in tables and not tables[spec.name].isEmpty() for spec in (DRUG_RATINGS, MEDICATION_SUBSTANCES)):
-        ratings = tables[DRUG_RATINGS.name].withColumnsRenamed({stored: name for name, stored in STORED_NUMBERS.items()})
+        ratings = tables[DRUG_RATINGS.name].withColumnsRenamed({new: name for name, new in STORED_NUMBERS.items()})
         per_name = ratings.groupBy("generic_name").agg(*totals)
         rated = measured_join(tables[MEDICATION_SUBSTANCES.name], per_name, ["generic_name"], "medication_id", "inner")
     else:

@@ -75,7 +75,8 @@ def load_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_drug_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed table of scored drug ratings after the load, with how many medications and stays link to each."""
-    data, load = DataFolder(spark, data_dir), RecordLoad(spark, output_folder(spark, output_dir, "load").child("warehouse"))
+    data = DataFolder(spark, data_dir)
+    load = RecordLoad(spark, output_folder(spark, output_dir, "load").child("warehouse"))
     counts, warehouse = load.load_drug_ratings(data["drug_performance"]), load.warehouse
     load.link_medications(data["medications"])
     report_loads(warehouse, data_dir, [counts])

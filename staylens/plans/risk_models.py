@@ -30,7 +30,9 @@ ADMISSION_NUMBERS = ("age", "length_of_stay", "age_los_interaction", "billing_am
 ADMISSION_CATEGORIES = ("gender", "race", "socioeconomic_status", "insurance", "medical_condition", "admission_type")
 
 _IS_HIGH = f"probability > {THRESHOLD}D"
-_SCORED_VISITS = "row_id long, readmitted int, split string, neighbor_ids array<long>, probability double, prediction int"
+_SCORED_VISITS = (
+    "row_id long, readmitted int, split string, neighbor_ids array<long>, probability double, prediction int"
+)
 
 
 def visit_experiment(spark: SparkSession, data_dir: str) -> Experiment:

@@ -36,7 +36,7 @@ def logistic_optimum(features: np.ndarray, labels: np.ndarray, inverse_strength:
     return weights[:-1], weights[-1]
 
 
-def sparse_logistic_optimum(features: np.ndarray, labels: np.ndarray, inverse_strength: float) -> tuple[np.ndarray, float]:
+def sparse_logistic_optimum(features: np.ndarray, labels: np.ndarray, inverse_strength: float) -> tuple:
     """Weights and intercept under an L1 penalty, by gradient steps that each end in shrinking."""
     design = np.column_stack([features, np.ones(len(features))])
     step = 4 / np.linalg.norm(design, 2) ** 2

@@ -42,7 +42,7 @@ def ward_dir(tmp_path_factory) -> str:
         diagnoses=rows,
         patients=rows[0:5:2],
         raw_admissions=[row | {name: str(row[name]) for name in ("admission_date", "discharge_date")} for row in rows],
-        medications=[{"medication_id": name, "stay_id": "a2", "medication_name": name} for name in ("Calmex", "CALMEX")],
+        medications=[{"medication_id": own, "stay_id": "a2", "medication_name": own} for own in ("Calmex", "CALMEX")],
         comorbidities=[],
     )
 
@@ -54,7 +54,8 @@ def test_returns_count_for_the_discharge_before_them_once_it_has_been_observed(s
 
 
 def test_the_curve_lets_discharges_go_when_their_observation_ends(spark, ward_dir):
-    curve = follow_up.time_to_return_curve(spark, ward_dir, ["unknown"]).selectExpr("day", "at_risk", "round(returned_percent, 6)")
+    curve = follow_up.time_to_return_curve(spark, ward_dir, ["unknown"])
+    curve = curve.selectExpr("day", "at_risk", "round(returned_percent, 6)")
     assert tuples(curve) == [(0, 5, 0), (10, 4, 25), (30, 3, 50), (60, 2, 50), (86, 1, 50)]
 
 
@@ -89,5 +90,6 @@ def test_the_discharge_model_holds_on_later_stays_and_scores_alike_once_saved(sp
     assert output["feature_rankings"].where("feature_name LIKE 'icd_code_%'").count() > 0
 
     (saved,) = tmp_path.glob("models/discharge/*")
-    again = DischargeModel(PipelineModel.load(str(saved))).score(describe_discharges(DataFolder(spark, medium_dir), day(0)))
+    discharges = describe_discharges(DataFolder(spark, medium_dir), day(0))
+    again = DischargeModel(PipelineModel.load(str(saved))).score(discharges)
     assert_same_table(again.select(*scores.columns).toArrow(), scores.toArrow())

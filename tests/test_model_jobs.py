@@ -104,7 +104,7 @@ def test_tuning_lists_the_whole_grid_and_saves_the_refitted_winner(spark, medium
     assert RiskModel.load(spark, str(path)).scorer.model.trees[0].depth == best.max_depth
 
 
-def test_every_training_query_scores_each_labelled_visit_and_gives_no_rows_for_none(spark, awkward_dir, empty_dir, few_trees):
+def test_training_queries_score_each_labelled_visit_and_give_no_rows_for_none(spark, awkward_dir, empty_dir, few_trees):
     queries = [getattr(risk_models, f"train_{name}") for name in CLASSIFIERS if name != "nearest_neighbors"]
     labelled = run_sql(awkward_dir, "SELECT row_id FROM raw_readmissions WHERE readmitted IN (0, 1) ORDER BY 1")
 

@@ -31,14 +31,15 @@ def test_two_monthly_runs_link_stays_across_runs_and_fill_every_table(spark, tmp
         medications=[dict(zip(("medication_id", "stay_id", "medication_name"), order)) for order in orders],
         stay_procedures=[{"procedure_id": "X", "stay_id": "S3", "procedure_code": "x"}],
         comorbidities=[{"comorbidity_id": "C", "patient_id": "P", "condition_name": "c"}],
-        lab_test_results=[{"test_id": "T", "patient_id": "P", "stay_id": "S3", "test_name": "A1C", "test_result": "low"}],
-        drug_performance=[dict(zip(("drug_id", "drug_name", "effective", "satisfaction"), rating)) for rating in ratings],
+        lab_test_results=[dict(test_id="T", patient_id="P", stay_id="S3", test_name="A1C", test_result="low")],
+        drug_performance=[dict(zip(("drug_id", "drug_name", "effective", "satisfaction"), row)) for row in ratings],
     )
     run_etl(spark, write_tables(tmp_path / "january", raw_admissions=january), str(tmp_path))
     run_etl(spark, february, str(tmp_path))
 
     warehouse = DataFolder(spark, tmp_path / "warehouse")
-    links = tuples(views.stored_stays(warehouse), "stay_id", "is_readmission", "previous_stay_id", "days_since_last_discharge")
+    stays = views.stored_stays(warehouse)
+    links = tuples(stays, "stay_id", "is_readmission", "previous_stay_id", "days_since_last_discharge")
     assert links == [("S1", True, "S4", 15), ("S2", False, None, None), ("S3", True, "S1", 9), ("S4", True, "S2", 213)]
     assert views.stay_detail(warehouse).where("stay_id = 'S3'").first()[-7:] == (1, 3, 1, None, "low", 110 / 3, 50)
     pairs = drugs.rating_links(warehouse[MEDICATION_SUBSTANCES.name], warehouse[DRUG_RATINGS.name])
@@ -59,12 +60,14 @@ def test_a_facility_is_stamped_only_when_its_figures_change(spark, tmp_path):
             for key, rate in rates.items()
         ]
         answer = {"response_id": year, "status_code": 200, "payload": json.dumps({"results": results})}
-        RecordLoad(spark, str(tmp_path), datetime(year, 1, 1)).load_facilities(table_of(spark, "facility_responses", [answer]))
+        load = RecordLoad(spark, str(tmp_path), loaded_at=datetime(year, 1, 1))
+        load.load_facilities(table_of(spark, "facility_responses", [answer]))
 
     fetch(2023, absent="0.1", emptied="0.2", same="0.3")
     fetch(2024, emptied=None, new="0.4", same="0.30")
     stored = DataFolder(spark, tmp_path)["facilities"]
-    assert tuples(stored.selectExpr("facility_id", "expected_readmission_rate", "year(created_at)", "year(updated_at)")) == [
+    stored = stored.selectExpr("facility_id", "expected_readmission_rate", "year(created_at)", "year(updated_at)")
+    assert tuples(stored) == [
         ("absent", Decimal("0.1"), 2023, 2023),
         ("emptied", None, 2023, 2024),
         ("new", Decimal("0.4"), 2024, 2024),
@@ -79,7 +82,8 @@ def test_a_delivery_without_a_required_column_is_refused_whole(spark, tmp_path):
 
 
 def test_lab_results_are_flagged_by_grade_or_readable_range(spark):
-    cases = [("3.5", "3.5-5", "N"), (" 5.0", "3.5 - 5", "N"), ("-1", "0-5", "L"), ("10", "3.5-5", "H"), ("4", "5-3", None)]
+    cases = [("3.5", "3.5-5", "N"), (" 5.0", "3.5 - 5", "N"), ("-1", "0-5", "L"), ("10", "3.5-5", "H")]
+    cases += [("4", "5-3", None)]
     cases += [("199.9", "<200", "N"), ("200", "< 200", "H"), ("0", "-1-5", None), ("4", ">3", None), ("4", None, None)]
     cases += [("very high", None, "H"), ("low", "1-2", "L"), ("Normal", "1-2", None), ("1e0", "1-2", None)]
     tests = local_frame(spark, cases, "result string, normal_range string, expected string")
