@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Sorted names of the folder's entries that start with ``prefix``; none if the folder is missing."""
     system, location = _resolve(spark, folder)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.operators.episodes import STAY_ORDER, TIMELINE_COLUMNS, relink, returned_in_window, timeline_tails
-from staylens.operators.skew import measured_join
 from staylens.operators.upsert import latest_per_key
 from staylens.runtime import materialize
 from staylens.sources.schemas import DATE, HOSPITAL_STAYS, INT, LONG, TEXT, TableSpec, layout
@@ -56,8 +55,7 @@ class ReadmissionAlerts(StreamJob):
     def _as_first_reported(self, stays: DataFrame) -> DataFrame:
         """Each stay of the batch once. As all versions of a stay share its place, tails can be cut before folding."""
         latest = latest_per_key(stays.select(*TIMELINE_COLUMNS, "updated_at"), ["stay_id"], ["updated_at"])
-        keys = stays.select("stay_id").distinct()
-        stored = self.links.read(lambda rows: measured_join(rows, keys, ["stay_id"], "batch_id", "left_semi"))
+        stored = self.links.look_up(stays)
         compared = latest.join(stored.select("stay_id", F.struct("*").alias("stored")), "stay_id", "left")
         place = [F.coalesce(f"stored.{name}", name).alias(name) for name in ("patient_id", "admission_date")]
         return materialize(compared.select("stay_id", *place, "discharge_date"))

@@ -3,12 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylens.functions.columns import conform
+from staylens.operators.skew import measured_join
+from staylens.sources import files
 from staylens.sources.folder import DataFolder
 from staylens.sources.schemas import TableSpec
 
-# The changes are folded into the stored rows once the table has more data folders than this.
+# The newest changes are folded together once the table has more data folders than this.
 MAX_FOLDERS = 16
 
 
@@ -16,6 +19,7 @@ class BatchTable:
     """Each batch writes only its own changes, and ``fold`` reduces all rows of a key to the current one on reading.
 
     A batch's id is committed together with its rows, so a batch that is replayed after a failure adds nothing.
+    Files are sorted by the table's key, so a lookup skips those that lie outside the range of its keys.
     """
 
     def __init__(
@@ -27,7 +31,7 @@ class BatchTable:
     ):
         self.table = state.create_table(spec, existing)
         self.table.widen(spec.schema)
-        self.schema = spec.schema
+        self.schema, self.key = spec.schema, spec.key
         self.fold = fold
 
     def has(self, batch_id: int) -> bool:
@@ -36,11 +40,30 @@ class BatchTable:
     def add(self, batch_id: int, changes: DataFrame) -> None:
         if self.has(batch_id):
             return
-        self.table.append(changes, {"batch_id": batch_id})
+        self.table.append(changes.sortWithinPartitions(self.key), {"batch_id": batch_id})
         if len(self.table.current().folders) > MAX_FOLDERS:
-            self.table.replace(self.read(), {"batch_id": batch_id})
+            self._compact()
 
     def read(self, of_some_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. Narrowing them by key first spares shuffling the rest of the table."""
         rows = self.table.read()
         return conform(self.fold(of_some_keys(rows) if of_some_keys else rows), self.schema)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows for the keys that occur in ``rows``."""
+        keys = rows.select(self.key).distinct()
+        in_range = F.col(self.key).between(*map(F.lit, keys.agg(F.min(self.key), F.max(self.key)).first()))
+        return self.read(lambda stored: measured_join(stored.where(in_range), keys, [self.key], self.key, "left_semi"))
+
+    def _compact(self) -> None:
+        """Fold the newest folders, taking in an older one only once they outweigh it.
+
+        A row is thus rewritten about as often as the table doubles, however many batches follow it.
+        """
+        table, version = self.table, self.table.current()
+        paths = list(map(table.location_of, version.folders))
+        sizes, first = [files.size(table.spark, path) for path in paths], len(paths) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folded = conform(self.fold(table.spark.read.schema(version.schema).parquet(*paths[first:])), self.schema)
+        table.commit(version.schema, [*version.folders[:first], table.stage(folded.orderBy(self.key))], version.note)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.functions.parsing import strict_timestamp
-from staylens.operators.skew import measured_join
 from staylens.operators.upsert import latest_per_key
 from staylens.runtime import materialize
 from staylens.sources.schemas import DATE, FLAG, LONG, RAW_ADMISSIONS, TEXT, TableSpec, layout
@@ -49,8 +48,7 @@ class DailyAdmissions(StreamJob):
         reports = lines.withColumns({"admission_day": day, "is_late": is_late}).select(*FIRST_REPORTS.schema.names)
         arrived = _first_per_stay(reports.dropna(subset=["stay_id", "admission_day"]))
 
-        keys = lines.select("stay_id").distinct()
-        counted = self.first_reports.read(lambda rows: measured_join(rows, keys, ["stay_id"], "row_id", "left_semi"))
+        counted = self.first_reports.look_up(lines)
         compared = arrived.join(counted.select("stay_id", F.struct("*").alias("counted")), "stay_id", "left")
         firsts = materialize(compared.where("counted IS NULL OR row_id < counted.row_id"))
 

@@ -1,5 +1,6 @@
 """A folder of arriving files, and the part that all streaming jobs share."""
 
+import posixpath
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -26,12 +27,13 @@ class Feed:
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The arriving rows in the declared layout.
 
-        CSV columns are matched by the header of the files that are there at the start, or else must be the declared
-        ones. A file with another header stops the stream rather than being misread.
+        CSV columns are matched by the header of the folder's first file by name; if it has none yet, they must be the
+        declared ones. A file with another header stops the stream rather than being misread.
         """
         options, found = read_options(self.file_format, deliveries_have_line_breaks(spark)), spec.schema
-        if self.file_format == "csv" and any(name[0] not in "._" for name in files.list_names(spark, self.folder)):
-            found = spark.read.options(**options).csv(self.folder).schema or found
+        names = files.list_names(spark, self.folder) if self.file_format == "csv" else []
+        if first := next((name for name in names if not name.startswith((".", "_"))), None):
+            found = spark.read.options(**options).csv(posixpath.join(self.folder, first)).schema or found
         declared = [declared_field(column, spec) for column in found]
         typed = StructType([StructField(name, column.dataType) for name, column in zip(found.names, declared)])
         reader = spark.readStream.options(**options, enforceSchema=False, maxFilesPerTrigger=self.files_per_batch)

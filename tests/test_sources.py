@@ -11,9 +11,10 @@ from staylens.jobs.migrate import run_migration
 from staylens.runtime import local_frame
 from staylens.sources import files
 from staylens.sources.folder import DataFolder, newest_delivery
+from staylens.sources.formats import LINE_BREAKS_SETTING, read_files
 from staylens.sources.schemas import INT, PATIENTS, STORED_TABLES, TEXT, layout
 from staylens.sources.versioned import merged_layout
-from tests.support import assert_same_table, table_of, tuples, write_table
+from tests.support import assert_same_table, setting, table_of, tuples, write_table
 
 # Text that is made up to trip CSV readers.
 TRAPS = [None, "", " ", '"', '""', '"a', 'a"', "a,b", "\\", '\\"', "a\\", "\n", "\r", "\r\n", "a\n", "#x"]
@@ -123,6 +124,16 @@ def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
         assert (table.current().number, table.current().note) == (number, {"written": number})
 
 
+def test_a_file_without_line_breaks_is_read_by_many_tasks_and_lands_in_order(spark, tmp_path):
+    path = tmp_path / "raw_readmissions.csv"
+    path.write_text("age\n" + "".join(f"{age}\n" for age in range(3000)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4000"), setting(spark, LINE_BREAKS_SETTING, "false"):
+        assert [read_files(spark, str(path), line_breaks=own).rdd.getNumPartitions() for own in (True, False)] == [1, 4]
+        run_extract(spark, str(tmp_path), str(tmp_path / "raw"))
+    landed = tuples(DataFolder(spark, tmp_path / "raw")["raw_readmissions"], "row_id", "age")
+    assert [age for _, age in landed] == list(range(3000))
+
+
 def test_migration_widens_in_place_and_only_once(spark, tmp_path):
     warehouse = DataFolder(spark, tmp_path)
     table = warehouse.table("patients")

@@ -18,7 +18,7 @@ from staylens.streaming.feed import Feed
 from staylens.streaming.patients import PatientUpserts
 from staylens.streaming.risk_scores import RiskScores
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_table, pieces_of, table_of, tuples, write_table
+from tests.support import assert_matches_sql, assert_same_table, physical_plan, pieces_of, table_of, tuples, write_table
 
 
 def run_in_two_sittings(new_job, table: str, folder):
@@ -98,6 +98,22 @@ def test_each_stay_counts_once_even_if_a_batch_fails_halfway(spark, tmp_path, mo
     assert tuples(job.result()) == [(date(2024, 1, 1), None, 1, 1), (date(2024, 1, 2), None, 1, 0)]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_the_bulk_of_the_state(spark, tmp_path, monkeypatch):
+    def reports(first: int, stop: int):
+        return spark.range(first, stop, numPartitions=1).selectExpr("lpad(id, 6, '0') AS stay_id", "id AS row_id")
+
+    monkeypatch.setattr(batch_table, "MAX_FOLDERS", 2)
+    state = DailyAdmissions(spark, str(tmp_path)).first_reports
+    state.add(0, reports(0, 50_000))
+    (bulk,) = state.table.current().folders
+    for batch_id in (1, 2, 3):
+        state.add(batch_id, reports(50_000, 50_000 + batch_id))
+    assert state.table.current().folders[:-1] == (bulk,) and state.table.read().count() == 50_003 and state.has(3)
+    found = state.look_up(reports(50_001, 50_009))
+    assert tuples(found, "row_id") == [(50_001,), (50_002,)]
+    assert "GreaterThanOrEqual(stay_id,050001)" in physical_plan(found)
+
+
 def test_a_feed_can_be_csv(spark, tmp_path):
     lines = table_of(spark, "raw_admissions", [{"row_id": 1, "stay_id": "a\nb", "admission_date": "2024-01-01"}])
     incoming = DataFolder(spark, tmp_path).write_snapshot("incoming", lines, "csv")
