@@ -79,7 +79,8 @@ def render(
         F.when(F.col("role") == trained_role, F.length(opening)).alias("unscored"),
         F.concat(opening, "text", F.lit(template.after_text)).alias("text"),
     )
-    placed = rendered.withColumn(
+    # Spark would otherwise accept an earlier partitioning by conversation, and keep all its parts in one task.
+    placed = rendered.repartition("conv_id", "part").withColumn(
         "stop", F.sum(F.length("text")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
     )
     span = F.expr("if(unscored IS NULL, NULL, named_struct('start', stop - length(text) + unscored, 'stop', stop))")

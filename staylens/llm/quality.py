@@ -33,7 +33,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 25_00
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
     texts = docs.select("doc_id", "text")
     examples = lookup_join(texts, chosen, ["doc_id"], "text", "inner", lookup_bytes=max_fit_rows * BYTES_PER_ENTRY)
-    return TextClassifier.fit(materialize(examples), ["junk", "toxic"])
+    return TextClassifier.fit(materialize(examples.hint("rebalance", "doc_id")), ["junk", "toxic"])
 
 
 def score_quality(

@@ -83,7 +83,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the words that stay."""
     cut = remove_repeated_passages(DataFolder(spark, data_dir)["documents"], window=13)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

@@ -2,7 +2,7 @@
 
 All vectors are dealt to shards of bounded size, those of similar length together, and the queries to blocks. Each
 block meets each shard in one task, which indexes the shard, verifies the vectors that collide often enough, and passes
-on its best few. Nothing is broadcast or fitted, and copies of one vector spread like any others.
+on its best few. No vector is broadcast, nothing is fitted, and copies of one vector spread like any others.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.collisions import CollisionIndex
+from staylens.operators.skew import measured_join
 from staylens.runtime import materialize, ship_package
 
 # The longest vector of a shard is at most this many times as long as the shortest.
@@ -74,10 +75,10 @@ def _search(vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int,
     blocks = max(math.ceil(queries.count() / shard_rows), 1)
     tiles = blocks * (classes.agg(F.sum("shards")).first()[0] or 1)
 
-    shards = vectors.join(classes, _CLASS).selectExpr(
+    shards = measured_join(vectors, classes, _CLASS, "vec_id", "inner").selectExpr(
         "*", "pmod(xxhash64(vec_id), shards) AS shard", f"explode(sequence(0L, {blocks - 1}L)) AS block"
     )
-    visitors = queries.join(classes, "dimensions").selectExpr(
+    visitors = measured_join(queries, classes, ["dimensions"], "vec_id", "inner").selectExpr(
         "*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64(vec_id), {blocks}L) AS block"
     )
     # Tiles are small but slow, so a fixed partition count keeps adaptive execution from merging them.
