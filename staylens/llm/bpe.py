@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import bounds_of
-from staylens.llm.batches import slices_of
+from staylens.llm.batches import Columns, map_slices, slices_of
 from staylens.runtime import ship_package
 
 # The usual pattern that cuts a text into the pieces which byte-level BPE encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 2**18
+MEMO_ENTRIES = 2**19
 LONGEST_MEMOISED_PIECE = 64
 TOKEN_ID = np.dtype("<i4")
 
@@ -151,7 +151,8 @@ def encode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", ids: str =
         encoded = [shared.value.encode((raw.as_py() or b"").decode(errors="replace")) for raw in texts]
         return pa.array(encoded, pa.list_(pa.int32()))
 
-    return rows.withColumn(ids, token_ids(F.col(text).cast("binary")))
+    # Spark would otherwise repeat the encoding inside every other Python function that takes the ids.
+    return rows.withColumn(ids, token_ids.asNondeterministic()(F.col(text).cast("binary")))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -169,6 +170,26 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids", decoded: str
     return rows.withColumn(decoded, token_bytes(ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, for jobs that verify the tokens which they write.
+
+    Every row gives its ``doc_id``, the ``ids``, the same as little-endian 32-bit ``packed_ids``, the ``decoded`` bytes,
+    and ``decodes_exactly``, which is false only for invalid UTF-8. Null text is empty; other columns are ignored.
+    """
+    shared = _share(docs, tokenizer)
+
+    def there_and_back(rows: pa.RecordBatch) -> Columns:
+        texts = rows["text"].fill_null(b"")
+        encoded = [shared.value.encode(raw.decode(errors="replace")) for raw in texts.to_pylist()]
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        decoded = shared.value.decode(ids)
+        return rows["doc_id"], ids, [own.tobytes() for own in encoded], decoded, pc.equal(decoded, texts)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    layout = "doc_id long, ids array<int>, packed_ids binary, decoded binary, decodes_exactly boolean"
+    return map_slices(texts, there_and_back, layout)
+
+
 def _share(rows: DataFrame, tokenizer: Tokenizer) -> Broadcast:
     """A worker keeps a broadcast value from task to task, and with it the memos."""
     ship_package(rows.sparkSession)

@@ -1,10 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with digests that let two runs be compared."""
 
-import hashlib
 import os
 import posixpath
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +47,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and of the decoded bytes."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    tokenizer = load_tokenizer(spark, ranks_path)
-    encoded = bpe.encode(DataFolder(spark, data_dir)["documents"].select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(DataFolder(spark, data_dir)["documents"], load_tokenizer(spark, ranks_path)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from staylens.llm import bpe
 from staylens.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -57,6 +57,13 @@ def test_tables_round_trip_with_odd_rows(spark, encoders):
     for row in result:
         assert (row.ids, row.decoded) == (theirs.encode_ordinary(row.text or ""), (row.text or "").encode())
         assert row["a.b"] == "clash"
+    in_one_pass = bpe.round_trip(docs, ours).select("doc_id", "ids", "decoded", "decodes_exactly").collect()
+    assert in_one_pass == [(row.doc_id, row.ids, row.decoded, True) for row in result]
+
+
+def test_a_text_is_encoded_once_however_its_ids_are_used(spark):
+    tokenizer = bpe.Tokenizer(SINGLE_BYTES)
+    assert physical_plan(bpe.decode(bpe.encode(documents(spark, {1: "a"}), tokenizer), tokenizer)).count("token_ids(") == 1
 
 
 def test_broken_bytes_are_replaced_and_unknown_ids_give_null(spark):
