@@ -52,10 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, token ``ids`` and ``n_tokens``, and whether the ids decode to its text. Null is empty."""
-    tokenizer = load_tokenizer(spark)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = binary(coalesce(text, '')) AS decodes_exactly"
-    )
+    encoded = bpe.round_trip(docs, load_tokenizer(spark))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decodes_exactly")
 
 
 STAGES = [
