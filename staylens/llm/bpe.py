@@ -53,7 +53,7 @@ class _Memo(dict):
 
 
 class Tokenizer:
-    """Encodes and decodes by ``ranks``, without special tokens. Bytes are held as the Latin-1 letters of their values."""
+    """Encodes and decodes by ``ranks``, without special tokens. Bytes are held as Latin-1 letters."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):

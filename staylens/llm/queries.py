@@ -18,11 +18,16 @@ from staylens.llm.vector_search import nearest_neighbors
 from staylens.plans.folders import output_folder
 from staylens.runtime import releasing_shuffles
 from staylens.sources import files
-from staylens.sources.folder import DataFolder, utc_now
+from staylens.sources.folder import utc_now
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``<name>.parquet`` in the data folder, with its columns as they are."""
+    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+
+
 def load_tokenizer(spark: SparkSession, ranks_path: str | None = None) -> bpe.Tokenizer:
     """The tokenizer of a rank file; by default the multilingual one in the local folder that TOKENIZER_DIR names."""
     path = ranks_path or posixpath.join(f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}", RANK_FILE)
@@ -40,14 +45,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = output_folder(spark, output_dir, "warc")
     archive = Archive(spark, output.child("archive"))
     with releasing_shuffles(spark):
-        archive.add_parts(*warc.page_records(DataFolder(spark, data_dir)["pages"], captured_at=utc_now()))
+        archive.add_parts(*warc.page_records(read_table(spark, data_dir, "pages"), captured_at=utc_now()))
         warc.write_warc(archive.records(), output.child("warc"))
     return warc.index_records(warc.read_warc(spark, output.child("warc"))).drop("record_id", "uri")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and of the decoded bytes."""
-    return bpe.round_trip(DataFolder(spark, data_dir)["documents"], load_tokenizer(spark, ranks_path)).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), load_tokenizer(spark, ranks_path)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -57,31 +62,30 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality and toxicity of every document, learned from the labels, and whether to keep it."""
-    tables = DataFolder(spark, data_dir)
-    return judge_documents(tables["documents"], tables["labels"])
+    return judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered as ChatML with the spans to train on."""
-    return format_chats(DataFolder(spark, data_dir)["conversations"])
+    return format_chats(read_table(spark, data_dir, "conversations"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked at a similarity of 0.85 over four-word shingles."""
-    return JaccardJoin(DataFolder(spark, data_dir)["documents"], shingle_words=4, threshold=0.85).components()
+    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats of earlier ones, and a digest of the words that stay."""
-    cut = remove_repeated_passages(DataFolder(spark, data_dir)["documents"], window=13)
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
-    tables = DataFolder(spark, data_dir)
-    return find_contamination(tables["documents"], tables["benchmark"], window=10).selectExpr(
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark, window=10).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -93,18 +97,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    return scan_licenses(DataFolder(spark, data_dir)["documents"])
+    return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
-    embeddings = DataFolder(spark, data_dir)["embeddings"]
+    embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbors(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter marked as held out."""
-    docs = DataFolder(spark, data_dir)["documents"]
+    docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labelled = LanguageModel.fit(docs.where(~held_out)).identify(docs)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")

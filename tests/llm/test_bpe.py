@@ -18,7 +18,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def both_encoders(ranks: dict[bytes, int]) -> tuple[bpe.Tokenizer, tiktoken.Encoding]:
-    return bpe.Tokenizer(ranks), tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merge_loop = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return bpe.Tokenizer(ranks), merge_loop
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
@@ -63,7 +64,8 @@ def test_tables_round_trip_with_odd_rows(spark, encoders):
 
 def test_a_text_is_encoded_once_however_its_ids_are_used(spark):
     tokenizer = bpe.Tokenizer(SINGLE_BYTES)
-    assert physical_plan(bpe.decode(bpe.encode(documents(spark, {1: "a"}), tokenizer), tokenizer)).count("token_ids(") == 1
+    decoded = bpe.decode(bpe.encode(documents(spark, {1: "a"}), tokenizer), tokenizer)
+    assert physical_plan(decoded).count("token_ids(") == 1
 
 
 def test_broken_bytes_are_replaced_and_unknown_ids_give_null(spark):

@@ -18,7 +18,7 @@ import corpus_pipeline
 from staylens.llm import bpe, queries, queries_sql
 from staylens.runtime import in_parallel
 from staylens.sources.folder import DataFolder
-from tests.llm.corpus import CLASHING_NAMES
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS
 from tests.support import assert_same_table, tuples
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
@@ -36,12 +36,27 @@ def merge_loop():
     return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def corpus_dir(medium_dir, tmp_path_factory) -> str:
+    """The supplied tables, with made-up odd texts, copies and a one-word benchmark item added."""
+    folder, texts = tmp_path_factory.mktemp("corpus"), list(enumerate(ODD_TEXTS * 2, start=5000))
+    added = {
+        "documents": [{"doc_id": key, "text": text} for key, text in texts],
+        "pages": [{"page_id": key, "html": text} for key, text in texts],
+        "benchmark": [{"item_id": key, "text": text} for key, text in texts[:4]],
+    }
+    for name, rows in added.items():
+        table = pq.read_table(f"{medium_dir}/{name}.parquet")
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, medium_dir, query):
+def test_query_matches_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        assert_same_table(query(spark, medium_dir).toArrow(), database.sql(SQL_OF_QUERY[query]).to_arrow_table())
+        for path in Path(corpus_dir).iterdir():
+            database.read_parquet(str(path)).create_view(path.stem)
+        assert_same_table(query(spark, corpus_dir).toArrow(), database.sql(SQL_OF_QUERY[query]).to_arrow_table())
 
 
 def test_token_digests_equal_those_of_the_merge_loop(spark, small_dir, merge_loop):
@@ -72,6 +87,7 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     functions = [member for member in vars(queries).values() if inspect.isfunction(member)]
+    functions.remove(queries.read_table)
     jobs = [corpus_pipeline.run, *(job for job in functions if "data_dir" in inspect.signature(job).parameters)]
     assert in_parallel(spark, [lambda job=job: job(spark, str(tmp_path)).collect() for job in jobs]) == [[]] * 11
 
@@ -102,7 +118,8 @@ def test_each_stage_catches_its_planted_case_and_leaves_clean_documents_alone(sp
     benchmark.to_parquet(tmp_path / "benchmark.parquet", index=False)
 
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
-    stages = [DataFolder(spark, tmp_path / "output")[name] for name, _ in corpus_pipeline.STAGES[:-1]]
+    output = DataFolder(spark, tmp_path / "output")
+    stages = [spark.read.parquet(output.locate(name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == [*docs.columns, *CLASHING_NAMES] for stage in stages)
     assert [[key for (key,) in tuples(stage.where("doc_id >= 5000"), "doc_id")] for stage in stages] == [
         [5000, 5001, 5005, 5006, 5007, 5008],
