@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from staylens.llm import bpe
 from staylens.llm.decontamination import find_contamination
 from staylens.llm.jaccard import JaccardJoin
-from staylens.llm.queries import judge_documents, load_tokenizer
+from staylens.llm.queries import judge_documents, load_tokenizer, read_table
 from staylens.llm.substrings import remove_repeated_passages
 from staylens.operators.skew import measured_join
 from staylens.plans.folders import output_folder
 from staylens.runtime import releasing_shuffles
-from staylens.sources.folder import DataFolder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, toxic documents, and those whose text is null or has no word."""
-    return _without(docs, judge_documents(docs, DataFolder(spark, sf_dir)["labels"]).where("NOT keep"))
+    return _without(docs, judge_documents(docs, read_table(spark, sf_dir, "labels")).where("NOT keep"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item. Null and blank texts stay."""
-    hits = find_contamination(docs, DataFolder(spark, sf_dir)["benchmark"], window=10)
+    hits = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10)
     return _without(docs, hits.where("contaminated"))
 
 
@@ -66,8 +65,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet, by default in the shared folder, and reread."""
-    output, docs = output_folder(spark, output_dir, "corpus"), DataFolder(spark, sf_dir)["documents"]
+    """Apply the stages to ``documents``. Each result is stored, by default in the shared folder, and reread."""
+    output, docs = output_folder(spark, output_dir, "corpus"), read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for name, stage in STAGES:
             docs = output.publish(name, stage(spark, docs, sf_dir))
