@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run many short, similar stages. These two let their generated code be compiled quickly, and only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,6 +1,7 @@
 """Each classifier against a brute-force version, on held-out rows, and through saving and loading."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from staylens.ml.neighbor_search import NeighborIndex
 from staylens.ml.neighbors import Neighbors, NeighborScorer
 from staylens.ml.training import Experiment
 from staylens.ml.tuning import search_grid
+from staylens.runtime import in_parallel
 from staylens.sources.folder import DataFolder
 from tests import brute_force
 from tests.brute_force import area_under_curve, in_memory
@@ -35,9 +37,16 @@ def training_matrix(experiment: Experiment):
     return in_memory(experiment.training.rows, experiment.training.preparation)
 
 
+@pytest.fixture(scope="module")
+def models(spark, visits):
+    """All standard models, fitted side by side."""
+    fits = [partial(RiskModel.fit, settings, visits.training) for settings in CLASSIFIERS.values()]
+    return dict(zip(CLASSIFIERS, in_parallel(spark, fits)))
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_a_saved_model_predicts_held_out_visits(spark, visits, medium_dir, tmp_path, name):
-    fitted = RiskModel.fit(CLASSIFIERS[name], visits.training)
+def test_a_saved_model_predicts_held_out_visits(spark, visits, models, medium_dir, tmp_path, name):
+    fitted = models[name]
     fitted.save(spark, str(tmp_path))
     tested = fitted.scorer.score(visits.test_rows).toPandas().set_index("row_id")
     assert LOWEST_TEST_AREA[name] < area_under_curve(tested.label, tested.probability) < 0.9
