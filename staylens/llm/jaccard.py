@@ -155,7 +155,8 @@ def _mark_settled(blocks: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
     counts = labelled.groupBy("home", "component").count()
     largest = materialize(counts.groupBy("home").agg(F.max_by("component", "count").alias("largest")))
-    return labelled.join(largest, "home").withColumn("is_settled", F.expr("component = largest"))
+    # Stored, because adaptive execution splits a large block only in a join whose partitioning nothing builds on.
+    return materialize(labelled.join(largest, "home").withColumn("is_settled", F.expr("component = largest")))
 
 
 def _signature_records(docs: pa.RecordBatch, shingle_words: int, bands: SizeBands) -> np.ndarray:
