@@ -28,9 +28,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 25_00
     At most ``max_fit_rows`` labels are used, chosen by a hash of the id. A null label is unknown, labels without a
     document are ignored, and of several labels for one id the worst counts.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND coalesce(quality, toxic) IS NOT NULL").groupBy("doc_id")
-    verdicts = verdicts.agg(F.expr("bool_or(quality = 0) AS junk"), F.expr("bool_or(toxic = 1) AS toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
+    faults = labels.where("doc_id IS NOT NULL AND coalesce(quality, toxic) IS NOT NULL").groupBy("doc_id")
+    faults = faults.agg(F.expr("bool_or(quality = 0) AS junk"), F.expr("bool_or(toxic = 1) AS toxic"))
+    chosen = faults.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows)
     texts = docs.select("doc_id", "text")
     examples = lookup_join(texts, chosen, ["doc_id"], "text", "inner", lookup_bytes=max_fit_rows * BYTES_PER_ENTRY)
     return TextClassifier.fit(materialize(examples.hint("rebalance", "doc_id")), ["junk", "toxic"])
