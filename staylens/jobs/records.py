@@ -5,7 +5,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.functions.columns import MissingColumnsError, require_columns
 from staylens.jobs.table_load import LoadCounts, commit_load, nothing_loaded, report_loads
