@@ -10,6 +10,7 @@ from staylens.runtime import local_frame, releasing_shuffles
 from staylens.sources import files
 
 _LAYOUTS = {"heads": "head binary, digest string", "payloads": "digest string, payload binary"}
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9}
 
 
 class Archive:
@@ -26,7 +27,8 @@ class Archive:
     def add(self, records: DataFrame) -> None:
         """Store (``head``, ``payload``) records. Digests are computed from the bytes, never taken from the header."""
         records = records.where("head IS NOT NULL")
-        self.add_parts(records.select("head", F.when(F.length("payload") > 0, payload_digest()).alias("digest")), records)
+        digest = F.when(F.length("payload") > 0, payload_digest())
+        self.add_parts(records.select("head", digest.alias("digest")), records)
 
     def add_parts(self, heads: DataFrame, payloads: DataFrame) -> None:
         """Store (``head``, ``digest``) rows and the payloads that they name.
@@ -37,7 +39,7 @@ class Archive:
         new = addressed.dropDuplicates(["digest"]).join(self.table("payloads").select("digest"), "digest", "left_anti")
         with releasing_shuffles(self.spark):
             for name, rows in (("payloads", new), ("heads", heads.select("head", "digest"))):
-                rows.write.parquet(posixpath.join(self.path, name), mode="append", compression="zstd")
+                rows.write.options(**_COMPRESSION).parquet(posixpath.join(self.path, name), mode="append")
 
     def records(self) -> DataFrame:
         """Every record as it was added, as (``head``, ``payload``). A missing or altered payload is an error.

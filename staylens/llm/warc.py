@@ -60,7 +60,7 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     described = pages.select("page_id", "uri", F.length("payload").alias("size"), payload_digest().alias("digest"))
     described = materialize(described.distinct().withColumn("record_id", _record_id("page_id", "uri", "digest")))
     copies = described.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-    originals = copies.agg(F.min(F.struct("page_id", "record_id", "uri")).alias("original"), F.count("*").alias("pages"))
+    originals = copies.agg(F.expr("min(struct(page_id, record_id, uri)) AS original"), F.expr("count(*) AS pages"))
     placed = described.join(materialize(originals.where("pages > 1")), "digest", "left")
     is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
     heads = placed.select(
@@ -102,7 +102,7 @@ def _head(is_revisit: Column, date: str) -> Column:
 def index_records(records: DataFrame) -> DataFrame:
     """Describe each record, with the size and digest of its full payload, which a revisit gets from its original.
 
-    ``refers_to`` is the original's ``page_id``. A revisit whose original is not among the records has nulls for all three.
+    ``refers_to`` is the original's ``page_id``. A revisit whose original is absent has nulls for all three.
     """
     index = materialize(
         records.select(
@@ -124,7 +124,7 @@ def index_records(records: DataFrame) -> DataFrame:
     return whole.unionByName(resolved).drop("original_id")
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000, level: int = 1) -> None:
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000, level: int = 6) -> None:
     """Write a new folder of ``.warc.gz`` files with one gzip member per record.
 
     Spark's text writer does the writing, so a lost task leaves nothing behind. It ends each row with a separator,
@@ -138,7 +138,8 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000, le
 
     whole = records.select(F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(BLANK_LINE)).alias("record"))
     members = batches.map_slices(whole, compress, "member binary")
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     for name in files.list_names(records.sparkSession, folder, prefix="part-"):
         path = posixpath.join(folder, name)
         files.rename(records.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
