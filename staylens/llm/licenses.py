@@ -2,8 +2,8 @@
 
 A passage with ``p`` bigrams and a template with ``t`` can reach a coefficient of ``d`` only if they share
 ``t * d / (2 - d)`` bigrams. That bounds ``p`` from both sides, so a passage meets only the templates of fitting size.
-It also means that a match cannot avoid all of a template's longest words, so texts without any are passed over early.
-Neither shortcut loses a match.
+It also means that a match cannot avoid all of the template's longest bigrams, so texts without any are passed over
+early. Neither shortcut loses a match.
 """
 
 import math
@@ -41,16 +41,21 @@ def scan_licenses(
         raise ValueError("the threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _ROUNDING
     wordings = [(name, _bigrams_of(text)) for name, text in (standard_templates() if templates is None else templates)]
-    anchors = sorted({word for _, bigrams in wordings for word in _anchors(bigrams, least_share)})
+    anchors = {anchor for _, bigrams in wordings for anchor in _anchors(bigrams, least_share)}
+    openings, phrases = sorted({first for first, _ in anchors}), sorted(map(" ".join, anchors))
 
     def has_anchor(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(anchors))
+        def opens_anchor(word: Column, place: Column) -> Column:
+            return word.isin(openings) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(phrases)
+
+        return F.size(F.filter(words, opens_anchor)) > 0
 
     docs = docs.where("doc_id IS NOT NULL")
     texts = docs.select("doc_id", F.replace(F.lower("text"), F.lit("licence"), F.lit("license")).alias("text"))
     cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", breaks) for breaks in _PASSAGE_BREAKS)))
     promising = F.filter(F.transform(cuts, _words), has_anchor)
-    promising = F.when(has_anchor(_words(F.col("text"))), promising)
+    # As the one element of an array, the text's words are split once rather than wherever they are mentioned.
+    promising = F.when(F.exists(F.array(_words(F.col("text"))), has_anchor), promising)
     passages = texts.select("doc_id", F.explode_outer(promising).alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
     passages = passages.selectExpr("doc_id", f"array_distinct({pairs}) AS bigrams")
@@ -76,15 +81,10 @@ def _bigrams_of(wording: str) -> set[tuple[str, str]]:
     return set(pairwise(filter(None, re.split(_BETWEEN_WORDS, wording.lower().replace("licence", "license")))))
 
 
-def _anchors(bigrams: set[tuple[str, str]], least_share: float) -> list[str]:
-    """The template's longest words, as many as it takes for the bigrams without them to be too few for a match."""
-    anchors, without = [], bigrams
-    for word in sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (-len(word), word)):
-        if len(without) < least_share * len(bigrams):
-            break
-        anchors.append(word)
-        without = {bigram for bigram in without if word not in bigram}
-    return anchors
+def _anchors(bigrams: set[tuple[str, str]], least_share: float) -> list[tuple[str, str]]:
+    """The template's longest bigrams, as many as it takes for the others to be too few for a match."""
+    longest_first = sorted(bigrams, key=lambda bigram: (-len("".join(bigram)), bigram))
+    return longest_first[: len(bigrams) - math.ceil(least_share * len(bigrams)) + 1]
 
 
 def _template_table(docs: DataFrame, wordings: list[tuple[str, set]], least_share: float) -> DataFrame:

@@ -18,7 +18,7 @@ def dice(text: str, wording: str) -> float:
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_pruning_by_size_and_by_long_words_loses_no_match(spark, threshold):
+def test_pruning_by_size_and_by_long_bigrams_loses_no_match(spark, threshold):
     templates = [(f"L{length}", prose(length % 3, length)) for length in (2, 3, 5, 8, 13, 16, 17, 31, 34, 70, 200)]
     texts = [edited(prose(seed % 3, 3 + seed), seed, seed % 4) for seed in range(1, 260)]
     expected = []
