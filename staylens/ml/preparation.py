@@ -57,16 +57,19 @@ def indicators_set(number_count: int, category_sizes: Sequence[int]) -> Column:
 
 
 def feature_vector(number_count: int, indicators: Column, size: int) -> Column:
-    """MLlib's sparse ``features`` of a prepared row: its numbers, and a 1 at each of the positions in ``indicators``.
+    """The ``features`` of a prepared row: its numbers, and a 1 at each of the positions in ``indicators``."""
+    indices = F.concat(F.lit(list(range(number_count))), indicators)
+    return sparse_features(indices, F.concat("numbers", F.array_repeat(F.lit(1.0), F.size(indicators))), size)
+
+
+def sparse_features(indices: Column, values: Column, size: int) -> Column:
+    """MLlib's sparse ``features``, with the ``values`` at the ascending ``indices``.
 
     Reading the vector's stored form from JSON keeps this in the JVM. MLlib's assembler would name every feature in the
     column's metadata, which makes planning take minutes once there are a few hundred thousand.
     """
     stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(max(size, 1)).alias("size"),
-        F.concat(F.lit(list(range(number_count))), indicators).alias("indices"),
-        F.concat("numbers", F.array_repeat(F.lit(1.0), F.size(indicators))).alias("values"),
+        F.lit(0).alias("type"), F.lit(max(size, 1)).alias("size"), indices.alias("indices"), values.alias("values")
     )
     layout = StructType().add("features", VectorUDT())
     return F.from_json(F.to_json(F.struct(stored.alias("features"))), layout)["features"].alias("features")
