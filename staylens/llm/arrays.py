@@ -54,11 +54,17 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys[0]))
 
 
-def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values of each sequence, and their bounds."""
+def sorted_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The values with each sequence in ascending order."""
     values = values.copy()
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         values[start:stop].sort()
+    return values
+
+
+def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each sequence, and their bounds."""
+    values = sorted_within(values, bounds)
     is_new = starts_run(values)
     is_new[bounds[bounds < len(values)]] = True
     return values[is_new], bounds_of(sums(is_new, bounds))

@@ -8,25 +8,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylens.llm import batches
-from staylens.llm.arrays import bounds_of, distinct_within, owners, starts_run, sums
+from staylens.llm.arrays import bounds_of, owners, starts_run, sums
 from staylens.llm.batches import Columns
 from staylens.llm.words import ALPHANUMERIC_LOWER, Words
+from staylens.ml.preparation import sparse_features
 from staylens.runtime import in_parallel, materialize
 
-# A word may mark a fault if it is in at least this many faulty texts, this many standard deviations above chance.
+# A *term* is a word, or the first so many bytes of a longer one, which also stand for forms that no example has.
+STEM_BYTES = range(3, 8)
+# A term may mark a fault if it is in at least this many faulty texts, this many standard deviations above chance.
 MIN_MARKER_TEXTS = 3
-MIN_MARKER_SCORE = 4.0
+MIN_MARKER_SCORE = 5.0
 MARKERS_PER_FAULT = 2000
 FIT_ROWS_PER_TASK = 25_000
-# The penalty treats all weights alike, so shares are stretched to matter about as much as the presence of a word.
-SHAPE_SCALE = 10.0
+# A marker counts by the root of its share of the words. Padding keeps one word from deciding on a very short text.
+PADDING_WORDS = 50
+# The penalty treats all weights alike, so features are stretched until one marker in a page of text is worth about 1.
+SHAPE_SCALE, MARKER_SCALE = 10.0, 20.0
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()-?", "!#$%&*+/<=>@[\\]^_`{|}~", "\n", " \t")
 _CLASS_OF_BYTE = bytes(
@@ -38,7 +41,7 @@ SHAPE_FEATURES = len(_CHARACTER_CLASSES) + 6
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """For each fault, an intercept and the weights of the shape features and of the ``markers``, as word hashes."""
+    """For each fault, an intercept and the weights of the shape features and of the ``markers``, which are terms."""
 
     markers: np.ndarray
     models: Mapping[str, tuple[float, np.ndarray]]
@@ -71,73 +74,76 @@ class TextClassifier:
         return batches.map_slices(rows.select(*kept.names, F.col("text").cast("binary")), self._score_slice, schema)
 
     def _score_slice(self, rows: pa.RecordBatch) -> Columns:
-        counts, shape, text, marker = _features(rows["text"].to_pylist(), self.markers)
-        margins = [
-            intercept + shape @ own[:SHAPE_FEATURES] + np.bincount(text, own[SHAPE_FEATURES + marker], len(rows))
-            for intercept, own in self.models.values()
-        ]
+        counts, text, feature, value = _features(rows["text"].to_pylist(), self.markers)
+        margins = [start + np.bincount(text, own[feature] * value, len(rows)) for start, own in self.models.values()]
         return *rows.columns[:-1], counts, *(np.exp(-np.logaddexp(0, -margin)) for margin in margins)
 
 
-def _features(texts: list[bytes | None], markers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's word count and shape, and a (text, marker) pair for every marker that a text holds."""
+def _features(texts: list[bytes | None], markers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's word count, then (text, feature, value) for its shape and for every marker that it holds."""
     words = Words(texts, ALPHANUMERIC_LOWER)
+    counted = list(words.term_counts(STEM_BYTES))
+    shape = _shape(texts, words, distinct_words=np.bincount(counted[0][0], minlength=len(texts)))
+    entries = [(*np.indices(shape.shape).reshape(2, -1), SHAPE_SCALE * shape.ravel())]
+    for text, terms, counts in counted:
+        place = np.searchsorted(markers, terms)
+        found = np.flatnonzero(np.append(markers, np.uint64(0))[place] == terms)
+        shares = counts[found] / (words.counts[text[found]] + PADDING_WORDS)
+        entries.append((text[found], SHAPE_FEATURES + place[found], MARKER_SCALE * np.sqrt(shares)))
+    return words.counts, *map(np.concatenate, zip(*entries))
+
+
+def _shape(texts: list[bytes | None], words: Words, distinct_words: np.ndarray) -> np.ndarray:
+    """Per text, the roots of its shares of kinds of characters and words, and the logarithm of its length."""
     classes = (np.frombuffer((text or b"").translate(_CLASS_OF_BYTE), np.uint8) for text in texts)
     characters = np.array([np.bincount(own, minlength=len(_CHARACTER_CLASSES) + 1) for own in classes])
-    distinct, bounds = distinct_within(words.hashes, words.bounds)
     lengths, is_echo = words.stops - words.starts, ~starts_run(words.hashes, owners(words.counts))
     kinds = [sums(flags, words.bounds) for flags in (lengths <= 3, lengths > 20, is_echo)]
-    kinds += [np.diff(bounds), np.maximum(words.counts - 2 - np.diff(words.shingle_sets(3)[1]), 0)]
-    shape = np.column_stack(
+    kinds += [distinct_words, np.maximum(words.counts - 2 - np.diff(words.shingle_sets(3)[1]), 0)]
+    return np.column_stack(
         [
             np.sqrt(characters[:, :-1] / np.maximum(characters.sum(axis=1, keepdims=True), 1)),
             np.sqrt(np.array(kinds) / np.maximum(words.counts, 1)).T,
             np.log1p(words.counts) / 10,
         ]
     )
-    place = np.searchsorted(markers, distinct)
-    is_marker = np.append(markers, np.uint64(0))[place] == distinct
-    return words.counts, SHAPE_SCALE * shape, owners(np.diff(bounds))[is_marker], place[is_marker]
 
 
 def _find_markers(examples: DataFrame, rates: Mapping[str, float]) -> np.ndarray:
-    """The sorted hashes of the words that go most clearly with one of the faults, whose overall ``rates`` are given."""
+    """The sorted terms that go most clearly with one of the faults, whose overall ``rates`` are given."""
 
     def vocabulary(rows: pa.RecordBatch) -> Columns:
-        words = Words(rows["text"].to_pylist(), ALPHANUMERIC_LOWER)
-        distinct, bounds = distinct_within(words.hashes, words.bounds)
-        return *rows.columns[:-1], pa.ListArray.from_arrays(bounds, distinct.view(np.int64))
+        counted = Words(rows["text"].to_pylist(), ALPHANUMERIC_LOWER).term_counts(STEM_BYTES)
+        text, terms, _ = map(np.concatenate, zip(*counted))
+        labelled = pa.table(rows.select(list(rates)).take(text)).append_column("term", [terms.view(np.int64)])
+        tally = labelled.group_by(labelled.column_names, use_threads=False).aggregate([([], "count_all")])
+        return [tally[name].combine_chunks() for name in (*rates, "term", "count_all")]
 
     if not rates:
         return np.zeros(0, np.uint64)
-    listed = batches.map_slices(examples, vocabulary, f"{examples.drop('text').schema.toDDL()}, words array<long>")
+    layout = f"{examples.select(*rates).schema.toDDL()}, term long, texts long"
     scores = []
     for fault, rate in rates.items():
-        faulty, known = F.count_if(fault), F.count(fault)
+        faulty, known = (F.sum(F.when(counted, F.col("texts"))) for counted in (F.col(fault), F.isnotnull(fault)))
         excess = (faulty - known * rate) / F.sqrt(known * rate * (1 - rate))
         scores.append(F.when(faulty >= MIN_MARKER_TEXTS, excess).alias(fault))
-    scored = listed.withColumn("word", F.explode("words")).groupBy("word").agg(*scores)
+    scored = batches.map_slices(examples, vocabulary, layout).groupBy("term").agg(*scores)
     scored = materialize(scored.where(F.greatest(*rates, F.lit(0.0)) >= MIN_MARKER_SCORE))
-    ranked = (scored.where(F.col(fault) >= MIN_MARKER_SCORE).orderBy(F.desc(fault), "word") for fault in rates)
-    chosen = {row.word for words in ranked for row in words.take(MARKERS_PER_FAULT)}
+    ranked = (scored.where(F.col(fault) >= MIN_MARKER_SCORE).orderBy(F.desc(fault), "term") for fault in rates)
+    chosen = {row.term for terms in ranked for row in terms.take(MARKERS_PER_FAULT)}
     return np.sort(np.array(list(chosen), np.int64).view(np.uint64))
 
 
 def _vectors(examples: DataFrame, markers: np.ndarray) -> DataFrame:
     def describe(rows: pa.RecordBatch) -> Columns:
-        _, shape, text, marker = _features(rows["text"].to_pylist(), markers)
-        bounds = bounds_of(np.bincount(text, minlength=len(rows)))
-        return *rows.columns[:-1], shape.tolist(), pa.ListArray.from_arrays(bounds, pa.array(marker).cast(pa.string()))
+        _, text, feature, value = _features(rows["text"].to_pylist(), markers)
+        order, bounds = np.lexsort((feature, text)), bounds_of(np.bincount(text))
+        return *rows.columns[:-1], *(pa.ListArray.from_arrays(bounds, column[order]) for column in (feature, value))
 
     labels = examples.drop("text").schema
-    described = batches.map_slices(examples, describe, f"{labels.toDDL()}, shape array<double>, markers array<string>")
-    described, parts = described.withColumn("shape", array_to_vector("shape")), ["shape"]
-    if len(markers):
-        numbers = list(map(str, range(len(markers))))
-        described = CountVectorizerModel.from_vocabulary(numbers, "markers", "indicators").transform(described)
-        parts.append("indicators")
-    sized = described.withMetadata("shape", {"ml_attr": {"num_attrs": SHAPE_FEATURES}})
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(sized).select(*labels.names, "features")
+    described = batches.map_slices(examples, describe, f"{labels.toDDL()}, indices array<long>, values array<double>")
+    features = sparse_features(F.col("indices"), F.col("values"), SHAPE_FEATURES + len(markers))
+    return described.select(*labels.names, features)
 
 
 def _fit_fault(vectors: DataFrame, fault: str, known: int) -> tuple[float, np.ndarray]:

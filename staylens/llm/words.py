@@ -1,12 +1,12 @@
 """The words of a batch of UTF-8 texts, as byte ranges and 64-bit hashes."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 
-from staylens.llm.arrays import bounds_of, distinct_within, mix, ranges
+from staylens.llm.arrays import bounds_of, distinct_within, mix, owners, ranges, runs, sorted_within
 
 SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -50,15 +50,33 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of every word, read eight bytes at a time."""
         lengths = self.stops - self.starts
-        eight_from = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        hashes = mix(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = mix(self._read(self.starts, lengths)) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        tails = eight_from[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        tails = self._read(self.starts[word] + skipped, lengths[word] - skipped)
         np.add.at(hashes, word, mix(mix(tails) + skipped.view(np.uint64)))
         return hashes
 
+    def term_counts(self, stem_lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(text, term, occurrences) for the hashes of whole words, and then for the stems of each length below 8.
+
+        A stem is the first so many bytes of a longer word, as a big-endian integer.
+        """
+        text, hashes = owners(self.counts), sorted_within(self.hashes, self.bounds)
+        firsts, counts = runs(text, hashes)
+        yield text[firsts], hashes[firsts], counts
+        # One sort by the first eight bytes puts the stems of every length in order.
+        heads = sorted_within(self._read(self.starts, self.stops - self.starts).byteswap(), self.bounds)
+        firsts, counts = runs(text, heads)
+        text, heads = text[firsts], heads[firsts]
+        for length in sorted(stem_lengths):
+            longer = np.flatnonzero((heads >> 8 * (7 - length)) & 0xFF)
+            text, heads, counts = text[longer], heads[longer], counts[longer]
+            stems = heads >> 8 * (8 - length)
+            firsts, _ = runs(text, stems)
+            yield text[firsts], stems[firsts], np.add.reduceat(counts, firsts)
+
     def passage(self, first: int, stop: int) -> bytes:
         """The words from ``first`` up to ``stop``, with one or more spaces between them."""
         return self.data[self.starts[first] : self.stops[stop - 1]] if first < stop else b""
@@ -102,3 +120,8 @@ class Words:
         firsts = ranges(self.bounds[:-1], np.maximum(self.counts - window + 1, 0))
         picked = (least[firsts] & low_half).view(np.int64)
         return firsts, picked, grams[picked]
+
+    def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """So many bytes from each start, but at most eight, as a little-endian integer."""
+        eight_from = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        return eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]

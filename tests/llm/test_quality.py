@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.llm.quality import Priors, fit_classifier, score_quality
 from staylens.runtime import local_frame
 from staylens.sources.folder import DataFolder
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
 LABEL_LAYOUT = "doc_id long, quality int, toxic int"
@@ -34,6 +34,16 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, medium_
     assert held_out.query("toxic == 1").keep.mean() < 0.3
 
 
+def test_unseen_forms_of_an_abusive_word_go_and_the_harmless_word_they_start_with_stays(spark):
+    # The abuse is made up for the test: 'grumb' is harmless, and no two documents share a longer form of it.
+    texts = {key: f"{prose(key, 60)} {f'grumb{key}' if key % 3 == 0 else f'grumb {key}'}" for key in range(100, 700)}
+    labels = [(key, 1, int(key % 3 == 0)) for key in range(100, 600)]
+    docs = documents(spark, texts)
+    classifier = fit_classifier(docs, local_frame(spark, labels, LABEL_LAYOUT))
+    unseen = documents(spark, {1: f"{prose(1, 60)} Grumbish 7", 2: f"{prose(1, 60)} grumb 7"})
+    assert tuples(score_quality(unseen, classifier, F.lit("")), "doc_id", "keep") == [(1, False), (2, True)]
+
+
 def test_sites_sway_doubtful_documents_as_far_as_they_are_known(spark):
     sections = {"https://Good.org/news/1": 0.95, "good.org/blog": 0.95, "spam.biz/ads?x=/y": 0.05}
     sections |= {"spam.biz/pills": 0.05, "mixed.net/wiki": 0.9, "mixed.net:80/tags": 0.1}

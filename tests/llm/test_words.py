@@ -1,5 +1,7 @@
 """Words, shingles and winnowed fingerprints against their plain definitions."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -28,6 +30,17 @@ def test_words_are_found_and_hash_alike_only_if_they_are_equal(texts):
         assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
 
 
+@settings(deadline=None)
+@given(TEXTS)
+def test_terms_count_the_words_and_the_starts_of_longer_words(texts):
+    words = [(at, word) for at, own in enumerate(texts) for word in words_of(own, True, rb"[a-z0-9\x80-\xFF]+")]
+    (text, _, counts), *by_length = Words(encoded(texts), ALPHANUMERIC_LOWER).term_counts(range(1, 8))
+    assert sorted(zip(text, counts)) == sorted((at, count) for (at, _), count in Counter(words).items())
+    for length, (text, stems, counts) in enumerate(by_length, start=1):
+        expected = Counter((at, int.from_bytes(word[:length])) for at, word in words if len(word) > length)
+        assert list(zip(zip(text.tolist(), stems.tolist()), counts.tolist())) == sorted(expected.items())
+
+
 @settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_hashed_shingle_sets_overlap_as_the_real_ones_do(texts, length):
