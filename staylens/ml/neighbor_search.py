@@ -1,9 +1,10 @@
 """Nearest-neighbour search over prepared rows, without comparing all pairs.
 
-The points are divided into cells around k-means centres, and the cells again, until they hold a few hundred points.
-Centres are a table like the points, so nothing is broadcast. A query first searches its own cell, which tells it how
-far away its neighbours can be at most. It then searches every cell whose border lies within ``reach`` times that
-distance, however many those are. With a reach of 1 the Euclidean search is exact.
+The points are divided into cells around k-means centres, and the cells again, until they hold about 2,000 points.
+Centres are a table like the points, so nothing is broadcast. A query first searches the nearest part of its own cell,
+which tells it how far away its neighbours can be at most. It then visits every cell whose border lies within ``reach``
+times that distance, however many those are, and there the groups of points that are likely to come that near; see
+:mod:`staylens.ml.point_groups`. With a reach of 1 no group is passed over, and the Euclidean search is exact.
 """
 
 import math
@@ -19,20 +20,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from staylens.ml.centres import matrix, settle, squared_distances
+from staylens.ml.point_groups import PointGroups
 from staylens.operators.ordered import top_rows_per_group
 from staylens.operators.skew import Tiling, salted
 from staylens.runtime import materialize, ship_package
 from staylens.sources.formats import write_files
 from staylens.sources.schemas import DOUBLE, INT, LONG, layout
 
-CELL_ROWS = 200
+CELL_ROWS = 2048
 BRANCHES = 256
 SAMPLE_PER_CENTRE = 64
 # A centre must have this many sampled points, so that a query's own cell has enough neighbours to give it a radius.
 MIN_CENTRE_SAMPLE = 20
+# At a reach of one half, a group is searched if its mean distance is at most so many deviations beyond the radius.
+DEVIATIONS = 4.5
 _CHILD_BITS = 12
 _FOLDED_CATEGORIES = 16
-_PAIRS_AT_ONCE = 2**16
+_PAIRS_AT_ONCE = 2**19
 # ``straight`` is the Euclidean distance, whatever metric ``distance`` is in.
 _MATCH = layout(query=BinaryType(), distance=DOUBLE, row_key=LONG, label=INT, straight=DOUBLE)
 _ARROW_MATCH = to_arrow_schema(_MATCH)
@@ -83,35 +87,49 @@ class NeighborIndex:
         ``queries`` has a distinct binary ``query``, ``numbers``, ``codes`` and a ``fold`` whose points it must skip.
         """
         queries = materialize(queries.selectExpr("*", "0L AS cell"))
-        at_home = self._nearest(queries.selectExpr("*", "0D AS slack", "double('inf') AS radius"), count, metric)
-        bounds = at_home.groupBy("query").agg(
+        at_home = queries.selectExpr("*", "0D AS slack", "double('inf') AS radius", "double('nan') AS straight")
+        first = materialize(_best(self._compare(at_home, count, metric, deviations=0), count))
+        bounds = first.groupBy("query").agg(
             F.expr(f"if(count(*) = {count}, max(straight) * {reach}D + 1e-9, NULL) AS slack"),
             F.expr(f"if(count(*) = {count}, max(distance), NULL) AS radius"),
+            F.expr(f"if(count(*) = {count}, max(straight), NULL) AS straight"),
         )
-        bounded = materialize(queries.join(bounds, "query", "left").fillna(math.inf, ["slack", "radius"]))
+        bounded = materialize(queries.join(bounds, "query", "left").fillna(math.inf, bounds.columns[1:]))
+        further = self._compare(bounded, count, metric, DEVIATIONS * reach / (1 - reach) if reach < 1 else math.inf)
+        found = first.select(*_MATCH.names).union(further).repartition("query").dropDuplicates(["query", "row_key"])
         return (
-            self._nearest(bounded, count, metric)
+            _best(found, count)
             .groupBy("query")
             .agg(F.expr("sort_array(collect_list(struct(distance, row_key, label))) AS neighbors"))
         )
 
-    def _nearest(self, queries: DataFrame, count: int, metric: str) -> DataFrame:
+    def _compare(self, queries: DataFrame, count: int, metric: str, deviations: float) -> DataFrame:
+        """Each query's nearest points within its ``radius``, up to ``count`` from every tile that it visits."""
         for centres in self.centres:
             queries = _route(queries, centres, "query")
         tiling = Tiling.find(queries, self.points, "cell")
         unseen, is_manhattan = np.array(self.category_sizes), {"euclidean": False, "manhattan": True}[metric]
 
         def search_tile(asking: pa.Table, points: pa.Table) -> pa.Table:
+            if not (len(asking) and len(points)):
+                return _ARROW_MATCH.empty_table()
             points = points.sort_by("row_key")
-            chunks = asking.to_batches(_PAIRS_AT_ONCE // len(points) + 1) if len(points) else []
-            matches = [_matches(chunk, points, count, is_manhattan, unseen) for chunk in chunks if len(chunk)]
+            groups, matches = PointGroups(_positions(points)), []
+            for chunk in filter(len, asking.to_batches(_PAIRS_AT_ONCE // len(points) + 1)):
+                # A position has an indicator for a value that was never seen, which a distance does not count.
+                radii = np.sqrt(chunk["straight"].to_numpy() ** 2 + (matrix(chunk["codes"]) == unseen).sum(axis=1))
+                pairs = groups.pairs(_positions(chunk), radii, deviations, count)
+                matches.append(_matches(chunk, points, pairs, count, is_manhattan, unseen))
             return pa.Table.from_batches(matches, _ARROW_MATCH)
 
         query_tiles = tiling.place_left(queries, "query").groupBy(*tiling.columns)
         # Fresh column identities: Spark prunes the wrong columns when both sides of a cogroup stem from one table.
         point_tiles = tiling.place_right(self.points.toDF(*self.points.columns), "row_key").groupBy(*tiling.columns)
-        found = query_tiles.cogroup(point_tiles).applyInArrow(search_tile, _MATCH)
-        return top_rows_per_group(found, ["query"], count, ["distance", "row_key"])
+        return query_tiles.cogroup(point_tiles).applyInArrow(search_tile, _MATCH)
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    return top_rows_per_group(matches, ["query"], count, ["distance", "row_key"])
 
 
 def _table_paths(folder: str, depth: int) -> list[str]:
@@ -161,31 +179,27 @@ def _route(rows: DataFrame, centres: DataFrame, row_id: str) -> DataFrame:
 
 
 def _matches(
-    queries: pa.RecordBatch, points: pa.Table, count: int, is_manhattan: bool, unseen: np.ndarray
+    queries: pa.RecordBatch,
+    points: pa.Table,
+    pairs: tuple[np.ndarray, np.ndarray],
+    count: int,
+    is_manhattan: bool,
+    unseen: np.ndarray,
 ) -> pa.RecordBatch:
-    """Up to ``count`` nearest points within each query's radius."""
-    codes = matrix(queries["codes"])
-    differing = np.zeros((len(queries), len(points)), np.int16)
-    for ours, theirs in zip(codes.T, matrix(points["codes"]).T.copy()):
-        differing += ours[:, None] != theirs
+    """Of the (query, point) ``pairs``, up to ``count`` nearest within each query's radius."""
+    (query, point), codes = pairs, matrix(queries["codes"])
+    differing = (codes.take(query, axis=0) != matrix(points["codes"]).take(point, axis=0)).sum(axis=1)
     # Two different categories differ in two indicators, or in one if the query's value was never seen.
-    squared = 2.0 * differing - (codes == unseen).sum(axis=1, keepdims=True)
-    absolute = squared.copy()
-    for ours, theirs in zip(matrix(queries["numbers"]).T, matrix(points["numbers"]).T.copy()):
-        gap = ours[:, None] - theirs
-        squared += gap * gap
-        if is_manhattan:
-            absolute += np.abs(gap)
+    indicators = 2.0 * differing - (codes == unseen).sum(axis=1)[query]
+    gaps = matrix(queries["numbers"]).take(query, axis=0) - matrix(points["numbers"]).take(point, axis=0)
+    straight = np.sqrt(indicators + (gaps * gaps).sum(axis=1))
     # Twelve decimals make distances tie that differ only by floating-point noise.
-    distance = (absolute if is_manhattan else np.sqrt(squared)).round(12)
-    is_allowed = queries["fold"].to_numpy()[:, None] != points["fold"].to_numpy()
-    is_allowed &= distance <= queries["radius"].to_numpy()[:, None]
-
-    hopeful = np.flatnonzero(is_allowed.any(axis=1))
-    best = np.argsort(np.where(is_allowed[hopeful], distance[hopeful], np.inf), axis=1, kind="stable")[:, :count]
-    query, point = np.repeat(hopeful, best.shape[1]), best.ravel()
-    kept = is_allowed[query, point]
-    query, point = query[kept], point[kept]
-    found = [points[name].to_numpy()[point] for name in ("row_key", "label")]
-    columns = [queries["query"].take(query), distance[query, point], *found, np.sqrt(squared[query, point])]
+    distance = (indicators + np.abs(gaps).sum(axis=1) if is_manhattan else straight).round(12)
+    is_allowed = queries["fold"].to_numpy()[query] != points["fold"].to_numpy()[point]
+
+    near = np.flatnonzero(is_allowed & (distance <= queries["radius"].to_numpy()[query]))
+    near = near[np.lexsort((point[near], distance[near], query[near]))]
+    best = near[np.arange(len(near)) - np.searchsorted(query[near], query[near]) < count]
+    found = [points[name].to_numpy()[point[best]] for name in ("row_key", "label")]
+    columns = [queries["query"].take(query[best]), distance[best], *found, straight[best]]
     return pa.record_batch(columns, schema=_ARROW_MATCH)

@@ -14,6 +14,7 @@ from staylens.ml.linear import Logistic, SupportVectors
 from staylens.ml.models import CLASSIFIERS, RiskModel
 from staylens.ml.neighbor_search import NeighborIndex
 from staylens.ml.neighbors import Neighbors, NeighborScorer
+from staylens.ml.point_groups import PointGroups
 from staylens.ml.training import Experiment
 from staylens.ml.tuning import search_grid
 from staylens.runtime import in_parallel
@@ -229,6 +230,19 @@ def test_the_default_search_finds_nearly_all_true_neighbors(visits):
     assert (listed <= np.sort(apart)[:, [4]]).mean() > 0.97
 
 
+def test_groups_in_other_categories_are_passed_over_and_near_points_are_not():
+    random = np.random.default_rng(0)
+    positions = np.hstack([random.normal(size=(2100, 3)), *np.eye(4)[random.integers(0, 4, (3, 2100))]])
+    queries, points = positions[:100], positions[100:]
+    apart = brute_force.distances(queries, points, "euclidean")
+    groups, radii = PointGroups(points), np.sort(apart)[:, 4]
+    query, point = groups.pairs(queries, radii, deviations=3, count=5)
+    differs_in_all = queries[:, 3:] @ points[:, 3:].T == 0
+    assert differs_in_all[query, point].sum() < 0.1 * differs_in_all.sum()
+    assert len(query) < 0.3 * apart.size and (apart[query, point] <= radii[query]).sum() > 0.97 * 500
+    assert len(groups.pairs(queries, radii, deviations=np.inf, count=5)[0]) == apart.size
+
+
 def test_a_full_reach_is_exact_through_several_levels_hot_cells_and_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbor_search, "CELL_ROWS", 64)
     points = spark.range(1500).selectExpr(
