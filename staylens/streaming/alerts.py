@@ -14,6 +14,7 @@ from staylens.streaming.feed import StreamJob
 _ALERT = {"stay_id": TEXT, "patient_id": TEXT, "admission_date": DATE, "previous_stay_id": TEXT, "gap_days": INT}
 ALERTS = TableSpec("alerts", layout(**_ALERT, event=TEXT, batch_id=LONG))
 LINKS = TableSpec("stay_links", layout(**_ALERT, discharge_date=DATE, batch_id=LONG))
+PLACES = TableSpec("stay_places", layout(stay_id=TEXT, patient_id=TEXT, admission_date=DATE, batch_id=LONG))
 
 
 def _newest(rows: DataFrame) -> DataFrame:
@@ -26,6 +27,8 @@ class ReadmissionAlerts(StreamJob):
     The stays live in a table rather than in per-patient stream state, which could not split the placeholder patient.
     The ``event`` of a row in the alerts table is 'raised', 'corrected' or 'withdrawn'. A stay that is sent again,
     as happens on discharge, updates its discharge date. Its patient and admission date stay as first reported.
+
+    A batch asks for earlier stays both by patient and by id, so ``links`` is sorted by patient and ``places`` by id.
     """
 
     source = HOSPITAL_STAYS
@@ -33,19 +36,24 @@ class ReadmissionAlerts(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         self.alerts = BatchTable(self.state, ALERTS, _newest)
-        self.links = BatchTable(self.state, LINKS, _newest)
+        self.links = BatchTable(self.state, LINKS, _newest, sorted_by="patient_id")
+        self.places = BatchTable(self.state, PLACES, _newest)
 
     def apply(self, stays: DataFrame, batch_id: int) -> None:
         # The links are committed last, so a replay finds either nothing to do or the state that the batch began with.
         if self.links.has(batch_id):
             return
+        # The places follow from the links, so a state folder that has none yet catches up here.
+        if not self.places.has(batch_id - 1):
+            self.places.add(batch_id - 1, self.links.read())
         arrived = self._as_first_reported(stays)
-        known = self.links.read(lambda rows: timeline_tails(rows, arrived, [*STAY_ORDER, "batch_id"]))
+        known = self.links.current(timeline_tails(self.links.changes_near(arrived), arrived, [*STAY_ORDER, "batch_id"]))
         changes = materialize(relink(materialize(known), arrived).withColumn("batch_id", F.lit(batch_id)))
 
         stands, stood = (returned_in_window(F.col(gap)) for gap in ("gap_days", "old_gap_days"))
         event = F.when(stands & stood, "corrected").when(stands, "raised").when(stood, "withdrawn")
         self.alerts.add(batch_id, changes.withColumn("event", event).dropna(subset="event"))
+        self.places.add(batch_id, changes.where("is_new"))
         self.links.add(batch_id, changes)
 
     def result(self) -> DataFrame:
@@ -55,7 +63,7 @@ class ReadmissionAlerts(StreamJob):
     def _as_first_reported(self, stays: DataFrame) -> DataFrame:
         """Each stay of the batch once. As all versions of a stay share its place, tails can be cut before folding."""
         latest = latest_per_key(stays.select(*TIMELINE_COLUMNS, "updated_at"), ["stay_id"], ["updated_at"])
-        stored = self.links.look_up(stays)
+        stored = self.places.look_up(stays)
         compared = latest.join(stored.select("stay_id", F.struct("*").alias("stored")), "stay_id", "left")
         place = [F.coalesce(f"stored.{name}", name).alias(name) for name in ("patient_id", "admission_date")]
         return materialize(compared.select("stay_id", *place, "discharge_date"))

@@ -1,6 +1,8 @@
 """A table that a stream updates by appending changes."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from staylens.sources.schemas import TableSpec
 
 # The newest changes are folded together once the table has more data folders than this.
 MAX_FOLDERS = 16
+# A lookup covers the values that it asks for with so many ranges, and leaves the gaps between them unread.
+LOOKUP_RANGES = 32
 
 
 class BatchTable:
     """Each batch writes only its own changes, and ``fold`` reduces all rows of a key to the current one on reading.
 
     A batch's id is committed together with its rows, so a batch that is replayed after a failure adds nothing.
-    Files are sorted by the table's key, so a lookup skips those that lie outside the range of its keys.
+    Rows are looked up by the column ``sorted_by``, which is the table's key or one that all rows of a key agree in.
+    Parquet's statistics then rule out the files and pages that lie between the values of a batch.
     """
 
     def __init__(
@@ -28,10 +33,11 @@ class BatchTable:
         spec: TableSpec,
         fold: Callable[[DataFrame], DataFrame],
         existing: DataFolder | None = None,
+        sorted_by: str | None = None,
     ):
         self.table = state.create_table(spec, existing)
         self.table.widen(spec.schema)
-        self.schema, self.key = spec.schema, spec.key
+        self.schema, self.key, self.sorted_by = spec.schema, spec.key, sorted_by or spec.key
         self.fold = fold
 
     def has(self, batch_id: int) -> bool:
@@ -40,20 +46,30 @@ class BatchTable:
     def add(self, batch_id: int, changes: DataFrame) -> None:
         if self.has(batch_id):
             return
-        self.table.append(changes.sortWithinPartitions(self.key), {"batch_id": batch_id})
+        self.table.append(changes.sortWithinPartitions(self.sorted_by), {"batch_id": batch_id})
         if len(self.table.current().folders) > MAX_FOLDERS:
             self._compact()
 
-    def read(self, of_some_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. Narrowing them by key first spares shuffling the rest of the table."""
-        rows = self.table.read()
-        return conform(self.fold(of_some_keys(rows) if of_some_keys else rows), self.schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current(self.table.read())
+
+    def current(self, changes: DataFrame) -> DataFrame:
+        """What some of the stored ``changes`` add up to."""
+        return conform(self.fold(changes), self.schema)
+
+    def changes_near(self, rows: DataFrame) -> DataFrame:
+        """The stored changes whose ``sorted_by`` occurs in ``rows``, and some that lie between those."""
+        name = self.sorted_by
+        stretches = rows.select(name).distinct().repartitionByRange(LOOKUP_RANGES, name).groupBy(F.spark_partition_id())
+        ranges = stretches.agg(F.min(name).alias("least"), F.max(name).alias("greatest")).collect()
+        in_ranges = (F.col(name).between(F.lit(ends.least), F.lit(ends.greatest)) for ends in ranges)
+        return self.table.read().where(reduce(operator.or_, in_ranges, F.lit(False)))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys that occur in ``rows``."""
-        keys = rows.select(self.key).distinct()
-        in_range = F.col(self.key).between(*map(F.lit, keys.agg(F.min(self.key), F.max(self.key)).first()))
-        return self.read(lambda stored: measured_join(stored.where(in_range), keys, [self.key], self.key, "left_semi"))
+        """The current rows whose ``sorted_by`` occurs in ``rows``."""
+        wanted = rows.select(self.sorted_by).distinct()
+        return self.current(measured_join(self.changes_near(rows), wanted, wanted.columns, self.key, "left_semi"))
 
     def _compact(self) -> None:
         """Fold the newest folders, taking in an older one only once they outweigh it.
@@ -65,5 +81,7 @@ class BatchTable:
         sizes, first = [files.size(table.spark, path) for path in paths], len(paths) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        folded = conform(self.fold(table.spark.read.schema(version.schema).parquet(*paths[first:])), self.schema)
-        table.commit(version.schema, [*version.folders[:first], table.stage(folded.orderBy(self.key))], version.note)
+        folded = self.current(table.spark.read.schema(version.schema).parquet(*paths[first:]))
+        # Sorting by the key as well lets the rows of one very common value span several files.
+        staged = table.stage(folded.orderBy(self.sorted_by, self.key))
+        table.commit(version.schema, [*version.folders[:first], staged], version.note)

@@ -114,6 +114,29 @@ def test_a_small_batch_neither_reads_nor_rewrites_the_bulk_of_the_state(spark, t
     assert "GreaterThanOrEqual(stay_id,050001)" in physical_plan(found)
 
 
+def test_alerts_read_only_the_links_of_the_patients_in_a_batch(spark, tmp_path):
+    history = spark.range(20_000, numPartitions=1).selectExpr(
+        "string(id) AS stay_id",
+        "lpad(id, 5, '0') AS patient_id",
+        "DATE '2024-01-01' AS admission_date",
+        "DATE '2024-01-02' AS discharge_date",
+        "0L AS batch_id",
+    )
+    job = ReadmissionAlerts(spark, str(tmp_path))
+    job.links.add(0, history)
+    # Stay 7 is sent again with a later discharge, and with an admission date that must not move it.
+    arrivals = [("early", "00007", None), ("late", "19990", None), ("7", "00007", date(2024, 1, 3))]
+    rows = [dict(zip(("stay_id", "patient_id", "discharge_date"), stay)) for stay in arrivals]
+    batch = table_of(spark, "hospital_stays", [row | {"admission_date": date(2024, 1, 9)} for row in rows])
+    scanned = job.links.changes_near(batch)
+    assert tuples(scanned, "patient_id") == [("00007",), ("19990",)]
+    assert "LessThanOrEqual(patient_id,00007)" in physical_plan(scanned)
+    assert job.links.changes_near(batch.limit(0)).isEmpty()
+
+    job.apply(batch, 1)
+    assert tuples(job.result(), "stay_id", "previous_stay_id", "gap_days") == [("early", "7", 6), ("late", "19990", 7)]
+
+
 def test_a_feed_can_be_csv(spark, tmp_path):
     lines = table_of(spark, "raw_admissions", [{"row_id": 1, "stay_id": "a\nb", "admission_date": "2024-01-01"}])
     incoming = DataFolder(spark, tmp_path).write_snapshot("incoming", lines, "csv")
