@@ -125,7 +125,8 @@ class OrderedGroups:
         """Evaluate ``columns`` with each piece's ``_carry`` at hand. ``carry`` has one row per piece of a hot key."""
         # Without this, Spark would accept an earlier partitioning by key alone and keep a hot group in one task.
         placed = self.frame if self.is_placed else self.frame.repartition(*self._piece_keys)
-        carry = carry.select(F.struct(*self._piece_keys).alias("_carried_to"), "_carry")
+        # Stored, or every later step would compute it again and double the number of scans.
+        carry = materialize(carry.select(F.struct(*self._piece_keys).alias("_carried_to"), "_carry"))
         same_piece = [F.col(key).eqNullSafe(F.col("_carried_to")[key]) for key in self._piece_keys]
         frame = placed.join(F.broadcast(carry), same_piece, "left").withColumns(dict(columns))
         return replace(self, frame=frame.drop(*carry.columns), is_placed=True)

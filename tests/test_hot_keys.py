@@ -9,7 +9,7 @@ from staylens.operators import ordered, skew
 from staylens.operators.encoding import Encoder
 from staylens.operators.ordered import OrderedGroups, top_rows_per_group
 from staylens.operators.skew import HotKeys, full_outer_join, lookup_join
-from tests.support import assert_same_table, pieces_of, setting
+from tests.support import assert_same_table, physical_plan, pieces_of, setting
 
 ROWS = 6000
 
@@ -68,6 +68,12 @@ def test_split_windows_equal_plain_windows(events):
     assert_same_table(actual.rows.toArrow(), expected.toArrow())
 
 
+def test_chained_windows_share_one_scan_and_one_shuffle(events):
+    groups = OrderedGroups.of(events, ["key"], ["day", "id"]).with_previous(before="amount")
+    plan = physical_plan(groups.with_running_sum(total=F.col("before")).with_running_max(peak=F.col("total")).rows)
+    assert (plan.count(") Range"), plan.count(") Exchange")) == (1, 1)
+
+
 def test_a_hot_group_is_spread_over_tasks_even_if_it_arrives_in_one(events, names):
     plain = events.withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy("day", "id")))
     assert largest_task_share(plain) > 1 / 3
