@@ -1,17 +1,17 @@
 """Finding licences by the Dice coefficient of word bigrams, with Spark's built-in functions only.
 
-A passage with ``p`` bigrams and a template with ``t`` can reach a coefficient of ``d`` only if they share
-``t * d / (2 - d)`` bigrams. That bounds ``p`` from both sides, so a passage meets only the templates of fitting size.
-It also means that a match cannot avoid all of the template's longest bigrams, so texts without any are passed over
-early. Neither shortcut loses a match.
+A passage and a template with ``t`` bigrams can reach a coefficient of ``d`` only if they share ``t * d / (2 - d)``
+bigrams. So a match cannot avoid all of the template's longest bigrams, its anchors, and only the words around anchors
+are searched. There, the best passages begin and end where a stretch of the template's bigrams or a sentence does.
+Neither shortcut loses a match.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.license_templates import standard_templates
@@ -19,19 +19,24 @@ from staylens.operators.skew import MAX_BROADCAST_BYTES
 from staylens.runtime import local_frame
 
 _BETWEEN_WORDS = "[^a-z0-9]+"
-# What cuts a text into paragraphs, into lines, into sentences, and into the sentences of each line.
-_PASSAGE_BREAKS = (r"\n[^a-z0-9\n]*\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
+# A line break ends a sentence too, so every line, paragraph and text is a run of whole sentences.
+_BETWEEN_SENTENCES = r"[.!?]\s|\n"
 _ROUNDING = 1e-9
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Compare each text, and each of its paragraphs, lines and sentences, with (licence, wording) ``templates``.
+    """Compare the runs of words in each text, wherever they begin and end, with (licence, wording) ``templates``.
 
-    Case, punctuation, comment marks and the spelling 'licence' are normalised away. A passage goes to its best
-    template if that reaches the ``threshold``, on a tie to the first licence by name. The result has a row per
-    ``doc_id``: the ``license`` and ``dice`` of its best match, and those of all its ``licenses``, best first.
+    Case, punctuation, comment marks and the spelling 'licence' are normalised away. A passage matches a template if it
+    reaches the ``threshold``. Of matches on mostly the same words the best counts, on a tie the longer, and then the
+    first licence by name. The result has a row per ``doc_id``: the ``license`` and ``dice`` of its best match, and
+    those of all its ``licenses``, best first.
+
+    Cutting a sentence must not hide the words that disagree, or 'released under the' would be a licence. So a passage
+    that is not made of whole sentences counts as at least as large as the template, and names no licence if it falls
+    equally short of two. A passage may have twice as many words as the largest match can have distinct bigrams.
 
     A text that is null, empty or without a match has no licences and nulls for the best. Texts of any length are read
     whole. Rows that share an id count as one document, rows without one are left out, other columns are ignored, and
@@ -41,59 +46,145 @@ def scan_licenses(
         raise ValueError("the threshold must be above 0 and at most 1")
     least_share = threshold / (2 - threshold) - _ROUNDING
     wordings = [(name, _bigrams_of(text)) for name, text in (standard_templates() if templates is None else templates)]
-    anchors = {anchor for _, bigrams in wordings for anchor in _anchors(bigrams, least_share)}
-    openings, phrases = sorted({first for first, _ in anchors}), sorted(map(" ".join, anchors))
+    anchors = sorted({anchor for _, bigrams in wordings for anchor in _anchors(set(bigrams), least_share)})
+    known = sorted({bigram for _, bigrams in wordings for bigram in bigrams})
+    reach = max([1, *(2 * math.floor(len(bigrams) / least_share) for _, bigrams in wordings)])
+
+    blocks = _with_known_bigrams(_blocks(docs.where("doc_id IS NOT NULL"), anchors, reach), known)
+    blocks = blocks.withColumn("present", F.array_distinct("known.bigram"))
+    blocks = blocks.withColumn("own_anchor", F.explode_outer(F.filter("present", lambda bigram: bigram.isin(anchors))))
+    # A block meets a template once, by the first anchor that they share.
+    fits = F.expr(
+        "own_anchor = anchor AND NOT arrays_overlap(present, earlier_anchors)"
+        " AND size(array_intersect(present, wording)) >= least_shared"
+    )
+    compared = blocks.join(_template_table(docs, wordings, least_share), fits, "left")
+    best = _without_rivals(_matches(compared, threshold, reach).repartition("doc_id"))
+    per_license = best.groupBy("doc_id", "match.license").agg(F.min("match").alias("match"))
+    ranked = "sort_array(transform(collect_list(match), m -> struct(m.rank, m.license)))"
+    found = f"transform({ranked}, m -> named_struct('license', m.license, 'dice', -m.rank))"
+    listed = per_license.groupBy("doc_id").agg(F.expr(found).alias("licenses"))
+    return listed.withColumn("best", F.get("licenses", 0)).select("doc_id", "best.license", "best.dice", "licenses")
+
 
-    def has_anchor(words: Column) -> Column:
-        def opens_anchor(word: Column, place: Column) -> Column:
-            return word.isin(openings) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(phrases)
+def _blocks(docs: DataFrame, anchors: list[str], reach: int) -> DataFrame:
+    """Each stretch of ``reach`` words in which a match can begin, with as many words on either side.
 
-        return F.size(F.filter(words, opens_anchor)) > 0
+    ``offset`` is the place of ``words`` in the text, ``first`` that of the stretch in ``words``, and ``opens`` tells
+    for every place whether a sentence begins or the text ends there. A text without anchors has one row of nulls.
+    """
+    openings = sorted({anchor.split()[0] for anchor in anchors})
+
+    def is_anchor_in(words: Column) -> Callable[[Column, Column], Column]:
+        return lambda word, place: word.isin(openings) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(anchors)
+
+    def block(number: Column) -> Column:
+        offset = F.greatest(number - 1, F.lit(0)) * reach
+        parts = (F.slice(name, offset + 1, 3 * reach + 1).alias(name) for name in ("words", "opens"))
+        return F.struct(offset.alias("offset"), (number * reach - offset).alias("first"), *parts)
 
-    docs = docs.where("doc_id IS NOT NULL")
     texts = docs.select("doc_id", F.replace(F.lower("text"), F.lit("licence"), F.lit("license")).alias("text"))
-    cuts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", breaks) for breaks in _PASSAGE_BREAKS)))
-    promising = F.filter(F.transform(cuts, _words), has_anchor)
     # As the one element of an array, the text's words are split once rather than wherever they are mentioned.
-    promising = F.when(F.exists(F.array(_words(F.col("text"))), has_anchor), promising)
-    passages = texts.select("doc_id", F.explode_outer(promising).alias("words"))
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
-    passages = passages.selectExpr("doc_id", f"array_distinct({pairs}) AS bigrams")
-
-    size, band = F.size("bigrams"), F.length(F.bin(F.size("bigrams")))
-    fits = (band == F.col("band")) & size.between(F.col("least_size"), F.col("most_size"))
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (size + F.size("wording"))
-    compared = passages.join(_template_table(docs, wordings, least_share), fits, "left").withColumn("dice", dice)
-    match = F.when(F.col("dice") >= threshold, F.struct((-F.col("dice")).alias("rank"), "license"))
-    passage = F.when(match.isNotNull(), F.xxhash64("bigrams")).alias("passage")
-    best = compared.groupBy("doc_id", passage).agg(F.min(match).alias("match"))
-    per_license = best.groupBy("doc_id", "match.license").agg(F.min("match").alias("match"))
-    found = "transform(sort_array(collect_list(match)), m -> named_struct('license', m.license, 'dice', -m.rank))"
-    listed = per_license.groupBy("doc_id").agg(F.expr(found).alias("licenses"))
-    return listed.withColumn("best", F.get("licenses", 0)).select("doc_id", "best.license", "best.dice", "licenses")
+    promising = F.exists(F.array(_words(F.col("text"))), lambda words: F.size(F.filter(words, is_anchor_in(words))) > 0)
+    sentences = F.when(promising, F.transform(F.split("text", _BETWEEN_SENTENCES), _words))
+    opens = "concat(flatten(transform(sentences, s -> transform(s, (word, place) -> place = 0))), array(true)) AS opens"
+    texts = texts.withColumn("sentences", sentences).selectExpr("doc_id", "flatten(sentences) AS words", opens)
+    is_anchor = is_anchor_in(F.col("words"))
+    numbers = F.transform("words", lambda word, place: F.when(is_anchor(word, place), (place / reach).cast("int")))
+    numbers = F.transform(F.array_compact(numbers), lambda number: F.array(F.greatest(number - 1, F.lit(0)), number))
+    blocks = F.transform(F.array_distinct(F.flatten(numbers)), block)
+    texts = texts.select("doc_id", F.xxhash64("words", "opens").alias("text_id"), blocks.alias("blocks"))
+    return texts.select("doc_id", "text_id", F.inline_outer("blocks"))
+
+
+def _with_known_bigrams(blocks: DataFrame, known: list[str]) -> DataFrame:
+    """Add ``bigrams``, sentence ``breaks``, and each ``known`` bigram with its place and how far back it last was."""
+
+    def located(bigram: Column, place: Column) -> Column:
+        back = F.array_position(F.reverse(F.slice("bigrams", 1, place)), bigram)
+        return F.when(bigram.isin(known), F.struct(bigram.alias("bigram"), place.alias("place"), back.alias("back")))
+
+    pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word)) AS bigrams"
+    breaks = "array_compact(transform(opens, (is_open, place) -> if(is_open, place, NULL))) AS breaks"
+    blocks = blocks.selectExpr("*", pairs, breaks).drop("words")
+    return blocks.withColumn("known", F.array_compact(F.transform("bigrams", located)))
+
+
+def _matches(compared: DataFrame, threshold: float, reach: int) -> DataFrame:
+    """Every ``match`` of a block with its template, from bigram ``start`` to ``stop``. Better ones sort first."""
+    starts = f"""filter(hits.place, start -> start BETWEEN first AND first + {reach - 1}
+        AND (opens[start] OR NOT array_contains(wording, bigrams[start - 1])))"""
+    fresh = f"""filter(hits, hit -> hit.place BETWEEN start AND start + {reach - 1}
+        AND hit.back NOT BETWEEN 1 AND hit.place - start).place"""
+    runs_from_start = f"""transform(array({fresh}), stops -> filter(
+        transform(stops, (stop, before) -> named_struct('start', start, 'stop', stop, 'shared', before + 1)),
+        run -> run.shared >= least_shared AND (opens[run.stop + 2] OR NOT get(stops, run.shared) <=> run.stop + 1)
+    ))[0]"""
+
+    def distinct(start: Column, stop: Column) -> Column:
+        return F.size(F.array_distinct(F.slice("bigrams", start + 1, stop - start + 1)))
+
+    def scored(run: Column) -> Column:
+        opening = F.array_max(F.filter("breaks", lambda place: place <= run.start))
+        closing = F.array_min(F.filter("breaks", lambda place: place >= run.stop + 2)) - 2
+        size = F.size("wording")
+        whole = F.when(closing - opening < reach, 2 * run.shared / (distinct(opening, closing) + size)).otherwise(0.0)
+        cut = 2 * run.shared / (F.greatest(distinct(run.start, run.stop), size) + size)
+        fields = {
+            "rank": -F.greatest(whole, cut),
+            "length_rank": -run.shared,
+            "license": F.col("license"),
+            "start": F.col("offset") + run.start,
+            "stop": F.col("offset") + run.stop,
+            "is_cut": whole < threshold,
+        }
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    compared = compared.withColumn("hits", F.expr("filter(known, hit -> array_contains(wording, hit.bigram))"))
+    runs = F.expr(f"flatten(transform({starts}, start -> {runs_from_start}))")
+    matches = F.filter(F.transform(runs, scored), lambda match: -match["rank"] >= threshold)
+    compared = compared.select("doc_id", "text_id", matches.alias("matches"))
+    return compared.select("doc_id", "text_id", F.explode_outer("matches").alias("match"))
+
+
+def _without_rivals(matches: DataFrame) -> DataFrame:
+    """Within each chain of overlapping matches, take them best first unless those taken already cover half."""
+    in_order = Window.partitionBy("doc_id", "text_id").orderBy("start")
+    reached = F.max("match.stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    matches = matches.select("*", "match.start").withColumn("chain", F.when(F.col("start") > reached, F.col("start")))
+    chains = matches.withColumn("chain", F.max("chain").over(in_order)).groupBy("doc_id", "text_id", "chain")
+    covered = """aggregate(taken, 0,
+        (total, t) -> total + greatest(least(t.stop, m.stop) - greatest(t.start, m.start) + 1, 0))"""
+    taken = f"""aggregate(ranked, slice(ranked, 1, 0),
+        (taken, m) -> if(2 * {covered} >= -m.length_rank, taken, concat(taken, array(m))))"""
+    is_vague = """m.is_cut AND m.rank > -1 AND exists(ranked,
+        r -> r.start = m.start AND r.stop = m.stop AND r.rank = m.rank AND r.license <> m.license)"""
+    chains = chains.agg(F.sort_array(F.collect_set("match")).alias("ranked"))
+    return chains.selectExpr("doc_id", f"explode_outer(filter({taken}, m -> NOT ({is_vague}))) AS match")
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 
-def _bigrams_of(wording: str) -> set[tuple[str, str]]:
-    return set(pairwise(filter(None, re.split(_BETWEEN_WORDS, wording.lower().replace("licence", "license")))))
+def _bigrams_of(wording: str) -> list[str]:
+    words = filter(None, re.split(_BETWEEN_WORDS, wording.lower().replace("licence", "license")))
+    return list(map(" ".join, pairwise(words)))
 
 
-def _anchors(bigrams: set[tuple[str, str]], least_share: float) -> list[tuple[str, str]]:
+def _anchors(bigrams: set[str], least_share: float) -> list[str]:
     """The template's longest bigrams, as many as it takes for the others to be too few for a match."""
-    longest_first = sorted(bigrams, key=lambda bigram: (-len("".join(bigram)), bigram))
+    longest_first = sorted(bigrams, key=lambda bigram: (-len(bigram), bigram))
     return longest_first[: len(bigrams) - math.ceil(least_share * len(bigrams)) + 1]
 
 
-def _template_table(docs: DataFrame, wordings: list[tuple[str, set]], least_share: float) -> DataFrame:
-    """Each template once for every ``band``, the bit length of a size, in which a passage can match it."""
+def _template_table(docs: DataFrame, wordings: list[tuple[str, list[str]]], least_share: float) -> DataFrame:
+    """Each template once for every ``anchor``."""
     rows = []
     for name, bigrams in wordings:
-        least, most = max(math.ceil(len(bigrams) * least_share), 1), math.floor(len(bigrams) / least_share)
-        wording = sorted(map(" ".join, bigrams))
-        rows += [(band, least, most, name, wording) for band in range(least.bit_length(), most.bit_length() + 1)]
-    layout = "band int, least_size int, most_size int, license string, wording array<string>"
+        wording, anchors = sorted(set(bigrams)), _anchors(set(bigrams), least_share)
+        least = max(math.ceil(len(wording) * least_share), 1)
+        rows += [(anchor, anchors[:place], least, name, wording) for place, anchor in enumerate(anchors)]
+    layout = "anchor string, earlier_anchors array<string>, least_shared int, license string, wording array<string>"
     table = local_frame(docs.sparkSession, rows, layout)
     return F.broadcast(table) if sum(len(str(row)) for row in rows) <= MAX_BROADCAST_BYTES else table

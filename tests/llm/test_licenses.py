@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from functools import cache
 from itertools import pairwise
 
 import pytest
@@ -12,19 +13,35 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import physical_plan, tuples
 
 
-def dice(text: str, wording: str) -> float:
-    ours, theirs = (set(pairwise(re.findall("[a-z0-9]+", each.lower()))) for each in (text, wording))
-    return 2 * len(ours & theirs) / (len(ours) + len(theirs))
+@cache
+def best_passage(text: str, wording: str) -> tuple[float, int]:
+    """The highest Dice coefficient among all runs of words of a one-sentence text, and the bigrams shared there."""
+    ours, theirs = (list(pairwise(re.findall("[a-z0-9]+", each.lower()))) for each in (text, wording))
+    theirs = set(theirs)
+    in_all = len(theirs.intersection(ours))
+    best = 2 * in_all / (len(set(ours)) + len(theirs)), in_all
+    for start in range(len(ours) if in_all else 0):
+        seen, shared = set(), 0
+        for bigram in ours[start:]:
+            shared += bigram in theirs and bigram not in seen
+            seen.add(bigram)
+            if bigram in theirs:
+                best = max(best, (2 * shared / (max(len(seen), len(theirs)) + len(theirs)), shared))
+    return best
 
 
+@pytest.mark.parametrize("shortest", [2, 31])
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_pruning_by_size_and_by_long_bigrams_loses_no_match(spark, threshold):
-    templates = [(f"L{length}", prose(length % 3, length)) for length in (2, 3, 5, 8, 13, 16, 17, 31, 34, 70, 200)]
+def test_pruning_by_size_and_by_long_bigrams_loses_no_match(spark, threshold, shortest):
+    lengths = [length for length in (2, 3, 5, 8, 13, 16, 17, 31, 34, 70, 200) if length >= shortest]
+    templates = [(f"L{length}", prose(length % 3, length)) for length in lengths]
     texts = [edited(prose(seed % 3, 3 + seed), seed, seed % 4) for seed in range(1, 260)]
     expected = []
     for doc_id, text in enumerate(texts):
-        score, name = min((-dice(text, wording), name) for name, wording in templates)
-        expected.append((doc_id, name, -score) if -score >= threshold else (doc_id, None, None))
+        passages = {name: best_passage(text, wording) for name, wording in sorted(templates)}
+        name = max(passages, key=passages.get)
+        score, _ = passages[name]
+        expected.append((doc_id, name, score) if score >= threshold else (doc_id, None, None))
     result = scan_licenses(documents(spark, dict(enumerate(texts))), [*templates, ("none", "word")], threshold)
     assert tuples(result, "doc_id", "license", "dice") == expected
 
@@ -50,3 +67,31 @@ def test_notices_and_whole_texts_are_found_wherever_they_stand(spark):
     found = [(row.doc_id, [match.license for match in row.licenses]) for row in sorted(result.collect())]
     assert found == list(enumerate(expected.values()))
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(result))
+
+
+def test_a_licence_may_span_paragraphs_or_be_part_of_a_sentence(spark):
+    whole = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    two, three = (
+        re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", " ".join(whole[name].split()))
+        for name in ("BSD-2-Clause", "BSD-3-Clause")
+    )
+    # These documents, and the changes to the licences in them, are made up for the test.
+    filled_in = three.replace("the copyright holder", "Example Ltd")
+    interrupted = two.replace("\n\nTHIS", "\n\nAll rights reserved.\n\nTHIS")
+    exact = {
+        **{f"{prose(1, words)}\n\n{three}\n\n{prose(2, 2000)}": ["BSD-3-Clause"] for words in range(0, 2000, 130)},
+        f"{prose(1, 300)}\n\n{two}\n\n{prose(2, 300)}": ["BSD-2-Clause"],
+        "The code of this small project is released under the MIT License for all to use.": ["MIT"],
+        f"{prose(1, 900)} licensed under CC BY-NC-SA 4.0 {prose(2, 900)}": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under the GNU General Public License,\nversion 3.": ["GPL-3.0"],
+        "Released under the MIT License. " * 300: ["MIT"],
+    }
+    expected = exact | {
+        f"{two}\n\n{filled_in}\n\n{prose(2, 300)}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{interrupted}\n\n{prose(2, 300)}": [ALL_RIGHTS_RESERVED, "BSD-2-Clause"],
+        f"{prose(1, 300)}\n\n{two.partition('HOWEVER')[0]}\n\n{prose(2, 300)}": ["BSD-2-Clause"],
+        "We were told that this work is licensed under the terms which both sides agreed on.": [],
+    }
+    rows = sorted(scan_licenses(documents(spark, dict(enumerate(expected)))).collect())
+    assert [[match.license for match in row.licenses] for row in rows] == list(expected.values())
+    assert {row.dice for row in rows[: len(exact)]} == {1}
