@@ -43,7 +43,7 @@ def _screen(training: TrainingSet, candidates: dict[int, "Boosting"]) -> DataFra
     for number, settings in candidates.items():
         lengths.setdefault(replace(settings, tree_count=0), {})[number] = settings.tree_count
     fits = [(replace(common, tree_count=max(own.values())), own) for common, own in lengths.items()]
-    features, vectors = fits[0][0].fitting_input(training)
+    inputs = fits[0][0].fold_inputs(training)
     folds, every_fit = training.usable_folds, F.explode(F.lit(list(range(len(fits))))).alias("fit")
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:
@@ -65,14 +65,15 @@ def _screen(training: TrainingSet, candidates: dict[int, "Boosting"]) -> DataFra
     values = vector_to_array(F.col("features")).alias("values")
     pieces = 1 + training.size() // len(folds) // SCORED_PER_TASK
     tasks = min(len(fits) * len(folds), 4 * training.spark.sparkContext.defaultParallelism)
-    copies = vectors.select(F.monotonically_increasing_id().alias("place"), "label", "fold", values)
+    copies = reduce(DataFrame.union, (vectors.withColumn("fold", F.lit(fold)) for fold, (_, vectors) in inputs.items()))
+    copies = copies.select(F.monotonically_increasing_id().alias("place"), "label", "fold", values)
     copies = copies.select("*", every_fit)
-    copies = copies.withColumn("fold", F.explode(F.array_except(F.lit(folds), F.array("fold"))))
     trees = materialize(copies.repartition(tasks, "fit", "fold").groupBy("fit", "fold").applyInArrow(fit, _TREE))
 
     piece = F.pmod(F.hash("row_key"), F.lit(pieces)).alias("piece")
+    scored = (features.with_vector(training.rows.where(f"fold = {fold}")) for fold, (features, _) in inputs.items())
     sides = (
-        features.with_vector(training.rows).select("label", "fold", piece, values).select("*", every_fit),
+        reduce(DataFrame.union, scored).select("label", "fold", piece, values).select("*", every_fit),
         trees.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))),
     )
     keys = ["fit", "fold", "piece"]

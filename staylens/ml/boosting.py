@@ -35,10 +35,11 @@ class Boosting(TreeClassifier):
         if len(candidates) > 1:
             return screen_grid(training, candidates)
         (settings,) = candidates
-        features, vectors = settings.fitting_input(training)
+        inputs = settings.fold_inputs(training)
 
         def validate(fold: int) -> DataFrame:
-            scorer = settings._boost(features, materialize(vectors.where(f"fold <> {fold}")))
+            features, vectors = inputs[fold]
+            scorer = settings._boost(features, materialize(vectors))
             scored = scorer.score(training.rows.where(f"fold = {fold}"))
             return materialize(scored.selectExpr("0 AS candidate", "fold", "label", "probability AS score"))
 

@@ -58,8 +58,9 @@ class Forest(TreeClassifier):
             families.setdefault(replace(settings, tree_count=0, max_depth=0, min_split_rows=0), {})[number] = settings
         scores = []
         for common, family in families.items():
-            validate = partial(_validate, training, *common.fitting_input(training), family)
-            scores += in_parallel(training.spark, [partial(validate, fold) for fold in training.usable_folds])
+            inputs = common.fold_inputs(training)
+            fits = [partial(_validate, training, *inputs[fold], family, fold) for fold in inputs]
+            scores += in_parallel(training.spark, fits)
         return reduce(DataFrame.union, scores, training.no_scores())
 
     def _grow(self, features: TreeFeatures, vectors: DataFrame) -> "ForestScorer":
@@ -157,7 +158,7 @@ def _validate(
         max_depth=max(settings.depth_limit for settings in members),
         min_split_rows=min(settings.min_split_rows for settings in members),
     )
-    scorer, held_out = largest._grow(features, vectors.where(f"fold <> {fold}")), training.rows.where(f"fold = {fold}")
+    scorer, held_out = largest._grow(features, vectors), training.rows.where(f"fold = {fold}")
     if len(members) == 1:
         scored = scorer.score(held_out).withColumn("scores", F.array("probability"))
     else:

@@ -56,10 +56,10 @@ def indicators_set(number_count: int, category_sizes: Sequence[int]) -> Column:
     return F.expr(f"array_compact(CAST(array({', '.join(terms)}) AS array<int>))")
 
 
-def feature_vector(number_count: int, indicators: Column, size: int) -> Column:
-    """The ``features`` of a prepared row: its numbers, and a 1 at each of the positions in ``indicators``."""
+def feature_vector(number_count: int, indicators: Column, size: int, numbers: Column | str = "numbers") -> Column:
+    """The ``features`` of a prepared row: its ``numbers``, and a 1 at each of the positions in ``indicators``."""
     indices = F.concat(F.lit(list(range(number_count))), indicators)
-    return sparse_features(indices, F.concat("numbers", F.array_repeat(F.lit(1.0), F.size(indicators))), size)
+    return sparse_features(indices, F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(indicators))), size)
 
 
 def sparse_features(indices: Column, values: Column, size: int) -> Column:

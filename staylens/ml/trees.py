@@ -3,7 +3,9 @@
 import math
 import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
 from typing import ClassVar, Self
 
 import numpy as np
@@ -12,30 +14,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.ml.preparation import feature_vector, indicators_set
+from staylens.ml.rare_values import outcome_levels, with_levels
 from staylens.ml.split import SEED
-from staylens.ml.training import Classifier, Scorer, TrainingSet
-from staylens.runtime import materialize
+from staylens.ml.training import NO_FOLD, Classifier, Scorer, TrainingSet
+from staylens.runtime import in_parallel, materialize
+from staylens.sources.formats import write_files
 
 # MLlib holds a bin for every row and feature, so tasks are sized by their product.
 CELLS_PER_TASK = 2**19
+_LEVELS_FILE = "levels.parquet"
 
 
 @dataclass(frozen=True)
 class TreeFeatures:
-    """The prepared features that trees may split on: all numbers, then the ``indicators``, by their feature numbers."""
+    """What trees split on: all numbers, a level for each of the ``wide_columns``, then the ``indicators``.
+
+    Indicators are given by their feature numbers and wide columns by their places among the categories. Every value
+    without an indicator is in the table of ``levels``; see :mod:`staylens.ml.rare_values`.
+    """
 
     number_count: int
     category_sizes: Sequence[int]
     indicators: Sequence[int]
+    wide_columns: Sequence[int] = ()
+    levels: DataFrame | None = None
+
+    @property
+    def wide_features(self) -> list[tuple[int, range]]:
+        """Each wide column's place, with the feature numbers of its values."""
+        ranges = _feature_ranges(self.number_count, self.category_sizes)
+        return [(place, ranges[place]) for place in self.wide_columns]
 
-    def with_vector(self, prepared: DataFrame) -> DataFrame:
+    def with_vector(self, prepared: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add MLlib's ``features``."""
+        rows, numbers, dense_count = prepared, F.col("numbers"), self.number_count + len(self.wide_columns)
+        if self.wide_columns:
+            rows = with_levels(prepared, self.levels, self.wide_features, out_of_fold)
+            numbers = F.concat(numbers, "_levels")
         kept = F.from_json(F.lit(str(list(self.indicators))), "array<int>")
         all_set = indicators_set(self.number_count, self.category_sizes)
         places = F.array_remove(F.transform(all_set, lambda feature: F.array_position(kept, feature)), 0)
-        positions = F.transform(places, lambda place: place + (self.number_count - 1))
-        size = self.number_count + len(self.indicators)
-        return prepared.select("*", feature_vector(self.number_count, positions, size))
+        positions = F.transform(places, lambda place: place + (dense_count - 1))
+        vector = feature_vector(dense_count, positions, dense_count + len(self.indicators), numbers)
+        return rows.select("*", vector).drop("_levels")
+
+
+def _feature_ranges(number_count: int, category_sizes: Sequence[int]) -> list[range]:
+    starts = list(accumulate(category_sizes, initial=number_count))
+    return list(map(range, starts, starts[1:]))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,7 +69,9 @@ class TreeClassifier(Classifier):
     """The settings that every tree model has.
 
     Two of them say where a split may fall. A number has a threshold after each of its values if they are at most
-    ``max_bins``, and at so many quantiles otherwise. A category needs ``min_category_share`` of the rows, or 0 for any.
+    ``max_bins``, and at so many quantiles otherwise. A category with at most ``max_bins`` values has an indicator for
+    each. In a wider one, the values with ``min_category_share`` of the training rows have, and all others are ordered
+    by their outcome rate in one further feature, so trees can use every training value.
 
     A model is copied to every task and unlimited trees grow with their rows, so at most about ``max_fit_rows``
     training rows, chosen by a hash of their key, are used for fitting. Scoring always covers every row.
@@ -57,20 +85,48 @@ class TreeClassifier(Classifier):
     @property
     def input_settings(self) -> tuple:
         """Models that agree in these have the same :meth:`fitting_input`."""
-        return self.min_category_share, self.max_fit_rows, self.seed
+        return self.max_bins, self.min_category_share, self.max_fit_rows, self.seed
 
     def fitting_input(self, training: TrainingSet) -> tuple[TreeFeatures, DataFrame]:
         """The features, and the stored ``label``, ``fold`` and ``features`` of the rows to fit on."""
-        preparation, rows, size = training.preparation, training.rows, min(training.size(), self.max_fit_rows)
+        return self._input_without(training, *self._choose_features(training), NO_FOLD)
+
+    def fold_inputs(self, training: TrainingSet) -> dict[int, tuple[TreeFeatures, DataFrame]]:
+        """For each usable fold, a :meth:`fitting_input` that has neither its rows nor anything of its labels."""
+        (features, tallies), folds = self._choose_features(training), training.usable_folds
+        without = partial(self._input_without, training, features, tallies)
+        if features.wide_columns:
+            return dict(zip(folds, in_parallel(training.spark, [partial(without, fold) for fold in folds])))
+        _, vectors = without(NO_FOLD)
+        return {fold: (features, vectors.where(f"fold <> {fold}")) for fold in folds}
+
+    def _choose_features(self, training: TrainingSet) -> tuple[TreeFeatures, DataFrame | None]:
+        """The features, as yet without levels, and the outcomes by fold of the values that need one."""
+        layout = training.preparation.number_count, training.preparation.category_sizes
+        ranges, tallies = _feature_ranges(*layout), None
+        indicators = {feature for own in ranges if len(own) <= self.max_bins for feature in own}
+        if any(len(own) > self.max_bins for own in ranges):
+            values = training.rows.select("fold", "label", F.explode(indicators_set(*layout)).alias("feature"))
+            outcomes = F.count("*").alias("rows"), F.sum("label").alias("ones")
+            tallies = materialize(values.groupBy("feature", "fold").agg(*outcomes))
+            counts = tallies.groupBy("feature").agg(F.sum("rows").alias("rows"))
+            common = counts.where(F.col("rows") >= self.min_category_share * training.size()).collect()
+            indicators |= {row.feature for row in common}
+            tallies = tallies.where(~F.col("feature").isin(indicators))
+        wide = [place for place, own in enumerate(ranges) if not indicators.issuperset(own)]
+        return TreeFeatures(*layout, sorted(indicators), wide), tallies
+
+    def _input_without(
+        self, training: TrainingSet, features: TreeFeatures, tallies: DataFrame | None, held_out: int
+    ) -> tuple[TreeFeatures, DataFrame]:
+        if features.wide_columns:
+            features = replace(features, levels=materialize(outcome_levels(tallies, training, held_out, self.max_bins)))
+        rows, size = training.rows.where(f"fold <> {held_out}"), min(training.size(), self.max_fit_rows)
         rows = rows.where(f"pmod(xxhash64({self.seed}, 'fit', row_key), {training.size()}) < {size}")
-        layout = preparation.number_count, preparation.category_sizes
-        counts = rows.select(F.explode(indicators_set(*layout)).alias("feature")).groupBy("feature").count()
-        common = counts.where(F.col("count") >= self.min_category_share * size).collect()
-        features = TreeFeatures(*layout, sorted(row.feature for row in common))
-        cells = size * (features.number_count + len(features.indicators) + 1)
+        cells = size * (features.number_count + len(features.wide_columns) + len(features.indicators) + 1)
         tasks = min(math.ceil(cells / CELLS_PER_TASK), training.spark.sparkContext.defaultParallelism)
-        placed = rows.repartition(tasks, "row_key").sortWithinPartitions("row_key")
-        return features, materialize(features.with_vector(placed).select("label", "fold", "features"))
+        placed = features.with_vector(rows, out_of_fold=True).repartition(tasks, "row_key")
+        return features, materialize(placed.sortWithinPartitions("row_key").select("label", "fold", "features"))
 
 
 @dataclass(frozen=True)
@@ -82,13 +138,22 @@ class TreeScorer(Scorer):
     model: Model
 
     def feature_weights(self) -> list[float]:
-        """Each feature's share of the fall in impurity that the model's splits achieve."""
-        features = self.features
-        weights = [0.0] * (features.number_count + sum(features.category_sizes))
-        used = [*range(features.number_count), *features.indicators]
-        for feature, share in zip(used, self._importances().tolist()):
-            weights[feature] = share
-        return weights
+        """Each feature's share of the fall in impurity that the model's splits achieve.
+
+        The rare values of a wide column divide its level's share by what each adds to the spread of that level.
+        """
+        features, shares = self.features, self._importances()
+        numbers, dense_count = features.number_count, features.number_count + len(features.wide_columns)
+        weights = np.zeros(numbers + sum(features.category_sizes))
+        weights[:numbers], weights[list(features.indicators)] = shares[:numbers], shares[dense_count:]
+        if features.wide_columns:
+            rare = features.levels.selectExpr("feature", "`rows` * level * level AS spread").toArrow()
+            spreads = np.zeros(len(weights))
+            spreads[rare["feature"].to_numpy()] = rare["spread"].to_numpy()
+            for (_, own), share in zip(features.wide_features, shares[numbers:]):
+                parts = spreads[own] if spreads[own].any() else ~np.isin(own, features.indicators)
+                weights[own] += share * parts / parts.sum()
+        return weights.tolist()
 
     def _importances(self) -> np.ndarray:
         return self.model.featureImportances.toArray()
@@ -96,9 +161,14 @@ class TreeScorer(Scorer):
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.model.write().session(spark).save(posixpath.join(folder, "trees"))
         fields = {name: value for name, value in vars(self).items() if name != "model"}
-        return fields | {"features": vars(self.features)}
+        if self.features.wide_columns:
+            write_files(self.features.levels.drop("fold_levels"), posixpath.join(folder, _LEVELS_FILE))
+        return fields | {"features": vars(replace(self.features, levels=None))}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: Mapping) -> Self:
         model = cls.model_type.read().session(spark).load(posixpath.join(folder, "trees"))
-        return cls(**{**saved, "features": TreeFeatures(**saved["features"]), "model": model})
+        features = TreeFeatures(**saved["features"])
+        if features.wide_columns:
+            features = replace(features, levels=spark.read.parquet(posixpath.join(folder, _LEVELS_FILE)))
+        return cls(**{**saved, "features": features, "model": model})

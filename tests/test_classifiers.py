@@ -184,6 +184,36 @@ def test_held_out_labels_do_not_reach_the_trees_that_score_them(awkward_visits,
     assert tuples(scores[0].where("fold = 1"), "score") != tuples(scores[1].where("fold = 1"), "score")
 
 
+@pytest.fixture(scope="module")
+def rare_wards(spark):
+    """Made-up visits to 1,250 wards of 32 visits each. All of ward 7 return, and a tenth of the others."""
+    returns = "int(id % 1250 = 7 OR pmod(hash(id), 10) = 0) AS readmitted"
+    rows = spark.range(40_000).selectExpr("id AS row_id", returns, "string(id % 1250) AS ward")
+    return rows, Experiment.set_up(rows, "readmitted", [], ["ward"]).training
+
+
+@pytest.mark.parametrize(
+    "settings", [CLASSIFIERS["decision_tree"], Forest(5), Boosting(3)], ids=["tree", "forest", "boosting"]
+)
+def test_trees_learn_from_a_rare_value_of_a_wide_category(spark, rare_wards, tmp_path, settings):
+    rows, training = rare_wards
+    RiskModel.fit(settings, training).save(spark, str(tmp_path))
+    model = RiskModel.load(spark, str(tmp_path))
+    scored = model.score(rows.where("row_id IN (7, 8, 9)").replace("9", "unseen"))
+    assert tuples(scored.selectExpr("ward", "probability > 0.5")) == [("7", True), ("8", False), ("unseen", False)]
+    assert model.top_features(1)[0][1] == "ward_7"
+    assert sum(model.scorer.feature_weights()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("candidates", [[Forest(2, 3)], [Boosting(1), Boosting(2)]], ids=["forest", "boosted grid"])
+def test_held_out_labels_do_not_reach_the_levels_of_rare_values(rare_wards, candidates):
+    _, training = rare_wards
+    flipped = training.rows.selectExpr("row_key", "if(fold = 0, 1 - label, label) AS label", "fold", "numbers", "codes")
+    scores = [candidates[0].held_out_scores(each, candidates) for each in (training, replace(training, rows=flipped))]
+    assert scores[0].count() == len(candidates) * training.size()
+    assert tuples(scores[0].where("fold = 0"), "score") == tuples(scores[1].where("fold = 0"), "score")
+
+
 def test_only_the_fitting_rows_are_bounded(visits):
     settings = Boosting(tree_count=2, max_fit_rows=500)
     assert 400 < settings.fitting_input(visits.training)[1].count() < 600
