@@ -165,6 +165,20 @@ def test_all_models_are_cross_validated_on_the_same_folds(spark, small_dir, few_
     assert folds.cv_roc_auc_mean.tolist() == pytest.approx(folds.groupby("model").roc_auc.transform("mean").tolist())
 
 
+def test_cross_validation_fits_on_as_many_rows_as_it_reports(spark, small_dir, monkeypatch):
+    fitted, grow = [], Forest._grow
+
+    def count_and_grow(settings, features, vectors):
+        fitted.append(vectors.count())
+        return grow(settings, features, vectors)
+
+    monkeypatch.setattr(Forest, "_grow", count_and_grow)
+    monkeypatch.setattr(model_tuning, "CROSS_VALIDATED", ["random_forest"])
+    monkeypatch.setitem(CLASSIFIERS, "random_forest", Forest(tree_count=2, max_depth=2, max_fit_rows=50))
+    reported = model_tuning.cross_validate_models(spark, small_dir).toPandas().fit_rows
+    assert sorted(fitted) == sorted(reported)
+
+
 def test_earlier_inpatient_visits_rank_high_among_the_features(spark, medium_dir, few_trees):
     for _, ranking in risk_models.top_feature_importances(spark, medium_dir).toPandas().groupby("model"):
         assert ranking.sort_order.tolist() == list(range(1, 21)) and ranking.importance.is_monotonic_decreasing
