@@ -2,7 +2,8 @@
 
 from pyspark.ml.linalg import DenseVector
 
-from staylens.ml import trees
+from staylens.ml import linear, trees
+from tests.support import physical_plan
 
 
 def test_dense_and_sparse_vectors_agree_on_kept_dropped_and_unseen_values(spark, monkeypatch):
@@ -12,3 +13,12 @@ def test_dense_and_sparse_vectors_agree_on_kept_dropped_and_unseen_values(spark,
     assert all(isinstance(vector, DenseVector) for vector in dense)
     monkeypatch.setattr(trees, "MAX_DENSE_FEATURES", 0)
     assert dense == [DenseVector(row.features.toArray()) for row in features.with_vector(rows).collect()]
+
+
+def test_vectors_for_a_linear_fit_are_not_parsed_from_text(awkward_visits, monkeypatch):
+    monkeypatch.setattr(linear, "materialize", lambda rows: rows)
+    vectors = linear._vectors(awkward_visits.training)
+    assert "json" not in physical_plan(vectors).lower()
+    monkeypatch.setattr(linear, "MAX_DENSE_FEATURES", 0)
+    sparse = linear._vectors(awkward_visits.training).collect()
+    assert [row.features for row in vectors.collect()] == [DenseVector(row.features.toArray()) for row in sparse]
